@@ -1,0 +1,96 @@
+"""Street chains: the walks along chosen successors, numbered and identified by their content."""
+
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelane.roads.edges import edge_parts
+from farelane.roads.network import RoadNetwork
+
+# A chain's id is the SHA-256 of its first node and all its link ids, joined by '-'. This is one piece of that text.
+_ID_TEXT = """
+    if(offset = 0, tag.from_node, '') || '-' || array_join(transform(members, e -> left(e, length(e) - 2)), '-')
+"""
+
+
+def street_chains(network: RoadNetwork) -> DataFrame:
+    """One row per chain and position: ``chain_id``, ``seq`` from 1, ``name_norm`` and the ``edge``.
+
+    A chain starts at every edge that no edge picks and runs until there is no successor or it would repeat an edge.
+    Chains that merge each hold the common edges. Of the rings that no chain reaches, a street without any other chain
+    gets the one with the smallest edge; with ``all_cycles`` in the rules, all are kept.
+    """
+    graph = network.successor_graph()
+    starts = graph.starts()
+    whole, pieces = graph.walks(starts)
+
+    ids = whole.selectExpr("start", f"sha2({_ID_TEXT}, 256) as chain_id").union(
+        pieces.selectExpr("start", "offset", f"binary({_ID_TEXT}) as text")
+        .repartition("start")
+        .sortWithinPartitions("start", "offset")
+        .mapInArrow(_hash_pieces, "start string, chain_id string")
+    )
+    if not network.rules.all_cycles:
+        ids = ids.join(_spare_rings(starts), "start", "left_anti")
+    # A two-way link from a node to itself starts two chains with the same links, and so the same id.
+    ids = ids.groupBy("chain_id").agg(F.min("start").alias("start"))
+    return (
+        whole.unionByName(pieces)
+        .join(ids, "start")
+        .selectExpr("chain_id", "offset", "tag.name_norm", "posexplode(members) as (index, edge)")
+        .selectExpr("chain_id", "int(offset + index + 1) as seq", "name_norm", "edge")
+    )
+
+
+def chained_edges(network: RoadNetwork) -> DataFrame:
+    """`street_chains` with all columns of the edges, which are only fetched once the walking is done."""
+    return street_chains(network).drop("name_norm").join(network.edges, "edge")
+
+
+def chain_seeds(network: RoadNetwork) -> DataFrame:
+    """The edges that no edge picks ('no_predecessor'), and the smallest edge of each street without any ('fallback')."""
+    mentions = network.successors().selectExpr("name_norm", "stack(2, edge, false, next, true) as (edge, is_picked)")
+    edges = mentions.where("edge is not null").groupBy("edge", "name_norm").agg(F.max("is_picked").alias("is_picked"))
+    streets = edges.groupBy("name_norm").agg(F.min("edge").alias("edge"), F.min("is_picked").alias("is_picked"))
+    seeds = edges.where("not is_picked").unionByName(streets.where("is_picked"))
+    return seeds.selectExpr(*edge_parts("edge"), "name_norm", "if(is_picked, 'fallback', 'no_predecessor') as reason")
+
+
+def successor_cycles(network: RoadNetwork) -> DataFrame:
+    """One row per closed loop of successors, named by its smallest edge."""
+    members = network.successor_graph().cycles().withColumnRenamed("node", "edge").join(network.edges, "edge")
+    return (
+        members.groupBy("cycle", "name_norm", "is_entered")
+        .agg(F.count("*").alias("n_edges"), F.sum("length_ft").alias("length_ft"))
+        .selectExpr(*edge_parts("cycle"), "name_norm", "n_edges", "length_ft", "is_entered")
+    )
+
+
+def _spare_rings(starts: DataFrame) -> DataFrame:
+    """The rings whose street has an open chain or a smaller ring."""
+    starts = starts.select("tag.name_norm", "is_ring", "start")
+    leading = starts.groupBy("name_norm").agg(F.expr("min(struct(is_ring, start)) as first"))
+    return starts.where("is_ring").join(leading.where("first.is_ring").select("first.start"), "start", "left_anti")
+
+
+def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feed each chain's ordered pieces to SHA-256 as they stream past, so that no chain is ever held whole."""
+
+    def pieces() -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            yield from zip(batch["start"].to_pylist(), batch["text"].to_pylist())
+
+    def ids() -> Iterator[dict[str, str]]:
+        for start, group in groupby(pieces(), key=itemgetter(0)):
+            digest = hashlib.sha256()
+            for _, text in group:
+                digest.update(text)
+            yield {"start": start, "chain_id": digest.hexdigest()}
+
+    for rows in batched(ids(), 10_000):
+        yield pa.RecordBatch.from_pylist(list(rows))
