@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The double-exponential rule for integrals from 0 to infinity (Takahasi and Mori, 1974): for evenly spaced s,
 # a node at exp(s - exp(-s)), weighted by the derivative of that.
-_STEPS = [k / 12 for k in range(-42, 53)]
+_STEPS = [k / 8 for k in range(-28, 36)]
 _NODES = ", ".join(
     f"named_struct('at', {math.exp(s - math.exp(-s))!r}D, 'weight', {math.exp(-math.exp(-s)) * (math.exp(s) + 1)!r}D)"
     for s in _STEPS
@@ -27,4 +27,7 @@ def two_sided_p_value(t: str, df: str) -> Column:
         height = f"exp(-{df} * {log_cosh})"
         return f"({width} * aggregate(array({_NODES}), 0D, (area, node) -> area + node.weight * {height}))"
 
-    return F.expr(f"{area_beyond(f'asinh(abs({t}) / sqrt({df}))')} / {area_beyond('0D')}")
+    # This is asinh(x), written so that it keeps its digits for the tiny x of a large sample.
+    x = f"(abs({t}) / sqrt({df}))"
+    observed = f"log1p({x} + {x} * {x} / (1 + hypot(1, {x})))"
+    return F.expr(f"{area_beyond(observed)} / {area_beyond('0D')}")
