@@ -1,75 +1,108 @@
-"""Lines as nested arrays, and the measures taken on them.
+"""Column functions on lines, which travel through Spark as WKB in longitude and latitude.
 
-A line has a ``type_code``, as in WKB, and ``pieces``, each an array of points. ``pieces`` is null where the source
-couldn't be read as a line; ``type_code`` is null where it didn't even say what it is. Unless stated otherwise, ``x`` is
-the longitude and ``y`` the latitude, in degrees.
+Each is one vectorized pass over an Arrow batch. Only the geometry leaves the JVM, and never its points one by one.
 """
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LINE_STRING = 2
-MULTI_LINE_STRING = 5
-LINE_TYPE = "struct<type_code: bigint, pieces: array<array<struct<x: double, y: double>>>>"
+from farelane.functions.crs import US_SURVEY_FOOT, Projection
+from farelane.functions.wkb import LINE_STRING, MULTI_LINE_STRING, NO_HEADER, Lines, decode, encode, run_bounds
 
+_MEASURES = """struct<
+    geometry_problem: string, n_pieces: int, n_points: int,
+    start_lon: double, start_lat: double, end_lon: double, end_lat: double, length_ft: double
+>"""
 _GRID_STEPS = 2**16 - 1
 
 
-def point(x: Column, y: Column) -> Column:
-    return F.named_struct(F.lit("x"), x, F.lit("y"), y)
+def line_problem(wkb: Column | str) -> Column:
+    """Why a geometry can't be used ('no_geometry', 'not_a_line', 'malformed' or 'empty'), or null if it can."""
+
+    def check(values: pa.Array) -> pa.Array:
+        return _problems(values, decode(values))
+
+    return F.arrow_udf(check, "string")(wkb)
+
 
+def line_measures(wkb: Column | str, plane: Projection) -> Column:
+    """A struct of the `line_problem` and, where that is null, the line's size, end points and length.
 
-def line_of(type_code: Column, pieces: Column) -> Column:
-    return F.named_struct(F.lit("type_code"), type_code.cast("bigint"), F.lit("pieces"), pieces)
+    The length is taken on ``plane`` and given in US survey feet. Gaps between pieces don't count.
+    """
 
+    def measure(values: pa.Array) -> pa.Array:
+        lines = decode(values)
+        bounds = lines.point_bounds()
+        n_points = np.diff(bounds).astype(np.int32)
+        measures = {
+            "geometry_problem": _problems(values, lines),
+            "n_pieces": lines.n_pieces.astype(np.int32),
+            "n_points": n_points,
+        }
+        for end, at in (("start", bounds[:-1]), ("end", bounds[1:] - 1)):
+            at = pa.array(at, mask=n_points == 0)
+            measures |= {f"{end}_lon": pa.array(lines.x).take(at), f"{end}_lat": pa.array(lines.y).take(at)}
+        measures["length_ft"] = _lengths(lines, plane) * (plane.metres_per_unit / US_SURVEY_FOOT)
+        return pa.record_batch(measures).to_struct_array()
 
-def map_pieces(line: Column, change: Callable[[Column], Column]) -> Column:
-    """The line with ``change`` applied to the array of points of each piece."""
-    return line_of(line["type_code"], F.transform(line["pieces"], lambda points: change(points)))
+    return F.arrow_udf(measure, _MEASURES)(wkb)
 
 
-def points_of(line: Column) -> Column:
-    """All points in stored order, through all pieces."""
-    return F.flatten(line["pieces"])
+def line_in_degrees(wkb: Column | str, plane: Projection) -> Column:
+    """A line given in the coordinates of ``plane``, in longitude and latitude. Null if it can't be read."""
 
+    def unproject(values: pa.Array) -> pa.Array:
+        lines = decode(values)
+        with np.errstate(all="ignore"):
+            lon, lat = plane.unproject(lines.x, lines.y)
+        return encode(lines._replace(x=lon, y=lat))
 
-def line_problem(line: Column) -> Column:
-    """Why a line can't be used ('not_a_line', 'malformed' or 'empty'), or null if it can."""
-    points = points_of(line)
-    # NaN sorts above every number in Spark, so it fails these bounds too.
-    on_the_globe = F.forall(points, lambda p: (F.abs(p["x"]) <= 180.0) & (F.abs(p["y"]) <= 90.0))
-    return (
-        F.when(~line["type_code"].isin(LINE_STRING, MULTI_LINE_STRING), "not_a_line")
-        .when(~on_the_globe.eqNullSafe(True), "malformed")
-        .when(F.size(points) == 0, "empty")
-    )
+    return F.arrow_udf(unproject, "binary")(wkb)
 
 
-def end_points(line: Column) -> dict[str, Column]:
-    """``start_lon``, ``start_lat``, ``end_lon`` and ``end_lat``: the first and the last point in stored order."""
-    first, last = (F.try_element_at(points_of(line), F.lit(position)) for position in (1, -1))
-    return {"start_lon": first["x"], "start_lat": first["y"], "end_lon": last["x"], "end_lat": last["y"]}
+def oriented_line(wkb: Column | str, backwards: Column) -> Column:
+    """A line as little-endian WKB, with its pieces and points reversed where ``backwards`` holds."""
 
+    def orient(values: pa.Array, flags: pa.Array) -> pa.Array:
+        lines, flip = decode(values), flags.fill_null(False).to_numpy(zero_copy_only=False)
 
-def planar_length(line: Column) -> Column:
-    """The summed straight distances between consecutive points. Gaps between pieces don't count."""
+        def new_order(bounds: np.ndarray) -> np.ndarray:
+            sizes, position = np.diff(bounds), np.arange(bounds[-1])
+            return np.where(flip.repeat(sizes), (bounds[:-1] + bounds[1:] - 1).repeat(sizes) - position, position)
 
-    def add_piece(total: Column, points: Column) -> Column:
-        def step(here: Column, index: Column) -> Column:
-            before = F.get(points, index - 1)
-            dx, dy = here["x"] - before["x"], here["y"] - before["y"]
-            return F.coalesce(F.sqrt(dx * dx + dy * dy), F.lit(0.0))
+        pieces, points = new_order(run_bounds(lines.n_pieces)), new_order(lines.point_bounds())
+        return encode(lines._replace(piece_size=lines.piece_size[pieces], x=lines.x[points], y=lines.y[points]))
 
-        return F.aggregate(F.transform(points, step), total, lambda so_far, distance: so_far + distance)
+    return F.arrow_udf(orient, "binary")(wkb, backwards)
 
-    return F.aggregate(line["pieces"], F.lit(0.0), add_piece)
 
+def merged_line(wkbs: Column) -> Column:
+    """One LineString through all points of an array of lines, as a struct of ``n_points`` and ``geometry_wkb``.
 
-def without_repeats(points: Column) -> Column:
-    """Drop every point that equals the one before it."""
-    return F.filter(points, lambda here, index: ~here.eqNullSafe(F.get(points, index - 1)))
+    A point that equals the one before it is dropped. If only one point remains, it is written twice.
+    """
+
+    def merge(groups: pa.Array) -> pa.Array:
+        parts, n_lines = decode(groups.flatten()), len(groups)
+        bounds = parts.point_bounds()[run_bounds(groups.value_lengths().to_numpy())]
+        copies = ((np.diff(parts.x, prepend=0) != 0) | (np.diff(parts.y, prepend=0) != 0)).astype(np.int32)
+        copies[bounds[:-1]] = 1
+        copies[bounds[:-1]] += np.add.reduceat(copies, bounds[:-1]) == 1
+        n_points = np.add.reduceat(copies, bounds[:-1], dtype=np.int32)
+        line = Lines(
+            type_code=np.full(n_lines, LINE_STRING),
+            readable=np.full(n_lines, True),
+            n_pieces=np.full(n_lines, 1),
+            piece_size=n_points,
+            x=parts.x.repeat(copies),
+            y=parts.y.repeat(copies),
+        )
+        return pa.record_batch({"n_points": n_points, "geometry_wkb": encode(line)}).to_struct_array()
+
+    return F.arrow_udf(merge, "struct<n_points: int, geometry_wkb: binary>")(wkbs)
 
 
 def grid_cell(lon: Column, lat: Column) -> Column:
@@ -80,3 +113,23 @@ def grid_cell(lon: Column, lat: Column) -> Column:
         return F.conv(F.bin(F.floor(fraction * _GRID_STEPS)), 4, 10).cast("bigint")
 
     return spread((lon + 180) / 360) * 2 + spread((lat + 90) / 180)
+
+
+def _problems(values: pa.Array, lines: Lines) -> pa.Array:
+    on_the_globe = (np.abs(lines.x) <= 180) & (np.abs(lines.y) <= 90)
+    findings = {
+        "no_geometry": values.is_null().to_numpy(zero_copy_only=False),
+        "not_a_line": ~np.isin(lines.type_code, (LINE_STRING, MULTI_LINE_STRING, NO_HEADER)),
+        "malformed": ~lines.readable | (lines.sum_per_line(~on_the_globe) > 0),
+        "empty": np.diff(lines.point_bounds()) == 0,
+    }
+    applies = np.stack(list(findings.values()))
+    return pa.array(list(findings)).take(pa.array(applies.argmax(axis=0), mask=~applies.any(axis=0)))
+
+
+def _lengths(lines: Lines, plane: Projection) -> np.ndarray:
+    with np.errstate(all="ignore"):
+        east, north = plane.project(lines.x, lines.y)
+        from_previous = np.hypot(np.diff(east, prepend=0), np.diff(north, prepend=0))
+    from_previous[run_bounds(lines.piece_size)[:-1][lines.piece_size > 0]] = 0
+    return lines.sum_per_line(from_previous)

@@ -1,17 +1,17 @@
-"""Well-known binary for lines.
+"""Well-known binary (WKB) for 2D lines, a whole Arrow batch at a time.
 
-Spark has no function that turns bytes into doubles or back, so this one step runs in NumPy, on whole Arrow batches.
-Everything else about a line is an array expression on the decoded form, see `farelane.functions.lines`.
+Spark has no function that turns bytes into doubles or back, which is why this step runs in NumPy.
+`farelane.functions.lines` makes column functions of it.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from farelane.functions.lines import LINE_STRING, LINE_TYPE, MULTI_LINE_STRING
+LINE_STRING = 2
+MULTI_LINE_STRING = 5
+NO_HEADER = -1
 
 # A header is the byte order (1 byte), the type code (4) and the number of pieces or points that follow (4).
 _TYPE_AT, _COUNT_AT, _HEADER_BYTES = 1, 5, 9
@@ -19,61 +19,30 @@ _POINT_BYTES = 16
 _LITTLE_ENDIAN = 1
 
 
-def line_from_wkb(wkb: Column | str) -> Column:
-    """Decode 2D WKB of either byte order. Bad input never raises: what can't be read stays null."""
-    return F.arrow_udf(_to_line, LINE_TYPE)(wkb)
-
-
-def line_to_wkb(line: Column | str) -> Column:
-    """Encode a line as little-endian WKB, keeping its type and every bit of its coordinates."""
-    return F.arrow_udf(_to_wkb, "binary")(line)
-
-
-def oriented_wkb(wkb: Column | str, backwards: Column) -> Column:
-    """Rewrite a line as little-endian WKB, with its pieces and points reversed where ``backwards`` holds."""
-    return F.arrow_udf(_orient, "binary")(wkb, backwards)
-
-
-class _Lines(NamedTuple):
-    """A batch of lines as flat arrays. The first three are per line, ``n_points`` is per piece."""
+class Lines(NamedTuple):
+    """A batch of lines as flat arrays. A line that isn't ``readable`` has no pieces."""
 
+    # One entry per line.
     type_code: np.ndarray
     readable: np.ndarray
     n_pieces: np.ndarray
-    n_points: np.ndarray
+    # One entry per piece: its number of points.
+    piece_size: np.ndarray
+    # One entry per point.
     x: np.ndarray
     y: np.ndarray
 
+    def point_bounds(self) -> np.ndarray:
+        """Where the points of each line start, and where those of the last line end."""
+        return run_bounds(self.piece_size)[run_bounds(self.n_pieces)]
 
-def _to_line(wkb: pa.Array) -> pa.Array:
-    lines = _unpack(wkb)
-    points = pa.StructArray.from_arrays([lines.x, lines.y], ["x", "y"])
-    pieces = pa.ListArray.from_arrays(_bounds(lines.n_points), points)
-    pieces = pa.ListArray.from_arrays(_bounds(lines.n_pieces), pieces, mask=pa.array(~lines.readable))
-    type_code = pa.array(lines.type_code, mask=lines.type_code < 0)
-    return pa.StructArray.from_arrays([type_code, pieces], ["type_code", "pieces"])
-
-
-def _to_wkb(line: pa.Array) -> pa.Array:
-    type_code, pieces_by_line = line.flatten()
-    pieces = pieces_by_line.flatten()
-    n_pieces = pieces_by_line.value_lengths().fill_null(0)
-    columns = [type_code, pieces_by_line.is_valid(), n_pieces, pieces.value_lengths(), *pieces.flatten().flatten()]
-    return _pack(_Lines(*(column.to_numpy(zero_copy_only=False) for column in columns)))
-
-
-def _orient(wkb: pa.Array, backwards: pa.Array) -> pa.Array:
-    lines, flip = _unpack(wkb), backwards.fill_null(False).to_numpy(zero_copy_only=False)
-
-    def order(counts: np.ndarray) -> np.ndarray:
-        bounds, position = _bounds(counts), np.arange(counts.sum())
-        return np.where(flip.repeat(counts), (bounds[:-1] + bounds[1:] - 1).repeat(counts) - position, position)
-
-    points = order(np.diff(_bounds(lines.n_points)[_bounds(lines.n_pieces)]))
-    return _pack(lines._replace(n_points=lines.n_points[order(lines.n_pieces)], x=lines.x[points], y=lines.y[points]))
+    def sum_per_line(self, per_point: np.ndarray) -> np.ndarray:
+        n_lines = len(self.readable)
+        return np.bincount(np.arange(n_lines).repeat(np.diff(self.point_bounds())), per_point, n_lines).astype(float)
 
 
-def _unpack(wkb: pa.Array) -> _Lines:
+def decode(wkb: pa.Array) -> Lines:
+    """Read LineStrings and MultiLineStrings of either byte order. Anything else is unreadable, and never raises."""
     wkb = wkb.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(wkb.buffers()[1], np.int64)[wkb.offset : wkb.offset + len(wkb) + 1]
     start, end = bounds[:-1], bounds[1:]
@@ -86,10 +55,10 @@ def _unpack(wkb: pa.Array) -> _Lines:
 
     def header(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         code, count = (read("<u4", at + field, data[at]).astype(np.int64) for field in (_TYPE_AT, _COUNT_AT))
-        return np.where(data[at] <= _LITTLE_ENDIAN, code, -1), count
+        return np.where(data[at] <= _LITTLE_ENDIAN, code, NO_HEADER), count
 
     type_code, count = header(start)
-    type_code[end - start < _COUNT_AT] = -1
+    type_code[end - start < _COUNT_AT] = NO_HEADER
     is_multi = type_code == MULTI_LINE_STRING
     readable = (is_multi | (type_code == LINE_STRING)) & (end - start >= _HEADER_BYTES)
     n_pieces = np.where(is_multi, count, 1)
@@ -99,50 +68,51 @@ def _unpack(wkb: pa.Array) -> _Lines:
     rows = np.flatnonzero(readable & (n_pieces > 0))
     while rows.size or not found:
         found.append(np.stack([rows, cursor[rows]]))
-        piece_type, n_points = header(cursor[rows])
-        cursor[rows] += _HEADER_BYTES + _POINT_BYTES * n_points
+        piece_type, piece_size = header(cursor[rows])
+        cursor[rows] += _HEADER_BYTES + _POINT_BYTES * piece_size
         readable[rows] = (piece_type == LINE_STRING) & (cursor[rows] <= end[rows])
         rows = rows[readable[rows] & (n_pieces[rows] > len(found))]
     readable &= cursor == end
 
     piece_row, piece_at = np.hstack(found)
     piece_at = np.sort(piece_at[readable[piece_row]])
-    n_points = header(piece_at)[1]
-    point_at, byte_order = _point_offsets(piece_at, n_points), data[piece_at].repeat(n_points)
+    _, piece_size = header(piece_at)
+    point_at, byte_order = _point_offsets(piece_at, piece_size), data[piece_at].repeat(piece_size)
     x, y = read("<f8", point_at, byte_order), read("<f8", point_at + 8, byte_order)
-    return _Lines(type_code, readable, n_pieces * readable, n_points, x, y)
+    return Lines(type_code, readable, n_pieces * readable, piece_size, x, y)
 
 
-def _pack(lines: _Lines) -> pa.Array:
+def encode(lines: Lines) -> pa.Array:
+    """Write little-endian WKB, keeping each line's type and every bit of its coordinates; null if it is unreadable."""
     is_multi = lines.readable & (lines.type_code == MULTI_LINE_STRING)
-    outer_bytes = _bounds(_HEADER_BYTES * is_multi)
-    piece_bytes = _bounds(_HEADER_BYTES + _POINT_BYTES * lines.n_points.astype(np.int64))
-    line_at = outer_bytes + piece_bytes[_bounds(lines.n_pieces)]
+    outer_bytes = run_bounds(_HEADER_BYTES * is_multi)
+    piece_bytes = run_bounds(_HEADER_BYTES + _POINT_BYTES * lines.piece_size.astype(np.int64))
+    line_at = outer_bytes + piece_bytes[run_bounds(lines.n_pieces)]
     piece_at = outer_bytes[1:].repeat(lines.n_pieces) + piece_bytes[:-1]
 
     data = np.zeros(line_at[-1] + _HEADER_BYTES, np.uint8)
     words, doubles = _at_any_byte(data, "<u4"), _at_any_byte(data, "<f8")
     for at, type_code, count in (
         (line_at[:-1][is_multi], MULTI_LINE_STRING, lines.n_pieces[is_multi]),
-        (piece_at, LINE_STRING, lines.n_points),
+        (piece_at, LINE_STRING, lines.piece_size),
     ):
         data[at], words[at + _TYPE_AT], words[at + _COUNT_AT] = _LITTLE_ENDIAN, type_code, count
-    point_at = _point_offsets(piece_at, lines.n_points)
+    point_at = _point_offsets(piece_at, lines.piece_size)
     doubles[point_at], doubles[point_at + 8] = lines.x, lines.y
 
-    buffers = [np.packbits(lines.readable, bitorder="little"), line_at, data]
-    return pa.Array.from_buffers(pa.large_binary(), len(is_multi), [pa.py_buffer(b) for b in buffers]).cast(pa.binary())
+    buffers = [pa.py_buffer(part) for part in (np.packbits(lines.readable, bitorder="little"), line_at, data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(is_multi), buffers).cast(pa.binary())
 
 
-def _bounds(counts: np.ndarray) -> np.ndarray:
+def run_bounds(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def _point_offsets(piece_at: np.ndarray, n_points: np.ndarray) -> np.ndarray:
-    bounds = _bounds(n_points)
-    number_in_piece = np.arange(bounds[-1]) - bounds[:-1].repeat(n_points)
-    return piece_at.repeat(n_points) + _HEADER_BYTES + _POINT_BYTES * number_in_piece
+def _point_offsets(piece_at: np.ndarray, piece_size: np.ndarray) -> np.ndarray:
+    bounds = run_bounds(piece_size)
+    number_in_piece = np.arange(bounds[-1]) - bounds[:-1].repeat(piece_size)
+    return piece_at.repeat(piece_size) + _HEADER_BYTES + _POINT_BYTES * number_in_piece
 
 
 def _at_any_byte(data: np.ndarray, dtype: str) -> np.ndarray:

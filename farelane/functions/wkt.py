@@ -1,12 +1,11 @@
-"""Well-known text for lines."""
+"""Well-known text (WKT) for 2D lines."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.functions.lines import line_of, point
-
-# The simple feature types, in the order of their WKB type codes 1 to 7.
-_TYPE_NAMES = ("POINT", "LINESTRING", "POLYGON", "MULTIPOINT", "MULTILINESTRING", "MULTIPOLYGON", "GEOMETRYCOLLECTION")
+from farelane.functions.wkb import LINE_STRING, MULTI_LINE_STRING, Lines, encode
 
 # Repetitions are possessive, so that matching takes no stack however long the line is.
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:E[+-]?\d++)?"
@@ -14,17 +13,28 @@ _POINT = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
 _PIECE = rf"\s*+(?:\({_POINT}(?:,{_POINT})*+\)|\bEMPTY)\s*+"
 _PIECES = rf"\s*+(?:\({_PIECE}(?:,{_PIECE})*+\)|\bEMPTY)\s*+"
 _COMPLETE_LINE = rf"(?i)\A\s*+(?:LINESTRING{_PIECE}|MULTILINESTRING{_PIECES})\z"
+_POINTS_OF_PIECE = r"(?i)\(([-+.,E\d\s]++)\)|EMPTY"
+
+
+def wkb_from_wkt(wkt: Column) -> Column:
+    """The WKB of a complete LINESTRING or MULTILINESTRING, in any case and spacing. Null for all other text."""
 
+    def numbers_of(piece: Column) -> Column:
+        return F.regexp_extract_all(piece, F.lit(r"[^\s,]++"), 0).cast("array<double>")
 
-def line_from_wkt(wkt: Column) -> Column:
-    """Read a 2D LINESTRING or MULTILINESTRING in any case and spacing. What can't be read stays null."""
+    pieces = F.transform(F.regexp_extract_all(wkt, F.lit(_POINTS_OF_PIECE), 1), numbers_of)
+    return F.arrow_udf(_to_wkb, "binary")(F.when(wkt.rlike(_COMPLETE_LINE), pieces), wkt.rlike(r"(?i)\A\s*+MULTI"))
 
-    def read_points(piece: Column) -> Column:
-        pairs = F.regexp_extract_all(piece, F.lit(r"[^\s,]++\s++[^\s,]++"), 0)
-        numbers = F.transform(pairs, lambda pair: F.split(pair, r"\s+").cast("array<double>"))
-        return F.transform(numbers, lambda pair: point(pair[0], pair[1]))
 
-    type_name = F.upper(F.regexp_extract(wkt, r"\A\s*+([A-Za-z]++)", 1))
-    type_code = F.nullif(F.array_position(F.lit(list(_TYPE_NAMES)), type_name), F.lit(0))
-    pieces = F.transform(F.regexp_extract_all(wkt, F.lit(r"(?i)\(([^()]*\d[^()]*+)\)|EMPTY"), 1), read_points)
-    return line_of(type_code, F.when(wkt.rlike(_COMPLETE_LINE), pieces))
+def _to_wkb(pieces_by_line: pa.Array, is_multi: pa.Array) -> pa.Array:
+    pieces = pieces_by_line.flatten()
+    numbers = pieces.flatten().to_numpy()
+    lines = Lines(
+        type_code=np.where(is_multi.fill_null(False), MULTI_LINE_STRING, LINE_STRING),
+        readable=np.asarray(pieces_by_line.is_valid()),
+        n_pieces=pieces_by_line.value_lengths().fill_null(0).to_numpy(),
+        piece_size=pieces.value_lengths().to_numpy() // 2,
+        x=numbers[::2],
+        y=numbers[1::2],
+    )
+    return encode(lines)

@@ -1,7 +1,7 @@
-"""Work on sorted blocks of bounded size: the first step of the graph operators.
+"""Handing sorted rows to array code in blocks of bounded size.
 
-A road graph is local. Sorted by place, most of a row's neighbours fall into its own block and can be settled there
-with array arithmetic. Only what crosses a block's border is left for joins.
+A road graph is local. Sorted by street or by place, most of a row's neighbours fall into its own block and can be
+settled there at once. Only what crosses a block's border is left for joins.
 """
 
 import math
@@ -13,11 +13,16 @@ from pyspark.sql.types import StructType
 
 BLOCK_ROWS = 250_000
 
+Settle = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+
+# Enough rows to make the fixed cost of an array operation negligible, and few enough to stay in the processor's cache.
+_ROWS_OF_SMALL_GROUPS = 30_000
+
 
 def map_blocks(
     rows: DataFrame,
     order: Sequence[str],
-    settle: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    settle: Settle,
     schema: StructType | str,
     n_rows: int,
     block_rows: int = BLOCK_ROWS,
@@ -29,7 +34,7 @@ def map_blocks(
     """
 
     def settle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _cut_into_blocks(batches, block_rows):
+        for block in _cut_by_size(batches, block_rows):
             yield from settle(block)
 
     most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +42,20 @@ def map_blocks(
     return rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).mapInArrow(settle_all, schema)
 
 
-def _cut_into_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+def map_whole_groups(grouped: DataFrame, key: str, settle: Settle, schema: StructType | str) -> DataFrame:
+    """Pass blocks of whole groups through ``settle``: like ``applyInArrow``, but with many small groups to a call.
+
+    The rows must be partitioned and sorted by the non-null ``key``. The caller answers for the size of a group.
+    """
+
+    def settle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _cut_between_groups(batches, key):
+            yield from settle(block)
+
+    return grouped.mapInArrow(settle_all, schema)
+
+
+def _cut_by_size(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     held, room = [], block_rows
     for batch in batches:
         while len(batch) >= room:
@@ -47,3 +65,15 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iter
         room -= len(batch)
     if room < block_rows:
         yield pa.concat_batches(held)
+
+
+def _cut_between_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in filter(len, batches):
+        last_group = batch[key].index(batch[key][-1]).as_py()
+        if last_group and sum(map(len, held)) >= _ROWS_OF_SMALL_GROUPS:
+            yield pa.concat_batches([*held, batch.slice(0, last_group)])
+            batch, held = batch.slice(last_group), []
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)

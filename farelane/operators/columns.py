@@ -28,13 +28,12 @@ def rename_and_order(rows: DataFrame, renames: Mapping[str, str], front: Sequenc
     return renamed.select(*map(quoted, sorted(renamed.columns, key=lambda name: place.get(name, len(place)))))
 
 
-def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row.
+def computed_once(costly: Column) -> Column:
+    """The same value, for a ``select`` or ``withColumn`` whose result is filtered on later.
 
-    After a plain ``withColumn``, Spark copies the expression into every later filter on it. It doesn't do so
-    through a generator.
+    Spark copies a plain column's expression into every filter on it. It doesn't do so through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return F.explode(F.array(costly))
 
 
 def fill_with_zero(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ whether any member ``merges`` several predecessors, the ``tag`` of the node wher
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.block_paths import BlockPaths
 from farelane.operators.blocks import BLOCK_ROWS, map_blocks
 from farelane.sources.scratch import materialize, materialize_observing
 
-_LEG_COLUMNS = ["head", "role", "members", "exit", "merges", "tag"]
-
 
 class SuccessorGraph:
     """Reduces rows of a unique text ``node``, its ``next`` node or null, a ``place`` and a ``tag`` to legs.
@@ -38,8 +36,7 @@ class SuccessorGraph:
     def __init__(self, nodes: DataFrame, n_nodes: int, block_rows: int = BLOCK_ROWS):
         tag_type = nodes.schema["tag"].dataType.simpleString()
         schema = f"head string, role string, members array<string>, exit string, merges boolean, tag {tag_type}"
-        settle = partial(_legs_of_block, batch_members=4 * block_rows)
-        legs = map_blocks(_with_arrivals(nodes), ["place", "node"], settle, schema, n_nodes, block_rows)
+        legs = map_blocks(_with_arrivals(nodes), ["place", "node"], _legs_of_block, schema, n_nodes, block_rows)
         self._legs, seen = materialize_observing(
             legs, "legs", exits=F.count("exit"), onward=F.expr("count_if(role = 'relay' and exit is not null)")
         )
@@ -140,47 +137,27 @@ def _with_arrivals(nodes: DataFrame) -> DataFrame:
     return messages.where("node is not null").groupBy("node").agg(*own, F.sum("arrivals").alias("arrivals"))
 
 
-def _legs_of_block(block: pa.RecordBatch, batch_members: int) -> Iterator[pa.RecordBatch]:
-    """The legs of one block, in batches of about ``batch_members`` members, since merging legs repeat nodes."""
+def _legs_of_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    block = block.sort_by("node")
     nodes, arrivals, outside = block["node"], block["arrivals"].to_numpy(), len(block)
-    # jumps[k][i] is the row 2^k steps after row i. One extra row stands for all that is outside, and leads to itself.
-    jumps = [np.append(pc.index_in(block["next"], value_set=nodes).fill_null(outside).to_numpy(), outside)]
-    for _ in range(outside.bit_length()):
-        jumps.append(jumps[-1][jumps[-1]])
-    step, final = jumps[0], jumps[-1]
-
-    on_cycles = np.unique(final)[:-1]
-    on_cycles = on_cycles[pc.sort_indices(nodes.take(on_cycles)).to_numpy()]
-    cycle_rank = np.full(outside + 1, outside)
-    cycle_rank[on_cycles] = np.arange(len(on_cycles))
-    tail_size = np.append(cycle_rank[:-1] == outside, False).astype(np.int64)
-    for jump in jumps[:-1]:
-        cycle_rank, tail_size = np.minimum(cycle_rank, cycle_rank[jump]), tail_size + tail_size[jump]
-    path_size = tail_size + np.bincount(cycle_rank[on_cycles], minlength=outside + 1)[cycle_rank[final]]
-
+    successor = pc.index_in(block["next"], value_set=nodes).fill_null(outside).to_numpy()
+    graph = BlockPaths(successor)
     heads_by_role = {
         "start": np.flatnonzero(arrivals == 0),
-        "relay": np.flatnonzero(arrivals > np.bincount(step)[:-1]),
-        "cycle": on_cycles[np.unique(cycle_rank[on_cycles])],
+        "relay": np.flatnonzero(arrivals > np.bincount(successor, minlength=outside)[:outside]),
+        "cycle": np.unique(graph.cycle_heads),
     }
-    for role, all_heads in heads_by_role.items():
-        cuts = np.flatnonzero(np.diff(path_size[all_heads].cumsum() // batch_members)) + 1
-        for heads in filter(len, np.split(all_heads, cuts)):
-            sizes = path_size[heads]
-            bounds = np.append(0, sizes.cumsum())
-            members, n_steps = heads.repeat(sizes), np.arange(bounds[-1]) - bounds[:-1].repeat(sizes)
-            for bit in range(int(sizes.max()).bit_length()):
-                members = np.where((n_steps >> bit) & 1, jumps[bit][members], members)
-            last, names, tagged = members[bounds[1:] - 1], nodes.take(members), heads
-            if role == "relay":
-                by_name = pc.sort_indices(names).to_numpy()
-                tagged = members[by_name[np.minimum.reduceat(np.argsort(by_name), bounds[:-1])]]
-            columns = [
-                nodes.take(heads),
-                pa.repeat(role, len(heads)).cast(nodes.type),
-                pa.ListArray.from_arrays(bounds, names),
-                block["next"].take(pa.array(last, mask=step[last] != outside)),
-                pa.array(np.logical_or.reduceat(arrivals[members] > 1, bounds[:-1])),
-                block["tag"].take(tagged),
-            ]
-            yield pa.record_batch(columns, names=_LEG_COLUMNS)
+    for role, heads in heads_by_role.items():
+        for paths in graph.follow(heads):
+            first_members = paths.bounds[:-1]
+            tagged = np.minimum.reduceat(paths.members, first_members) if role == "relay" else paths.heads
+            yield pa.record_batch(
+                {
+                    "head": nodes.take(paths.heads),
+                    "role": pa.repeat(role, len(tagged)).cast(nodes.type),
+                    "members": pa.ListArray.from_arrays(paths.bounds, nodes.take(paths.members)),
+                    "exit": block["next"].take(pa.array(paths.tails, mask=successor[paths.tails] != outside)),
+                    "merges": np.logical_or.reduceat(arrivals[paths.members] > 1, first_members),
+                    "tag": block["tag"].take(tagged),
+                }
+            )

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farelane.functions.lines import end_points, points_of
 from farelane.operators.profile import completeness_check
-from farelane.roads import chain_reports, chains, classes, connectivity, dimension, edges, link_reports, links, updates
+from farelane.roads import chain_reports, classes, connectivity, dimension, edges, link_reports, links, updates
 from farelane.roads.network import RoadNetwork
-from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, ChainRules
+from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, LONGITUDE_LATITUDE, ChainRules
 from farelane.sources.scratch import scratch_folder
 from farelane.sources.stored_table import StoredTable
 from farelane.sources.tables import read_table, table_path
@@ -29,12 +27,16 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "road_link_updates")
 
 
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.standard_links(_release(spark, data_dir))
+
+
 def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.measured_links(_release(spark, data_dir))
+    return links.measured_links(_links(spark, data_dir))
 
 
 def _network(spark: SparkSession, data_dir: str, rules: ChainRules = DEFAULT_RULES) -> RoadNetwork:
-    return RoadNetwork.of(_release(spark, data_dir), rules)
+    return RoadNetwork(_links(spark, data_dir), rules)
 
 
 def road_link_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,26 +51,25 @@ def approx_network_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def links_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with a real line, with cleaned direction codes and street names, and ids as text."""
-    return links.normalize_links(_release(spark, data_dir)).drop("line")
+    return links.usable_links(_links(spark, data_dir))
 
 
 def links_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each link that gives no edge is dropped."""
-    return link_reports.rejected_links(_release(spark, data_dir))
+    return link_reports.rejected_links(_links(spark, data_dir))
 
 
 def links_reprojected(
     spark: SparkSession, data_dir: str, geometry_column: str = "shape_wkt", source_crs: int = COUNTY_CRS
 ) -> DataFrame:
     """The county's links in the standard schema and in degrees, with their end points."""
-    county = links.normalize_links(read_table(spark, data_dir, "county_links"), geometry_column, source_crs)
-    line = F.col("line")
-    return county.withColumns({"n_points": F.size(points_of(line)), **end_points(line)}).drop("line")
+    county = links.standard_links(read_table(spark, data_dir, "county_links"), geometry_column, source_crs)
+    return links.with_measures(county).drop("n_pieces", "length_ft", "length_miles")
 
 
 def link_lengths(spark: SparkSession, data_dir: str, length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
     """Every link's length in feet and miles."""
-    return links.measured_links(_release(spark, data_dir), length_crs).select("link_id", "length_ft", "length_miles")
+    return links.measured_links(_links(spark, data_dir), length_crs).select("link_id", "length_ft", "length_miles")
 
 
 def link_lengths_other_crs(spark: SparkSession, data_dir: str, length_crs: int = NEW_JERSEY_CRS) -> DataFrame:
@@ -79,15 +80,15 @@ def link_lengths_other_crs(spark: SparkSession, data_dir: str, length_crs: int =
 def links_in_any_crs(
     spark: SparkSession,
     data_dir: str,
-    release_crs: int = links.LONGITUDE_LATITUDE,
+    release_crs: int = LONGITUDE_LATITUDE,
     county_crs: int = COUNTY_CRS,
     length_crs: int = UTM_18_NORTH_CRS,
 ) -> DataFrame:
     """The links of both sources, each read in its own coordinate system, and measured on one plane."""
 
     def measured(table: str, geometry_column: str, source_crs: int) -> DataFrame:
-        rows = links.measured_links(read_table(spark, data_dir, table), length_crs, geometry_column, source_crs)
-        return rows.selectExpr(
+        rows = links.standard_links(read_table(spark, data_dir, table), geometry_column, source_crs)
+        return links.measured_links(rows, length_crs).selectExpr(
             f"'{table}' as source", "link_id", "name_norm", f"{source_crs} as source_crs", f"{length_crs} as length_crs",
             "start_lon", "start_lat", "end_lon", "end_lat", "length_ft", "length_miles",
         )
@@ -107,7 +108,7 @@ def node_position_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Junctions, dead ends, and nodes that traffic can't enter or leave."""
-    return link_reports.node_degrees(_measured(spark, data_dir))
+    return link_reports.node_degrees(_links(spark, data_dir))
 
 
 def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +156,7 @@ def successor_candidates(spark: SparkSession, data_dir: str, rules: ChainRules =
 
 def best_successor(spark: SparkSession, data_dir: str, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     """The one edge that best continues each edge."""
-    successors = _network(spark, data_dir, rules).successors()
-    return successors.selectExpr(*edges.edge_parts("edge"), "name_norm", *edges.edge_parts("next", "next_"))
+    return _network(spark, data_dir, rules).successors()
 
 
 def successor_settings_sweep(
@@ -168,18 +168,17 @@ def successor_settings_sweep(
 
 def successor_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed loops among the successors, such as roundabouts and ring roads."""
-    return chains.successor_cycles(_network(spark, data_dir))
+    return _network(spark, data_dir).cycles()
 
 
 def chain_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges at which chains start."""
-    return chains.chain_seeds(_network(spark, data_dir))
+    return _network(spark, data_dir).seeds()
 
 
 def road_chains(spark: SparkSession, data_dir: str, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     """Every street's chains, edge by edge."""
-    chained = chains.chained_edges(_network(spark, data_dir, rules))
-    return chained.select("chain_id", "seq", "name_norm", "link_id", "dir_code", "from_node", "to_node")
+    return _network(spark, data_dir, rules).chains("name_norm", "link_id", "dir_code", "from_node", "to_node")
 
 
 def road_chains_all_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,29 +188,27 @@ def road_chains_all_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_mixed_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chains that hold both direction codes."""
-    return chain_reports.mixed_directions(chains.street_chains(_network(spark, data_dir)))
+    return chain_reports.mixed_directions(_network(spark, data_dir))
 
 
 def chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain's ends, size, length and heading."""
-    return chain_reports.summarize_chains(chains.chained_edges(_network(spark, data_dir)))
+    return chain_reports.summarize_chains(_network(spark, data_dir))
 
 
 def chain_mileposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link's distance from the start of its chain."""
-    return chain_reports.mileposts(chains.chained_edges(_network(spark, data_dir)))
+    return chain_reports.mileposts(_network(spark, data_dir))
 
 
 def chain_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain as one line, for maps."""
-    network = RoadNetwork.of(_release(spark, data_dir), keep=["geometry_wkb"])
-    return chain_reports.chain_lines(chains.chained_edges(network))
+    return chain_reports.chain_lines(_network(spark, data_dir))
 
 
 def edge_chain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which edges the dimension loses or repeats."""
-    network = _network(spark, data_dir)
-    return chain_reports.edge_coverage(network.edges, chains.street_chains(network))
+    return chain_reports.edge_coverage(_network(spark, data_dir))
 
 
 def road_dimension(
@@ -229,7 +226,7 @@ def road_dimension(
 
 def road_dimension_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four figures that the dimension job logs between its steps."""
-    counts = dimension.dry_run(_release(spark, data_dir))
+    counts = dimension.dry_run(dimension.release_of_table(_release(spark, data_dir)))
     return spark.range(1, numPartitions=1).selectExpr(*(f"{n}L as {name}" for name, n in counts._asdict().items()))
 
 
@@ -243,9 +240,9 @@ def road_links_merge_updates(spark: SparkSession, data_dir: str, target_path: st
 
 def road_dimension_incremental_refresh(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
     """Store the release's dimension, then rebuild only the streets that the change messages touch."""
-    release, table = _release(spark, data_dir), StoredTable(spark, target_path or scratch_folder(spark, "dimension"))
-    dimension.refresh_dimension(release, table)
-    updates.refresh_touched_streets(table, release, _updates(spark, data_dir))
+    table = StoredTable(spark, target_path or scratch_folder(spark, "dimension"))
+    table.overwrite(dimension.dimension_rows(_network(spark, data_dir)))
+    updates.refresh_touched_streets(table, _release(spark, data_dir), _updates(spark, data_dir))
     return table.read()
 
 

@@ -1,74 +1,74 @@
-"""What can be told of finished chains: their directions, ends, distances, lines and coverage."""
+"""What can be told of a network's chains: their directions, ends, distances, lines and coverage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.lines import LINE_STRING, line_of, points_of, without_repeats
-from farelane.functions.wkb import line_from_wkb, line_to_wkb
+from farelane.functions.lines import merged_line
 from farelane.operators.ordered import running_total
-from farelane.roads.edges import edge_parts, with_heading
+from farelane.roads.edges import with_heading, with_travel_geometry
 from farelane.roads.links import FEET_PER_MILE
+from farelane.roads.network import RoadNetwork
 from farelane.sources.scratch import materialize
 
 _EDGES_PER_BUCKET = 100_000
 
 
 def direction_counts(chains: DataFrame) -> DataFrame:
-    """Each chain's ``n_forward`` and ``n_reverse`` edges. Both occur where a street's links were drawn both ways."""
+    """Each chain's ``n_forward`` and ``n_reverse`` edges."""
     return chains.groupBy("chain_id", "name_norm").agg(
-        F.expr("count_if(endswith(edge, 'F')) as n_forward"), F.expr("count_if(endswith(edge, 'T')) as n_reverse")
+        F.count_if(F.col("dir_code") == "F").alias("n_forward"),
+        F.count_if(F.col("dir_code") == "T").alias("n_reverse"),
     )
 
 
-def mixed_directions(chains: DataFrame) -> DataFrame:
-    """The chains that hold both direction codes."""
-    return direction_counts(chains).where("n_forward > 0 and n_reverse > 0")
+def mixed_directions(network: RoadNetwork) -> DataFrame:
+    """The chains that hold both direction codes, because the links of their street were drawn both ways."""
+    return direction_counts(network.chains("name_norm", "dir_code")).where("n_forward > 0 and n_reverse > 0")
 
 
-def summarize_chains(chained_edges: DataFrame) -> DataFrame:
+def summarize_chains(network: RoadNetwork) -> DataFrame:
     """One row per chain: its end nodes, size, length, and the heading from its first point to its last."""
-    chains = chained_edges.groupBy("chain_id", "name_norm").agg(
-        F.expr("min_by(struct(from_node, start_lon, start_lat), seq) as first"),
-        F.expr("max_by(struct(to_node, end_lon, end_lat), seq) as last"),
+    at_start, at_end = ["from_node", "start_lon", "start_lat"], ["to_node", "end_lon", "end_lat"]
+    edges = network.chains("name_norm", "length_ft", *at_start, *at_end)
+    chains = edges.groupBy("chain_id", "name_norm").agg(
+        F.min_by(F.struct(*at_start), "seq").alias("first"),
+        F.max_by(F.struct(*at_end), "seq").alias("last"),
         F.count("*").alias("n_edges"),
         F.sum("length_ft").alias("length_ft"),
+        (F.sum("length_ft") / FEET_PER_MILE).alias("length_miles"),
     )
-    return with_heading(chains.select("*", "first.*", "last.*")).selectExpr(
-        "chain_id", "name_norm", "from_node", "to_node", "n_edges", "length_ft",
-        f"length_ft / {FEET_PER_MILE} as length_miles", "bearing_deg", "cardinal_direction",
-    )
+    measures = ["n_edges", "length_ft", "length_miles", "bearing_deg", "cardinal_direction"]
+    chains = with_heading(chains.select("*", "first.*", "last.*"))
+    return chains.select("chain_id", "name_norm", "from_node", "to_node", *measures)
 
 
-def mileposts(chained_edges: DataFrame, edges_per_bucket: int = _EDGES_PER_BUCKET) -> DataFrame:
+def mileposts(network: RoadNetwork, edges_per_bucket: int = _EDGES_PER_BUCKET) -> DataFrame:
     """How far along its chain each edge starts and ends, in feet."""
-    rows = chained_edges.selectExpr("chain_id", "seq", "edge", "length_ft", f"seq div {edges_per_bucket} as bucket")
-    return running_total(materialize(rows, "chains"), "length_ft", ["seq"], by=["chain_id"]).selectExpr(
-        "chain_id", "seq", *edge_parts("edge"), "before as start_ft", "before + length_ft as end_ft", "total as chain_ft"
-    )
+    edges = materialize(network.chains("link_id", "dir_code", "length_ft"), "chains")
+    bucketed = edges.withColumn("bucket", F.floor(F.col("seq") / edges_per_bucket))
+    distances = ["before as start_ft", "before + length_ft as end_ft", "total as chain_ft"]
+    measured = running_total(bucketed, "length_ft", ["seq"], by=["chain_id"])
+    return measured.selectExpr("chain_id", "seq", "link_id", "dir_code", *distances)
 
 
-def chain_lines(chained_edges: DataFrame) -> DataFrame:
-    """Each chain as one LineString without repeated points. Gaps between its links are bridged straight."""
-    stored = points_of(line_from_wkb("geometry_wkb"))
-    edges = chained_edges.withColumn("points", stored).selectExpr(
-        "chain_id", "struct(seq, if(dir_code = 'T', reverse(points), points) as points) as edge"
-    )
-    in_order = F.flatten(F.sort_array(F.collect_list("edge"))["points"])
-    chains = edges.groupBy("chain_id").agg(in_order.alias("points"))
-    return (
-        chains.withColumn("points", without_repeats(F.col("points")))
-        .withColumn("points", F.expr("if(size(points) = 1, points || points, points)"))
-        .select(
-            "chain_id",
-            F.size("points").alias("n_points"),
-            line_to_wkb(line_of(F.lit(LINE_STRING), F.array("points"))).alias("geometry_wkb"),
-        )
-    )
+def chain_lines(network: RoadNetwork) -> DataFrame:
+    """Each chain as one LineString without repeated points. Gaps between its links are bridged straight.
+
+    A line is a single value, so this is the one report that has to bring a whole chain together.
+    """
+    edges = with_travel_geometry(network.chains("dir_code", "geometry_wkb"))
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "geometry_wkb")))["geometry_wkb"]
+    chains = edges.groupBy("chain_id").agg(in_order.alias("parts"))
+    return chains.withColumn("line", merged_line(F.col("parts"))).select("chain_id", "line.*")
 
 
-def edge_coverage(edges: DataFrame, chains: DataFrame) -> DataFrame:
+def edge_coverage(network: RoadNetwork) -> DataFrame:
     """For every edge, how many chains hold it: none ('lost'), one ('single') or more ('shared')."""
-    mentions = chains.select("edge", "chain_id").unionByName(edges.select("edge"), allowMissingColumns=True)
-    counted = mentions.groupBy("edge").agg(F.count("chain_id").alias("n_chains"), F.min("chain_id").alias("first_chain_id"))
-    coverage = "case n_chains when 0 then 'lost' when 1 then 'single' else 'shared' end as coverage"
-    return counted.selectExpr(*edge_parts("edge"), "n_chains", coverage, "first_chain_id")
+    key = ["link_id", "dir_code"]
+    mentions = network.chains(*key).unionByName(network.edges().select(*key), allowMissingColumns=True)
+    n_chains = F.count("chain_id")
+    return mentions.groupBy(*key).agg(
+        n_chains.alias("n_chains"),
+        F.when(n_chains == 0, "lost").when(n_chains == 1, "single").otherwise("shared").alias("coverage"),
+        F.min("chain_id").alias("first_chain_id"),
+    )

@@ -1,0 +1,133 @@
+"""Successors and chains of streets of any size, such as the commonest name and all the unnamed links.
+
+No step groups by street. Successors come from a join on junctions, and the walk is cut into blocks by place on the
+map, see `farelane.operators.paths`. Only keys are walked; the edges' columns are fetched at the end.
+"""
+
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelane.functions.lines import grid_cell
+from farelane.operators.paths import SuccessorGraph
+from farelane.roads import successors
+from farelane.roads.edges import directed_edges, edge_key, edge_parts
+from farelane.roads.hubs import JUNCTION, estimate_junction_sizes
+from farelane.roads.rules import ChainRules, WorkSizes
+from farelane.sources.scratch import materialize, materialize_if_any, materialize_observing
+
+_LINK_COLUMNS = (
+    "link_id", "ref_in_id", "nref_in_id", "dt", "name_norm", "func_class",
+    "length_ft", "start_lon", "start_lat", "end_lon", "end_lat",
+)
+
+
+class _Edges(NamedTuple):
+    rows: DataFrame
+    most_rows: int
+    hub_junctions: DataFrame | None
+
+
+class CrowdedStreets:
+    """The streets of measured ``links``, which may be repeated. See `RoadNetwork` for what the methods return."""
+
+    def __init__(self, links: DataFrame, rules: ChainRules, sizes: WorkSizes):
+        self._links, self._rules, self._sizes = links, rules, sizes
+
+    def successors(self) -> DataFrame:
+        edges = self._edges()
+        best = successors.best_successors(edges.rows, self._rules, edges.hub_junctions)
+        return best.select(*edge_parts("edge"), "name_norm", *edge_parts("next", "next_"))
+
+    def compare_rules(self, alternatives: Sequence[ChainRules]) -> DataFrame:
+        edges = self._edges()
+        return successors.compare_rules(edges.rows, self._rules, alternatives, edges.hub_junctions)
+
+    def seeds(self) -> DataFrame:
+        return self._starts(self._graph(self._edges())).select(*edge_parts("start"), "tag.name_norm", "is_ring")
+
+    def cycle_edges(self) -> DataFrame:
+        edges = self._edges()
+        members = self._graph(edges).cycles().join(edges.rows, F.col("node") == edge_key())
+        return members.select(*edge_parts("cycle"), "name_norm", "length_ft", "is_entered")
+
+    def chains(self, columns: Sequence[str]) -> DataFrame:
+        edges = self._edges(columns)
+        graph = self._graph(edges)
+        pieces = _with_chain_ids(*graph.walks(_without_twins(self._starts(graph))))
+        members = pieces.select("chain_id", "offset", F.posexplode("members").alias("index", "edge"))
+        seq = (F.col("offset") + F.col("index") + 1).cast("int").alias("seq")
+        return members.join(edges.rows, F.col("edge") == edge_key()).select("chain_id", seq, *columns)
+
+    def _edges(self, columns: Sequence[str] = ()) -> _Edges:
+        """Write the distinct links once, for the several steps that read their edges."""
+        kept = [name for name in self._links.columns if name in (*_LINK_COLUMNS, *columns)]
+        links, seen = materialize_observing(self._links.select(*kept).dropDuplicates(["link_id"]), "links")
+        hub_links = self._sizes.hub_links
+        hubs = estimate_junction_sizes(links, hub_links).where(F.col("n_links") > hub_links).select(*JUNCTION)
+        return _Edges(directed_edges(links, self._rules), 2 * seen["n_rows"], materialize_if_any(hubs, "hubs"))
+
+    def _graph(self, edges: _Edges) -> SuccessorGraph:
+        # Successors never leave a street name, so that leads the order of places.
+        street = F.shiftleft(F.hash("name_norm").cast("bigint"), 32)
+        placed = edges.rows.withColumn("place", street + grid_cell(F.col("start_lon"), F.col("start_lat")))
+        best = successors.best_successors(placed, self._rules, edges.hub_junctions, ["place", "from_node", "to_node"])
+        tag = "struct(name_norm, from_node, from_node = to_node as is_loop) as tag"
+        nodes = best.selectExpr("edge as node", "next", "place", tag)
+        return SuccessorGraph(nodes, edges.most_rows, self._sizes.block_edges)
+
+    def _starts(self, graph: SuccessorGraph) -> DataFrame:
+        starts = graph.starts()
+        if self._rules.all_cycles:
+            return starts
+        # Open chains sort first, so a street is led by a ring only if it has none.
+        leading = starts.groupBy("tag.name_norm").agg(F.min(F.struct("is_ring", "start")).alias("first"))
+        fallbacks = materialize(leading.where("first.is_ring").select("first.start"), "rings")
+        rings = starts.where("is_ring").join(fallbacks, "start", "left_semi")
+        return starts.where("not is_ring").unionByName(rings)
+
+
+def _without_twins(starts: DataFrame) -> DataFrame:
+    """Both ways round a link from a node to itself give the same chain id if they go on alike. The first stays."""
+    link_id, _ = edge_parts("start")
+    second_edge = F.coalesce(F.get("members", 1), "exit")
+    loops = starts.where("tag.is_loop").groupBy(link_id, second_edge)
+    first_of_twins = loops.agg(F.min_by(F.struct(*starts.columns), "start").alias("first")).select("first.*")
+    return starts.where("not tag.is_loop").unionByName(first_of_twins)
+
+
+def _with_chain_ids(whole: DataFrame, pieces: DataFrame) -> DataFrame:
+    """A chain's id is the SHA-256 of its first node and all its link ids, joined by '-'."""
+    link_ids = F.regexp_replace(F.array_join("members", "-"), r"\x00[FT]", "")
+    text = F.concat(F.expr("if(offset = 0, tag.from_node, '')"), F.lit("-"), link_ids).cast("binary")
+    ids_of_pieces = (
+        pieces.select("start", "offset", text.alias("text"))
+        .repartition("start")
+        .sortWithinPartitions("start", "offset")
+        .mapInArrow(_hash_pieces, "start string, chain_id string")
+    )
+    return whole.withColumn("chain_id", F.sha2(text, 256)).unionByName(pieces.join(ids_of_pieces, "start"))
+
+
+def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feed each chain's ordered pieces to SHA-256 as they stream past, so that no chain is ever held whole."""
+
+    def pieces() -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            yield from zip(batch["start"].to_pylist(), batch["text"].to_pylist())
+
+    def ids() -> Iterator[dict[str, str]]:
+        for start, group in groupby(pieces(), key=itemgetter(0)):
+            digest = hashlib.sha256()
+            for _, text in group:
+                digest.update(text)
+            yield {"start": start, "chain_id": digest.hexdigest()}
+
+    for rows in batched(ids(), 10_000):
+        yield pa.RecordBatch.from_pylist(list(rows))

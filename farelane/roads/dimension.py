@@ -1,18 +1,17 @@
 """The road dimension job: from a map release to a stored table of directed links, ordered in street chains."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.columns import rename_and_order
-from farelane.roads.chains import chained_edges, street_chains
-from farelane.roads.edges import edge_parts, with_travel_geometry
-from farelane.roads.links import inspect_links, with_measures
-from farelane.roads.network import GRAPH_COLUMNS, RoadNetwork
-from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, ChainRules
+from farelane.roads.chain_reports import direction_counts
+from farelane.roads.edges import with_travel_geometry
+from farelane.roads.links import standard_links, with_geometry_problem
+from farelane.roads.network import RoadNetwork
+from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, LONGITUDE_LATITUDE, ChainRules
 from farelane.sources.scratch import materialize_observing, scratch_scope
 from farelane.sources.shapefiles import ShapefileFolder
 from farelane.sources.stored_table import StoredTable
@@ -67,9 +66,20 @@ FRONT_COLUMNS = (
     "from_node_id", "to_node_id", "start_lat", "start_lon", "end_lat", "end_lon",
 )
 
-# The only shapefile fields that reach the dimension, and the order that decides among records of one link.
+# The columns of an edge that reach the dimension, and the shapefile fields that these need.
+_EDGE_COLUMNS = (
+    "link_id", "dir_code", "from_node", "to_node", "start_lat", "start_lon", "end_lat", "end_lon",
+    "name_norm", "length_ft", "bearing_deg", "geometry_wkb", "cardinal_direction",
+)
 _SHAPEFILE_FIELDS = ("link_id", "ref_in_id", "nref_in_id", "st_name", "dir_travel", "func_class")
-_SHAPEFILE_PRECEDENCE = ("sheet", "record_number")
+
+
+class Release(NamedTuple):
+    """A map release as `standard_links`, with its numbers of rows and of rows with usable geometry."""
+
+    links: DataFrame
+    raw_rows: int
+    normalized_rows: int
 
 
 class RunCounts(NamedTuple):
@@ -89,54 +99,73 @@ def run_road_dimension(
     length_crs: int = DEFAULT_LENGTH_CRS,
     *,
     source_format: str = "shapefile",
+    source_crs: int = LONGITUDE_LATITUDE,
+    geometry_column: str = "geometry_wkb",
     rules: ChainRules = DEFAULT_RULES,
 ) -> RunCounts:
     """Rebuild the table ``target_table`` at ``target_path`` from the links at ``source``.
 
-    The source is a folder of shapefiles, or anything that Spark reads as ``source_format``. A link that recurs in
-    several shapefiles is taken from the first usable record, in the order of the files' paths.
+    The source is a folder of shapefiles, or anything with a ``geometry_column`` that Spark reads as ``source_format``.
     """
-    target = StoredTable(spark, target_path, target_table)
     with scratch_scope():
-        if source_format != "shapefile":
-            return refresh_dimension(spark.read.load(source, source_format), target, length_crs, rules)
-        records = ShapefileFolder(spark, source).records(_SHAPEFILE_FIELDS)
-        return refresh_dimension(records, target, length_crs, rules, _SHAPEFILE_PRECEDENCE)
+        if source_format == "shapefile":
+            release = release_of_shapefiles(ShapefileFolder(spark, source), source_crs)
+        else:
+            release = release_of_table(spark.read.load(source, source_format), geometry_column, source_crs)
+        return refresh_dimension(release, StoredTable(spark, target_path, target_table), length_crs, rules)
+
+
+def release_of_table(
+    raw: DataFrame, geometry_column: str = "geometry_wkb", source_crs: int = LONGITUDE_LATITUDE
+) -> Release:
+    """The release in a table whose rows with one link id are copies."""
+    links = standard_links(raw, geometry_column, source_crs)
+    counts = with_geometry_problem(links).selectExpr("count(*)", "count_if(geometry_problem is null)").first()
+    return _logged(Release(links, *counts))
+
+
+def release_of_shapefiles(folder: ShapefileFolder, source_crs: int = LONGITUDE_LATITUDE) -> Release:
+    """The release in a delivery of shapefiles. Of a link's records, the first usable one counts, in order of path."""
+    precedence = ["sheet", "record_number"]
+    records = standard_links(folder.records(_SHAPEFILE_FIELDS), source_crs=source_crs, keep=precedence)
+    link = F.struct("ref_in_id", "nref_in_id", "dt", "name_norm", "func_class", "geometry_wkb")
+    # Unusable records fall together under a null id, so that they are counted without being carried.
+    usable_id = F.expr("if(geometry_problem is null, link_id, null)").alias("link_id")
+    links = with_geometry_problem(records).groupBy(usable_id).agg(
+        F.min_by(link, F.struct(*precedence)).alias("link"),
+        F.count("*").alias("n_records"),
+        F.count("geometry_problem").alias("n_unusable"),
+    )
+    links, seen = materialize_observing(
+        links.select("link_id", "link.*", "n_records", "n_unusable"),
+        "links",
+        raw=F.expr("zeroifnull(sum(n_records))"),
+        normalized=F.expr("zeroifnull(sum(n_records - n_unusable))"),
+    )
+    return _logged(Release(links, seen["raw"], seen["normalized"]))
 
 
 def refresh_dimension(
-    raw: DataFrame,
-    target: StoredTable,
-    length_crs: int = DEFAULT_LENGTH_CRS,
-    rules: ChainRules = DEFAULT_RULES,
-    precedence: Sequence[str] = (),
+    release: Release, target: StoredTable, length_crs: int = DEFAULT_LENGTH_CRS, rules: ChainRules = DEFAULT_RULES
 ) -> RunCounts:
-    """Replace the rows and the schema of ``target``. Until the write has finished, readers see the earlier table.
-
-    Where rows of one link differ, ``precedence`` names the columns by whose smallest values one of them is chosen.
-    """
+    """Replace the rows and the schema of ``target``. Until the write has finished, readers see the earlier table."""
     with scratch_scope():
-        network, *source_counts = _load_network(raw, length_crs, rules, precedence)
-        target.overwrite(dimension_rows(network))
+        target.overwrite(dimension_rows(RoadNetwork(release.links, rules, length_crs)))
     logger.info("write: stored the dimension at %s", target.path)
-    return RunCounts(*source_counts, *_count_chains(target.read().withColumnRenamed("direction_code", "dir_code")))
+    chains = target.read().selectExpr("chain_id", "street_name_norm as name_norm", "direction_code as dir_code")
+    return _run_counts(release, chains)
 
 
-def dry_run(raw: DataFrame, length_crs: int = DEFAULT_LENGTH_CRS, rules: ChainRules = DEFAULT_RULES) -> RunCounts:
+def dry_run(release: Release, length_crs: int = DEFAULT_LENGTH_CRS, rules: ChainRules = DEFAULT_RULES) -> RunCounts:
     """Log and return the figures of a run, without building geometries or storing anything."""
     with scratch_scope():
-        network, *source_counts = _load_network(raw, length_crs, rules, keep=())
-        chains = street_chains(network).selectExpr("chain_id", *edge_parts("edge"))
-        return RunCounts(*source_counts, *_count_chains(chains))
+        return _run_counts(release, RoadNetwork(release.links, rules, length_crs).chains("name_norm", "dir_code"))
 
 
 def dimension_rows(network: RoadNetwork) -> DataFrame:
-    """The published dimension of a network that has kept ``geometry_wkb``: one row per chain and position."""
-    rows = with_travel_geometry(chained_edges(network)).selectExpr(
-        "chain_id", "seq", "link_id", "dir_code", "from_node", "to_node", "start_lat", "start_lon", "end_lat", "end_lon",
-        "name_norm as route_name", "name_norm", "length_ft", "bearing_deg", "geometry_wkb", "cardinal_direction",
-    )
-    return _published(rows)
+    """The published dimension of a network: one row per chain and position."""
+    chains = with_travel_geometry(network.chains(*_EDGE_COLUMNS))
+    return _published(chains.withColumn("route_name", F.col("name_norm")))
 
 
 def edge_attributes(edges: DataFrame) -> DataFrame:
@@ -149,39 +178,15 @@ def _published(edges: DataFrame) -> DataFrame:
     return rename_and_order(keyed, PUBLISHED_NAMES, FRONT_COLUMNS)
 
 
-def _load_network(
-    raw: DataFrame,
-    length_crs: int,
-    rules: ChainRules,
-    precedence: Sequence[str] = (),
-    keep: Sequence[str] = ("geometry_wkb",),
-) -> tuple[RoadNetwork, int, int]:
-    """The network, with the numbers of raw and of normalized rows, from a single pass over the source.
-
-    Rows that give no link fall together under a null id, so they are counted without being carried. The counts are
-    taken where the result is written: there, a retried task isn't counted twice.
-    """
-    rows = with_measures(inspect_links(raw, keep=precedence), length_crs)
-    link = F.struct(*(name for name in (*GRAPH_COLUMNS, *keep) if name != "link_id"))
-    links = rows.groupBy(F.expr("if(geometry_problem is null, link_id, null) as link_id")).agg(
-        (F.min_by(link, F.struct(*precedence)) if precedence else F.first(link)).alias("link"),
-        F.count("*").alias("n_raw"),
-        F.count("geometry_problem").alias("n_unusable"),
-    )
-    links, seen = materialize_observing(
-        links.select("link_id", "link.*", "n_raw", "n_unusable"),
-        "links",
-        raw=F.expr("coalesce(sum(n_raw), 0)"),
-        normalized=F.expr("coalesce(sum(n_raw - n_unusable), 0)"),
-    )
-    logger.info("read: %d raw rows", seen["raw"])
-    logger.info("normalize: %d rows with usable geometry", seen["normalized"])
-    return RoadNetwork(links.where("link_id is not null"), seen["n_rows"], rules), seen["raw"], seen["normalized"]
+def _logged(release: Release) -> Release:
+    logger.info("read: %d raw rows", release.raw_rows)
+    logger.info("normalize: %d rows with usable geometry", release.normalized_rows)
+    return release
 
 
-def _count_chains(chains: DataFrame) -> tuple[int, int]:
-    per_chain = chains.groupBy("chain_id").agg(F.count("*").alias("n"), F.expr("count_if(dir_code = 'F') as n_forward"))
-    n_rows, n_mixed = per_chain.selectExpr("coalesce(sum(n), 0)", "count_if(n_forward not in (0, n))").first()
+def _run_counts(release: Release, chains: DataFrame) -> RunCounts:
+    totals = ["zeroifnull(sum(n_forward + n_reverse))", "count_if(n_forward > 0 and n_reverse > 0)"]
+    n_rows, n_mixed = direction_counts(chains).selectExpr(*totals).first()
     logger.info("chain: %d rows", n_rows)
     logger.info("check: %d chains hold both direction codes", n_mixed)
-    return n_rows, n_mixed
+    return RunCounts(release.raw_rows, release.normalized_rows, n_rows, n_mixed)

@@ -4,54 +4,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.compass import bearing, cardinal_direction
-from farelane.functions.wkb import oriented_wkb
-from farelane.roads.links import measured_links
+from farelane.functions.lines import oriented_line
+from farelane.roads.links import measured_links, standard_links
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, ChainRules
 
-# An edge as one text. The separator sorts below all else, so edges order by link id as text, then F before T.
-EDGE_KEY = "concat(link_id, char(0), dir_code)"
+# The column of a link from which each column of an edge is taken: for travel forward (F), and in reverse (T).
+_FORWARD_AND_REVERSE = {
+    "from_node": ("ref_in_id", "nref_in_id"),
+    "to_node": ("nref_in_id", "ref_in_id"),
+    "start_lon": ("start_lon", "end_lon"),
+    "start_lat": ("start_lat", "end_lat"),
+    "end_lon": ("end_lon", "start_lon"),
+    "end_lat": ("end_lat", "start_lat"),
+}
 
 
-def edge_parts(key: str, prefix: str = "") -> list[str]:
-    """SQL for the ``link_id`` and the ``dir_code`` in an edge key."""
-    return [f"left({key}, length({key}) - 2) as {prefix}link_id", f"right({key}, 1) as {prefix}dir_code"]
+def edge_key() -> Column:
+    """An edge as one text. The separator sorts below all else, so edges order by link id as text, then F before T."""
+    return F.concat("link_id", F.lit("\0"), "dir_code")
 
 
-def travel_directions(rules: ChainRules = DEFAULT_RULES) -> Column:
-    """Those of 'F' (away from the reference node) and 'T' (towards it) that a link's ``dt`` allows."""
-    code = F.col("dt")
-    allowed = F.array(F.when(code.isin(*rules.forward_codes), "F"), F.when(code.isin(*rules.reverse_codes), "T"))
-    return F.array_compact(allowed)
+def edge_parts(key: str, prefix: str = "") -> list[Column]:
+    """The ``link_id`` and the ``dir_code`` in a column of `edge_key` values."""
+    return [
+        F.left(key, F.length(key) - 2).alias(f"{prefix}link_id"),
+        F.right(key, F.lit(1)).alias(f"{prefix}dir_code"),
+    ]
+
+
+def travel_directions(rules: ChainRules = DEFAULT_RULES) -> tuple[Column, Column]:
+    """Whether a link's ``dt`` allows travel away from its reference node, and towards it."""
+    return F.col("dt").isin(*rules.forward_codes), F.col("dt").isin(*rules.reverse_codes)
 
 
 def travellable_links(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     """The links that give at least one edge."""
-    has_direction = F.col("dt").isin(*rules.forward_codes, *rules.reverse_codes)
-    return links.where(has_direction).dropna(subset=["ref_in_id", "nref_in_id"])
+    forward, reverse = travel_directions(rules)
+    return links.where("ref_in_id is not null and nref_in_id is not null").where(forward | reverse)
 
 
 def directed_edges(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
-    """The edges of distinct measured links, with all their columns.
+    """The edges of measured links, with all their columns, in the order of the links.
 
-    Adds ``dir_code``, the ``edge`` key, ``from_node``, ``to_node``, ``bearing_deg`` and ``cardinal_direction``, and
-    turns the start and end points the way of travel.
+    Adds ``dir_code``, ``from_node``, ``to_node``, ``bearing_deg`` and ``cardinal_direction``, and turns the start and
+    end points the way of travel.
     """
-    forward_and_reverse = {
-        "from_node": ("ref_in_id", "nref_in_id"),
-        "to_node": ("nref_in_id", "ref_in_id"),
-        "start_lon": ("start_lon", "end_lon"),
-        "start_lat": ("start_lat", "end_lat"),
-        "end_lon": ("end_lon", "start_lon"),
-        "end_lat": ("end_lat", "start_lat"),
-    }
-    oriented = {name: F.expr(f"if(dir_code = 'F', {f}, {t})") for name, (f, t) in forward_and_reverse.items()}
-    edges = links.dropna(subset=["ref_in_id", "nref_in_id"]).withColumn("dir_code", F.explode(travel_directions(rules)))
-    return with_heading(edges.withColumns({"edge": F.expr(EDGE_KEY), **oriented}))
+    forward, reverse = travel_directions(rules)
+    codes = F.when(forward & reverse, F.lit(["F", "T"])).when(forward, F.lit(["F"])).when(reverse, F.lit(["T"]))
+    edges = links.where("ref_in_id is not null and nref_in_id is not null").withColumn("dir_code", F.explode(codes))
+    oriented = {name: F.expr(f"if(dir_code = 'F', {f}, {t})") for name, (f, t) in _FORWARD_AND_REVERSE.items()}
+    return with_heading(edges.withColumns(oriented))
 
 
 def edge_table(raw: DataFrame, rules: ChainRules = DEFAULT_RULES, length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
     """The edges of raw links, with what a router needs of them."""
-    edges = directed_edges(measured_links(raw, length_crs), rules)
+    edges = directed_edges(measured_links(standard_links(raw), length_crs), rules)
     return edges.select("link_id", "dir_code", "from_node", "to_node", "name_norm", "func_class", "length_ft")
 
 
@@ -63,4 +70,4 @@ def with_heading(rows: DataFrame) -> DataFrame:
 
 def with_travel_geometry(edges: DataFrame) -> DataFrame:
     """Turn ``geometry_wkb`` the way of travel."""
-    return edges.withColumn("geometry_wkb", oriented_wkb("geometry_wkb", F.expr("dir_code = 'T'")))
+    return edges.withColumn("geometry_wkb", oriented_line("geometry_wkb", F.col("dir_code") == "T"))

@@ -10,28 +10,48 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.compass import turn_angle
 from farelane.operators.keyed import join_group_figures
+from farelane.roads.rules import TURN_DIGITS
 from farelane.sources.scratch import materialize_observing
 
+JUNCTION = ["junction", "name_norm"]
+
 _SECTORS_PER_SECTOR = 16
+_SAMPLED_LINKS = 16
+
+
+def estimate_junction_sizes(links: DataFrame, size_of_interest: int) -> DataFrame:
+    """Junctions with their ``n_links``, estimated from a sample. This only decides which way a link is processed.
+
+    A junction of four times the ``size_of_interest`` is taken for less than that size once in a trillion times.
+    """
+    fraction = min(1.0, _SAMPLED_LINKS / max(size_of_interest, 1))
+    sample = links.select("ref_in_id", "nref_in_id", "name_norm").sample(fraction, seed=0)
+    ends = sample.select(F.explode(F.array("ref_in_id", "nref_in_id")).alias("junction"), "name_norm")
+    return ends.groupBy(*JUNCTION).agg((F.count("*") / fraction).alias("n_links"))
+
+
+def turn_rank(turn: Column) -> Column:
+    """A turn as the whole number by which it is ranked."""
+    return F.rint(turn * 10**TURN_DIGITS)
 
 
-def shortlist(arriving: DataFrame, leaving: DataFrame, turn_digits: int, turn_limits: Sequence[float]) -> DataFrame:
+def shortlist(arriving: DataFrame, leaving: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
     """Pair each arriving edge with a few ``next`` edges, among them its best of any class and of its own class.
 
-    That holds for turns ranked at ``turn_digits`` decimals, without a limit and under each of ``turn_limits``.
+    That holds without a limit, and under each of ``turn_limits``.
     """
     leaving = _in_pools(leaving, "next.func_class")
     searching = _in_pools(arriving, "func_class").withColumn("parent", F.lit(0).cast("bigint"))
     found = []
     for depth in count(1):
-        options = join_group_figures(searching, _sectors(leaving, depth), ["junction", "name_norm", "pool", "parent"])
+        options = join_group_figures(searching, _sectors(leaving, depth), [*JUNCTION, "pool", "parent"])
         options, seen = materialize_observing(
-            _promising(options, turn_digits, turn_limits), "sectors", settled=F.count_if("is_settled")
+            _promising(options, turn_limits), "sectors", settled=F.count_if("is_settled")
         )
         found.append(options.where("is_settled").select(*arriving.columns, "next"))
         if seen["settled"] == seen["n_rows"]:
@@ -51,7 +71,7 @@ def _sectors(leaving: DataFrame, depth: int) -> DataFrame:
         # Scaling by powers of two is exact, so sectors nest and at last tell any two bearings apart.
         return f"floor(next.bearing_deg / 512 * {_SECTORS_PER_SECTOR**depth}D)"
 
-    key = ["junction", "name_norm", "pool", "parent", "sector"]
+    key = [*JUNCTION, "pool", "parent", "sector"]
     placed = leaving.selectExpr("*", f"{sector_at(depth - 1)} as parent", f"{sector_at(depth)} as sector")
     sectors = placed.groupBy(*key).agg(
         F.min("next.bearing_deg").alias("low"), F.max("next.bearing_deg").alias("high"), F.min("next").alias("best")
@@ -63,18 +83,19 @@ def _sectors(leaving: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _promising(options: DataFrame, turn_digits: int, turn_limits: Sequence[float]) -> DataFrame:
+def _promising(options: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
     """Keep the sectors that may hold an edge's smallest turn, and mark those that need no closer look."""
     heading = F.col("bearing_deg")
     at_ends = [turn_angle(heading, F.col(end)) for end in ("low", "high")]
     holds_opposite = F.expr("(abs(bearing_deg - low) < 180) != (abs(bearing_deg - high) < 180)")
     least = F.when(F.expr("bearing_deg between low and high"), 0.0).otherwise(F.least(*at_ends))
     most = F.when(holds_opposite, 180.0).otherwise(F.greatest(*at_ends))
-    holds_limit = F.exists(F.lit([float(limit) for limit in turn_limits]), lambda limit: (least <= limit) & (limit < most))
+    limits = F.lit([float(limit) for limit in turn_limits])
+    holds_limit = F.exists(limits, lambda limit: (least <= limit) & (limit < most))
     return (
         options.withColumn("next", F.expr("if(best.to_node != from_node, best, runner_up)"))
         .where("next is not null")
-        .withColumns({"least": F.round(least, turn_digits), "most": F.round(most, turn_digits)})
+        .withColumns({"least": turn_rank(least), "most": turn_rank(most)})
         .withColumn("assured", F.min("most").over(Window.partitionBy("edge", "pool")))
         .where("least <= assured")
         .withColumn("is_settled", F.expr("least = most") & ~holds_limit)

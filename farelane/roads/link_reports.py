@@ -4,46 +4,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.roads.edges import travel_directions, travellable_links
-from farelane.roads.links import inspect_links, normalized_name
+from farelane.roads.links import normalized_name, usable_links, with_geometry_problem
 from farelane.roads.rules import DEFAULT_RULES, ChainRules
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def rejected_links(raw: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
-    """Each link that gives no edge, with the first ``reason`` that applies and its number of input rows."""
+def rejected_links(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
+    """Each standard link that gives no edge, with the first ``reason`` that applies and its number of input rows."""
+    forward, reverse = travel_directions(rules)
     reason = F.coalesce(
         "geometry_problem",
-        F.when(F.expr("ref_in_id is null or nref_in_id is null"), "no_node"),
-        F.when(F.size(travel_directions(rules)) == 0, "no_direction"),
+        F.when(F.isnull("ref_in_id") | F.isnull("nref_in_id"), "no_node"),
+        F.when(forward | reverse, None).otherwise("no_direction"),
     )
-    rejected = inspect_links(raw).select("link_id", F.explode(F.array_compact(F.array(reason))).alias("reason"))
+    rejected = with_geometry_problem(links).withColumn("reason", reason).where("reason is not null")
     return rejected.groupBy("link_id", "reason").agg(F.count("*").alias("n_rows"))
 
 
 def position_conflicts(links: DataFrame) -> DataFrame:
-    """The nodes whose link ends lie at more than one position, with the box around these."""
-    ends = links.selectExpr("stack(2, ref_in_id, start_lon, start_lat, nref_in_id, end_lon, end_lat) as (node_id, lon, lat)")
-    positions = ends.where("node_id is not null").groupBy("node_id", "lon", "lat").count()
-    box = [F.expr(f"{side}({axis}) as {side}_{axis}") for axis in ("lon", "lat") for side in ("min", "max")]
-    nodes = positions.groupBy("node_id").agg(F.sum("count").alias("n_ends"), F.count("*").alias("n_positions"), *box)
+    """The nodes at which the ends of measured links lie at more than one position, with the box around these."""
+    both_ends = "stack(2, ref_in_id, start_lon, start_lat, nref_in_id, end_lon, end_lat) as (node_id, lon, lat)"
+    positions = links.selectExpr(both_ends).where("node_id is not null").groupBy("node_id", "lon", "lat").count()
+    nodes = positions.groupBy("node_id").agg(
+        F.sum("count").alias("n_ends"),
+        F.count("*").alias("n_positions"),
+        F.min("lon").alias("min_lon"),
+        F.max("lon").alias("max_lon"),
+        F.min("lat").alias("min_lat"),
+        F.max("lat").alias("max_lat"),
+    )
     return nodes.where("n_positions > 1")
 
 
 def node_degrees(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
-    """Each node's arriving and leaving edges, its links, and the ``kind`` of place that these make it."""
-    ways = travellable_links(links, rules).select(
-        "ref_in_id", "nref_in_id", *(F.array_contains(travel_directions(rules), d).cast("int").alias(d) for d in "FT")
+    """Each node of standard links: its arriving and leaving edges, its links, and the ``kind`` of place it is."""
+    forward, reverse = (allowed.cast("int") for allowed in travel_directions(rules))
+    ways = travellable_links(usable_links(links), rules).select(
+        "link_id", "ref_in_id", "nref_in_id", forward.alias("forward"), reverse.alias("reverse")
     )
     # A link from a node to itself counts there as one link.
-    ends = ways.selectExpr(
-        "stack(2, ref_in_id, T, F, 1, nref_in_id, F, T, int(ref_in_id != nref_in_id))"
+    ends = ways.distinct().selectExpr(
+        "stack(2, ref_in_id, reverse, forward, 1, nref_in_id, forward, reverse, int(ref_in_id != nref_in_id))"
         " as (node_id, in_edges, out_edges, n_links)"
     )
+    nodes = ends.groupBy("node_id").agg(*(F.sum(name).alias(name) for name in ("in_edges", "out_edges", "n_links")))
     kind = """case when in_edges = 0 then 'no_entry' when out_edges = 0 then 'no_exit'
                    when n_links = 1 then 'dead_end' when n_links = 2 then 'through' else 'junction' end"""
-    return ends.groupBy("node_id").agg(*(F.sum(n).alias(n) for n in ends.columns[1:])).withColumn("kind", F.expr(kind))
+    return nodes.withColumn("kind", F.expr(kind))
 
 
 def mileage_rollup(links: DataFrame) -> DataFrame:
@@ -67,7 +76,8 @@ def mileage_rollup(links: DataFrame) -> DataFrame:
 def approximate_counts(raw: DataFrame) -> DataFrame:
     """Estimated distinct links, nodes and street names per functional class. Only sketches are shuffled."""
     street = F.nullif(normalized_name("st_name"), F.lit(""))
-    links, first, last, streets = (F.hll_sketch_agg(c, _SKETCH_BITS) for c in ("link_id", "ref_in_id", "nref_in_id", street))
+    counted = ("link_id", "ref_in_id", "nref_in_id", street)
+    links, first, last, streets = (F.hll_sketch_agg(column, _SKETCH_BITS) for column in counted)
     return raw.groupBy("func_class").agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_estimate(links).alias("approx_links"),

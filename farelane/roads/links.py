@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.crs import US_SURVEY_FOOT, Projection, coordinate_system, projection
-from farelane.functions.lines import end_points, line_problem, map_pieces, planar_length, points_of
-from farelane.functions.wkb import line_from_wkb, line_to_wkb
-from farelane.functions.wkt import line_from_wkt
-from farelane.operators.columns import quoted, select_wanted, with_column_once
-from farelane.roads.rules import DEFAULT_LENGTH_CRS
+from farelane.functions.crs import Projection, coordinate_system, projection
+from farelane.functions.lines import line_in_degrees, line_measures, line_problem
+from farelane.functions.wkt import wkb_from_wkt
+from farelane.operators.columns import computed_once, quoted, select_wanted
+from farelane.roads.rules import DEFAULT_LENGTH_CRS, LONGITUDE_LATITUDE
 
 # The attributes that are kept of a link.
 LINK_ATTRIBUTES = (
@@ -21,71 +20,59 @@ LINK_ATTRIBUTES = (
     "to_lanes", "from_lanes", "lane_cat", "expr_lane", "phys_lanes", "low_mblty", "priorityrd",
     "l_postcode", "r_postcode",
 )
-LONGITUDE_LATITUDE = 4326
 FEET_PER_MILE = 5280.0
 
+_IDS = ("link_id", "ref_in_id", "nref_in_id")
+
 
 def normalized_name(street_name: Column | str) -> Column:
     """A street name in upper case and without ASCII white space. Empty means unnamed."""
     return F.coalesce(F.upper(F.regexp_replace(street_name, r"\s", "")), F.lit(""))
 
 
-def inspect_links(
+def standard_links(
     raw: DataFrame,
     geometry_column: str = "geometry_wkb",
     source_crs: int = LONGITUDE_LATITUDE,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Every raw row in the standard schema, with ``geometry_problem`` saying why its geometry is unusable, if it is.
+    """Every raw row in the standard schema, whatever its geometry is worth.
 
-    The geometry may be WKB or WKT. It comes out in degrees, as ``geometry_wkb`` and decoded as ``line``. Ids become
-    text; ``dt`` is the cleaned direction code and ``name_norm`` the cleaned street name. Absent attributes are null
-    text, and other columns are dropped unless named in ``keep``.
+    The geometry may be WKB or WKT, and comes out as ``geometry_wkb`` in degrees. Ids become text; ``dt`` is the
+    cleaned direction code and ``name_norm`` the cleaned street name. Absent attributes are null text, and other
+    columns are dropped unless named in ``keep``. Raises ValueError without the geometry column.
     """
-    system = coordinate_system(source_crs)
     links = select_wanted(raw, LINK_ATTRIBUTES, required=[geometry_column, *keep])
-    geometry = F.col(quoted(geometry_column))
-    is_text = dict(links.dtypes)[geometry_column] == "string"
-
-    links = with_column_once(links, "line", line_from_wkt(geometry) if is_text else line_from_wkb(geometry))
-    if isinstance(system, Projection):
-        links = with_column_once(links, "line", map_pieces(F.col("line"), system.unproject))
-    wkb = line_to_wkb("line") if is_text or isinstance(system, Projection) else geometry
     return links.select(
-        *(F.expr(f"string({name}) as {name}") if name.endswith("_id") else name for name in LINK_ATTRIBUTES),
-        wkb.alias("geometry_wkb"),
-        F.expr("upper(trim(dir_travel)) as dt"),
+        *(F.col(name).cast("string").alias(name) if name in _IDS else name for name in LINK_ATTRIBUTES),
+        _wkb_in_degrees(links, geometry_column, source_crs).alias("geometry_wkb"),
+        F.upper(F.trim("dir_travel")).alias("dt"),
         normalized_name("st_name").alias("name_norm"),
         *keep,
-        "line",
-        F.when(geometry.isNull(), "no_geometry").otherwise(line_problem(F.col("line"))).alias("geometry_problem"),
     )
 
 
-def normalize_links(
-    raw: DataFrame, geometry_column: str = "geometry_wkb", source_crs: int = LONGITUDE_LATITUDE
-) -> DataFrame:
-    """The rows of `inspect_links` whose geometry is a well-formed, non-empty line. Repeated rows stay."""
-    return inspect_links(raw, geometry_column, source_crs).where("geometry_problem is null").drop("geometry_problem")
+def with_geometry_problem(links: DataFrame) -> DataFrame:
+    """Add to `standard_links` why their geometry is unusable; null for a well-formed, non-empty line."""
+    return links.withColumn("geometry_problem", computed_once(line_problem("geometry_wkb")))
+
+
+def usable_links(links: DataFrame) -> DataFrame:
+    """The `standard_links` with a well-formed, non-empty line. Repeated rows stay."""
+    return links.where(line_problem("geometry_wkb").isNull())
 
 
 def with_measures(links: DataFrame, length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
-    """Replace ``line`` with its end points, its size, and its length on a plane, in US survey feet and miles."""
-    plane, line = projection(length_crs), F.col("line")
-    feet = planar_length(map_pieces(line, plane.project)) * (plane.metres_per_unit / US_SURVEY_FOOT)
-    size = {"n_pieces": F.size("line.pieces"), "n_points": F.size(points_of(line))}
+    """`usable_links`, with their size, their end points, and their length on a plane in US survey feet and miles."""
+    measures = computed_once(line_measures("geometry_wkb", projection(length_crs)))
     return (
-        links.withColumns({**end_points(line), **size, "length_ft": feet})
-        .withColumn("length_miles", F.col("length_ft") / FEET_PER_MILE)
-        .drop("line")
+        links.withColumn("measures", measures)
+        .where("measures.geometry_problem is null")
+        .selectExpr("*", "measures.*", f"measures.length_ft / {FEET_PER_MILE} as length_miles")
+        .drop("measures", "geometry_problem")
     )
 
 
-def measured_links(
-    raw: DataFrame,
-    length_crs: int = DEFAULT_LENGTH_CRS,
-    geometry_column: str = "geometry_wkb",
-    source_crs: int = LONGITUDE_LATITUDE,
-) -> DataFrame:
-    """One normalized and measured row per usable link, of a source in which rows with one id are copies."""
-    return with_measures(normalize_links(raw, geometry_column, source_crs), length_crs).dropDuplicates(["link_id"])
+def measured_links(links: DataFrame, length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
+    """`with_measures`, once per link. Rows with one id must be copies."""
+    return with_measures(links, length_crs).dropDuplicates(["link_id"])

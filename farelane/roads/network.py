@@ -1,90 +1,79 @@
-"""The road network as a graph: which edge best continues which."""
+"""The road network as a graph: successors, the chains that follow them, and their cycles."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.compass import turn_angle
-from farelane.functions.lines import grid_cell
-from farelane.operators.blocks import BLOCK_ROWS
-from farelane.operators.paths import SuccessorGraph
-from farelane.roads import hubs
-from farelane.roads.edges import directed_edges, edge_parts
-from farelane.roads.links import measured_links
-from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, ChainRules
-from farelane.sources.scratch import materialize, materialize_observing
-
-# What the graph steps need of a measured link.
-GRAPH_COLUMNS = (
-    "link_id", "ref_in_id", "nref_in_id", "dt", "name_norm", "func_class",
-    "length_ft", "start_lon", "start_lat", "end_lon", "end_lat",
-)
-# A junction with more leaving edges of one name is searched by sectors, not by pairs.
-HUB_EDGES = 256
-
-# Turns and lengths are ranked at this many decimals, so that floating-point noise decides nothing.
-_TURN_DIGITS, _LENGTH_DIGITS = 6, 4
-_JUNCTION = ["junction", "name_norm"]
-
-
-@dataclass(frozen=True)
+from farelane.roads.crowded_streets import CrowdedStreets
+from farelane.roads.edges import directed_edges
+from farelane.roads.hubs import estimate_junction_sizes
+from farelane.roads.links import measured_links, with_measures
+from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, DEFAULT_SIZES, ChainRules, WorkSizes
+from farelane.roads.small_streets import SmallStreets
+from farelane.roads.successors import successor_candidates
+from farelane.sources.scratch import materialize_if_any
+
+Streets = SmallStreets | CrowdedStreets
+
+
 class RoadNetwork:
-    """Written ``links`` (distinct, measured, at most ``n_links``) and the rules for joining them.
+    """The network of `farelane.roads.links.standard_links`, in which rows with one id are copies.
 
-    ``hub_edges`` and ``block_rows`` decide how the work is divided, never its result.
-    """
+    Street names are very uneven: most have a few dozen links, while the commonest may have a third of all. So the
+    links take one of two ways, with the same results. Small streets are shuffled once and settled inside tasks.
+    Crowded ones, with very many links or with a hub, go through joins that never bring a street together.
 
-    links: DataFrame
-    n_links: int
-    rules: ChainRules = DEFAULT_RULES
-    hub_edges: int = HUB_EDGES
-    block_rows: int = BLOCK_ROWS
+    The links are read more than once: pass a table, or a cheap view of one.
+    """
 
-    @classmethod
-    def of(
-        cls,
-        raw: DataFrame,
+    def __init__(
+        self,
+        links: DataFrame,
         rules: ChainRules = DEFAULT_RULES,
         length_crs: int = DEFAULT_LENGTH_CRS,
-        keep: Sequence[str] = (),
-    ) -> "RoadNetwork":
-        """Decode and measure raw links once, for the several steps that read them. ``keep`` names more columns."""
-        links, seen = materialize_observing(measured_links(raw, length_crs).select(*GRAPH_COLUMNS, *keep), "links")
-        return cls(links, seen["n_rows"], rules)
+        sizes: WorkSizes = DEFAULT_SIZES,
+    ):
+        self._links = links.where("link_id is not null and ref_in_id is not null and nref_in_id is not null")
+        self._rules, self._length_crs, self._sizes = rules, length_crs, sizes
 
-    @cached_property
     def edges(self) -> DataFrame:
-        return directed_edges(self.links, self.rules)
+        """Every directed edge once, with all columns of its link."""
+        return directed_edges(measured_links(self._links, self._length_crs), self._rules)
 
     def candidates(self) -> DataFrame:
-        """Each edge with every edge that could continue it, or once with nulls if there is none."""
-        return self._pair(self._arriving(), self._leaving(), self.rules.turn_limit).select(
-            *map(F.expr, [*edge_parts("edge"), *edge_parts("next.edge", "next_")]),
-            F.round(_turn(), 3).alias("turn_angle"),
-            _same_class().cast("int").alias("same_fc"),
-        )
+        """Each edge with every edge that could continue it, the turn, and whether the class is the same."""
+        return successor_candidates(self.edges(), self._rules)
 
     def successors(self) -> DataFrame:
-        """One row per ``edge``, with its ``name_norm``, ``from_node``, map ``cell`` and ``next`` edge or null.
+        """Each edge with the one that best continues it, as `farelane.roads.successors` ranks them, or with nulls."""
+        return self._of_all_streets(lambda streets: streets.successors())
 
-        The best candidate has the same class, then the smallest turn, the greatest length and the smallest key.
+    def seeds(self) -> DataFrame:
+        """The edges at which `chains` start. The ``reason`` is 'no_predecessor', or 'fallback' on a ring."""
+        seeds = self._of_all_streets(lambda streets: streets.seeds())
+        return seeds.withColumn("reason", F.expr("if(is_ring, 'fallback', 'no_predecessor')")).drop("is_ring")
+
+    def chains(self, *columns: str) -> DataFrame:
+        """One row per chain and position: ``chain_id``, ``seq`` from 1, and the named ``columns`` of `edges`.
+
+        A chain starts at every edge that no edge picks, and runs until there is no successor or it would repeat an
+        edge. Chains that merge each hold the common edges. Of the rings that no chain reaches, a street without any
+        other chain gets the one with the smallest edge; with ``all_cycles`` in the rules, all are kept. The id is the
+        SHA-256 of the first node and all link ids, joined by '-', so it lasts as long as the chain does.
         """
-        # The junction stays in the grouping, so that the join's partitioning serves the aggregation too.
-        by_edge = self._contenders([self.rules.turn_limit]).groupBy("edge", *_JUNCTION, "from_node", "cell")
-        return by_edge.agg(F.min(_rank(self.rules.prefer_same_class))["edge"].alias("next"))
-
-    def successor_graph(self) -> SuccessorGraph:
-        """The successors ready for walking. They never leave a street name, so that leads the order of places."""
-        nodes = self.successors().selectExpr(
-            "edge as node",
-            "next",
-            "shiftleft(bigint(hash(name_norm)), 32) + cell as place",
-            "struct(name_norm, from_node) as tag",
+        return self._of_all_streets(lambda streets: streets.chains(columns))
+
+    def cycles(self) -> DataFrame:
+        """One row per closed loop of successors, named by its smallest edge."""
+        members = self._of_all_streets(lambda streets: streets.cycle_edges())
+        return members.groupBy("link_id", "dir_code", "name_norm").agg(
+            F.count("*").alias("n_edges"),
+            F.sum("length_ft").alias("length_ft"),
+            F.bool_or("is_entered").alias("is_entered"),
         )
-        return SuccessorGraph(nodes, 2 * self.n_links, self.block_rows)
 
     def settings_sweep(self, turn_limits: Sequence[int]) -> DataFrame:
         """Compare the network's own rules with each turn limit, with and without the class preference, in one pass.
@@ -92,74 +81,30 @@ class RoadNetwork:
         Counts the edges that have a successor, that no edge picks, and whose successor changes.
         """
         settings = [(limit, prefer) for limit in turn_limits for prefer in (True, False)]
-
-        def choice(limit: float, prefer: bool) -> str:
-            return f"min(if(name_norm != '' or turn <= {limit}, {'by_class' if prefer else 'by_turn'}, null)).edge"
-
-        own = choice(self.rules.turn_limit, self.rules.prefer_same_class)
-        picks = (
-            self._contenders([*turn_limits, self.rules.turn_limit])
-            .withColumns({"turn": _turn(), "by_class": _rank(True), "by_turn": _rank(False)})
-            .groupBy("edge", *_JUNCTION)
-            .agg(F.expr(f"{own} as own"), F.expr(f"array({', '.join(choice(*s) for s in settings)}) as choices"))
-            .selectExpr(*_JUNCTION, "own", "posexplode(choices) as (setting, next)")
-            .groupBy("next", "setting", *_JUNCTION)
-            .agg(F.count("*").alias("n_edges"), F.expr("count_if(next is distinct from own) as n_changed"))
-        )
-        totals = picks.groupBy("setting").agg(
-            F.expr("sum(nvl2(next, n_edges, 0)) as n_linked"),
-            F.expr("sum(n_edges) - count(next) as n_starts"),
-            F.sum("n_changed").alias("n_changed"),
-        )
+        alternatives = [replace(self._rules, turn_limit=limit, prefer_same_class=prefer) for limit, prefer in settings]
+        counts = self._of_all_streets(lambda streets: streets.compare_rules(alternatives))
+        totals = counts.groupBy("alternative").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
         rows = ", ".join(f"({number}, {limit}, {prefer})" for number, (limit, prefer) in enumerate(settings))
-        labels = self.links.sparkSession.sql(f"VALUES {rows} AS labels(setting, turn_limit, prefer_same_class)")
-        return labels.join(totals, "setting", "left").drop("setting").fillna(0)
+        labels = totals.sparkSession.sql(f"VALUES {rows} AS labels(alternative, turn_limit, prefer_same_class)")
+        return labels.join(totals, "alternative", "left").drop("alternative").fillna(0)
 
-    def _arriving(self) -> DataFrame:
-        cell = grid_cell(F.col("start_lon"), F.col("start_lat")).alias("cell")
-        return self.edges.select(
-            F.expr("to_node as junction"), "name_norm", "edge", "from_node", "func_class", "bearing_deg", cell
-        )
+    def _of_all_streets(self, result: Callable[[Streets], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(result, self._streets))
 
-    def _leaving(self) -> DataFrame:
-        # The first two fields order the edges that tie on class and turn.
-        fields = f"-round(length_ft, {_LENGTH_DIGITS}) as shortness, edge, to_node, func_class, bearing_deg"
-        return self.edges.selectExpr("from_node as junction", "name_norm", f"struct({fields}) as next")
-
-    def _contenders(self, turn_limits: Sequence[float]) -> DataFrame:
-        """Each edge at least once, and with every candidate that can win under one of the limits."""
-        arriving, leaving, widest = self._arriving(), self._leaving(), max(turn_limits)
-        crowded = leaving.groupBy(*_JUNCTION).count().where(f"count > {self.hub_edges}")
-        if crowded.isEmpty():
-            return self._pair(arriving, leaving, widest)
-        crowded = materialize(crowded, "hubs")
-        at_hubs = [materialize(side.join(crowded, _JUNCTION, "left_semi"), "spokes") for side in (arriving, leaving)]
-        shortlisted = hubs.shortlist(*at_hubs, _TURN_DIGITS, turn_limits).where(_within(widest))
-        elsewhere = [side.join(crowded, _JUNCTION, "left_anti") for side in (arriving, leaving)]
-        return self._pair(*elsewhere, widest).unionByName(shortlisted).unionByName(at_hubs[0], allowMissingColumns=True)
-
-    @staticmethod
-    def _pair(arriving: DataFrame, leaving: DataFrame, turn_limit: float) -> DataFrame:
-        """Barring the way back also bars the edge's own link. The limit is part of the join, so no edge is lost."""
-        continues = F.expr("junction = next_junction and name_norm = next_name and next.to_node != from_node")
-        leaving = leaving.toDF("next_junction", "next_name", "next")
-        return arriving.join(leaving, continues & _within(turn_limit), "left").drop("next_junction", "next_name")
-
-
-def _turn() -> Column:
-    return turn_angle(F.col("bearing_deg"), F.col("next.bearing_deg"))
-
-
-def _within(turn_limit: float) -> Column:
-    return F.expr("name_norm != ''") | (_turn() <= turn_limit)
-
-
-def _same_class() -> Column:
-    return F.expr("(func_class = next.func_class) is true")
-
-
-def _rank(prefer_same_class: bool) -> Column:
-    """Smaller is better; null without a candidate."""
-    by_class = [~_same_class()] if prefer_same_class else []
-    order = F.struct(*by_class, F.round(_turn(), _TURN_DIGITS), "next.shortness", "next.edge")
-    return F.when(F.isnotnull("next"), order)
+    @cached_property
+    def _streets(self) -> list[Streets]:
+        crowded_names = materialize_if_any(self._crowded_names(), "crowded-streets")
+        if crowded_names is None:
+            return [SmallStreets(with_measures(self._links, self._length_crs), self._rules)]
+        small, crowded = (
+            with_measures(self._links.join(crowded_names, "name_norm", how), self._length_crs)
+            for how in ("left_anti", "left_semi")
+        )
+        return [SmallStreets(small, self._rules), CrowdedStreets(crowded, self._rules, self._sizes)]
+
+    def _crowded_names(self) -> DataFrame:
+        """Repeats count as links, so a link with very many copies makes its street crowded too."""
+        street_links, hub_links = self._sizes.street_links, self._sizes.hub_links
+        junctions = estimate_junction_sizes(self._links, min(street_links, hub_links))
+        is_crowded = (F.sum("n_links") / 2 > street_links) | (F.max("n_links") > hub_links)
+        return junctions.groupBy("name_norm").agg(is_crowded.alias("is_crowded")).where("is_crowded").select("name_norm")

@@ -2,21 +2,43 @@
 
 from dataclasses import dataclass
 
+from farelane.operators.blocks import BLOCK_ROWS
+
+LONGITUDE_LATITUDE = 4326
 # New York Long Island state plane, in US survey feet.
 DEFAULT_LENGTH_CRS = 6539
 
+# Successors are ranked by turns and lengths at this many decimals, so that floating-point noise decides nothing.
+TURN_DIGITS = 6
+LENGTH_DIGITS = 4
+
 
 @dataclass(frozen=True)
 class ChainRules:
+    """What a chain is. Changing any of these changes the result."""
+
     # Direction codes that allow travel away from the reference node, and towards it. B is both ways.
     forward_codes: tuple[str, ...] = ("B", "F", "FWD", "1")
     reverse_codes: tuple[str, ...] = ("B", "T", "REV", "2")
-    # Unnamed links have only their heading to show that they are one street, so they may turn this many degrees at most.
+    # Only their heading shows that unnamed links are one street, so they may turn this many degrees at most.
     turn_limit: float = 45.0
     # A successor of the same functional class beats a straighter one of another class.
     prefer_same_class: bool = True
-    # Give every ring that no chain reaches a chain of its own, and not only one ring of a street that has no other chain.
+    # Give every ring that no chain reaches a chain of its own, and not only one ring of a street without any chain.
     all_cycles: bool = False
 
 
+@dataclass(frozen=True)
+class WorkSizes:
+    """How the work is divided among tasks. None of these changes the result."""
+
+    # A street name with more links than this is spread over the cluster, and not handed to one task.
+    street_links: int = 250_000
+    # A junction with more links of one name than this is searched by compass sectors, and not pair by pair.
+    hub_links: int = 512
+    # Streets that are spread out are walked in blocks of this many edges.
+    block_edges: int = BLOCK_ROWS
+
+
 DEFAULT_RULES = ChainRules()
+DEFAULT_SIZES = WorkSizes()

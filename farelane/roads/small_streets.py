@@ -1,0 +1,156 @@
+"""Successors and chains of the streets that are known to be small.
+
+A chain never leaves its street name. So one shuffle by name brings together all that a street needs, and a task then
+settles thousands of streets at a time on Arrow batches. `farelane.roads.crowded_streets` gives the same results by
+joins, for names of any size.
+"""
+
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelane.operators.block_paths import BlockPaths, Paths
+from farelane.operators.blocks import map_whole_groups
+from farelane.roads.edges import directed_edges
+from farelane.roads.rules import LENGTH_DIGITS, TURN_DIGITS, ChainRules
+
+_CHOICE_COLUMNS = ("link_id", "dir_code", "name_norm", "from_node", "to_node", "func_class", "length_ft", "bearing_deg")
+
+
+class SmallStreets:
+    """The streets of measured ``links``, which may be repeated. See `RoadNetwork` for what the methods return."""
+
+    def __init__(self, links: DataFrame, rules: ChainRules):
+        # Sorting by a number is much faster than by a name. Names that share one merely share a block.
+        by_street = links.withColumn("street", F.xxhash64("name_norm")).repartition("street")
+        self._edges = directed_edges(by_street.sortWithinPartitions("street"), rules)
+        self._rules = rules
+
+    def successors(self) -> DataFrame:
+        schema = "link_id string, dir_code string, name_norm string, next_link_id string, next_dir_code string"
+        return self._map(_Block.successors, schema)
+
+    def compare_rules(self, alternatives: Sequence[ChainRules]) -> DataFrame:
+        schema = "alternative int, n_linked bigint, n_starts bigint, n_changed bigint"
+        return self._map(lambda block: block.compare_rules(alternatives), schema)
+
+    def seeds(self) -> DataFrame:
+        return self._map(_Block.seeds, "link_id string, dir_code string, name_norm string, is_ring boolean")
+
+    def cycle_edges(self) -> DataFrame:
+        schema = "link_id string, dir_code string, name_norm string, length_ft double, is_entered boolean"
+        return self._map(_Block.cycle_edges, schema)
+
+    def chains(self, columns: Sequence[str]) -> DataFrame:
+        schema = f"chain_id string, seq int, {self._edges.select(*columns).schema.toNullable().toDDL()}"
+        return self._map(lambda block: block.chains(columns), schema, columns)
+
+    def _map(
+        self, settle: Callable[["_Block"], Iterable[pa.RecordBatch]], schema: str, columns: Sequence[str] = ()
+    ) -> DataFrame:
+        edges, rules = self._edges.select("street", *dict.fromkeys([*_CHOICE_COLUMNS, *columns])), self._rules
+        return map_whole_groups(edges, "street", lambda batch: settle(_Block(batch, rules)), schema)
+
+
+class _Block:
+    """The edges of some whole streets. An edge is its row number; they are in order of link id, F before T."""
+
+    def __init__(self, edges: pa.RecordBatch, rules: ChainRules):
+        link_rank = pc.rank(edges["link_id"], tiebreaker="dense").to_numpy()
+        _, first_copies = np.unique(2 * link_rank + np.asarray(pc.equal(edges["dir_code"], "T")), return_index=True)
+        self.edges, self.rules, self.size = edges.take(first_copies), rules, len(first_copies)
+
+        self.name = _codes(self.edges["name_norm"])
+        nodes = _codes(pa.concat_arrays([self.edges["from_node"], self.edges["to_node"]])).reshape(2, -1)
+        # A junction is a node together with a name.
+        self.start, self.end = nodes * self.size + self.name
+        self.successor = self._choose(rules)
+        self.n_predecessors = np.bincount(self.successor, minlength=self.size)[: self.size]
+
+    def successors(self) -> Iterator[pa.RecordBatch]:
+        chosen = pa.array(self.successor, mask=self.successor == self.size)
+        own = {name: self.edges[name] for name in ("link_id", "dir_code", "name_norm")}
+        yield pa.record_batch(own | {f"next_{name}": own[name].take(chosen) for name in ("link_id", "dir_code")})
+
+    def compare_rules(self, alternatives: Sequence[ChainRules]) -> Iterator[pa.RecordBatch]:
+        choices = [self._choose(rules) for rules in alternatives]
+        picked = [successor[successor < self.size] for successor in choices]
+        yield pa.record_batch(
+            {
+                "alternative": np.arange(len(choices), dtype=np.int32),
+                "n_linked": [len(edges) for edges in picked],
+                "n_starts": [self.size - np.count_nonzero(np.bincount(edges)) for edges in picked],
+                "n_changed": [np.count_nonzero(successor != self.successor) for successor in choices],
+            }
+        )
+
+    def seeds(self) -> Iterator[pa.RecordBatch]:
+        starts = self._starts(BlockPaths(self.successor))
+        seeds = self.edges.select(["link_id", "dir_code", "name_norm"]).take(starts)
+        yield seeds.append_column("is_ring", pa.array(self.n_predecessors[starts] > 0))
+
+    def cycle_edges(self) -> Iterator[pa.RecordBatch]:
+        graph = BlockPaths(self.successor)
+        yield (
+            self.edges.select(["link_id", "dir_code", "name_norm"])
+            .take(graph.cycle_heads)
+            .append_column("length_ft", self.edges["length_ft"].take(graph.on_cycles))
+            .append_column("is_entered", pa.array(self.n_predecessors[graph.on_cycles] > 1))
+        )
+
+    def chains(self, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+        graph, last_id = BlockPaths(self.successor), None
+        for paths in graph.follow(self._starts(graph)):
+            ids = self._chain_ids(paths)
+            # A two-way link from a node to itself may start two chains with one id. They follow each other here.
+            is_new = np.array([this != last for this, last in zip(ids, [last_id, *ids])])
+            chain, last_id = np.arange(len(ids)).repeat(np.diff(paths.bounds)), ids[-1]
+            kept = is_new[chain]
+            rows = {"chain_id": pa.array(ids).take(chain[kept]), "seq": (paths.depth[kept] + 1).astype(np.int32)}
+            yield pa.record_batch(rows | {name: self.edges[name].take(paths.members[kept]) for name in columns})
+
+    def _choose(self, rules: ChainRules) -> np.ndarray:
+        """Each edge's best successor. Pass k offers every edge the k-th edge that leaves its end."""
+        bearing, func_class = self.edges["bearing_deg"].to_numpy(), _codes(self.edges["func_class"])
+        turn_limit = np.where(pc.equal(self.edges["name_norm"], ""), rules.turn_limit, np.inf)
+        # Offers come longest first, then in the order of the rows, so the first of equal offers is the one to keep.
+        leaving = np.lexsort((-np.rint(self.edges["length_ft"].to_numpy() * 10**LENGTH_DIGITS), self.start))
+        offer, stop = (np.searchsorted(self.start[leaving], self.end, side) for side in ("left", "right"))
+
+        best, best_cost = np.full(self.size, self.size), np.full(self.size, np.inf)
+        rows = np.arange(self.size)
+        while (rows := rows[offer[rows] < stop[rows]]).size:
+            candidate = leaving[offer[rows]]
+            apart = np.abs(bearing[rows] - bearing[candidate])
+            turn = np.minimum(apart, 360 - apart)
+            cost = np.rint(turn * 10**TURN_DIGITS)
+            if rules.prefer_same_class:
+                cost += 360 * 10**TURN_DIGITS * ((func_class[rows] != func_class[candidate]) | (func_class[rows] < 0))
+            wins = (self.end[candidate] != self.start[rows]) & (turn <= turn_limit[rows]) & (cost < best_cost[rows])
+            best[rows[wins]], best_cost[rows[wins]] = candidate[wins], cost[wins]
+            offer[rows] += 1
+        return best
+
+    def _starts(self, graph: BlockPaths) -> np.ndarray:
+        unpicked = np.flatnonzero(self.n_predecessors == 0)
+        rings = np.setdiff1d(graph.cycle_heads, graph.cycle_heads[self.n_predecessors[graph.on_cycles] > 1])
+        if not self.rules.all_cycles:
+            rings = rings[~np.isin(self.name[rings], self.name[unpicked])]
+            rings = rings[np.unique(self.name[rings], return_index=True)[1]]
+        return np.concatenate([unpicked, rings])
+
+    def _chain_ids(self, paths: Paths) -> list[str]:
+        link_ids, from_nodes = (self.edges[name].cast(pa.binary()) for name in ("link_id", "from_node"))
+        links = pc.binary_join(pa.ListArray.from_arrays(paths.bounds, link_ids.take(paths.members)), b"-")
+        texts = pc.binary_join_element_wise(from_nodes.take(paths.heads), links, b"-")
+        return [hashlib.sha256(text).hexdigest() for text in texts.to_pylist()]
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    """Numbers from 0 that are equal where the values are; -1 for null."""
+    return values.dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.keyed import last_per_key
-from farelane.roads.chains import street_chains
 from farelane.roads.dimension import dimension_rows
-from farelane.roads.edges import edge_parts
-from farelane.roads.links import normalized_name
+from farelane.roads.links import normalized_name, standard_links
 from farelane.roads.network import RoadNetwork
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, ChainRules
 from farelane.sources.scratch import materialize, scratch_scope
@@ -48,7 +46,7 @@ def refresh_touched_streets(
     """
     with scratch_scope():
         names, _, after = _touched_streets(links, updates)
-        rebuilt = dimension_rows(RoadNetwork.of(after, rules, length_crs, keep=["geometry_wkb"]))
+        rebuilt = dimension_rows(RoadNetwork(standard_links(after), rules, length_crs))
         dimension.replace(names.toDF("street_name_norm"), rebuilt)
 
 
@@ -56,18 +54,14 @@ def chain_id_changes(links: DataFrame, updates: DataFrame, rules: ChainRules = D
     """The chain ids that the updates retire or introduce."""
 
     def chains_of(release: DataFrame, status: str) -> DataFrame:
-        chains = street_chains(RoadNetwork.of(release, rules)).groupBy("chain_id", "name_norm")
-        chains = chains.agg(F.count("*").alias("n_edges"), F.min_by("edge", "seq").alias("edge"))
-        return chains.withColumn("status", F.lit(status))
+        edges = RoadNetwork(standard_links(release), rules).chains("name_norm", "link_id")
+        chains = edges.groupBy("chain_id", F.lit(status).alias("status"), "name_norm")
+        return chains.agg(F.count("*").alias("n_edges"), F.min_by("link_id", "seq").alias("first_link_id"))
 
     _, before, after = _touched_streets(links, updates)
     both = chains_of(before, "retired").union(chains_of(after, "introduced"))
-    return (
-        both.withColumn("n_sides", F.count("*").over(Window.partitionBy("chain_id")))
-        .where("n_sides = 1")
-        .selectExpr("chain_id", "status", "name_norm", "n_edges", *edge_parts("edge", "first_"))
-        .drop("first_dir_code")
-    )
+    n_sides = F.count("*").over(Window.partitionBy("chain_id"))
+    return both.withColumn("n_sides", n_sides).where("n_sides = 1").drop("n_sides")
 
 
 def _touched_streets(links: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
