@@ -67,26 +67,20 @@ def oriented_line(wkb: Column | str, backwards: Column) -> Column:
     """A line as little-endian WKB, with its pieces and points reversed where ``backwards`` holds."""
 
     def orient(values: pa.Array, flags: pa.Array) -> pa.Array:
-        lines, flip = decode(values), flags.fill_null(False).to_numpy(zero_copy_only=False)
-
-        def new_order(bounds: np.ndarray) -> np.ndarray:
-            sizes, position = np.diff(bounds), np.arange(bounds[-1])
-            return np.where(flip.repeat(sizes), (bounds[:-1] + bounds[1:] - 1).repeat(sizes) - position, position)
-
-        pieces, points = new_order(run_bounds(lines.n_pieces)), new_order(lines.point_bounds())
-        return encode(lines._replace(piece_size=lines.piece_size[pieces], x=lines.x[points], y=lines.y[points]))
+        return encode(_reversed_where(decode(values), flags))
 
     return F.arrow_udf(orient, "binary")(wkb, backwards)
 
 
-def merged_line(wkbs: Column) -> Column:
+def merged_line(wkbs: Column | str, backwards: Column | str) -> Column:
     """One LineString through all points of an array of lines, as a struct of ``n_points`` and ``geometry_wkb``.
 
-    A point that equals the one before it is dropped. If only one point remains, it is written twice.
+    The array ``backwards`` says which of the lines to reverse first. A point that equals the one before it is dropped.
+    If only one point remains, it is written twice.
     """
 
-    def merge(groups: pa.Array) -> pa.Array:
-        parts, n_lines = decode(groups.flatten()), len(groups)
+    def merge(groups: pa.Array, flags: pa.Array) -> pa.Array:
+        parts, n_lines = _reversed_where(decode(groups.flatten()), flags.flatten()), len(groups)
         bounds = parts.point_bounds()[run_bounds(groups.value_lengths().to_numpy())]
         copies = ((np.diff(parts.x, prepend=0) != 0) | (np.diff(parts.y, prepend=0) != 0)).astype(np.int32)
         copies[bounds[:-1]] = 1
@@ -102,7 +96,7 @@ def merged_line(wkbs: Column) -> Column:
         )
         return pa.record_batch({"n_points": n_points, "geometry_wkb": encode(line)}).to_struct_array()
 
-    return F.arrow_udf(merge, "struct<n_points: int, geometry_wkb: binary>")(wkbs)
+    return F.arrow_udf(merge, "struct<n_points: int, geometry_wkb: binary>")(wkbs, backwards)
 
 
 def grid_cell(lon: Column, lat: Column) -> Column:
@@ -115,6 +109,17 @@ def grid_cell(lon: Column, lat: Column) -> Column:
     return spread((lon + 180) / 360) * 2 + spread((lat + 90) / 180)
 
 
+def _reversed_where(lines: Lines, flags: pa.Array) -> Lines:
+    flip = np.asarray(flags.fill_null(False))
+
+    def new_order(bounds: np.ndarray) -> np.ndarray:
+        sizes, position = np.diff(bounds), np.arange(bounds[-1])
+        return np.where(flip.repeat(sizes), (bounds[:-1] + bounds[1:] - 1).repeat(sizes) - position, position)
+
+    pieces, points = new_order(run_bounds(lines.n_pieces)), new_order(lines.point_bounds())
+    return lines._replace(piece_size=lines.piece_size[pieces], x=lines.x[points], y=lines.y[points])
+
+
 def _problems(values: pa.Array, lines: Lines) -> pa.Array:
     on_the_globe = (np.abs(lines.x) <= 180) & (np.abs(lines.y) <= 90)
     findings = {

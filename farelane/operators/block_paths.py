@@ -44,6 +44,7 @@ class BlockPaths:
         for jump in self._jumps[:-1]:
             cycle, before_cycle = np.minimum(cycle, cycle[jump]), before_cycle + before_cycle[jump]
 
+        self.n_predecessors: np.ndarray = np.bincount(successor, minlength=nowhere)[:nowhere]
         self.on_cycles: np.ndarray = np.flatnonzero(before_cycle[:-1] == 0)
         # For each row of on_cycles, the first row of its cycle.
         self.cycle_heads: np.ndarray = cycle[self.on_cycles]

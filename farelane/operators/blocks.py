@@ -42,17 +42,18 @@ def map_blocks(
     return rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).mapInArrow(settle_all, schema)
 
 
-def map_whole_groups(grouped: DataFrame, key: str, settle: Settle, schema: StructType | str) -> DataFrame:
+def map_whole_groups(rows: DataFrame, key: str, settle: Settle, schema: StructType | str) -> DataFrame:
     """Pass blocks of whole groups through ``settle``: like ``applyInArrow``, but with many small groups to a call.
 
-    The rows must be partitioned and sorted by the non-null ``key``. The caller answers for the size of a group.
+    The ``key`` mustn't be null, and the caller answers for the size of a group. Spark skips the shuffle and the sort
+    if the rows are in that order already.
     """
 
     def settle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _cut_between_groups(batches, key):
             yield from settle(block)
 
-    return grouped.mapInArrow(settle_all, schema)
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(settle_all, schema)
 
 
 def _cut_by_size(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:

@@ -1,163 +1,73 @@
-"""Walks and cycles in a graph in which every node has at most one successor.
+"""Walks and cycles in a graph in which every node has at most one successor, by pointer doubling.
 
-Each sorted block of nodes is first reduced to *legs*: paths that run as far as the block allows. Most walks are a
-single leg. The others are stitched from legs by pointer doubling, so the number of join rounds is the logarithm of the
-number of block borders that a walk crosses. No step needs a whole walk, let alone a group of walks, in one task, and
-the result doesn't depend on where the borders fall.
-
-A leg has a ``head`` and its ``members`` in order, the ``exit`` node that follows in another block (if any),
-whether any member ``merges`` several predecessors, the ``tag`` of the node where a walk would start, and a role:
-
-- ``start``: its head has no predecessor;
-- ``relay``: its head has a predecessor in another block. Only a ring starts in a relay, at its smallest node;
-- ``cycle``: a whole cycle within the block, from its smallest node.
+Joining the jumps of n steps to themselves gives the jumps of 2n steps, so the number of joins is the logarithm of the
+longest walk. No step needs a whole walk in one task.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.block_paths import BlockPaths
-from farelane.operators.blocks import BLOCK_ROWS, map_blocks
-from farelane.sources.scratch import materialize, materialize_observing
+from farelane.sources.scratch import materialize_observing
 
 
 class SuccessorGraph:
-    """Reduces rows of a unique text ``node``, its ``next`` node or null, a ``place`` and a ``tag`` to legs.
+    """The graph of rows with a unique ``node``, its ``next`` node or null, a ``size`` and a unique ``label``."""
 
-    Nodes that follow each other should be close in ``place``; that affects speed only. The ``tag`` is handed on to
-    the walk that starts at the node. ``n_nodes`` is the number of rows, or a bound on it.
-    """
-
-    def __init__(self, nodes: DataFrame, n_nodes: int, block_rows: int = BLOCK_ROWS):
-        tag_type = nodes.schema["tag"].dataType.simpleString()
-        schema = f"head string, role string, members array<string>, exit string, merges boolean, tag {tag_type}"
-        legs = map_blocks(_with_arrivals(nodes), ["place", "node"], _legs_of_block, schema, n_nodes, block_rows)
-        self._legs, seen = materialize_observing(
-            legs, "legs", exits=F.count("exit"), onward=F.expr("count_if(role = 'relay' and exit is not null)")
-        )
-        self._relays = self._legs.where("role = 'relay'")
-        self._crosses_blocks = seen["exits"] > 0
+    def __init__(self, nodes: DataFrame):
+        self._nodes, seen = materialize_observing(nodes, "nodes", n_jumps=F.count("next"))
+        # Table k says where 2^k steps lead, with the summed size and the smallest label of the nodes left behind.
         self._jumps: list[DataFrame] = []
-        self._legs_on_cycles: DataFrame | None = None
-        self._double_jumps(seen["onward"])
+        # The jumps that never come to an end, each with the smallest label of the ``cycle`` on which it lands.
+        self._endless: DataFrame | None = None
 
-    def cycles(self) -> DataFrame:
-        """One row per ``node`` on a cycle, with the ``cycle``'s smallest node and whether it ``is_entered``."""
-        legs = self._legs.where("role = 'cycle'").selectExpr("head as cycle", "merges as is_entered", "members")
-        if self._legs_on_cycles is not None:
-            legs = legs.unionByName(self._legs_on_cycles.select(*legs.columns))
-        return legs.selectExpr("cycle", "is_entered", "explode(members) as node")
+        jumps, n_jumps = self._nodes.where("next is not null").select("node", "next", "size", "label"), seen["n_jumps"]
+        while n_jumps and not self.has_cycles:
+            self._jumps.append(jumps)
+            twice, seen = materialize_observing(_doubled(jumps), "jumps", news=F.count_if("is_news"))
+            # Without news, each jump has been round its cycle. With no fewer targets, each has left its tail behind.
+            if seen["n_rows"] == n_jumps and not seen["news"] and jumps.join(twice, "next", "left_anti").isEmpty():
+                self._endless = twice
+            jumps, n_jumps = twice, seen["n_rows"]
 
-    def starts(self) -> DataFrame:
-        """Where walks must ``start`` to cover every node, with the ``tag``. Filter this and pass it to `walks`.
+    @property
+    def has_cycles(self) -> bool:
+        return self._endless is not None
 
-        These are the nodes without a predecessor and, marked ``is_ring``, the smallest node of each unentered cycle.
-        """
-        local = self._legs.where("role = 'start' or (role = 'cycle' and not merges)")
-        starts = local.selectExpr("head as start", "role = 'cycle' as is_ring", "tag", "members", "exit")
-        if self._legs_on_cycles is None:
-            return starts
-        rings = self._legs_on_cycles.where("not is_entered and array_contains(members, cycle)")
-        from_smallest = "slice(members, int(array_position(members, cycle)), size(members))"
-        return starts.union(rings.selectExpr("cycle", "true", "tag", from_smallest, "exit"))
+    def sources(self) -> DataFrame:
+        """Each ``node`` that no node leads to."""
+        return self._nodes.select("node").join(self._nodes.selectExpr("next as node").distinct(), "node", "left_anti")
+
+    def cycles(self) -> DataFrame:
+        """One row per cycle: its smallest ``label``, and whether it ``is_entered`` from a node outside."""
+        if self._endless is None:
+            return self._nodes.selectExpr("label", "false as is_entered").limit(0)
+        by_cycle = self._endless.groupBy(F.col("cycle").alias("label"))
+        return by_cycle.agg(F.expr("count(*) > count(distinct next) as is_entered"))
 
-    def walks(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Follow successors from each start until there is none, or the next is already in the walk.
+    def follow(self, starts: DataFrame) -> DataFrame:
+        """Walk on from each ``node`` of ``starts``, giving a row for it and for the first visit to each later one.
 
-        Walks come as pieces: ``start``, ``tag``, ``members`` and the ``offset`` of the first member in the walk.
-        The first frame holds the walks that are a single piece, the second the pieces of all others.
+        The ``offset`` grows by the size of every node that is left behind. The other columns tell the walks apart.
         """
-        first_pieces = starts.selectExpr("start", "tag", "0L as offset", "members", "exit")
-        whole = first_pieces.where("exit is null").drop("exit")
-        if not self._crosses_blocks:
-            return whole, whole.limit(0)
-
-        first_pieces = first_pieces.where("exit is not null")
-        visits = first_pieces.selectExpr("start", "tag", "exit as head", "bigint(size(members)) as offset")
+        walk, visits = starts.drop("node", "offset").columns, starts
         for jumps in self._jumps:
             visits = (
-                visits.join(jumps, "head", "left")
-                .selectExpr("start", "tag", "stack(2, head, offset, exit, offset + span) as (head, offset)")
-                .where("head is not null")
-            )
-            if self._legs_on_cycles is not None:
-                visits = visits.groupBy("start", "tag", "head").agg(F.min("offset").alias("offset"))
-        later_pieces = visits.join(self._relays.select("head", "members", "exit"), "head").drop("head")
-        pieces = first_pieces.unionByName(later_pieces)
-        if self._legs_on_cycles is not None:
-            # The leg that closes a cycle runs into the one that entered it; only these two share an exit.
-            earlier = F.lag("members").over(Window.partitionBy("start", "exit").orderBy("offset"))
-            pieces = pieces.withColumn("members", F.coalesce(F.array_except("members", earlier), "members"))
-        return whole, materialize(pieces.drop("exit").where("size(members) > 0"), "pieces")
-
-    def _double_jumps(self, n_jumps: int) -> None:
-        """Tabulate where relays lead after 1, 2, 4, ... legs, until all that is left goes round in cycles.
-
-        A jump records the number of nodes that it passes (``span``), their ``smallest``, and whether any merges.
-        """
-        jumps = self._relays.where("exit is not null").selectExpr(
-            "head", "exit", "bigint(size(members)) as span", "array_min(members) as smallest", "merges"
-        )
-        while n_jumps:
-            self._jumps.append(jumps)
-            twice = jumps.alias("a").join(jumps.alias("b"), F.expr("a.exit = b.head"))
-            twice = twice.selectExpr(
-                "a.head",
-                "b.exit",
-                "a.span + b.span as span",
-                "least(a.smallest, b.smallest) as smallest",
-                "a.merges or b.merges as merges",
-                "b.smallest < a.smallest as is_news",
+                visits.join(jumps.select("node", "next", "size"), "node", "left")
+                .selectExpr(*walk, "stack(2, node, offset, next, offset + size) as (node, offset)")
+                .where("node is not null")
             )
-            twice, seen = materialize_observing(twice, "jumps", news=F.count_if("is_news"))
-            # Without news, each jump has been round its cycle. With no fewer exits, each has left its tail behind.
-            if seen["n_rows"] == n_jumps and not seen["news"] and _n_exits(twice) == _n_exits(jumps):
-                on_cycles = twice.join(twice.selectExpr("exit as head").distinct(), "head", "left_semi")
-                labels = on_cycles.selectExpr("head", "smallest as cycle", "merges as is_entered")
-                self._legs_on_cycles = labels.join(self._relays, "head")
-                return
-            jumps, n_jumps = twice, seen["n_rows"]
-
-
-def _n_exits(jumps: DataFrame) -> int:
-    return jumps.select("exit").distinct().count()
-
-
-def _with_arrivals(nodes: DataFrame) -> DataFrame:
-    """Count each node's predecessors. Every row also sends a message to its successor, so the input is read once."""
-    messages = nodes.selectExpr(
-        "stack(2, node, next, place, tag, 0, next, null, null, null, 1) as (node, next, place, tag, arrivals)"
+            if self.has_cycles:
+                visits = visits.groupBy(*walk, "node").agg(F.min("offset").alias("offset"))
+        return visits
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    pairs = jumps.alias("first").join(jumps.alias("second"), F.expr("first.next = second.node"))
+    return pairs.selectExpr(
+        "first.node",
+        "second.next",
+        "first.size + second.size as size",
+        "least(first.label, second.label) as label",
+        "second.label < first.label as is_news",
+        "second.label as cycle",
     )
-    own = [F.any_value(name, True).alias(name) for name in ("next", "place", "tag")]
-    return messages.where("node is not null").groupBy("node").agg(*own, F.sum("arrivals").alias("arrivals"))
-
-
-def _legs_of_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    block = block.sort_by("node")
-    nodes, arrivals, outside = block["node"], block["arrivals"].to_numpy(), len(block)
-    successor = pc.index_in(block["next"], value_set=nodes).fill_null(outside).to_numpy()
-    graph = BlockPaths(successor)
-    heads_by_role = {
-        "start": np.flatnonzero(arrivals == 0),
-        "relay": np.flatnonzero(arrivals > np.bincount(successor, minlength=outside)[:outside]),
-        "cycle": np.unique(graph.cycle_heads),
-    }
-    for role, heads in heads_by_role.items():
-        for paths in graph.follow(heads):
-            first_members = paths.bounds[:-1]
-            tagged = np.minimum.reduceat(paths.members, first_members) if role == "relay" else paths.heads
-            yield pa.record_batch(
-                {
-                    "head": nodes.take(paths.heads),
-                    "role": pa.repeat(role, len(tagged)).cast(nodes.type),
-                    "members": pa.ListArray.from_arrays(paths.bounds, nodes.take(paths.members)),
-                    "exit": block["next"].take(pa.array(paths.tails, mask=successor[paths.tails] != outside)),
-                    "merges": np.logical_or.reduceat(arrivals[paths.members] > 1, first_members),
-                    "tag": block["tag"].take(tagged),
-                }
-            )

@@ -31,10 +31,6 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.standard_links(_release(spark, data_dir))
 
 
-def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.measured_links(_links(spark, data_dir))
-
-
 def _network(spark: SparkSession, data_dir: str, rules: ChainRules = DEFAULT_RULES) -> RoadNetwork:
     return RoadNetwork(_links(spark, data_dir), rules)
 
@@ -69,7 +65,8 @@ def links_reprojected(
 
 def link_lengths(spark: SparkSession, data_dir: str, length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
     """Every link's length in feet and miles."""
-    return links.measured_links(_links(spark, data_dir), length_crs).select("link_id", "length_ft", "length_miles")
+    measured = links.measured_links(_links(spark, data_dir), length_crs=length_crs)
+    return measured.select("link_id", "length_ft", "length_miles")
 
 
 def link_lengths_other_crs(spark: SparkSession, data_dir: str, length_crs: int = NEW_JERSEY_CRS) -> DataFrame:
@@ -88,7 +85,7 @@ def links_in_any_crs(
 
     def measured(table: str, geometry_column: str, source_crs: int) -> DataFrame:
         rows = links.standard_links(read_table(spark, data_dir, table), geometry_column, source_crs)
-        return links.measured_links(rows, length_crs).selectExpr(
+        return links.measured_links(rows, ["name_norm"], length_crs).selectExpr(
             f"'{table}' as source", "link_id", "name_norm", f"{source_crs} as source_crs", f"{length_crs} as length_crs",
             "start_lon", "start_lat", "end_lon", "end_lat", "length_ft", "length_miles",
         )
@@ -98,12 +95,12 @@ def links_in_any_crs(
 
 def road_mileage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road miles by postcode and functional class, with subtotals."""
-    return link_reports.mileage_rollup(_measured(spark, data_dir))
+    return link_reports.mileage_rollup(_links(spark, data_dir))
 
 
 def node_position_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes at which links share the id but don't meet on the map."""
-    return link_reports.position_conflicts(_measured(spark, data_dir))
+    return link_reports.position_conflicts(_links(spark, data_dir))
 
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +110,12 @@ def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate streets that share a name."""
-    return connectivity.street_components(_measured(spark, data_dir))
+    return connectivity.street_components(_links(spark, data_dir))
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected pieces of the network, which expose islands."""
-    return connectivity.network_components(_measured(spark, data_dir))
+    return connectivity.network_components(_links(spark, data_dir))
 
 
 def functional_class_imputation(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -133,20 +130,20 @@ def directed_edges(spark: SparkSession, data_dir: str, rules: ChainRules = DEFAU
 
 def edge_bearings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge's end points, bearing and cardinal direction."""
-    return edges.directed_edges(_measured(spark, data_dir)).select(
+    return edges.with_cardinal_direction(edges.directed_edges(_links(spark, data_dir))).select(
         "link_id", "dir_code", "start_lon", "start_lat", "end_lon", "end_lat", "bearing_deg", "cardinal_direction"
     )
 
 
 def edge_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge's line, running the way of travel."""
-    oriented = edges.with_travel_geometry(edges.directed_edges(_measured(spark, data_dir)))
+    oriented = edges.with_travel_geometry(edges.directed_edges(_links(spark, data_dir), ["geometry_wkb"]))
     return oriented.select("link_id", "dir_code", "geometry_wkb", "n_pieces", "n_points")
 
 
 def edge_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge's road attributes under the dimension's column names."""
-    return dimension.edge_attributes(edges.directed_edges(_measured(spark, data_dir)))
+    return dimension.edge_attributes(_links(spark, data_dir))
 
 
 def successor_candidates(spark: SparkSession, data_dir: str, rules: ChainRules = DEFAULT_RULES) -> DataFrame:

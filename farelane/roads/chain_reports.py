@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.lines import merged_line
 from farelane.operators.ordered import running_total
-from farelane.roads.edges import with_heading, with_travel_geometry
+from farelane.roads.edges import with_bearing, with_cardinal_direction
 from farelane.roads.links import FEET_PER_MILE
 from farelane.roads.network import RoadNetwork
 from farelane.sources.scratch import materialize
@@ -38,7 +38,7 @@ def summarize_chains(network: RoadNetwork) -> DataFrame:
         (F.sum("length_ft") / FEET_PER_MILE).alias("length_miles"),
     )
     measures = ["n_edges", "length_ft", "length_miles", "bearing_deg", "cardinal_direction"]
-    chains = with_heading(chains.select("*", "first.*", "last.*"))
+    chains = with_cardinal_direction(with_bearing(chains.select("*", "first.*", "last.*")))
     return chains.select("chain_id", "name_norm", "from_node", "to_node", *measures)
 
 
@@ -56,18 +56,15 @@ def chain_lines(network: RoadNetwork) -> DataFrame:
 
     A line is a single value, so this is the one report that has to bring a whole chain together.
     """
-    edges = with_travel_geometry(network.chains("dir_code", "geometry_wkb"))
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "geometry_wkb")))["geometry_wkb"]
-    chains = edges.groupBy("chain_id").agg(in_order.alias("parts"))
-    return chains.withColumn("line", merged_line(F.col("parts"))).select("chain_id", "line.*")
+    in_order = "sort_array(collect_list(struct(seq, geometry_wkb, dir_code = 'T' as backwards))) as parts"
+    chains = network.chains("dir_code", "geometry_wkb").repartition("chain_id").groupBy("chain_id").agg(F.expr(in_order))
+    return chains.withColumn("line", merged_line("parts.geometry_wkb", "parts.backwards")).select("chain_id", "line.*")
 
 
 def edge_coverage(network: RoadNetwork) -> DataFrame:
     """For every edge, how many chains hold it: none ('lost'), one ('single') or more ('shared')."""
-    key = ["link_id", "dir_code"]
-    mentions = network.chains(*key).unionByName(network.edges().select(*key), allowMissingColumns=True)
     n_chains = F.count("chain_id")
-    return mentions.groupBy(*key).agg(
+    return network.memberships().groupBy("link_id", "dir_code").agg(
         n_chains.alias("n_chains"),
         F.when(n_chains == 0, "lost").when(n_chains == 1, "single").otherwise("shared").alias("coverage"),
         F.min("chain_id").alias("first_chain_id"),

@@ -8,6 +8,7 @@ from farelane.operators.blocks import BLOCK_ROWS
 from farelane.operators.components import with_components
 from farelane.operators.keyed import join_group_figures
 from farelane.roads.edges import travellable_links
+from farelane.roads.links import measured_links
 from farelane.roads.rules import DEFAULT_RULES, ChainRules
 from farelane.sources.scratch import materialize_observing
 
@@ -40,6 +41,7 @@ def network_components(links: DataFrame, rules: ChainRules = DEFAULT_RULES, bloc
 
 
 def _label(links: DataFrame, rules: ChainRules, block_rows: int, *columns: str) -> DataFrame:
+    links = measured_links(links, ["ref_in_id", "nref_in_id", "dt", "name_norm"])
     placed = travellable_links(links, rules).withColumn("cell", grid_cell(F.col("start_lon"), F.col("start_lat")))
     graph, seen = materialize_observing(placed.selectExpr(*columns), "links")
     return with_components(graph, seen["n_rows"], block_rows)

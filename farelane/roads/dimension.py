@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from farelane.operators.columns import rename_and_order
 from farelane.roads.chain_reports import direction_counts
-from farelane.roads.edges import with_travel_geometry
-from farelane.roads.links import standard_links, with_geometry_problem
+from farelane.roads.edges import directed_edges, with_cardinal_direction, with_travel_geometry
+from farelane.roads.links import LINK_ATTRIBUTES, standard_links, with_geometry_problem
 from farelane.roads.network import RoadNetwork
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, LONGITUDE_LATITUDE, ChainRules
 from farelane.sources.scratch import materialize_observing, scratch_scope
@@ -69,7 +69,7 @@ FRONT_COLUMNS = (
 # The columns of an edge that reach the dimension, and the shapefile fields that these need.
 _EDGE_COLUMNS = (
     "link_id", "dir_code", "from_node", "to_node", "start_lat", "start_lon", "end_lat", "end_lon",
-    "name_norm", "length_ft", "bearing_deg", "geometry_wkb", "cardinal_direction",
+    "name_norm", "length_ft", "bearing_deg", "geometry_wkb",
 )
 _SHAPEFILE_FIELDS = ("link_id", "ref_in_id", "nref_in_id", "st_name", "dir_travel", "func_class")
 
@@ -164,12 +164,13 @@ def dry_run(release: Release, length_crs: int = DEFAULT_LENGTH_CRS, rules: Chain
 
 def dimension_rows(network: RoadNetwork) -> DataFrame:
     """The published dimension of a network: one row per chain and position."""
-    chains = with_travel_geometry(network.chains(*_EDGE_COLUMNS))
+    chains = with_cardinal_direction(with_travel_geometry(network.chains(*_EDGE_COLUMNS)))
     return _published(chains.withColumn("route_name", F.col("name_norm")))
 
 
-def edge_attributes(edges: DataFrame) -> DataFrame:
+def edge_attributes(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     """Each edge's road attributes under their published names, to be joined to the dimension on ``link_direction``."""
+    edges = directed_edges(links, LINK_ATTRIBUTES, rules)
     return _published(edges.select("link_id", "dir_code", *PUBLISHED_ATTRIBUTES))
 
 

@@ -1,5 +1,7 @@
 """Directed edges: one for each way in which a link may be travelled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,21 @@ _FORWARD_AND_REVERSE = {
     "start_lat": ("start_lat", "end_lat"),
     "end_lon": ("end_lon", "start_lon"),
     "end_lat": ("end_lat", "start_lat"),
+    "is_allowed": ("allows_forward", "allows_reverse"),
+    "is_allowed_back": ("allows_reverse", "allows_forward"),
 }
 
 
-def edge_key() -> Column:
+def edge_key(dir_code: Column | str = "dir_code") -> Column:
     """An edge as one text. The separator sorts below all else, so edges order by link id as text, then F before T."""
-    return F.concat("link_id", F.lit("\0"), "dir_code")
+    return F.concat("link_id", F.lit("\0"), dir_code)
 
 
 def edge_parts(key: str, prefix: str = "") -> list[Column]:
     """The ``link_id`` and the ``dir_code`` in a column of `edge_key` values."""
     return [
-        F.left(key, F.length(key) - 2).alias(f"{prefix}link_id"),
-        F.right(key, F.lit(1)).alias(f"{prefix}dir_code"),
+        F.expr(f"left({key}, length({key}) - 2) as {prefix}link_id"),
+        F.expr(f"right({key}, 1) as {prefix}dir_code"),
     ]
 
 
@@ -38,33 +42,46 @@ def travel_directions(rules: ChainRules = DEFAULT_RULES) -> tuple[Column, Column
 
 
 def travellable_links(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
-    """The links that give at least one edge."""
+    """The links whose nodes and direction code give an edge, with ``allows_forward`` and ``allows_reverse``."""
     forward, reverse = travel_directions(rules)
-    return links.where("ref_in_id is not null and nref_in_id is not null").where(forward | reverse)
+    links = links.withColumns({"allows_forward": forward, "allows_reverse": reverse})
+    return links.where("ref_in_id is not null and nref_in_id is not null and (allows_forward or allows_reverse)")
 
 
-def directed_edges(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
-    """The edges of measured links, with all their columns, in the order of the links.
+def both_ways(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
+    """Each measured, travellable link twice, with ``dir_code`` F and T. A way is an edge if it ``is_allowed``.
 
-    Adds ``dir_code``, ``from_node``, ``to_node``, ``bearing_deg`` and ``cardinal_direction``, and turns the start and
-    end points the way of travel.
+    Adds ``from_node``, ``to_node`` and ``bearing_deg``, and turns the start and end points the way of travel.
     """
-    forward, reverse = travel_directions(rules)
-    codes = F.when(forward & reverse, F.lit(["F", "T"])).when(forward, F.lit(["F"])).when(reverse, F.lit(["T"]))
-    edges = links.where("ref_in_id is not null and nref_in_id is not null").withColumn("dir_code", F.explode(codes))
+    ways = travellable_links(links, rules).selectExpr("*", "explode(array('F', 'T')) as dir_code")
     oriented = {name: F.expr(f"if(dir_code = 'F', {f}, {t})") for name, (f, t) in _FORWARD_AND_REVERSE.items()}
-    return with_heading(edges.withColumns(oriented))
+    return with_bearing(ways.withColumns(oriented))
+
+
+def directed_edges(
+    links: DataFrame,
+    attributes: Sequence[str] = (),
+    rules: ChainRules = DEFAULT_RULES,
+    length_crs: int = DEFAULT_LENGTH_CRS,
+) -> DataFrame:
+    """Each edge of standard links once, with the columns of `both_ways`, its measures and the named ``attributes``."""
+    distinct = measured_links(links, ["ref_in_id", "nref_in_id", "dt", *attributes], length_crs)
+    return both_ways(distinct, rules).where("is_allowed")
 
 
 def edge_table(raw: DataFrame, rules: ChainRules = DEFAULT_RULES, length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
     """The edges of raw links, with what a router needs of them."""
-    edges = directed_edges(measured_links(standard_links(raw), length_crs), rules)
+    edges = directed_edges(standard_links(raw), ["name_norm", "func_class"], rules, length_crs)
     return edges.select("link_id", "dir_code", "from_node", "to_node", "name_norm", "func_class", "length_ft")
 
 
-def with_heading(rows: DataFrame) -> DataFrame:
-    """Add the ``bearing_deg`` and the ``cardinal_direction`` from each row's start point to its end point."""
-    rows = rows.withColumn("bearing_deg", bearing("start_lon", "start_lat", "end_lon", "end_lat"))
+def with_bearing(rows: DataFrame) -> DataFrame:
+    """Add the ``bearing_deg`` from each row's start point to its end point."""
+    return rows.withColumn("bearing_deg", bearing("start_lon", "start_lat", "end_lon", "end_lat"))
+
+
+def with_cardinal_direction(rows: DataFrame) -> DataFrame:
+    """Add the ``cardinal_direction`` of each row's ``bearing_deg``."""
     return rows.withColumn("cardinal_direction", cardinal_direction(F.col("bearing_deg")))
 
 

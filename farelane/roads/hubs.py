@@ -18,21 +18,8 @@ from farelane.operators.keyed import join_group_figures
 from farelane.roads.rules import TURN_DIGITS
 from farelane.sources.scratch import materialize_observing
 
-JUNCTION = ["junction", "name_norm"]
-
+_JUNCTION = ["to_node", "name_norm"]
 _SECTORS_PER_SECTOR = 16
-_SAMPLED_LINKS = 16
-
-
-def estimate_junction_sizes(links: DataFrame, size_of_interest: int) -> DataFrame:
-    """Junctions with their ``n_links``, estimated from a sample. This only decides which way a link is processed.
-
-    A junction of four times the ``size_of_interest`` is taken for less than that size once in a trillion times.
-    """
-    fraction = min(1.0, _SAMPLED_LINKS / max(size_of_interest, 1))
-    sample = links.select("ref_in_id", "nref_in_id", "name_norm").sample(fraction, seed=0)
-    ends = sample.select(F.explode(F.array("ref_in_id", "nref_in_id")).alias("junction"), "name_norm")
-    return ends.groupBy(*JUNCTION).agg((F.count("*") / fraction).alias("n_links"))
 
 
 def turn_rank(turn: Column) -> Column:
@@ -41,19 +28,19 @@ def turn_rank(turn: Column) -> Column:
 
 
 def shortlist(arriving: DataFrame, leaving: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
-    """Pair each arriving edge with a few ``next`` edges, among them its best of any class and of its own class.
+    """Pair each arriving edge with a few leaving ones, as ``option``.
 
-    That holds without a limit, and under each of ``turn_limits``.
+    Among them are its best of any class and its best of its own class, without a limit and under each of the limits.
     """
-    leaving = _in_pools(leaving, "next.func_class")
+    leaving = _in_pools(leaving, "option.func_class")
     searching = _in_pools(arriving, "func_class").withColumn("parent", F.lit(0).cast("bigint"))
     found = []
     for depth in count(1):
-        options = join_group_figures(searching, _sectors(leaving, depth), [*JUNCTION, "pool", "parent"])
+        options = join_group_figures(searching, _sectors(leaving, depth), [*_JUNCTION, "pool", "parent"])
         options, seen = materialize_observing(
             _promising(options, turn_limits), "sectors", settled=F.count_if("is_settled")
         )
-        found.append(options.where("is_settled").select(*arriving.columns, "next"))
+        found.append(options.where("is_settled").select(*arriving.columns, "option"))
         if seen["settled"] == seen["n_rows"]:
             return reduce(DataFrame.union, found)
         searching = options.where("not is_settled").selectExpr(*arriving.columns, "pool", "sector as parent")
@@ -69,17 +56,17 @@ def _sectors(leaving: DataFrame, depth: int) -> DataFrame:
 
     def sector_at(depth: int) -> str:
         # Scaling by powers of two is exact, so sectors nest and at last tell any two bearings apart.
-        return f"floor(next.bearing_deg / 512 * {_SECTORS_PER_SECTOR**depth}D)"
+        return f"floor(option.bearing_deg / 512 * {_SECTORS_PER_SECTOR**depth}D)"
 
-    key = [*JUNCTION, "pool", "parent", "sector"]
+    key = [*_JUNCTION, "pool", "parent", "sector"]
     placed = leaving.selectExpr("*", f"{sector_at(depth - 1)} as parent", f"{sector_at(depth)} as sector")
     sectors = placed.groupBy(*key).agg(
-        F.min("next.bearing_deg").alias("low"), F.max("next.bearing_deg").alias("high"), F.min("next").alias("best")
+        F.min("option.bearing_deg").alias("low"), F.max("option.bearing_deg").alias("high"), F.min("option").alias("best")
     )
     return (
         join_group_figures(placed, sectors, key)
         .groupBy(*sectors.columns)
-        .agg(F.expr("min(next) filter (where next.to_node != best.to_node) as runner_up"))
+        .agg(F.expr("min(option) filter (where option.to_node != best.to_node) as runner_up"))
     )
 
 
@@ -93,8 +80,8 @@ def _promising(options: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
     limits = F.lit([float(limit) for limit in turn_limits])
     holds_limit = F.exists(limits, lambda limit: (least <= limit) & (limit < most))
     return (
-        options.withColumn("next", F.expr("if(best.to_node != from_node, best, runner_up)"))
-        .where("next is not null")
+        options.withColumn("option", F.expr("if(best.to_node != from_node, best, runner_up)"))
+        .where("option is not null")
         .withColumns({"least": turn_rank(least), "most": turn_rank(most)})
         .withColumn("assured", F.min("most").over(Window.partitionBy("edge", "pool")))
         .where("least <= assured")

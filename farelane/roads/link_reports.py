@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.roads.edges import travel_directions, travellable_links
-from farelane.roads.links import normalized_name, usable_links, with_geometry_problem
+from farelane.roads.links import measured_links, normalized_name, usable_links, with_geometry_problem
 from farelane.roads.rules import DEFAULT_RULES, ChainRules
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
@@ -24,7 +24,8 @@ def rejected_links(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataF
 
 
 def position_conflicts(links: DataFrame) -> DataFrame:
-    """The nodes at which the ends of measured links lie at more than one position, with the box around these."""
+    """The nodes at which the ends of standard links lie at more than one position, with the box around these."""
+    links = measured_links(links, ["ref_in_id", "nref_in_id"])
     both_ends = "stack(2, ref_in_id, start_lon, start_lat, nref_in_id, end_lon, end_lat) as (node_id, lon, lat)"
     positions = links.selectExpr(both_ends).where("node_id is not null").groupBy("node_id", "lon", "lat").count()
     nodes = positions.groupBy("node_id").agg(
@@ -40,9 +41,8 @@ def position_conflicts(links: DataFrame) -> DataFrame:
 
 def node_degrees(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     """Each node of standard links: its arriving and leaving edges, its links, and the ``kind`` of place it is."""
-    forward, reverse = (allowed.cast("int") for allowed in travel_directions(rules))
-    ways = travellable_links(usable_links(links), rules).select(
-        "link_id", "ref_in_id", "nref_in_id", forward.alias("forward"), reverse.alias("reverse")
+    ways = travellable_links(usable_links(links), rules).selectExpr(
+        "link_id", "ref_in_id", "nref_in_id", "int(allows_forward) as forward", "int(allows_reverse) as reverse"
     )
     # A link from a node to itself counts there as one link.
     ends = ways.distinct().selectExpr(
@@ -57,7 +57,8 @@ def node_degrees(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFra
 
 def mileage_rollup(links: DataFrame) -> DataFrame:
     """Links, streets and miles by left postcode and functional class, by each alone, and in all."""
-    streets = links.groupBy("l_postcode", "func_class", "name_norm").agg(
+    street = ["l_postcode", "func_class", "name_norm"]
+    streets = measured_links(links, street).groupBy(*street).agg(
         F.count("*").alias("n_links"), F.sum("length_miles").alias("miles")
     )
     return (

@@ -20,7 +20,8 @@ LINK_ATTRIBUTES = (
     "to_lanes", "from_lanes", "lane_cat", "expr_lane", "phys_lanes", "low_mblty", "priorityrd",
     "l_postcode", "r_postcode",
 )
-FEET_PER_MILE = 5280.0
+MEASURES = ("n_pieces", "n_points", "start_lon", "start_lat", "end_lon", "end_lat", "length_ft", "length_miles")
+FEET_PER_MILE = 5280
 
 _IDS = ("link_id", "ref_in_id", "nref_in_id")
 
@@ -73,6 +74,15 @@ def with_measures(links: DataFrame, length_crs: int = DEFAULT_LENGTH_CRS) -> Dat
     )
 
 
-def measured_links(links: DataFrame, length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
-    """`with_measures`, once per link. Rows with one id must be copies."""
-    return with_measures(links, length_crs).dropDuplicates(["link_id"])
+def measured_links(links: DataFrame, attributes: Sequence[str] = (), length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
+    """Each usable link once: its id, the named ``attributes`` and its measures. Rows with one id must be copies."""
+    # Grouping by the attributes too, and not picking their first values, spares Spark two sorts.
+    identity = list(dict.fromkeys(["link_id", *attributes]))
+    return with_measures(links, length_crs).select(*identity, *MEASURES).dropDuplicates(identity)
+
+
+def _wkb_in_degrees(links: DataFrame, geometry_column: str, source_crs: int) -> Column:
+    system, geometry = coordinate_system(source_crs), F.col(quoted(geometry_column))
+    if dict(links.dtypes)[geometry_column] == "string":
+        geometry = wkb_from_wkt(geometry)
+    return line_in_degrees(geometry, system) if isinstance(system, Projection) else geometry

@@ -1,32 +1,26 @@
 """The road network as a graph: successors, the chains that follow them, and their cycles."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.roads.crowded_streets import CrowdedStreets
-from farelane.roads.edges import directed_edges
-from farelane.roads.hubs import estimate_junction_sizes
-from farelane.roads.links import measured_links, with_measures
+from farelane.roads.edges import both_ways, directed_edges, edge_parts
+from farelane.roads.links import with_measures
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, DEFAULT_SIZES, ChainRules, WorkSizes
-from farelane.roads.small_streets import SmallStreets
-from farelane.roads.successors import successor_candidates
-from farelane.sources.scratch import materialize_if_any
-
-Streets = SmallStreets | CrowdedStreets
+from farelane.roads.stitching import STITCHING_COLUMNS, stitch
+from farelane.roads.successors import best_option, compare_rules, successor_candidates, with_options
+from farelane.roads.walks import Kind, is_of_kind, walk_zones
+from farelane.roads.zones import Crowding, find_crowding, zoned_by_junction, zoned_by_nodes, zoned_by_street
 
 
 class RoadNetwork:
     """The network of `farelane.roads.links.standard_links`, in which rows with one id are copies.
 
-    Street names are very uneven: most have a few dozen links, while the commonest may have a third of all. So the
-    links take one of two ways, with the same results. Small streets are shuffled once and settled inside tasks.
-    Crowded ones, with very many links or with a hub, go through joins that never bring a street together.
-
-    The links are read more than once: pass a table, or a cheap view of one.
+    One shuffle into `farelane.roads.zones` serves both the choice of successors and the walk along them. The links
+    are read up to three times: pass a table, or a cheap view of one.
     """
 
     def __init__(
@@ -39,72 +33,88 @@ class RoadNetwork:
         self._links = links.where("link_id is not null and ref_in_id is not null and nref_in_id is not null")
         self._rules, self._length_crs, self._sizes = rules, length_crs, sizes
 
-    def edges(self) -> DataFrame:
-        """Every directed edge once, with all columns of its link."""
-        return directed_edges(measured_links(self._links, self._length_crs), self._rules)
+    def edges(self, *attributes: str) -> DataFrame:
+        """Every directed edge once, with its measures and the named ``attributes`` of its link."""
+        return directed_edges(self._links, attributes, self._rules, self._length_crs)
 
     def candidates(self) -> DataFrame:
         """Each edge with every edge that could continue it, the turn, and whether the class is the same."""
-        return successor_candidates(self.edges(), self._rules)
+        return successor_candidates(self.edges("name_norm", "func_class"), self._rules)
 
     def successors(self) -> DataFrame:
         """Each edge with the one that best continues it, as `farelane.roads.successors` ranks them, or with nulls."""
-        return self._of_all_streets(lambda streets: streets.successors())
+        chosen = self._options([self._rules.turn_limit]).withColumn("next", best_option(self._rules))
+        return chosen.select(*edge_parts("edge"), "name_norm", *edge_parts("next", "next_"))
 
-    def seeds(self) -> DataFrame:
-        """The edges at which `chains` start. The ``reason`` is 'no_predecessor', or 'fallback' on a ring."""
-        seeds = self._of_all_streets(lambda streets: streets.seeds())
-        return seeds.withColumn("reason", F.expr("if(is_ring, 'fallback', 'no_predecessor')")).drop("is_ring")
+    def settings_sweep(self, turn_limits: Sequence[int]) -> DataFrame:
+        """Compare the network's own rules with each turn limit, with and without the class preference, in one pass."""
+        settings = [(limit, prefer) for limit in turn_limits for prefer in (True, False)]
+        alternatives = [replace(self._rules, turn_limit=limit, prefer_same_class=prefer) for limit, prefer in settings]
+        return compare_rules(self._options([self._rules.turn_limit, *turn_limits]), self._rules, alternatives)
 
     def chains(self, *columns: str) -> DataFrame:
-        """One row per chain and position: ``chain_id``, ``seq`` from 1, and the named ``columns`` of `edges`.
+        """One row per chain and position: ``chain_id``, ``seq`` from 1, and the named ``columns`` of the edge.
 
         A chain starts at every edge that no edge picks, and runs until there is no successor or it would repeat an
         edge. Chains that merge each hold the common edges. Of the rings that no chain reaches, a street without any
         other chain gets the one with the smallest edge; with ``all_cycles`` in the rules, all are kept. The id is the
         SHA-256 of the first node and all link ids, joined by '-', so it lasts as long as the chain does.
         """
-        return self._of_all_streets(lambda streets: streets.chains(columns))
+        return self._walks(columns).where(is_of_kind(*self._chain_kinds)).select("chain_id", "seq", *columns)
+
+    def seeds(self) -> DataFrame:
+        """The edges at which chains start. The ``reason`` is 'no_predecessor', or 'fallback' on a ring."""
+        columns = ["link_id", "dir_code", "name_norm"]
+        seeds = self._walks(columns).where(is_of_kind(*self._chain_kinds, Kind.TWIN)).where("seq = 1")
+        reason = F.when(is_of_kind(Kind.OPEN, Kind.TWIN), "no_predecessor").otherwise("fallback")
+        return seeds.select(*columns, reason.alias("reason"))
 
     def cycles(self) -> DataFrame:
         """One row per closed loop of successors, named by its smallest edge."""
-        members = self._of_all_streets(lambda streets: streets.cycle_edges())
-        return members.groupBy("link_id", "dir_code", "name_norm").agg(
-            F.count("*").alias("n_edges"),
-            F.sum("length_ft").alias("length_ft"),
-            F.bool_or("is_entered").alias("is_entered"),
+        members = self._walks(["edge", "name_norm", "length_ft"]).where(~is_of_kind(Kind.OPEN, Kind.TWIN))
+        cycles = members.groupBy("chain_id", "name_norm", is_of_kind(Kind.ENTERED_CYCLE).alias("is_entered")).agg(
+            F.min("edge").alias("edge"), F.count("*").alias("n_edges"), F.sum("length_ft").alias("length_ft")
         )
+        return cycles.select(*edge_parts("edge"), "name_norm", "n_edges", "length_ft", "is_entered")
 
-    def settings_sweep(self, turn_limits: Sequence[int]) -> DataFrame:
-        """Compare the network's own rules with each turn limit, with and without the class preference, in one pass.
+    def memberships(self) -> DataFrame:
+        """Every edge with each ``chain_id`` that holds it, and perhaps with nulls. One in no chain has only nulls."""
+        chain_id = F.when(is_of_kind(*self._chain_kinds), F.col("chain_id"))
+        return self._walks(["link_id", "dir_code"]).select("link_id", "dir_code", chain_id.alias("chain_id"))
 
-        Counts the edges that have a successor, that no edge picks, and whose successor changes.
-        """
-        settings = [(limit, prefer) for limit in turn_limits for prefer in (True, False)]
-        alternatives = [replace(self._rules, turn_limit=limit, prefer_same_class=prefer) for limit, prefer in settings]
-        counts = self._of_all_streets(lambda streets: streets.compare_rules(alternatives))
-        totals = counts.groupBy("alternative").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
-        rows = ", ".join(f"({number}, {limit}, {prefer})" for number, (limit, prefer) in enumerate(settings))
-        labels = totals.sparkSession.sql(f"VALUES {rows} AS labels(alternative, turn_limit, prefer_same_class)")
-        return labels.join(totals, "alternative", "left").drop("alternative").fillna(0)
-
-    def _of_all_streets(self, result: Callable[[Streets], DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, map(result, self._streets))
+    @property
+    def _chain_kinds(self) -> list[Kind]:
+        return [Kind.OPEN, Kind.FIRST_RING, *([Kind.OTHER_RING] if self._rules.all_cycles else [])]
 
     @cached_property
-    def _streets(self) -> list[Streets]:
-        crowded_names = materialize_if_any(self._crowded_names(), "crowded-streets")
-        if crowded_names is None:
-            return [SmallStreets(with_measures(self._links, self._length_crs), self._rules)]
-        small, crowded = (
-            with_measures(self._links.join(crowded_names, "name_norm", how), self._length_crs)
-            for how in ("left_anti", "left_semi")
-        )
-        return [SmallStreets(small, self._rules), CrowdedStreets(crowded, self._rules, self._sizes)]
-
-    def _crowded_names(self) -> DataFrame:
-        """Repeats count as links, so a link with very many copies makes its street crowded too."""
-        street_links, hub_links = self._sizes.street_links, self._sizes.hub_links
-        junctions = estimate_junction_sizes(self._links, min(street_links, hub_links))
-        is_crowded = (F.sum("n_links") / 2 > street_links) | (F.max("n_links") > hub_links)
-        return junctions.groupBy("name_norm").agg(is_crowded.alias("is_crowded")).where("is_crowded").select("name_norm")
+    def _crowding(self) -> Crowding:
+        return find_crowding(self._links, self._sizes)
+
+    def _ways(self, links: DataFrame) -> DataFrame:
+        return both_ways(with_measures(links, self._length_crs), self._rules)
+
+    def _options(self, turn_limits: Sequence[float]) -> DataFrame:
+        hubs = self._crowding.hubs
+        return with_options(zoned_by_junction(self._ways(self._links), hubs), hubs is not None, turn_limits)
+
+    def _walks(self, columns: Sequence[str]) -> DataFrame:
+        """The whole walks of every `Kind`. Together they hold every edge."""
+        names = self._crowding.streets
+        if names is None:
+            return self._walks_of_small_streets(self._links, columns)
+        small = self._walks_of_small_streets(self._links.join(names, "name_norm", "left_anti"), columns)
+        crowded = self._walks_of_crowded_streets(self._links.join(names, "name_norm", "left_semi"), columns)
+        return small.union(crowded.select(*small.columns))
+
+    def _walks_of_small_streets(self, links: DataFrame, columns: Sequence[str]) -> DataFrame:
+        zoned = zoned_by_street(with_measures(links, self._length_crs))
+        return self._walk(both_ways(zoned, self._rules), columns, has_hubs=False)
+
+    def _walks_of_crowded_streets(self, links: DataFrame, columns: Sequence[str]) -> DataFrame:
+        hubs, columns = self._crowding.hubs, list(dict.fromkeys([*columns, *STITCHING_COLUMNS]))
+        zoned = zoned_by_nodes(self._ways(links), hubs, self._sizes.zone_digits)
+        return stitch(self._walk(zoned, columns, has_hubs=hubs is not None))
+
+    def _walk(self, ways: DataFrame, columns: Sequence[str], has_hubs: bool) -> DataFrame:
+        edges = with_options(ways, has_hubs, [self._rules.turn_limit], keep=["is_inlet", *columns])
+        return walk_zones(edges.withColumn("next", best_option(self._rules)), columns)

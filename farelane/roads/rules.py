@@ -2,8 +2,6 @@
 
 from dataclasses import dataclass
 
-from farelane.operators.blocks import BLOCK_ROWS
-
 LONGITUDE_LATITUDE = 4326
 # New York Long Island state plane, in US survey feet.
 DEFAULT_LENGTH_CRS = 6539
@@ -32,12 +30,12 @@ class ChainRules:
 class WorkSizes:
     """How the work is divided among tasks. None of these changes the result."""
 
-    # A street name with more links than this is spread over the cluster, and not handed to one task.
+    # A street name with more links than this is cut into zones, and not handed to one task.
     street_links: int = 250_000
-    # A junction with more links of one name than this is searched by compass sectors, and not pair by pair.
+    # The node ids of such a zone differ only in this many last characters.
+    zone_digits: int = 4
+    # A junction with more links of one name than this is searched by compass sectors, and not link by link.
     hub_links: int = 512
-    # Streets that are spread out are walked in blocks of this many edges.
-    block_edges: int = BLOCK_ROWS
 
 
 DEFAULT_RULES = ChainRules()

@@ -1,114 +1,133 @@
-"""Which edge best continues which, by a join of the arriving and the leaving edges of each junction.
+"""Which edge best continues which.
 
-A junction is a node together with a street name. An edge's candidates leave the junction at which it ends, don't lead
-back to where it started and, if unnamed, keep within the turn limit. The best of them has the same functional class,
-then the smallest turn, then the greatest length, then the smallest key.
+An edge's candidates leave the node at which it ends, have its street name, don't lead back to where it started and, if
+unnamed, keep within the turn limit. The best of them has the same functional class, then the smallest turn, then the
+greatest length, then the smallest key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.compass import turn_angle
-from farelane.roads import hubs
+from farelane.functions.compass import bearing, turn_angle
 from farelane.roads.edges import edge_key, edge_parts
-from farelane.roads.hubs import JUNCTION, turn_rank
+from farelane.roads.hubs import shortlist, turn_rank
 from farelane.roads.rules import LENGTH_DIGITS, ChainRules
 from farelane.sources.scratch import materialize
 
+_NEEDED_FOR_CHOICE = ("zone", "edge", "name_norm", "from_node", "to_node", "func_class", "bearing_deg")
+
 
 def successor_candidates(edges: DataFrame, rules: ChainRules) -> DataFrame:
-    """Each distinct edge with every candidate, or once with nulls if it has none."""
-    return _pair(_arriving(edges), _leaving(edges), rules.turn_limit).select(
-        *edge_parts("edge"),
-        *edge_parts("next.edge", "next_"),
-        F.round(_turn(), 3).alias("turn_angle"),
-        _same_class().cast("int").alias("same_fc"),
+    """Each of the distinct ``edges`` with every candidate. The limit is part of the join, so no edge is lost."""
+    leaving = edges.select(
+        F.col("from_node").alias("option_from"),
+        F.col("name_norm").alias("option_name"),
+        F.struct(edge_key().alias("edge"), "to_node", "func_class", "bearing_deg").alias("option"),
+    )
+    option, meets = F.col("option"), F.expr("to_node = option_from and name_norm = option_name")
+    # Spark underrates the size of decoded edges, and would broadcast a million of them.
+    pairs = edges.join(leaving.hint("merge"), meets & _continues(option, rules.turn_limit), "left")
+    return pairs.select(
+        "link_id",
+        "dir_code",
+        *edge_parts("option.edge", "next_"),
+        F.round(_turn(option), 3).alias("turn_angle"),
+        _is_same_class(option).cast("int").alias("same_fc"),
     )
 
 
-def best_successors(
-    edges: DataFrame, rules: ChainRules, hub_junctions: DataFrame | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per distinct ``edge``, with its ``name_norm``, the columns to ``keep``, and its ``next`` edge or null."""
-    contenders = _contenders(_arriving(edges, keep), _leaving(edges), [rules.turn_limit], hub_junctions)
-    # The junction leads the grouping, so that the join's partitioning and order serve the aggregation too.
-    by_edge = contenders.groupBy(*JUNCTION, "edge", *keep)
-    return by_edge.agg(F.min(_rank(rules.prefer_same_class))["edge"].alias("next")).drop("junction")
-
-
-def compare_rules(
-    edges: DataFrame, rules: ChainRules, alternatives: Sequence[ChainRules], hub_junctions: DataFrame | None = None
-) -> DataFrame:
-    """For each ``alternative``, by its position: partial sums of ``n_linked``, ``n_starts`` and ``n_changed``."""
-
-    def choice(under: ChainRules) -> Column:
-        return F.min(F.when(_within(under.turn_limit), _rank(under.prefer_same_class)))["edge"]
-
-    turn_limits = sorted({each.turn_limit for each in (rules, *alternatives)})
-    picks = (
-        _contenders(_arriving(edges), _leaving(edges), turn_limits, hub_junctions)
-        .groupBy(*JUNCTION, "edge")
-        .agg(choice(rules).alias("own"), F.array(*map(choice, alternatives)).alias("choices"))
-        .select(*JUNCTION, "own", F.posexplode("choices").alias("alternative", "next"))
-        .groupBy(*JUNCTION, "alternative", "next")
-        .agg(F.count("*").alias("n_edges"), F.expr("count_if(next is distinct from own)").alias("n_changed"))
-    )
-    # Every edge is a start, less one for each distinct edge that is picked.
-    return picks.selectExpr(
-        "alternative", "nvl2(next, n_edges, 0) as n_linked", "n_edges - nvl2(next, 1, 0) as n_starts", "n_changed"
-    )
+def with_options(ways: DataFrame, has_hubs: bool, turn_limits: Sequence[float], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per ``edge`` of zoned ``ways``, which may be repeated, with ``options`` and the columns to ``keep``.
+
+    The options are edges that leave its end, among them its best successor under each of the ``turn_limits``.
+    """
+    columns = list(dict.fromkeys([*_NEEDED_FOR_CHOICE, *keep]))
+    ways = ways.withColumn("edge", edge_key()).select(*columns, "is_allowed", "ends_at_hub", _way_back().alias("back"))
+    edges = _with_all_leaving(ways.where("not ends_at_hub"))
+    if has_hubs:
+        edges = edges.unionByName(_with_shortlist(ways.where("ends_at_hub"), turn_limits))
+    return edges.select(*columns, "options")
+
 
+def best_option(rules: ChainRules) -> Column:
+    """The key of the best successor among a row's ``options``; null if none is a candidate."""
 
-def _arriving(edges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    columns = dict.fromkeys(["name_norm", "from_node", "func_class", "bearing_deg", *keep])
-    return edges.select(F.col("to_node").alias("junction"), edge_key().alias("edge"), *columns)
+    def rank(option: Column) -> Column:
+        by_class = [~_is_same_class(option)] if rules.prefer_same_class else []
+        order = F.struct(*by_class, turn_rank(_turn(option)), option["shortness"], option["edge"].alias("edge"))
+        return F.when(_continues(option, rules.turn_limit), order)
 
+    return F.array_min(F.transform("options", rank))["edge"]
 
-def _leaving(edges: DataFrame) -> DataFrame:
-    # The first two fields order the edges that tie on class and turn.
-    shortness = -F.rint(F.col("length_ft") * 10**LENGTH_DIGITS)
-    fields = F.struct(shortness.alias("shortness"), edge_key().alias("edge"), "to_node", "func_class", "bearing_deg")
-    return edges.select(F.col("from_node").alias("junction"), "name_norm", fields.alias("next"))
 
+def compare_rules(edges: DataFrame, rules: ChainRules, alternatives: Sequence[ChainRules]) -> DataFrame:
+    """For each alternative to ``rules``: the edges that have a successor, that none picks, and that pick another.
 
-def _contenders(
-    arriving: DataFrame, leaving: DataFrame, turn_limits: Sequence[float], hub_junctions: DataFrame | None
-) -> DataFrame:
-    """Each edge at least once, and with every candidate that can win under one of the limits."""
-    widest = max(turn_limits)
-    if hub_junctions is None:
-        return _pair(arriving, leaving, widest)
-    at_hubs = [materialize(side.join(hub_junctions, JUNCTION, "left_semi"), "spokes") for side in (arriving, leaving)]
-    elsewhere = [side.join(hub_junctions, JUNCTION, "left_anti") for side in (arriving, leaving)]
-    return (
-        _pair(*elsewhere, widest)
-        .unionByName(hubs.shortlist(*at_hubs, turn_limits).where(_within(widest)))
-        .unionByName(at_hubs[0], allowMissingColumns=True)
+    ``edges`` come from `with_options`, and those that end at one junction must share their zone.
+    """
+    choices = F.array(*map(best_option, alternatives))
+    picks = edges.select("zone", best_option(rules).alias("own"), choices.alias("choices"))
+    picks = picks.selectExpr("*", "posexplode(array_distinct(choices)) as (nth, next)")
+    # Most edges pick one successor under all the rules, so they stay one row, with a column for each alternative.
+    numbers = range(len(alternatives))
+    by_successor = picks.groupBy("zone", "next").agg(
+        F.expr("count_if(nth = 0) as n_edges"),
+        *(F.expr(f"count_if(choices[{n}] = next) as picked_{n}") for n in numbers),
+        *(F.expr(f"count_if(nth = 0 and choices[{n}] is distinct from own) as changed_{n}") for n in numbers),
     )
+    totals = ", ".join(
+        f"""struct(
+            {each.turn_limit} as turn_limit,
+            {each.prefer_same_class} as prefer_same_class,
+            zeroifnull(sum(picked_{n})) as n_linked,
+            zeroifnull(sum(n_edges)) - count_if(picked_{n} > 0) as n_starts,
+            zeroifnull(sum(changed_{n})) as n_changed)"""
+        for n, each in enumerate(alternatives)
+    )
+    return by_successor.selectExpr(f"array({totals}) as totals").select(F.inline("totals"))
+
+
+def _way_back() -> Column:
+    """The edge that leaves a way's end along the same link, if allowed. Its first two fields settle ties."""
+    back = F.struct(
+        F.expr(f"-rint(length_ft * {10**LENGTH_DIGITS})").alias("shortness"),
+        edge_key(F.expr("if(dir_code = 'F', 'T', 'F')")).alias("edge"),
+        F.col("from_node").alias("to_node"),
+        "func_class",
+        bearing("end_lon", "end_lat", "start_lon", "start_lat").alias("bearing_deg"),
+    )
+    return F.when(F.col("is_allowed_back"), back)
+
 
+def _with_all_leaving(ways: DataFrame) -> DataFrame:
+    """Every link of a junction ends there in one of its ways, so the ways back are all the edges that leave it.
 
-def _pair(arriving: DataFrame, leaving: DataFrame, turn_limit: float) -> DataFrame:
-    """Barring the way back also bars the edge's own link. The limit is part of the join, so no edge is lost."""
-    continues = F.expr("junction = next_junction and name_norm = next_name and next.to_node != from_node")
-    leaving = leaving.toDF("next_junction", "next_name", "next")
-    return arriving.join(leaving, continues & _within(turn_limit), "left").drop("next_junction", "next_name")
+    The shuffle is by zone and not by junction, so that walking the zones afterwards needs none of its own.
+    """
+    junction = Window.partitionBy("zone", "to_node", "name_norm").orderBy("edge")
+    leaving = F.collect_list("back").over(junction.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    listed = ways.repartition("zone").withColumns({"options": leaving, "previous": F.lag("edge").over(junction)})
+    return listed.where("is_allowed and edge is distinct from previous").drop("previous")
 
 
-def _turn() -> Column:
-    return turn_angle(F.col("bearing_deg"), F.col("next.bearing_deg"))
+def _with_shortlist(ways: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
+    spokes = materialize(ways.dropDuplicates(["edge"]), "spokes")
+    arriving = spokes.where("is_allowed")
+    leaving = spokes.where("back is not null").selectExpr("to_node", "name_norm", "back as option")
+    found = shortlist(arriving.select(*_NEEDED_FOR_CHOICE), leaving, turn_limits)
+    return arriving.join(found.groupBy("edge").agg(F.collect_list("option").alias("options")), "edge", "left")
 
 
-def _within(turn_limit: float) -> Column:
-    return (F.col("name_norm") != "") | (_turn() <= turn_limit)
+def _continues(option: Column, turn_limit: float) -> Column:
+    """Barring the way back to the edge's own start also bars its own link."""
+    return (option["to_node"] != F.col("from_node")) & ((F.col("name_norm") != "") | (_turn(option) <= turn_limit))
 
 
-def _same_class() -> Column:
-    return F.expr("(func_class = next.func_class) is true")
+def _turn(option: Column) -> Column:
+    return turn_angle(F.col("bearing_deg"), option["bearing_deg"])
 
 
-def _rank(prefer_same_class: bool) -> Column:
-    """Smaller is better; null without a candidate."""
-    by_class = [~_same_class()] if prefer_same_class else []
-    return F.when(F.isnotnull("next"), F.struct(*by_class, turn_rank(_turn()), "next.shortness", "next.edge"))
+def _is_same_class(option: Column) -> Column:
+    return (F.col("func_class") == option["func_class"]).eqNullSafe(True)

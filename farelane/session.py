@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These jobs add no classes to a session; looking for such would slow down the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -69,9 +69,3 @@ def materialize_observing(rows: DataFrame, label: str, **figures: Column) -> tup
     observation = Observation()
     named = [figure.alias(name) for name, figure in {"n_rows": F.count("*"), **figures}.items()]
     return materialize(rows.observe(observation, *named), label), observation.get
-
-
-def materialize_if_any(rows: DataFrame, label: str) -> DataFrame | None:
-    """`materialize`, or None if there are no rows."""
-    written, seen = materialize_observing(rows, label)
-    return written if seen["n_rows"] else None

@@ -2,14 +2,16 @@ import math
 import random
 import struct
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from farelane.functions import crs
 from farelane.functions.compass import bearing, cardinal_direction, turn_angle
-from farelane.functions.lines import grid_cell, planar_length
-from farelane.functions.wkb import line_from_wkb, line_to_wkb, oriented_wkb
-from farelane.functions.wkt import line_from_wkt
+from farelane.functions.lines import grid_cell, line_in_degrees, line_measures, line_problem, oriented_line
+from farelane.functions.wkb import decode
+from farelane.functions.wkt import wkb_from_wkt
 from tests.brute_force import wkb_pieces
 from tests.made_up import line_wkb, multi_line_wkb
 
@@ -21,8 +23,11 @@ def random_pieces(dice: random.Random) -> list:
     return [[(coordinate(), coordinate()) for _ in range(dice.randrange(5))] for _ in range(dice.randrange(4))]
 
 
-def as_tuples(line) -> list | None:
-    return line.pieces and [[tuple(point) for point in piece] for piece in line.pieces]
+def decoded_pieces(wkbs: list[bytes]) -> list[list | None]:
+    lines = decode(pa.array(wkbs, pa.binary()))
+    points, sizes = zip(lines.x, lines.y), iter(lines.piece_size)
+    pieces = [[[next(points) for _ in range(next(sizes))] for _ in range(n_pieces)] for n_pieces in lines.n_pieces]
+    return [line if readable else None for line, readable in zip(pieces, lines.readable)]
 
 
 def test_wkb_survives_decoding_encoding_and_reversal_bit_for_bit(spark):
@@ -30,30 +35,31 @@ def test_wkb_survives_decoding_encoding_and_reversal_bit_for_bit(spark):
     for _ in range(300):
         pieces, order = random_pieces(dice), dice.choice("<>")
         reversed_pieces = [piece[::-1] for piece in pieces[::-1]]
-        cases.append((multi_line_wkb(pieces, order, dice.choice("<>")), multi_line_wkb(pieces), multi_line_wkb(reversed_pieces)))
+        mixed = multi_line_wkb(pieces, order, dice.choice("<>"))
+        cases.append((mixed, multi_line_wkb(pieces), multi_line_wkb(reversed_pieces)))
         cases += [(line_wkb(piece, order), line_wkb(piece), line_wkb(piece[::-1])) for piece in pieces]
         cases.append((dice.choice([None, b"", b"\x01\x05"]), None, None))
+    reversed_line = oriented_line("wkb", F.lit(True))
     rows = spark.createDataFrame(cases, "wkb binary, forward binary, backward binary").select(
-        "*", line_to_wkb(line_from_wkb("wkb")), oriented_wkb("wkb", F.lit(False)), oriented_wkb("wkb", F.lit(True))
+        "*", oriented_line(reversed_line, F.lit(True)), oriented_line("wkb", F.lit(False)), reversed_line
     )
     for _, forward, backward, *results in rows.collect():
         assert results == [forward, forward, backward]
 
 
-def test_damaged_wkb_decodes_as_a_plain_reader_would(spark):
+def test_damaged_wkb_decodes_as_a_plain_reader_would():
     dice, cases = random.Random(2), []
     for _ in range(3000):
         pieces = [[(1.5, 2.5)] * dice.randrange(3) for _ in range(dice.randrange(1, 4))]
         wkb = bytearray(dice.choice([multi_line_wkb(pieces), line_wkb(pieces[0], dice.choice("<>"))]))
         wkb[dice.randrange(min(len(wkb), 15))] = dice.choice([0, 1, 2, 5, 100])
-        cases.append((bytes(dice.choice([wkb, wkb, wkb[: dice.randrange(len(wkb))], wkb + b"\0"])),))
-    for wkb, line in spark.createDataFrame(cases, "wkb binary").select("wkb", line_from_wkb("wkb")).collect():
-        assert as_tuples(line) == wkb_pieces(wkb)
+        cases.append(bytes(dice.choice([wkb, wkb, wkb[: dice.randrange(len(wkb))], wkb + b"\0"])))
+    assert decoded_pieces(cases) == [wkb_pieces(wkb) for wkb in cases]
 
 
 def test_a_batch_without_any_line_decodes(spark):
     rows = spark.createDataFrame([(None,), (struct.pack("<BII", 1, 5, 2**32 - 1),)], "wkb binary")
-    assert [tuple(line) for (line,) in rows.select(line_from_wkb("wkb")).collect()] == [(None, None), (5, None)]
+    assert [problem for (problem,) in rows.select(line_problem("wkb")).collect()] == ["no_geometry", "malformed"]
 
 
 def test_wkt_is_read_in_any_case_and_spacing_but_only_when_complete(spark):
@@ -65,19 +71,24 @@ def test_wkt_is_read_in_any_case_and_spacing_but_only_when_complete(spark):
         "LINESTRING EMPTY": [[]],
         f"LINESTRING ({', '.join(f'{x} {y}' for x, y in long_line)})": [long_line],
         **dict.fromkeys([None, "", "POINT (1 2)", "LINESTRING (1 2, 3 4", "LINESTRING (1 2, 3)", "LINESTRING ()"]),
-        **dict.fromkeys(["LINESTRING (1 2 3, 4 5 6)", "LINESTRING (1 2) x", "MULTILINESTRING (1 2)", "LINESTRING (NaN 1)"]),
+        **dict.fromkeys(["LINESTRING (1 2 3, 4 5 6)", "LINESTRING (1 2) x", "MULTILINESTRING (1 2)"]),
+        "LINESTRING (NaN 1)": None,
     }
-    rows = spark.createDataFrame([(text,) for text in cases], "wkt string").select("wkt", line_from_wkt(F.col("wkt")))
-    assert {text: as_tuples(line) for text, line in rows.collect()} == cases
+    rows = spark.createDataFrame([(text,) for text in cases], "wkt string").select("wkt", wkb_from_wkt(F.col("wkt")))
+    assert {text: wkb and wkb_pieces(wkb) for text, wkb in rows.collect()} == cases
 
 
 def test_length_skips_the_gaps_between_pieces(spark):
-    line = line_from_wkt(F.lit("MULTILINESTRING ((0 0, 3 4, 3 4), EMPTY, (50 50), (10 10, 10 12))"))
-    assert spark.range(1).select(planar_length(line)).first()[0] == 7.0
+    plane = crs.projection(6539)
+    line = wkb_from_wkt(F.lit("MULTILINESTRING ((0 0, 3 4, 3 4), EMPTY, (50 50), (10 10, 10 12))"))
+    measures = spark.range(1).select(line_measures(line_in_degrees(line, plane), plane)).first()[0]
+    # The points go from the plane to degrees and back, which costs about 10^-8 feet.
+    assert (measures.n_pieces, measures.n_points, measures.length_ft) == (4, 6, pytest.approx(7.0, abs=1e-7))
 
 
 def test_compass(spark):
-    trips = [(0.0, 0.0, 0.0, 1.0), (0.0, 0.0, 1.0, 0.0), (0.0, 1.0, 0.0, 0.0), (-179.5, 0.0, 179.5, 0.0), (7.1, 51.3, 7.1, 51.3)]
+    trips = [(0.0, 0.0, 0.0, 1.0), (0.0, 0.0, 1.0, 0.0), (0.0, 1.0, 0.0, 0.0), (-179.5, 0.0, 179.5, 0.0)]
+    trips.append((7.1, 51.3, 7.1, 51.3))
     bearings = spark.createDataFrame(trips, list("abcd")).select(bearing(*"abcd")).collect()
     assert [value for (value,) in bearings] == pytest.approx([0, 90, 180, 270, 0], abs=1e-12)
 
@@ -119,21 +130,19 @@ BRITISH_GRID = crs.TransverseMercator(
         (BRITISH_GRID, (0.5, 50.5), (577274.99, 69740.50)),
         (crs.projection(6539), (-74.0, 40 + 10 / 60), (984250.0, 0.0)),
         (crs.projection(6526), (-74.5, 38 + 50 / 60), (150000.0, 0.0)),
+        (crs.projection(3857), (-100 - 20 / 60, 24 + 22 / 60 + 54.433 / 3600), (-11169055.58, 2800000.0)),
         (crs.projection(32760), (177.0, 0.0), (500000.0, 1e7)),
     ],
 )
-def test_projections_match_published_points_and_invert(spark, plane, place, expected):
-    points = spark.createDataFrame([([place],)], "points array<struct<x: double, y: double>>")
-    there = plane.project(F.col("points"))
-    (projected,), (back,) = points.select(there, plane.unproject(there)).first()
+def test_projections_match_published_points_and_invert(plane, place, expected):
+    projected = plane.project(*np.array(place))
     assert math.dist(projected, expected) < 0.015
-    assert math.dist(back, place) < 1e-9
+    assert math.dist(plane.unproject(*projected), place) < 1e-9
 
 
-def test_a_southern_cone_inverts_across_the_date_line(spark):
-    plane = crs.LambertConic(parallels=(-37.5, -44.5), origin_lat=-41.0, origin_lon=173.0)
-    points = spark.createDataFrame([([(-176.5, -44.0)],)], "points array<struct<x: double, y: double>>")
-    assert math.dist(points.select(plane.unproject(plane.project(F.col("points")))).first()[0][0], (-176.5, -44)) < 1e-9
+def test_a_southern_cone_inverts_across_the_date_line():
+    plane, place = crs.LambertConic(parallels=(-37.5, -44.5), origin_lat=-41.0, origin_lon=173.0), (-176.5, -44.0)
+    assert math.dist(plane.unproject(*plane.project(*np.array(place))), place) < 1e-9
 
 
 def test_lengths_need_a_registered_plane():

@@ -1,10 +1,15 @@
-"""The graph operators against brute force, with blocks so small that most of the work crosses their borders."""
+"""The graph operators against brute force."""
 
 import random
 from collections import defaultdict
+from itertools import accumulate
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from farelane.operators.block_paths import BlockPaths
 from farelane.operators.components import with_components
 from farelane.operators.paths import SuccessorGraph
 from tests import brute_force
@@ -23,32 +28,38 @@ def tangled_graph(dice: random.Random, with_cycles: bool) -> list[int | None]:
     return successor
 
 
-@pytest.mark.parametrize(
-    ("block_rows", "scatter", "with_cycles"),
-    [(10_000, 0, True), (13, 0, True), (40, 30, True), (50, 10_000, True), (1, 0, True), (7, 5, False)],
-)
-def test_walks_and_cycles_do_not_depend_on_block_borders(spark, block_rows, scatter, with_cycles):
-    dice = random.Random(block_rows)
-    numbers = tangled_graph(dice, with_cycles)
-    names = [str(name) for name in dice.sample(range(10 * len(numbers)), len(numbers))]
-    successor = {name: None if after is None else names[after] for name, after in zip(names, numbers)}
-    rows = [(name, successor[name], place + dice.randint(0, scatter), f"tag {name}") for place, name in enumerate(names)]
-    nodes = spark.createDataFrame(rows, "node string, next string, place int, tag string")
+@pytest.mark.parametrize("with_cycles", [True, False])
+def test_walks_and_cycles_by_joins(spark, with_cycles):
+    dice = random.Random(13)
+    successor = dict(enumerate(tangled_graph(dice, with_cycles)))
+    size = {node: dice.randint(1, 9) for node in successor}
+    rows = [(node, after, size[node], node) for node, after in successor.items()]
+    graph = SuccessorGraph(spark.createDataFrame(rows, "node int, next int, size bigint, label int"))
+
+    assert_same_rows(graph.sources(), [(node,) for node in successor.keys() - set(successor.values())])
+    assert_same_rows(graph.cycles(), [(node, entered) for node, (_, entered) in brute_force.cycles(successor).items()])
+
+    walks = {start: brute_force.walk(successor, start) for start in brute_force.covering_starts(successor)}
+    starts = spark.createDataFrame([(start, start, 0) for start in walks], "start int, node int, offset bigint")
+    expected = [
+        (start, node, offset)
+        for start, walk in walks.items()
+        for node, offset in zip(walk, accumulate(map(size.get, walk), initial=0))
+    ]
+    assert_same_rows(graph.follow(starts), expected)
+
 
-    graph = SuccessorGraph(nodes, len(rows), block_rows)
-    whole, pieces = graph.walks(graph.starts())
+@given(st.integers(1, 40).flatmap(lambda size: st.lists(st.integers(0, size), min_size=size, max_size=size)))
+@settings(max_examples=300, deadline=None, database=None)
+def test_walks_and_cycles_within_a_block(pointers):
+    successor = {node: None if after == len(pointers) else after for node, after in enumerate(pointers)}
+    graph = BlockPaths(np.array(pointers))
 
-    steps = whole.union(pieces).selectExpr("*", "posexplode(members)").selectExpr("start", "tag", "offset + pos", "col")
-    assert_same_rows(
-        steps,
-        [
-            (start, f"tag {start}", position, node)
-            for start in brute_force.covering_starts(successor)
-            for position, node in enumerate(brute_force.walk(successor, start))
-        ],
-    )
-    cycles = brute_force.cycles(successor)
-    assert_same_rows(graph.cycles(), [(c, is_entered, node) for c, (path, is_entered) in cycles.items() for node in path])
+    (paths,) = graph.follow(np.arange(len(pointers)))
+    walks = [list(members) for members in np.split(paths.members, paths.bounds[1:-1])]
+    assert walks == [brute_force.walk(successor, start) for start in successor]
+    cycle_of = {node: head for head, (nodes, _) in brute_force.cycles(successor).items() for node in nodes}
+    assert dict(zip(graph.on_cycles, graph.cycle_heads)) == cycle_of
 
 
 @pytest.mark.parametrize(("block_rows", "is_local"), [(10_000, True), (150, True), (100, False)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.plans import roads
 from farelane.roads.classes import CLASSES, predict_classes
-from farelane.roads.links import LINK_ATTRIBUTES, normalize_links
+from farelane.roads.links import LINK_ATTRIBUTES, standard_links, usable_links
 from farelane.sources.tables import SCHEMAS, read_table
 from tests.brute_force import wkb_pieces
 from tests.compare import assert_same_rows, sql_rows
@@ -65,16 +65,17 @@ def county_shapes(spark, data_dir: str) -> list[tuple[str, list]]:
 
 
 def test_the_schema_is_stable_whatever_the_source_has(spark):
-    raw = spark.createDataFrame([(7, " 5th  Ave ", "x", line_wkb([(1, 2)]))], "LINK_ID int, St_Name string, other string, `the.shape` binary")
-    links = normalize_links(raw, geometry_column="the.shape")
-    assert links.columns == [*LINK_ATTRIBUTES, "geometry_wkb", "dt", "name_norm", "line"]
+    schema = "LINK_ID int, St_Name string, other string, `the.shape` binary"
+    raw = spark.createDataFrame([(7, " 5th  Ave ", "x", line_wkb([(1, 2)]))], schema)
+    links = usable_links(standard_links(raw, geometry_column="the.shape"))
+    assert links.columns == [*LINK_ATTRIBUTES, "geometry_wkb", "dt", "name_norm"]
     assert dict(links.dtypes)["to_lanes"] == "string"
     assert_same_rows(links.select("link_id", "name_norm", "dt", "to_lanes"), [("7", "5THAVE", None, None)])
 
 
 def test_a_missing_geometry_column_or_an_unknown_system_fails(spark, data_dir):
     with pytest.raises(ValueError, match="Missing column geometry_wkb"):
-        normalize_links(read_table(spark, data_dir, "county_links"))
+        standard_links(read_table(spark, data_dir, "county_links"))
     with pytest.raises(ValueError, match="EPSG:1 is not supported"):
         roads.link_lengths_other_crs(spark, data_dir, length_crs=1)
 

@@ -2,17 +2,16 @@ import hashlib
 import math
 import random
 from collections import defaultdict
-from dataclasses import replace
 from itertools import groupby
 
 import pytest
 
 from farelane.plans import roads
-from farelane.roads import chain_reports, chains, connectivity
-from farelane.roads.edges import edge_parts, edge_table
-from farelane.roads.links import measured_links
+from farelane.roads import chain_reports, connectivity
+from farelane.roads.edges import edge_table
+from farelane.roads.links import standard_links
 from farelane.roads.network import RoadNetwork
-from farelane.roads.rules import DEFAULT_RULES, ChainRules
+from farelane.roads.rules import DEFAULT_RULES, ChainRules, WorkSizes
 from farelane.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
@@ -28,10 +27,24 @@ def edges_by_key(tables: str) -> dict:
     return {(row["link_id"], row["dir_code"]): row for row in sql_rows("directed_edges", tables)}
 
 
+def expected_cycles(tables: str) -> list[tuple]:
+    edges, successor = edges_by_key(tables), brute_force.successor_map(sql_rows("best_successor", tables))
+    return [
+        (*key, edges[key]["name_norm"], len(path), sum(edges[member]["length_ft"] for member in path), is_entered)
+        for key, (path, is_entered) in brute_force.cycles(successor).items()
+    ]
+
+
+def network_of(spark, links: list[dict] | str, **settings) -> RoadNetwork:
+    """The network of some rows, or of the release in a folder."""
+    if isinstance(links, str):
+        return RoadNetwork(standard_links(read_table(spark, links, "road_links")), **settings)
+    return RoadNetwork(standard_links(spark.createDataFrame(links, SCHEMAS["road_links"])), **settings)
+
+
 def walked(spark, links: list[dict], rules: ChainRules = DEFAULT_RULES) -> dict[str, str]:
     """Each chain's edges as one text, with the chain's id."""
-    network = RoadNetwork.of(spark.createDataFrame(links, SCHEMAS["road_links"]), rules)
-    rows = chains.chained_edges(network).orderBy("chain_id", "seq").collect()
+    rows = network_of(spark, links, rules=rules).chains("link_id", "dir_code").orderBy("chain_id", "seq").collect()
     return {
         " ".join(row.link_id + row.dir_code for row in group): chain_id
         for chain_id, group in groupby(rows, key=lambda row: row.chain_id)
@@ -70,34 +83,45 @@ def test_direction_codes_are_parameters(spark):
     assert_same_rows(edges.select("link_id", "dir_code", "from_node"), [("1", "T", "2")])
 
 
-@pytest.mark.parametrize(("source", "block_rows"), [("data_dir", 300), ("odd_dir", 5)])
-def test_chains_stitched_from_small_blocks(spark, request, source, block_rows):
+@pytest.mark.parametrize(
+    ("source", "sizes"),
+    [
+        ("data_dir", WorkSizes(street_links=20, zone_digits=2)),
+        ("odd_dir", WorkSizes(street_links=0, zone_digits=1)),
+        ("odd_dir", WorkSizes(street_links=8, zone_digits=0, hub_links=3)),
+    ],
+)
+def test_chains_stitched_from_small_zones(spark, request, source, sizes):
     folder = request.getfixturevalue(source)
-    network = replace(RoadNetwork.of(read_table(spark, folder, "road_links")), block_rows=block_rows)
-    mileposts = chain_reports.mileposts(chains.chained_edges(network), edges_per_bucket=7)
+    mileposts = chain_reports.mileposts(network_of(spark, folder, sizes=sizes), edges_per_bucket=7)
     assert_matches_sql(mileposts, "chain_mileposts", folder, slack=1e-6)
 
 
+def test_seeds_and_cycles_stitched_from_small_zones(spark, odd_dir):
+    network = network_of(spark, odd_dir, sizes=WorkSizes(street_links=0, zone_digits=0))
+    assert_matches_sql(network.seeds(), "chain_seeds", odd_dir)
+    assert_same_rows(network.cycles(), expected_cycles(odd_dir), slack=1e-6)
+
+
 def test_hubs_choose_the_same_successors_as_pairing_would(spark):
     dice, links, centre = random.Random(3), [], (-74.0, 0.0)
     for link_id in range(900):
         # Many spokes point almost or exactly the same way, or right at the turn limit; some are parallel.
-        heading = dice.choice([dice.uniform(0, 360), 0, 135, 180, 270]) + dice.choice([0, 1e-9, 2e-6]) * dice.uniform(-1, 1)
+        heading = dice.choice([dice.uniform(0, 360), 0, 135, 180, 270])
+        heading += dice.choice([0, 1e-9, 2e-6]) * dice.uniform(-1, 1)
         reach = dice.choice([0.001, 0.002])
         tip = (centre[0] + reach * math.sin(math.radians(heading)), reach * math.cos(math.radians(heading)))
         spoke = link(link_id, 0, dice.choice([0, 1, 1, 2, link_id]), dice.choice(["HUB", None]), dice.choice("BFT"))
         links.append({**spoke, "geometry_wkb": line_wkb([centre, tip]), "func_class": dice.choice(["1", "2", None])})
     links += [link(1000 + n, 500, 501, "PARALLEL", "B") for n in range(30)] + street(2000, [1, 2, 3, 4], "HUB")
-    paired = replace(RoadNetwork.of(spark.createDataFrame(links, SCHEMAS["road_links"])), hub_edges=10_000)
-    searched = replace(paired, hub_edges=20)
+    paired, searched = (network_of(spark, links, sizes=WorkSizes(hub_links=size)) for size in (10_000, 16))
 
     assert_same_rows(searched.successors(), paired.successors().collect())
     assert_same_rows(searched.settings_sweep([0, 45]), paired.settings_sweep([0, 45]).collect())
 
 
 def test_every_junction_may_be_treated_as_a_hub(spark, odd_dir):
-    network = replace(RoadNetwork.of(read_table(spark, odd_dir, "road_links")), hub_edges=1)
-    successors = network.successors().selectExpr(*edge_parts("edge"), "name_norm", *edge_parts("next", "next_"))
+    successors = network_of(spark, odd_dir, sizes=WorkSizes(hub_links=1)).successors()
     assert_matches_sql(successors, "best_successor", odd_dir)
 
 
@@ -114,12 +138,7 @@ def test_chains_with_all_cycles_cover_every_link(spark, tables):
 
 
 def test_successor_cycles(spark, tables):
-    edges, successor = edges_by_key(tables), brute_force.successor_map(sql_rows("best_successor", tables))
-    expected = [
-        (*key, edges[key]["name_norm"], len(path), sum(edges[member]["length_ft"] for member in path), is_entered)
-        for key, (path, is_entered) in brute_force.cycles(successor).items()
-    ]
-    assert_same_rows(roads.successor_cycles(spark, tables), expected, slack=1e-6)
+    assert_same_rows(roads.successor_cycles(spark, tables), expected_cycles(tables), slack=1e-6)
 
 
 def test_chain_geometries(spark, tables):
@@ -138,7 +157,7 @@ def test_street_components(spark, tables):
     expected = []
     for group in brute_force.components(ends):
         street_id = min(links[position]["link_id"] for position in group)
-        expected += [(links[position]["link_id"], links[position]["name_norm"], street_id, len(group)) for position in group]
+        expected += [(links[at]["link_id"], links[at]["name_norm"], street_id, len(group)) for at in group]
     assert_same_rows(roads.street_components(spark, tables), expected)
 
 
@@ -149,5 +168,5 @@ def test_network_components(spark, tables):
         nodes = {node for position in group for node in ends[position]}
         expected.append((min(nodes), len(nodes), len(group), sum(links[p]["length_ft"] for p in group) / 5280))
     assert_same_rows(roads.network_components(spark, tables), expected)
-    in_blocks = connectivity.network_components(measured_links(read_table(spark, tables, "road_links")), block_rows=150)
+    in_blocks = connectivity.network_components(standard_links(read_table(spark, tables, "road_links")), block_rows=150)
     assert_same_rows(in_blocks, expected)
