@@ -1,22 +1,25 @@
 """The command line: ``python -m farelane <job> --help``. A scheduler submits these like any other Spark job."""
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from farelane.plans.catalog import named_queries
 from farelane.ridership.pilot import DEFAULT_PILOT, Pilot
 from farelane.ridership.study import run_fare_free_study
 from farelane.roads.dimension import run_road_dimension
 from farelane.roads.links import LINK_ATTRIBUTES
-from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, ChainRules
+from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, LONGITUDE_LATITUDE, ChainRules
 from farelane.session import build_session
 from farelane.shooting.study import run_shot_mix_study
 from farelane.sources.shapefiles import ShapefileFolder
 from farelane.sources.stored_table import StoredTable
 
+_ROWS_SHOWN = 30
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -25,12 +28,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.run(build_session(f"farelane {options.job}"), options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="farelane")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="farelane")
     parser.add_argument("--quiet", action="store_true", help="log only warnings and errors")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def add_job(name: str, run, source: str, output: str) -> argparse.ArgumentParser:
+    def add_job(name: str, run: Callable[[SparkSession, Namespace], None], source: str, output: str) -> ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.add_argument("source", help=source)
         job.add_argument("output", help=output)
@@ -40,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     roads = add_job("road-dimension", _road_dimension, "folder with the road links", "path of the table")
     roads.add_argument("--table", default="dim_road_links", help="name of the table in the catalog")
     roads.add_argument("--source-format", default="shapefile", help="'shapefile', or any format that Spark reads")
+    roads.add_argument("--geometry-column", default="geometry_wkb", help="WKB or WKT column, unless reading shapefiles")
+    roads.add_argument("--source-crs", type=int, default=LONGITUDE_LATITUDE, help="EPSG code of the coordinates")
     roads.add_argument("--length-crs", type=int, default=DEFAULT_LENGTH_CRS, help="EPSG code of the plane for lengths")
     roads.add_argument("--turn-limit", type=float, default=DEFAULT_RULES.turn_limit, help="degrees, for unnamed links")
     roads.add_argument("--ignore-class", action="store_true", help="don't prefer successors of the same class")
@@ -52,29 +57,48 @@ def _parser() -> argparse.ArgumentParser:
     fares.add_argument("--routes", nargs="+", default=DEFAULT_PILOT.routes, help="the pilot routes")
 
     add_job("shot-mix-study", _shot_mix_study, "folder with the season CSV files", "folder for the study's tables")
+
+    query = add_job("query", _query, "folder with the landed Parquet tables", "path of the result")
+    query.add_argument("--name", required=True, choices=named_queries(), metavar="NAME", help="one of %(choices)s")
     return parser
 
 
-def _road_dimension(spark: SparkSession, options: argparse.Namespace) -> None:
+def _road_dimension(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the dimension of directed road links, ordered in street chains."""
     rules = ChainRules(
         turn_limit=options.turn_limit, prefer_same_class=not options.ignore_class, all_cycles=options.all_cycles
     )
-    source, table, path = options.source, options.table, options.output
-    run_road_dimension(spark, source, table, path, options.length_crs, source_format=options.source_format, rules=rules)
+    run_road_dimension(
+        spark,
+        options.source,
+        options.table,
+        options.output,
+        options.length_crs,
+        source_format=options.source_format,
+        source_crs=options.source_crs,
+        geometry_column=options.geometry_column,
+        rules=rules,
+    )
 
 
-def _shapefile_audit(spark: SparkSession, options: argparse.Namespace) -> None:
+def _shapefile_audit(spark: SparkSession, options: Namespace) -> None:
     """Check a delivery of shapefiles before loading it."""
     StoredTable(spark, options.output).overwrite(ShapefileFolder(spark, options.source).audit(LINK_ATTRIBUTES))
 
 
-def _fare_free_study(spark: SparkSession, options: argparse.Namespace) -> None:
+def _fare_free_study(spark: SparkSession, options: Namespace) -> None:
     """Compare ridership before and after a fare-free pilot."""
-    pilot = Pilot(options.start, tuple(options.routes))
-    run_fare_free_study(spark, options.source, options.output, pilot)["summary"].show(truncate=False)
+    tables = run_fare_free_study(spark, options.source, options.output, Pilot(options.start, tuple(options.routes)))
+    tables["summary"].read().show(_ROWS_SHOWN, truncate=False)
 
 
-def _shot_mix_study(spark: SparkSession, options: argparse.Namespace) -> None:
+def _shot_mix_study(spark: SparkSession, options: Namespace) -> None:
     """Compare the shot mix across seasons and eras."""
-    run_shot_mix_study(spark, options.source, options.output)["findings"].show(30, truncate=False)
+    run_shot_mix_study(spark, options.source, options.output)["findings"].read().show(_ROWS_SHOWN, truncate=False)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query and store its result."""
+    result = StoredTable(spark, options.output)
+    result.overwrite(named_queries()[options.name](spark, options.source))
+    result.read().show(_ROWS_SHOWN)

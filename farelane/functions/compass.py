@@ -1,8 +1,10 @@
-"""Bearings, turns and cardinal directions. All angles are in degrees, clockwise from north."""
+"""Bearings, turns, cardinal directions and distances on a sphere. Angles are in degrees, clockwise from north."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EARTH_MEAN_RADIUS = 6371008.8
+
 
 def bearing(start_lon: str, start_lat: str, end_lon: str, end_lat: str) -> Column:
     """The initial great-circle bearing on a sphere, in [0, 360), between named columns. Equal points give 0."""
@@ -13,6 +15,13 @@ def bearing(start_lon: str, start_lat: str, end_lon: str, end_lat: str) -> Colum
     return F.expr(f"(degrees(atan2({eastward}, {northward})) + 360) % 360")
 
 
+def distance_in_metres(start_lon: str, start_lat: str, end_lon: str, end_lat: str) -> Column:
+    """The great-circle distance between named columns, by the haversine formula."""
+    along, across = (f"pow(sin(radians({b} - {a}) / 2), 2)" for a, b in ((start_lat, end_lat), (start_lon, end_lon)))
+    haversine = f"{along} + cos(radians({start_lat})) * cos(radians({end_lat})) * {across}"
+    return F.expr(f"asin(sqrt({haversine}))") * (2 * _EARTH_MEAN_RADIUS)
+
+
 def turn_angle(one: Column, other: Column) -> Column:
     """The smaller angle between two bearings, 0 to 180."""
     apart = F.abs(one - other)

@@ -1,6 +1,6 @@
 """Shaping the columns of a frame."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def rename_and_order(rows: DataFrame, renames: Mapping[str, str], front: Sequenc
     return renamed.select(*map(quoted, sorted(renamed.columns, key=lambda name: place.get(name, len(place)))))
 
 
+def as_rows(structs: Iterable[str]) -> Column:
+    """For a ``select``: one output row for each SQL ``struct(...)``, with its fields as the columns."""
+    return F.expr(f"inline(array({', '.join(structs)}))")
+
+
 def computed_once(costly: Column) -> Column:
     """The same value, for a ``select`` or ``withColumn`` whose result is filtered on later.
 

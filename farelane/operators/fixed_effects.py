@@ -7,6 +7,8 @@ vectors with one number per calendar day leave the cluster.
 """
 
 import json
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,51 +22,65 @@ _TOLERANCE = 1e-11
 def two_way_effect(panel: DataFrame, unit: str, date: str, outcome: str, treated: str) -> DataFrame:
     """One row: ``n_observations``, ``n_units``, ``n_dates`` and the ``effect``, null if the data don't determine it.
 
-    ``panel`` has one row per unit and date, and a boolean column ``treated``.
+    ``panel`` has one row per unit and date, so the calendar bounds the size of a unit. ``treated`` is boolean.
     """
-    cells = f"struct(unix_date({date}) as day, double({outcome}) as y, double({treated}) as d)"
+    cell = f"struct(unix_date({date}) as day, double({outcome}) as outcome, double({treated}) as treatment)"
     units = panel.groupBy(unit).agg(
-        F.expr(f"collect_list({cells}) as cells"), F.avg(outcome).alias("mean_y"), F.expr(f"avg(int({treated})) mean_d")
+        F.expr(f"collect_list({cell}) as cells"),
+        F.expr(f"avg({outcome}) as mean_outcome"),
+        F.expr(f"avg(int({treated})) as mean_treatment"),
     )
     with scratch_scope():
         units, seen = materialize_observing(units, "panel")
-        days = (
-            units.selectExpr("inline(cells)", "mean_y", "mean_d")
-            .groupBy("day")
-            .agg(*map(F.expr, ["count(*) n", "sum(y - mean_y) y", "sum(d - mean_d) d", "sum(d * (y - mean_y)) dy",
-                               "sum(d * (d - mean_d)) dd"]))
-            .toArrow()
-            .sort_by("day")
-        )
-        day, n, y, d, dy, dd = (column.to_numpy() for column in days.columns)
-        constants = _conjugate_gradients(lambda vector: _centred_sums(units, day, vector), d, scale=n)
+        days = _centred_sums_by_day(units)
+        multiply = partial(_centred_sums_of_day_values, units, days["day"])
+        day_constants = _conjugate_gradients(multiply, days["treatment"], scale=days["n"])
 
+    covariation = days["treatment_by_outcome"].sum() - day_constants @ days["outcome"]
+    unexplained = days["treatment_squared"].sum() - day_constants @ days["treatment"]
     # A treatment that the constants don't explain leaves a sum of squares of at least 1 / (2 * number of days).
-    unexplained = dd.sum() - constants @ d
-    effect = float((dy.sum() - constants @ y) / unexplained) if unexplained * len(day) > 0.25 else None
-    figures = {"n_observations": int(n.sum()), "n_units": seen["n_rows"], "n_dates": len(day)}
+    is_determined = unexplained * len(days["day"]) > 0.25
+    counts = {"n_observations": int(days["n"].sum()), "n_units": seen["n_rows"], "n_dates": len(days["day"])}
     return panel.sparkSession.range(1, numPartitions=1).select(
-        *(F.lit(count).cast("bigint").alias(name) for name, count in figures.items()),
-        F.lit(effect).cast("double").alias("effect"),
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        F.lit(float(covariation / unexplained) if is_determined else None).cast("double").alias("effect"),
+    )
+
+
+def _centred_sums_by_day(units: DataFrame) -> dict[str, np.ndarray]:
+    """For each day, its observations and their sums after centring within units."""
+    sums = (
+        units.selectExpr("inline(cells)", "mean_outcome", "mean_treatment")
+        .groupBy("day")
+        .agg(
+            F.expr("count(*) as n"),
+            F.expr("sum(outcome - mean_outcome) as outcome"),
+            F.expr("sum(treatment - mean_treatment) as treatment"),
+            F.expr("sum(treatment * (outcome - mean_outcome)) as treatment_by_outcome"),
+            F.expr("sum(treatment * (treatment - mean_treatment)) as treatment_squared"),
+        )
     )
+    days = sums.toArrow().sort_by("day")
+    return {name: days[name].to_numpy() for name in days.column_names}
 
 
-def _centred_sums(units: DataFrame, days: np.ndarray, per_day: np.ndarray) -> np.ndarray:
-    """Give each observation its day's number, centre these within units, and sum them by day."""
+def _centred_sums_of_day_values(units: DataFrame, days: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Give each observation its day's value, centre these within units, and sum them by day."""
     calendar = np.zeros(days[-1] - days[0] + 1)
-    calendar[days - days[0]] = per_day
+    calendar[days - days[0]] = values
+    # One JSON text makes a single array constant; a Python list would make an expression for every day.
     lookup = F.from_json(F.lit(json.dumps(calendar.tolist())), "array<double>")
     sums = (
-        units.select("cells.day", F.transform("cells.day", lambda day: lookup[day - int(days[0])]).alias("x"))
-        .selectExpr("day", "x", "aggregate(x, 0D, (total, each) -> total + each) / size(x) as mean")
-        .selectExpr("inline(arrays_zip(day, x))", "mean")
+        units.select("cells.day", F.transform("cells.day", lambda day: lookup[day - int(days[0])]).alias("value"))
+        .withColumn("mean", F.expr("aggregate(value, 0D, (total, each) -> total + each) / size(value)"))
+        .selectExpr("inline(arrays_zip(day, value))", "mean")
         .groupBy("day")
-        .agg(F.expr("sum(x - mean) as total"))
+        .agg(F.expr("sum(value - mean) as total"))
     )
     return sums.toArrow().sort_by("day")["total"].to_numpy()
 
 
-def _conjugate_gradients(multiply, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(multiply: Callable, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Solve multiply(x) = target for a positive semi-definite matrix whose diagonal is near ``scale``."""
     solution, residual = np.zeros(len(target)), target
     direction = residual / scale

@@ -19,68 +19,61 @@ _TOLERANCE = 5e-4
 
 def with_clusters(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add ``cluster``, 0 to k - 1, to points with finite features. They are read several times: pass a table."""
-    cells = _grid_cells(points, features)
+    weights, cells = _grid_cells(points, features)
     if not len(cells):
         return points.withColumn("cluster", F.lit(0))
     random = np.random.default_rng(seed)
-    seedings = (_fit_cells(cells[:, 1:], cells[:, 0], k, random) for _ in range(_N_SEEDINGS))
-    centres = min(seedings, key=lambda fit: fit[0])[1]
+    seedings = [_fit_cells(cells, weights, k, random) for _ in range(_N_SEEDINGS)]
+    centres = min(seedings, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=0))
 
     for _ in range(_MAX_ITERATIONS):
         assigned = _assign(points, features, centres)
-        clusters = assigned.groupBy("cluster").agg(
-            F.count("*").alias("n"),
-            F.array(*map(F.avg, features)).alias("mean"),
-            F.sum("distance").alias("cost"),
-            F.max(F.struct("distance", F.array(*features).alias("point"))).alias("farthest"),
-            F.expr(" or ".join(f"min({name}) < max({name})" for name in features)).alias("is_divisible"),
-        )
-        clusters = sorted(clusters.collect())
-        means = np.array([cluster["mean"] for cluster in clusters])
-        outliers = [cluster["farthest"] for cluster in clusters if cluster["is_divisible"]]
-        if len(clusters) < k and outliers:
-            centres = np.vstack([means, max(outliers)["point"]])
-            continue
-        gain = sum(c["n"] * np.sum((mean - centres[c["cluster"]]) ** 2) for c, mean in zip(clusters, means))
-        if gain <= _TOLERANCE * sum(cluster["cost"] for cluster in clusters) or not outliers:
+        clusters = assigned.groupBy("cluster").agg(F.count("*"), F.sum("distance"), F.array(*map(F.avg, features)))
+        used, sizes, costs, means = map(np.array, zip(*sorted(clusters.collect())))
+        if len(used) < k:
+            outlier = _worst_served_point(assigned, features)
+            if outlier is None:
+                break
+            means = np.vstack([means, outlier])
+        elif sizes @ ((means - centres) ** 2).sum(axis=1) <= _TOLERANCE * costs.sum():
             break
         centres = means
     return assigned.drop("distance")
 
 
-def _grid_cells(points: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """One row per occupied cell, at most `_MAX_CELLS`: its number of points, then their mean."""
+def _grid_cells(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of points in each occupied cell, and their mean. There are at most `_MAX_CELLS` cells."""
     lows, highs = points.select(F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
     if lows[0] is None:
-        return np.empty((0, len(features) + 1))
+        return np.empty(0), np.empty(0)
     steps = int(_MAX_CELLS ** (1 / len(features)))
     axes = [
-        F.expr(f"least(width_bucket({name}, {low!r}D, {high!r}D, {steps}), {steps}) as _{name}")
+        F.expr(f"least(width_bucket({name}, {low!r}D, {high!r}D, {steps}), {steps}) as step_of_{name}")
         for name, low, high in zip(features, lows, highs)
     ]
-    cells = points.groupBy(*axes).agg(F.count("*").cast("double"), *map(F.avg, features)).toArrow()
-    cells = cells.sort_by([(f"_{name}", "ascending") for name in features])
-    return np.column_stack(cells.columns[len(features) :])
+    cells = points.groupBy(*axes).agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in features))
+    cells = cells.toArrow().sort_by([(f"step_of_{name}", "ascending") for name in features])
+    return cells["weight"].to_numpy(), np.column_stack([cells[name] for name in features])
 
 
-def _fit_cells(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and the centres of weighted k-means from one k-means++ seeding."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
-
+def _fit_cells(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """The centres that weighted k-means reaches from one k-means++ seeding."""
     centres, odds = np.empty((0, cells.shape[1])), weights
     while len(centres) < k and odds.any():
         centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(axis=0)
+        odds = weights * _squared_distances(cells, centres).min(axis=0)
     for _ in range(_MAX_ITERATIONS):
-        nearest = distances(centres).argmin(axis=0)
+        nearest = _squared_distances(cells, centres).argmin(axis=0)
         members = (nearest == np.unique(nearest)[:, None]) * weights
         centres, previous = members @ cells / members.sum(axis=1, keepdims=True), centres
         if np.array_equal(centres, previous):
             break
     # Sorted centres make the numbering independent of which of several equally good seedings wins.
-    return weights @ distances(centres).min(axis=0), centres[np.lexsort(centres.round(9).T)]
+    return centres[np.lexsort(centres.round(9).T)]
+
+
+def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
 
 
 def _assign(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
@@ -90,7 +83,18 @@ def _assign(points: DataFrame, features: Sequence[str], centres: np.ndarray) ->
         for centre in centres.tolist()
     )
     return (
-        points.withColumn("_all", F.expr(f"array({distances})"))
-        .selectExpr("*", "int(array_position(_all, array_min(_all))) - 1 as cluster", "array_min(_all) as distance")
-        .drop("_all")
+        points.withColumn("_distances", F.expr(f"array({distances})"))
+        .withColumn("distance", F.array_min("_distances"))
+        .withColumn("cluster", F.expr("int(array_position(_distances, distance)) - 1"))
+        .drop("_distances")
+    )
+
+
+def _worst_served_point(assigned: DataFrame, features: Sequence[str]) -> list[float] | None:
+    """The point farthest from its centre, among clusters that hold different points; None if no cluster does."""
+    point = F.array(*features)
+    clusters = assigned.groupBy("cluster").agg(
+        (F.min(point) != F.max(point)).alias("is_divisible"),
+        F.max(F.struct("distance", point.alias("point"))).alias("farthest"),
     )
+    return clusters.where("is_divisible").select(F.max("farthest")["point"]).first()[0]

@@ -6,7 +6,7 @@ order; the window runs within buckets, and a second one over the buckets' totals
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelane.sources.scratch import materialize
@@ -23,7 +23,7 @@ def in_range_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def running_total(bucketed: DataFrame, amount: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``before``, the summed ``amount`` of the group's earlier rows, and ``total``, that of all its rows."""
 
-    def sum_of_earlier(window: Window):
+    def sum_of_earlier(window: WindowSpec) -> Column:
         return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     # As fields of a struct, null group values equal each other in the join.

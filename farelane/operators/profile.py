@@ -46,11 +46,13 @@ def completeness_check(rows: DataFrame) -> DataFrame:
     )
 
 
-def preview(rows: DataFrame, order: Sequence[str], n_rows: int = 5) -> DataFrame:
-    """The first rows in ascending order, nulls last, numbered from 1 in ``row_no``."""
-    ascending = [F.asc_nulls_last(name) for name in order]
-    first_rows = rows.orderBy(*ascending).limit(n_rows)
-    return first_rows.select(F.row_number().over(Window.orderBy(*ascending)).alias("row_no"), "*")
+def preview(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), n_rows: int = 5) -> DataFrame:
+    """The first rows of each group in ascending order, nulls last, numbered from 1 in ``row_no``.
+
+    Spark applies the limit in every task first, so only that many rows per task and group are shuffled.
+    """
+    in_order = Window.partitionBy(*by).orderBy(*map(F.asc_nulls_last, order))
+    return rows.select(F.row_number().over(in_order).alias("row_no"), "*").where(F.col("row_no") <= n_rows)
 
 
 def _histogram(rows: DataFrame, by: Sequence[str], values: dict[str, str]) -> DataFrame:
@@ -85,7 +87,8 @@ def _summarize(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     counted = histogram.withColumn("frequency", F.expr("if(value is null or isnan(value), 0, n_rows)"))
     bucketed = in_range_buckets(counted, [*group, "value"]).withColumn("_group", F.struct(*group))
     # Deviations are taken from the finished mean; a sum of squares would lose the spread of large ids.
-    means = bucketed.where("frequency > 0").groupBy("_group").agg(F.expr("sum(value * frequency) / sum(frequency) mean"))
+    mean = F.expr("sum(value * frequency) / sum(frequency) as mean")
+    means = bucketed.where("frequency > 0").groupBy("_group").agg(mean)
     squares = "sum(frequency * pow(value - mean, 2)) filter (where frequency > 0)"
     return (
         running_total(bucketed, "frequency", ["value"], group)

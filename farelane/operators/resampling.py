@@ -8,12 +8,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.ordered import numbered
 from farelane.sources.scratch import materialize_observing
 
+# Rounding to this many decimals hides the order in which partial sums happened to be added.
+_STABLE_DIGITS = 12
+
 
 def bootstrap_mean(rows: DataFrame, value: str, by: str, n_resamples: int = 600, seed: int = 0) -> DataFrame:
     """Per group, ``n_rows`` and the ``mean`` of a non-null value, with its ``std_error`` and 95% percentile interval.
@@ -26,14 +29,16 @@ def bootstrap_mean(rows: DataFrame, value: str, by: str, n_resamples: int = 600,
         partial(_resampled_sums, by=by, n_resamples=n_resamples),
         f"{by} {rows.schema[by].dataType.simpleString()}, resample bigint, n bigint, total double",
     )
-    means = partial_sums.groupBy(by, "resample").agg(F.sum("n").alias("n"), F.expr("try_divide(sum(total), sum(n)) m"))
+    means = partial_sums.groupBy(by, "resample").agg(
+        F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("n")).alias("mean")
+    )
+    resampled = F.expr("if(resample > 0, mean, null)")
     return means.groupBy(by).agg(
-        F.expr("max(n) filter (where resample = 0) as n_rows"),
-        F.expr("max(m) filter (where resample = 0) as mean"),
-        # Rounding hides the order in which the partial sums happened to be added.
-        F.expr("round(stddev(m) filter (where resample > 0), 12) as std_error"),
-        F.expr("round(percentile(m, 0.025) filter (where resample > 0), 12) as ci_low"),
-        F.expr("round(percentile(m, 0.975) filter (where resample > 0), 12) as ci_high"),
+        F.expr("max(n) filter (where resample = 0)").alias("n_rows"),
+        F.expr("max(mean) filter (where resample = 0)").alias("mean"),
+        F.round(F.stddev(resampled), _STABLE_DIGITS).alias("std_error"),
+        F.round(F.percentile(resampled, 0.025), _STABLE_DIGITS).alias("ci_low"),
+        F.round(F.percentile(resampled, 0.975), _STABLE_DIGITS).alias("ci_high"),
     )
 
 
@@ -43,12 +48,11 @@ def _resampled_sums(batches: Iterator[pa.RecordBatch], by: str, n_resamples: int
         groups = batch[by].dictionary_encode(null_encoding="encode")
         counts = np.zeros((len(groups.dictionary), n_resamples + 1), np.int64)
         totals = np.zeros(counts.shape)
-        columns = [column.to_pylist() for column in (groups.indices, batch["value"], batch["frequency"], batch["stream"])]
-        for group, value, frequency, stream in zip(*columns):
-            draws = np.random.default_rng(stream % 2**64).poisson(frequency, n_resamples + 1)
-            draws[0] = frequency
+        for group, bar in zip(groups.indices.to_pylist(), batch.to_pylist()):
+            draws = np.random.default_rng(bar["stream"] % 2**64).poisson(bar["frequency"], n_resamples + 1)
+            draws[0] = bar["frequency"]
             counts[group] += draws
-            totals[group] += draws * value
+            totals[group] += draws * bar["value"]
         group, resample = np.indices(counts.shape).reshape(2, -1)
         sums = [groups.dictionary.take(group), resample, counts.ravel(), totals.ravel()]
         yield pa.record_batch(sums, names=[by, "resample", "n", "total"])
@@ -61,32 +65,42 @@ def permutation_test(rows: DataFrame, value: str, treated: Column, n_draws: int
     ``p_value``, whose standard error is at most 0.5 / sqrt(n_draws). Pass decimals, so that ties are found exactly.
     Made for few treated rows: each draw picks that many row numbers, and a join fetches their values.
     """
+    units = rows.select(F.col(value).alias("value"), treated.alias("treated")).where("value is not null")
     units, seen = materialize_observing(
-        rows.select(F.col(value).alias("value"), treated.alias("treated")).where("value is not null"),
+        units.withColumn("tie_break", F.monotonically_increasing_id()),
         "units",
         n_treated=F.count_if("treated"),
-        total=F.sum("value").cast("string"),
+        total=F.expr("string(sum(value))"),
         treated_total=F.expr("string(sum(if(treated, value, 0)))"),
     )
-    spark, n, k = rows.sparkSession, seen["n_rows"], seen["n_treated"]
-    sizes = [f"{n}L as n_rows", f"{k}L as n_treated"]
-    if k in (0, n):
+    spark, n_rows, n_treated = rows.sparkSession, seen["n_rows"], seen["n_treated"]
+    sizes = [f"{n_rows}L as n_rows", f"{n_treated}L as n_treated"]
+    if n_treated in (0, n_rows):
         return spark.range(1).selectExpr(*sizes, "double(null) as effect", "double(null) as p_value")
 
-    # Floyd's algorithm: for each of the last k numbers j, add a random number up to j, or j itself if that is taken.
-    pick = f"pmod(xxhash64({seed}, id, j), j + 1)"
-    picks = f"""aggregate(sequence({n - k}L, {n - 1}L), cast(array() as array<bigint>),
-                          (taken, j) -> array_append(taken, if(array_contains(taken, {pick}), j, {pick})))"""
-    drawn = spark.range(n_draws).selectExpr("id", f"explode({picks}) as position")
-    distinct_order = units.withColumn("tie_break", F.monotonically_increasing_id())
-    sums = drawn.join(numbered(distinct_order, ["value", "tie_break"]), "position").groupBy("id").agg(F.expr("sum(value) s"))
-
     def scaled_effect(subtotal: str) -> str:
-        return f"({n} * {subtotal} - {k} * {seen['total']}BD)"
+        """The effect of a set times the sizes of both groups, which needs no division and so stays exact."""
+        return f"({n_rows} * {subtotal} - {n_treated} * {seen['total']}BD)"
 
+    drawn = _random_subsets(spark, n_rows, n_treated, n_draws, seed)
+    values = numbered(units, ["value", "tie_break"])
+    subtotals = drawn.join(values, "position").groupBy("draw").agg(F.sum("value").alias("subtotal"))
     observed = scaled_effect(f"{seen['treated_total']}BD")
-    return sums.selectExpr(
+    return subtotals.selectExpr(
         *sizes,
-        f"double({observed}) / {k * (n - k)} as effect",
-        f"avg(int(abs({scaled_effect('s')}) >= abs({observed}))) as p_value",
+        f"double({observed}) / {n_treated * (n_rows - n_treated)} as effect",
+        f"avg(int(abs({scaled_effect('subtotal')}) >= abs({observed}))) as p_value",
     )
+
+
+def _random_subsets(spark: SparkSession, n_rows: int, size: int, n_draws: int, seed: int) -> DataFrame:
+    """For each ``draw``, ``size`` rows with distinct ``position`` below ``n_rows``.
+
+    Floyd's algorithm: for each of the last ``size`` positions, take a random one up to it, or itself if that is taken.
+    """
+    pick = f"pmod(xxhash64({seed}, id, highest), highest + 1)"
+    subset = f"""aggregate(
+        sequence({n_rows - size}L, {n_rows - 1}L),
+        cast(array() as array<bigint>),
+        (taken, highest) -> array_append(taken, if(array_contains(taken, {pick}), highest, {pick})))"""
+    return spark.range(n_draws).selectExpr("id as draw", f"explode({subset}) as position")

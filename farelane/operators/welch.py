@@ -26,17 +26,25 @@ def welch_test(
     values or both are constant.
     """
     first, second = labels
-    samples = rows.select(*by, F.when(in_first, F.col(value)).alias(first), F.when(~in_first, F.col(value)).alias(second))
-    moments = samples.groupBy(*by).agg(
-        *(F.count(label).alias(f"n_{label}") for label in labels),
-        *(F.avg(label).alias(f"mean_{label}") for label in labels),
-        # Merging partial variances can leave rounding dust where every value is the same.
-        *(F.expr(f"var_samp({s}) / count({s}) * int(min({s}) != max({s})) as error_{s}") for s in labels),
+    samples = {first: F.when(in_first, F.col(value)), second: F.when(~in_first, F.col(value))}
+    moments = rows.groupBy(*by).agg(
+        *(F.count(sample).alias(f"n_{label}") for label, sample in samples.items()),
+        *(F.avg(sample).alias(f"mean_{label}") for label, sample in samples.items()),
+        *(_variance_of_mean(sample).alias(f"variance_{label}") for label, sample in samples.items()),
     )
-    error = f"nullif(error_{first} + error_{second}, 0)"
-    shares = " + ".join(f"try_divide(pow(error_{label} / {error}, 2), n_{label} - 1)" for label in labels)
+
+    variance = f"nullif(variance_{first} + variance_{second}, 0)"
+    inverse_df = " + ".join(f"try_divide(pow(variance_{label} / {variance}, 2), n_{label} - 1)" for label in labels)
+    p_value = F.greatest(two_sided_p_value("t_statistic", "df"), F.lit(smallest_p))
     return (
-        moments.selectExpr("*", f"(mean_{first} - mean_{second}) / sqrt({error}) as t_statistic", f"1 / ({shares}) as df")
-        .withColumn("p_value", F.when(F.isnotnull("df"), F.greatest(two_sided_p_value("t_statistic", "df"), F.lit(smallest_p))))
-        .drop(*(f"error_{label}" for label in labels))
+        moments.withColumn("t_statistic", F.expr(f"(mean_{first} - mean_{second}) / sqrt({variance})"))
+        .withColumn("df", F.expr(f"1 / ({inverse_df})"))
+        .withColumn("p_value", F.when(F.isnotnull("df"), p_value))
+        .drop(*(f"variance_{label}" for label in labels))
     )
+
+
+def _variance_of_mean(sample: Column) -> Column:
+    # Merging partial variances can leave rounding dust where every value is the same.
+    varies = F.min(sample) != F.max(sample)
+    return F.var_samp(sample) / F.count(sample) * varies.cast("int")

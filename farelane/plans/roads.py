@@ -86,8 +86,7 @@ def links_in_any_crs(
     def measured(table: str, geometry_column: str, source_crs: int) -> DataFrame:
         rows = links.standard_links(read_table(spark, data_dir, table), geometry_column, source_crs)
         return links.measured_links(rows, ["name_norm"], length_crs).selectExpr(
-            f"'{table}' as source", "link_id", "name_norm", f"{source_crs} as source_crs", f"{length_crs} as length_crs",
-            "start_lon", "start_lat", "end_lon", "end_lat", "length_ft", "length_miles",
+            f"'{table}' as source", f"{source_crs} as source_crs", f"{length_crs} as length_crs", "*"
         )
 
     return measured("road_links", "geometry_wkb", release_crs).union(measured("county_links", "shape_wkt", county_crs))
@@ -198,6 +197,11 @@ def chain_mileposts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_reports.mileposts(_network(spark, data_dir))
 
 
+def chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where successive links of a chain don't meet on the map, and by how many feet."""
+    return chain_reports.chain_gaps(_network(spark, data_dir))
+
+
 def chain_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain as one line, for maps."""
     return chain_reports.chain_lines(_network(spark, data_dir))
@@ -221,6 +225,22 @@ def road_dimension(
     return spark.table(target_table)
 
 
+def county_road_dimension(
+    spark: SparkSession, data_dir: str, target_table: str = "dim_county_links", target_path: str | None = None
+) -> DataFrame:
+    """`road_dimension` of the county's links, which come as projected WKT and without a functional class."""
+    dimension.run_road_dimension(
+        spark,
+        table_path(data_dir, "county_links"),
+        target_table,
+        target_path or scratch_folder(spark, "dimension"),
+        source_format="parquet",
+        source_crs=COUNTY_CRS,
+        geometry_column="shape_wkt",
+    )
+    return spark.table(target_table)
+
+
 def road_dimension_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four figures that the dimension job logs between its steps."""
     counts = dimension.dry_run(dimension.release_of_table(_release(spark, data_dir)))

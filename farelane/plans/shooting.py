@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.columns import fill_with_zero
-from farelane.operators.profile import summary_check
+from farelane.operators.profile import preview, summary_check
 from farelane.shooting import breakdowns, inference, seasons
 from farelane.sources.scratch import scratch_folder
 from farelane.sources.tables import read_table
@@ -13,6 +13,12 @@ def _players(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_shooting")
 
 
+def shooting_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each season, the same on every run."""
+    players = _players(spark, data_dir)
+    return preview(players, order=players.drop("season").columns, by=["season"])
+
+
 def shooting_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's nulls, duplicate rows and summary statistics, before anything is filled."""
     return summary_check(_players(spark, data_dir), by=["season"]).drop("n_columns")
@@ -88,3 +94,8 @@ def player_style_clusters(spark: SparkSession, data_dir: str, seed: int = 0, out
     styles = inference.player_styles(_players(spark, data_dir), seed=seed)
     inference.report_styles(styles, output or scratch_folder(spark, "styles"))
     return styles
+
+
+def player_style_shares(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """What share of each season's players has each shooting style, to see which styles grew."""
+    return inference.style_shares(inference.player_styles(_players(spark, data_dir), seed=seed))

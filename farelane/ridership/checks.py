@@ -45,27 +45,38 @@ def missing_days(days: DataFrame) -> DataFrame:
     """The stretches of calendar days between two successive route-days of a route."""
     previous = F.lag("service_date").over(Window.partitionBy("route_id").orderBy("service_date"))
     gaps = days.withColumn("previous", previous).selectExpr(
-        "route_id", "previous + 1 as gap_start", "service_date - 1 as gap_end", "datediff(service_date, previous) - 1 as n_days"
+        "route_id",
+        "previous + 1 as gap_start",
+        "service_date - 1 as gap_end",
+        "datediff(service_date, previous) - 1 as n_days",
     )
     return gaps.where("n_days > 0")
 
 
 def paid_total_mismatches(total: DataFrame, paid: DataFrame) -> DataFrame:
     """The route-days that only one side has, or on which more riders paid than rode."""
-    problem = """case when paid_riders is null then 'only_total' when total_riders is null then 'only_paid'
-                      when paid_riders > total_riders then 'paid_above_total' end as problem"""
-    compared = _side_by_side(total, paid, "full").selectExpr("route_id", "service_date", problem, "total_riders", "paid_riders")
-    return compared.where("problem is not null")
+    problem = """case when paid_riders is null then 'only_total'
+                      when total_riders is null then 'only_paid'
+                      when paid_riders > total_riders then 'paid_above_total' end"""
+    return (
+        _side_by_side(total, paid, "full")
+        .selectExpr("route_id", "service_date", f"{problem} as problem", "total_riders", "paid_riders")
+        .where("problem is not null")
+    )
 
 
 def unpaid_share(total: DataFrame, paid: DataFrame) -> DataFrame:
     """Per route and month, the share of riders who didn't pay, over the days that both sides have."""
-    months = _side_by_side(total, paid, "inner").groupBy("route_id", F.trunc("service_date", "month").alias("month_start"))
-    sums = months.agg(F.count("*").alias("n_days"), *(F.sum(c).alias(c) for c in ("total_riders", "paid_riders")))
-    return sums.withColumn("unpaid_share", F.expr("try_divide(total_riders - paid_riders, total_riders)"))
+    return (
+        _side_by_side(total, paid, "inner")
+        .groupBy("route_id", F.trunc("service_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("n_days"), *(F.sum(name).alias(name) for name in ("total_riders", "paid_riders")))
+        .withColumn("unpaid_share", F.expr("try_divide(total_riders - paid_riders, total_riders)"))
+    )
 
 
 def _side_by_side(total: DataFrame, paid: DataFrame, how: str) -> DataFrame:
-    """Both sides leave their aggregation partitioned by route-day, so the join adds no shuffle."""
+    """Both sides leave their aggregation partitioned by route-day, so merging them adds no shuffle."""
     total_days = route_days(total).withColumnRenamed("riders", "total_riders")
-    return total_days.join(route_days(paid).withColumnRenamed("riders", "paid_riders"), ["route_id", "service_date"], how)
+    paid_days = route_days(paid).withColumnRenamed("riders", "paid_riders")
+    return total_days.join(paid_days.hint("merge"), ["route_id", "service_date"], how)

@@ -69,8 +69,13 @@ def start_date_sweep(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame
     )
 
 
-def control_matches(days: DataFrame, pilot: Pilot = DEFAULT_PILOT, n_matches: int = 10, min_days: int = 14) -> DataFrame:
-    """For each pilot route, the other routes whose ridership correlated best with its own before the start."""
+def control_matches(
+    days: DataFrame, pilot: Pilot = DEFAULT_PILOT, n_matches: int = 10, min_days: int = 14
+) -> DataFrame:
+    """For each pilot route, the other routes whose ridership correlated best with its own before the start.
+
+    A route-day meets only the pilot routes' values of that day, so the work is linear in the number of routes.
+    """
     before = pilot.annotate(days).where("not is_post")
     pilots = before.where("is_pilot").selectExpr("route_id as pilot_route", "service_date", "riders as x")
     others = before.where("not is_pilot").selectExpr("route_id as control_route", "service_date", "riders as y")

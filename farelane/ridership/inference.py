@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.fixed_effects import two_way_effect
@@ -40,7 +40,8 @@ def effect_permutation_test(periods: DataFrame, seed: int = 0) -> DataFrame:
 def fixed_effects(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
     """The riders gained per fare-free route-day, allowing for each route's level and each date's common swing."""
     panel = pilot.annotate(days).withColumn("is_treated", F.expr("is_pilot and is_post"))
-    return two_way_effect(panel, "route_id", "service_date", "riders", "is_treated").withColumnRenamed("n_units", "n_routes")
+    fit = two_way_effect(panel, unit="route_id", date="service_date", outcome="riders", treated="is_treated")
+    return fit.withColumnRenamed("n_units", "n_routes")
 
 
 def trend_breaks(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
@@ -51,7 +52,7 @@ def trend_breaks(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
     periods = (
         pilot.annotate(days)
         .groupBy("route_id")
-        .agg(*(_line_sums(condition).alias(name) for name, condition in (("pre", "not is_post"), ("post", "is_post"))))
+        .agg(_line_sums("not is_post").alias("pre"), _line_sums("is_post").alias("post"))
         .where("pre.n >= 2 and post.n >= 2")
         .withColumn("slope", F.expr("(pre.sxy + post.sxy) / (pre.sxx + post.sxx)"))
     )
@@ -64,7 +65,8 @@ def trend_breaks(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
     )
 
 
-def _line_sums(condition: str):
+def _line_sums(condition: str) -> Column:
+    """The count, the means and the centred sums of day (x) and riders (y) over the rows that meet a condition."""
     pair = f"riders, if({condition}, day, null)"
     return F.expr(
         f"""struct(regr_count({pair}) as n, regr_avgx({pair}) as x, regr_avgy({pair}) as y,
@@ -79,19 +81,20 @@ def counterfactual(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
     pattern is most of the variation, and a median shrugs off miscounts. The error on the routes outside the pilot,
     for which nothing changed, is logged as the measure of how far to trust it.
     """
-    earlier = "if(is_post, null, riders)"
-    median = f"coalesce(median({earlier}) over (partition by route_id, weekday(service_date)), overall)"
+    earlier = F.expr("if(is_post, null, riders)")
+    route, weekday = Window.partitionBy("route_id"), Window.partitionBy("route_id", F.weekday("service_date"))
+    typical = F.coalesce(F.median(earlier).over(weekday), "route_median")
     predictions = (
         pilot.annotate(days)
-        .selectExpr("*", *(f"{f}({earlier}) over (partition by route_id) {n}" for f, n in (("median", "overall"), ("avg", "mean"))))
-        .withColumn("predicted", F.expr(f"greatest({median}, 0D)"))
-        .where("is_post and mean is not null")
+        .withColumns({"route_median": F.median(earlier).over(route), "route_mean": F.avg(earlier).over(route)})
+        .withColumn("predicted", F.greatest(typical, F.lit(0.0)))
+        .where("is_post and route_mean is not null")
     )
     predictions, seen = materialize_observing(
         predictions,
         "counterfactual",
         error=F.expr("avg(if(is_pilot, null, abs(riders - predicted)))"),
-        naive_error=F.expr("avg(if(is_pilot, null, abs(riders - mean)))"),
+        naive_error=F.expr("avg(if(is_pilot, null, abs(riders - route_mean)))"),
     )
-    logger.info("Mean absolute error outside the pilot: %s riders; by route means: %s", seen["error"], seen["naive_error"])
+    logger.info("Mean absolute error outside the pilot: %(error)s riders; by route means: %(naive_error)s", seen)
     return predictions.select("route_id", "service_date", "riders", "predicted")

@@ -5,14 +5,17 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.exact import exact_sum, mean_to_cents
+from farelane.operators.columns import as_rows
 from farelane.ridership.pilot import AFFECTED, DEFAULT_PILOT, NON_AFFECTED, Pilot
 
 
 class Category(NamedTuple):
+    """A group of routes in one period, with the name of its table and the flag that its rows carry."""
+
     label: str
     table: str
     route_group: str
@@ -27,6 +30,7 @@ CATEGORIES = (
     Category("Affected Pre-Free", "affected_pre_free", AFFECTED, "pre", 0),
     Category("Affected Post-Free", "affected_post_free", AFFECTED, "post", 1),
 )
+_FIGURES_OF = {NON_AFFECTED: "non_affected", AFFECTED: "affected"}
 
 
 def route_periods(counts: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
@@ -35,31 +39,41 @@ def route_periods(counts: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
     Before the start, the pilot list decides which routes are affected; from then on the fare-free flag does. Rows
     whose flag fits neither group drop out. Dates compare as text. Works on streams too.
     """
-    rows = counts.withColumns({"is_pilot": pilot.has_route(), "is_post": pilot.has_begun_by_text()})
     route_group = f"""case when is_fare_free = 0 and not is_pilot then '{NON_AFFECTED}'
-                           when if(is_post, is_fare_free = 1, is_fare_free = 0 and is_pilot) then '{AFFECTED}' end"""
-    figures = []
-    for period, condition in (("pre", "not is_post"), ("post", "is_post")):
+                           when is_fare_free = 0 and is_pilot and not is_post then '{AFFECTED}'
+                           when is_fare_free = 1 and is_post then '{AFFECTED}' end"""
+
+    def figures(period: str, condition: str) -> list[Column]:
         riders = F.expr(f"if({condition}, riders, null)")
-        figures.append(F.expr(f"count_if({condition}) as {period}_rows"))
-        figures.append(mean_to_cents(exact_sum(riders), F.count(riders)).alias(f"{period}_avg"))
-    rows = rows.withColumn("route_group", F.expr(route_group)).where("route_group is not null and service_date is not null")
-    return rows.groupBy("route_group", "route_id").agg(*figures)
+        average = mean_to_cents(exact_sum(riders), F.count(riders))
+        return [F.expr(f"count_if({condition}) as {period}_rows"), average.alias(f"{period}_avg")]
+
+    return (
+        counts.withColumns({"is_pilot": pilot.has_route(), "is_post": pilot.has_begun_by_text()})
+        .withColumn("route_group", F.expr(route_group))
+        .where("route_group is not null and service_date is not null")
+        .groupBy("route_group", "route_id")
+        .agg(*figures("pre", "not is_post"), *figures("post", "is_post"))
+    )
 
 
 def category_averages(periods: DataFrame) -> DataFrame:
     """One row per category and route that has rows in it."""
-    options = ", ".join(
-        f"route_group = '{c.route_group}' and {c.period}_rows > 0, '{c.label}', double({c.period}_avg), {c.is_fare_free}"
-        for c in CATEGORIES
-    )
-    stacked = periods.selectExpr("route_id", f"stack(4, {options}) as (applies, category, avg_ridership, is_fare_free)")
-    return stacked.where("applies").select("category", "route_id", "avg_ridership", "is_fare_free")
+
+    def as_row(category: Category) -> str:
+        return f"""struct(
+            route_group = '{category.route_group}' and {category.period}_rows > 0 as applies,
+            '{category.label}' as category,
+            route_id,
+            double({category.period}_avg) as avg_ridership,
+            {category.is_fare_free} as is_fare_free)"""
+
+    return periods.select(as_rows(map(as_row, CATEGORIES))).where("applies").drop("applies")
 
 
 def category_tables(averages: DataFrame) -> dict[str, DataFrame]:
     """Split `category_averages` into one table per category, by table name."""
-    return {c.table: averages.where(F.col("category") == c.label).drop("category") for c in CATEGORIES}
+    return {each.table: averages.where(F.col("category") == each.label).drop("category") for each in CATEGORIES}
 
 
 def exact_route_changes(periods: DataFrame) -> DataFrame:
@@ -70,50 +84,61 @@ def exact_route_changes(periods: DataFrame) -> DataFrame:
 
 def route_changes(periods: DataFrame) -> DataFrame:
     """`exact_route_changes` as doubles."""
-    return exact_route_changes(periods).withColumns({c: F.expr(f"double({c})") for c in ("pre_avg", "post_avg", "avg_change")})
+    doubles = {name: F.col(name).cast("double") for name in ("pre_avg", "post_avg", "avg_change")}
+    return exact_route_changes(periods).withColumns(doubles)
 
 
 def category_means(periods: DataFrame) -> DataFrame:
     """The four bars of the chart: the unweighted mean of each category's route averages."""
-    bars = ", ".join(f"'{c.label}', {n}, `{c.route_group}`.{c.period}_free" for n, c in enumerate(CATEGORIES, 1))
-    return _group_figures(periods).selectExpr(f"stack(4, {bars}) as (route_type, bar_order, avg_ridership)")
+    bars = (
+        f"""struct(
+            '{category.label}' as route_type,
+            {number} as bar_order,
+            {_FIGURES_OF[category.route_group]}.{category.period}_free as avg_ridership)"""
+        for number, category in enumerate(CATEGORIES, 1)
+    )
+    return _group_figures(periods).select(as_rows(bars))
 
 
 def group_summary(periods: DataFrame) -> DataFrame:
-    """One row per group. ``difference`` compares the means of all routes, ``mean_route_change`` only of those in both."""
-    groups = f"stack(2, '{NON_AFFECTED}', `{NON_AFFECTED}`, '{AFFECTED}', `{AFFECTED}`) as (route_group, own)"
-    return (
-        _group_figures(periods)
-        .selectExpr(groups, f"`{NON_AFFECTED}`.change as baseline")
-        .selectExpr(
-            "route_group",
-            "own.pre_free",
-            "own.post_free",
-            "own.post_free - own.pre_free as difference",
-            "own.change as mean_route_change",
-            "try_divide(own.change, baseline) as change_ratio",
-        )
+    """One row per group. ``difference`` takes in all routes, ``mean_route_change`` only those seen in both periods."""
+    groups = (
+        f"""struct(
+            '{route_group}' as route_group,
+            {own}.pre_free,
+            {own}.post_free,
+            {own}.post_free - {own}.pre_free as difference,
+            {own}.change as mean_route_change,
+            try_divide({own}.change, non_affected.change) as change_ratio)"""
+        for route_group, own in _FIGURES_OF.items()
     )
+    return _group_figures(periods).select(as_rows(groups))
 
 
 def effect_ratio(periods: DataFrame) -> DataFrame:
     """One row: the mean route change of both groups, and how many times larger that of the affected routes is."""
     return _group_figures(periods).selectExpr(
-        f"`{AFFECTED}`.n_changes as affected_routes",
-        f"`{NON_AFFECTED}`.n_changes as non_affected_routes",
-        f"`{AFFECTED}`.change as affected_change",
-        f"`{NON_AFFECTED}`.change as non_affected_change",
-        f"try_divide(`{AFFECTED}`.change, `{NON_AFFECTED}`.change) as change_ratio",
+        "affected.n_changes as affected_routes",
+        "non_affected.n_changes as non_affected_routes",
+        "affected.change as affected_change",
+        "non_affected.change as non_affected_change",
+        "try_divide(affected.change, non_affected.change) as change_ratio",
     )
 
 
 def _group_figures(periods: DataFrame) -> DataFrame:
-    """Always one row, with a struct of figures per group, named after it."""
+    """Always one row, with a struct of figures for each group."""
+
+    def figures(route_group: str) -> str:
+        own = f"filter (where route_group = '{route_group}')"
+
+        def mean(value: str) -> str:
+            return f"try_divide(double(sum({value}) {own}), count({value}) {own})"
 
-    def figures(group: str) -> str:
-        own = f"filter (where route_group = '{group}')"
-        values = {"pre_free": "pre_avg", "post_free": "post_avg", "change": "post_avg - pre_avg"}
-        means = ", ".join(f"try_divide(double(sum({v}) {own}), count({v}) {own}) as {name}" for name, v in values.items())
-        return f"struct({means}, count(post_avg - pre_avg) {own} as n_changes) as `{group}`"
+        return f"""struct(
+            {mean("pre_avg")} as pre_free,
+            {mean("post_avg")} as post_free,
+            {mean("post_avg - pre_avg")} as change,
+            count(post_avg - pre_avg) {own} as n_changes)"""
 
-    return periods.selectExpr(figures(AFFECTED), figures(NON_AFFECTED))
+    return periods.selectExpr(*(f"{figures(route_group)} as {name}" for route_group, name in _FIGURES_OF.items()))

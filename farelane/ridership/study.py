@@ -1,16 +1,18 @@
 """The whole fare-free study: from CSV exports to the tables behind its text and charts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from farelane.operators.profile import summary_check
 from farelane.ridership import periods, series
 from farelane.ridership.exports import load_exports
 from farelane.ridership.pilot import DEFAULT_PILOT, Pilot
 from farelane.sources.scratch import materialize, scratch_scope
-from farelane.sources.stored_table import store_tables
+from farelane.sources.stored_table import StoredTable, store_tables
 
 
-def run_fare_free_study(spark: SparkSession, source: str, output: str, pilot: Pilot = DEFAULT_PILOT) -> dict[str, DataFrame]:
+def run_fare_free_study(
+    spark: SparkSession, source: str, output: str, pilot: Pilot = DEFAULT_PILOT
+) -> dict[str, StoredTable]:
     """Run the study on the exports in ``source``; store its tables under ``output`` and return them by name.
 
     They are the ``data_check`` of every dataset, the four tables of route averages, ``category_means``,

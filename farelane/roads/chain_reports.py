@@ -1,8 +1,10 @@
-"""What can be told of a network's chains: their directions, ends, distances, lines and coverage."""
+"""What can be told of a network's chains: their directions, ends, distances, gaps, lines and coverage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.compass import distance_in_metres
+from farelane.functions.crs import US_SURVEY_FOOT
 from farelane.functions.lines import merged_line
 from farelane.operators.ordered import running_total
 from farelane.roads.edges import with_bearing, with_cardinal_direction
@@ -51,13 +53,33 @@ def mileposts(network: RoadNetwork, edges_per_bucket: int = _EDGES_PER_BUCKET) -
     return measured.selectExpr("chain_id", "seq", "link_id", "dir_code", *distances)
 
 
+def chain_gaps(network: RoadNetwork) -> DataFrame:
+    """The joints at which an edge's line doesn't end where that of the next edge of its chain starts."""
+    points = ["start_lon", "start_lat", "end_lon", "end_lat"]
+    edges = network.chains("name_norm", "link_id", "from_node", "to_node", *points)
+    # Each edge reports to the joint after it and to the one before it, so no chain has to be brought together.
+    ends = """stack(2, seq, to_node, link_id, end_lon, end_lat, null, null, null,
+                       seq - 1, from_node, null, null, null, link_id, start_lon, start_lat)"""
+    sides = ["link_id", "lon", "lat", "next_link_id", "next_lon", "next_lat"]
+    joints = (
+        edges.selectExpr("chain_id", "name_norm", f"{ends} as (seq, node_id, {', '.join(sides)})")
+        .groupBy("chain_id", "seq", "name_norm", "node_id")
+        .agg(*(F.max(name).alias(name) for name in sides))
+    )
+    gap = distance_in_metres("lon", "lat", "next_lon", "next_lat") / US_SURVEY_FOOT
+    gaps = joints.where("lon != next_lon or lat != next_lat").withColumn("gap_ft", gap)
+    return gaps.drop("lon", "lat", "next_lon", "next_lat")
+
+
 def chain_lines(network: RoadNetwork) -> DataFrame:
     """Each chain as one LineString without repeated points. Gaps between its links are bridged straight.
 
     A line is a single value, so this is the one report that has to bring a whole chain together.
     """
     in_order = "sort_array(collect_list(struct(seq, geometry_wkb, dir_code = 'T' as backwards))) as parts"
-    chains = network.chains("dir_code", "geometry_wkb").repartition("chain_id").groupBy("chain_id").agg(F.expr(in_order))
+    # Lists don't shrink by being gathered early, so the rows are shuffled as they are.
+    edges = network.chains("dir_code", "geometry_wkb").repartition("chain_id")
+    chains = edges.groupBy("chain_id").agg(F.expr(in_order))
     return chains.withColumn("line", merged_line("parts.geometry_wkb", "parts.backwards")).select("chain_id", "line.*")
 
 

@@ -1,4 +1,4 @@
-"""Functional classes predicted from a link's other attributes, since a missing class weakens the choice of successors."""
+"""Functional classes predicted from a link's other attributes. A missing class weakens the choice of successors."""
 
 import logging
 

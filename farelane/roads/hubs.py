@@ -61,7 +61,9 @@ def _sectors(leaving: DataFrame, depth: int) -> DataFrame:
     key = [*_JUNCTION, "pool", "parent", "sector"]
     placed = leaving.selectExpr("*", f"{sector_at(depth - 1)} as parent", f"{sector_at(depth)} as sector")
     sectors = placed.groupBy(*key).agg(
-        F.min("option.bearing_deg").alias("low"), F.max("option.bearing_deg").alias("high"), F.min("option").alias("best")
+        F.min("option.bearing_deg").alias("low"),
+        F.max("option.bearing_deg").alias("high"),
+        F.min("option").alias("best"),
     )
     return (
         join_group_figures(placed, sectors, key)

@@ -15,6 +15,9 @@ from farelane.roads.successors import best_option, compare_rules, successor_cand
 from farelane.roads.walks import Kind, is_of_kind, walk_zones
 from farelane.roads.zones import Crowding, find_crowding, zoned_by_junction, zoned_by_nodes, zoned_by_street
 
+# The columns of a standard link on which the network depends.
+NETWORK_COLUMNS = ("link_id", "ref_in_id", "nref_in_id", "dt", "name_norm", "func_class", "geometry_wkb")
+
 
 class RoadNetwork:
     """The network of `farelane.roads.links.standard_links`, in which rows with one id are copies.

@@ -67,9 +67,17 @@ def compare_rules(edges: DataFrame, rules: ChainRules, alternatives: Sequence[Ch
 
     ``edges`` come from `with_options`, and those that end at one junction must share their zone.
     """
-    choices = F.array(*map(best_option, alternatives))
-    picks = edges.select("zone", best_option(rules).alias("own"), choices.alias("choices"))
-    picks = picks.selectExpr("*", "posexplode(array_distinct(choices)) as (nth, next)")
+    all_rules = [*alternatives, rules]
+    widest = max(each.turn_limit for each in all_rules)
+    # Where a named street just goes on or ends, there is nothing for any rules to decide.
+    is_plain = F.expr("name_norm != '' and size(options) <= 1")
+    only_choice = F.array_repeat(F.get("options.edge", 0), len(all_rules))
+    picks = (
+        edges.withColumn("options", F.filter("options", lambda option: _continues(option, widest)))
+        .withColumn("choices", F.when(is_plain, only_choice).otherwise(F.array(*map(best_option, all_rules))))
+        .selectExpr("zone", "choices", "posexplode(array_distinct(choices)) as (nth, next)")
+        .withColumn("own", F.element_at("choices", -1))
+    )
     # Most edges pick one successor under all the rules, so they stay one row, with a column for each alternative.
     numbers = range(len(alternatives))
     by_successor = picks.groupBy("zone", "next").agg(

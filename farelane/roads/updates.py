@@ -4,13 +4,15 @@ A message is a link's whole new record, or its deletion. Only a link's latest me
 arrival nor repeats matter.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.keyed import last_per_key
 from farelane.roads.dimension import dimension_rows
-from farelane.roads.links import normalized_name, standard_links
-from farelane.roads.network import RoadNetwork
+from farelane.roads.links import standard_links
+from farelane.roads.network import NETWORK_COLUMNS, RoadNetwork
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, ChainRules
 from farelane.sources.scratch import materialize, scratch_scope
 from farelane.sources.stored_table import StoredTable
@@ -45,33 +47,46 @@ def refresh_touched_streets(
     So refresh the dimension first, and merge the link table afterwards.
     """
     with scratch_scope():
-        names, _, after = _touched_streets(links, updates)
-        rebuilt = dimension_rows(RoadNetwork(standard_links(after), rules, length_crs))
-        dimension.replace(names.toDF("street_name_norm"), rebuilt)
+        touched = _touched_streets(links, updates)
+        rebuilt = dimension_rows(RoadNetwork(touched.links_after, rules, length_crs))
+        dimension.replace(touched.names.toDF("street_name_norm"), rebuilt)
 
 
 def chain_id_changes(links: DataFrame, updates: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     """The chain ids that the updates retire or introduce."""
 
-    def chains_of(release: DataFrame, status: str) -> DataFrame:
-        edges = RoadNetwork(standard_links(release), rules).chains("name_norm", "link_id")
-        chains = edges.groupBy("chain_id", F.lit(status).alias("status"), "name_norm")
-        return chains.agg(F.count("*").alias("n_edges"), F.min_by("link_id", "seq").alias("first_link_id"))
+    def edges_of(release: DataFrame, status: str) -> DataFrame:
+        return RoadNetwork(release, rules).chains("name_norm", "link_id").withColumn("status", F.lit(status))
 
-    _, before, after = _touched_streets(links, updates)
-    both = chains_of(before, "retired").union(chains_of(after, "introduced"))
-    n_sides = F.count("*").over(Window.partitionBy("chain_id"))
-    return both.withColumn("n_sides", n_sides).where("n_sides = 1").drop("n_sides")
+    touched = _touched_streets(links, updates)
+    edges = edges_of(touched.links_before, "retired").union(edges_of(touched.links_after, "introduced"))
+    chains = edges.groupBy("chain_id").agg(
+        F.expr("if(min(status) = max(status), min(status), null)").alias("status"),
+        F.min("name_norm").alias("name_norm"),
+        F.count("*").alias("n_edges"),
+        F.min_by("link_id", "seq").alias("first_link_id"),
+    )
+    return chains.where("status is not null")
 
 
-def _touched_streets(links: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The names that an updated link had or has, and all links of these names before and after the updates.
+class _TouchedStreets(NamedTuple):
+    """The names that an updated link had or has, and all standard links of these names. No other chain can change."""
 
-    Chains never leave a street name, so nothing else can change.
-    """
+    names: DataFrame
+    links_before: DataFrame
+    links_after: DataFrame
+
+
+def _touched_streets(links: DataFrame, updates: DataFrame) -> _TouchedStreets:
     latest = materialize(latest_updates(updates), "updates")
-    old, new = (rows.withColumn("name_norm", normalized_name("st_name")) for rows in (links, new_records(latest)))
-    names = old.join(latest, "link_id", "left_semi").select("name_norm").union(new.select("name_norm")).distinct()
-    names = materialize(names, "streets")
-    before = old.join(names, "name_norm", "left_semi")
-    return names, before, before.join(latest, "link_id", "left_anti").unionByName(new, allowMissingColumns=True)
+    old, new = (standard_links(rows).select(*NETWORK_COLUMNS) for rows in (links, new_records(latest)))
+    updated = latest.selectExpr("string(link_id) as link_id", "'before' as only_in")
+
+    old_names = old.join(updated, "link_id", "left_semi").select("name_norm")
+    names = materialize(old_names.union(new.select("name_norm")).distinct(), "streets")
+    # A network reads its links several times, which mustn't repeat these joins.
+    old = old.join(names, "name_norm", "left_semi").join(updated, "link_id", "left")
+    both = materialize(old.unionByName(new.withColumn("only_in", F.lit("after"))), "links")
+    return _TouchedStreets(
+        names, both.where("only_in is distinct from 'after'"), both.where("only_in is distinct from 'before'")
+    )

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These jobs add no classes to a session; looking for such would slow down the compiling of every stage.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Java's own case mapping follows Unicode as well, and spares every executor seconds of building ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.kmeans import with_clusters
@@ -25,7 +25,8 @@ def position_era_tests(players: DataFrame) -> DataFrame:
 
 def three_point_intervals(players: DataFrame, seed: int = 0) -> DataFrame:
     """Each season's mean three-point share, with its bootstrap standard error and 95% interval."""
-    return bootstrap_mean(with_shot_types(players), "three_point", "season", seed=seed).withColumnRenamed("mean", "mean_3p")
+    intervals = bootstrap_mean(with_shot_types(players), "three_point", by="season", seed=seed)
+    return intervals.withColumnRenamed("mean", "mean_3p")
 
 
 def trend_regression(players: DataFrame, break_year: int = 2009) -> DataFrame:
@@ -56,7 +57,8 @@ def trend_regression(players: DataFrame, break_year: int = 2009) -> DataFrame:
     )
     return (
         moments.selectExpr("*", "inline(shots)", "if(is_determined, xx * hh - xh * xh, null) as determinant")
-        .selectExpr("*", "(hh * xy - xh * hy) / determinant as slope", "(xx * hy - xh * xy) / determinant as slope_change")
+        .withColumn("slope", F.expr("(hh * xy - xh * hy) / determinant"))
+        .withColumn("slope_change", F.expr("(xx * hy - xh * xy) / determinant"))
         .selectExpr(
             "shot_type",
             "n_rows",
@@ -70,13 +72,13 @@ def trend_regression(players: DataFrame, break_year: int = 2009) -> DataFrame:
 
 def player_styles(players: DataFrame, n_styles: int = N_STYLES, seed: int = 0) -> DataFrame:
     """Each player-season's mean shares and its ``style``, by k-means. Rows with a missing share are ignored."""
-    points = players.dropna(subset=list(SHARES)).groupBy("player_id", "season").agg(*(F.avg(s).alias(s) for s in SHARES))
+    points = players.dropna(subset=list(SHARES)).groupBy("player_id", "season").agg(*_mean_shares())
     return with_clusters(materialize(points, "points"), SHARES, n_styles, seed).withColumnRenamed("cluster", "style")
 
 
 def style_centres(styles: DataFrame) -> DataFrame:
     """The mean shares of each style."""
-    return styles.groupBy("style").agg(F.count("*").alias("n_players"), *(F.avg(s).alias(s) for s in SHARES))
+    return styles.groupBy("style").agg(F.count("*").alias("n_players"), *_mean_shares())
 
 
 def style_shares(styles: DataFrame) -> DataFrame:
@@ -88,6 +90,10 @@ def style_shares(styles: DataFrame) -> DataFrame:
 def report_styles(styles: DataFrame, output: str) -> None:
     """Store the styles' ``centres`` and ``season_shares`` under ``output``, and log the centres."""
     tables = {"centres": style_centres(styles), "season_shares": style_shares(styles)}
-    for centre in sorted(store_tables(styles.sparkSession, output, tables)["centres"].collect()):
+    for centre in sorted(store_tables(styles.sparkSession, output, tables)["centres"].read().collect()):
         logger.info("Centre of %s", centre.asDict())
     logger.info("Stored the centres and each style's share of players per season at %s", output)
+
+
+def _mean_shares() -> list[Column]:
+    return [F.avg(share).alias(share) for share in SHARES]

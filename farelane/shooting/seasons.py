@@ -11,11 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.columns import fill_with_zero
+from farelane.operators.columns import as_rows, fill_with_zero
 from farelane.operators.welch import welch_test
 
 
 class ShotType(NamedTuple):
+    """A range of shots: its column, the SQL for a row's share of it, and what charts and tables call it."""
+
     column: str
     share: str
     chart_label: str
@@ -63,24 +65,33 @@ def compare_seasons(means: DataFrame, seasons: Sequence[str]) -> DataFrame:
 
     Columns are named by the seasons' first years. For two seasons the one change is called ``difference``.
     """
-    by_season = [f"any_value(if(season = '{season}', struct(*), null), true) as y{season[:4]}" for season in seasons]
     years = [season[:4] for season in seasons]
-    cells = ", ".join(f"'{shot.table_label}', " + ", ".join(f"y{y}.{shot.column}" for y in years) for shot in SHOT_TYPES)
-    table = means.selectExpr(*by_season).selectExpr(
-        f"stack({len(SHOT_TYPES)}, {cells}) as (shot_type, {', '.join(f'season_{year}' for year in years)})"
+    # An aggregate without groups gives its one row even where no season has any.
+    side_by_side = means.selectExpr(
+        *(f"any_value(if(season = '{season}', struct(*), null), true) as mix_{season[:4]}" for season in seasons)
     )
+
+    def as_row(shot: ShotType) -> str:
+        cells = ", ".join(f"mix_{year}.{shot.column} as season_{year}" for year in years)
+        return f"struct('{shot.table_label}' as shot_type, {cells})"
+
+    table = side_by_side.select(as_rows(map(as_row, SHOT_TYPES)))
     overall = f"season_{years[-1]} - season_{years[0]}"
     if len(years) == 2:
         return table.selectExpr("*", f"{overall} as difference")
-    steps = [c for a, b in pairwise(years) for c in (f"season_{b}", f"season_{b} - season_{a} as diff_{a}_{b}")]
+    steps = []
+    for earlier, later in pairwise(years):
+        steps += [f"season_{later}", f"season_{later} - season_{earlier} as diff_{earlier}_{later}"]
     return table.selectExpr("shot_type", f"season_{years[0]}", *steps, f"{overall} as total_difference")
 
 
 def first_and_last_comparison(means: DataFrame) -> DataFrame:
+    """How the shot mix moved over the whole span since 2000."""
     return compare_seasons(means, ["2000-2001", "2023-2024"])
 
 
 def stepwise_comparison(means: DataFrame) -> DataFrame:
+    """The same span in three steps, to see when the shift came."""
     return compare_seasons(means, ["2000-2001", "2008-2009", "2015-2016", "2023-2024"])
 
 

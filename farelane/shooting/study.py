@@ -6,10 +6,10 @@ from farelane.operators.profile import summary_check
 from farelane.shooting import seasons
 from farelane.shooting.exports import load_seasons
 from farelane.sources.scratch import materialize, scratch_scope
-from farelane.sources.stored_table import store_tables
+from farelane.sources.stored_table import StoredTable, store_tables
 
 
-def run_shot_mix_study(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_shot_mix_study(spark: SparkSession, source: str, output: str) -> dict[str, StoredTable]:
     """Run the study on the files in ``source``; store its tables under ``output`` and return them by name.
 
     They are the ``data_check`` of every season before filling, the ``two_season_comparison``, the
@@ -31,7 +31,7 @@ def findings(means: DataFrame) -> DataFrame:
     """The study's numbers as ``measure``, ``subject`` and ``figure``: the seasons' shot mix, the eras, the test."""
     mix = seasons.shot_series(means).selectExpr("shot_type as measure", "season as subject", "shot_share as figure")
     eras = seasons.three_point_eras(means).withColumnRenamed("era", "subject")
+    eras = eras.unpivot("subject", ["era_mean", "era_change"], "measure", "figure")
     test = seasons.three_point_welch_test(means).selectExpr("'welch' as measure", "t_statistic", "p_value")
-    return mix.unionByName(eras.unpivot("subject", ["era_mean", "era_change"], "measure", "figure")).unionByName(
-        test.unpivot("measure", None, "subject", "figure")
-    )
+    test = test.unpivot("measure", ["t_statistic", "p_value"], "subject", "figure")
+    return mix.unionByName(eras).unionByName(test)

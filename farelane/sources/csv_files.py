@@ -47,10 +47,12 @@ def load_csv(spark: SparkSession, folder: str, fields: Sequence[CsvField], rejec
 
 
 def good_records(records: DataFrame) -> DataFrame:
+    """The records of `read_csv` that have no problem, as ``file`` and the declared columns."""
     return records.where("problem is null").drop("problem", "record")
 
 
 def bad_records(records: DataFrame) -> DataFrame:
+    """The other records of `read_csv`, as ``file``, ``problem`` and the ``record`` as it came."""
     return records.where("problem is not null").select("file", "problem", "record")
 
 
@@ -67,9 +69,10 @@ def read_csv(
     ``problem`` is 'unclosed_quote', 'field_count' or 'bad_<column>', and ``record`` then holds the text as it came.
     Both are null for a good record. Declared columns that a file lacks are null; its other columns are dropped.
     """
-    files = list_files(spark, paths, CSV_PATTERN)
-    records = _records_of_small_files(files.where(F.col("length") <= whole_file_bytes), fields)
-    large_files = [literal_path(row.path) for row in files.where(F.col("length") > whole_file_bytes).select("path").collect()]
+    files, is_small = list_files(spark, paths, CSV_PATTERN), F.col("length") <= whole_file_bytes
+    records = _records_of_small_files(files.where(is_small), fields)
+    # The text reader takes its files as a list. These are some of the paths that Spark has just listed, not their rows.
+    large_files = [literal_path(row.path) for row in files.where(~is_small).select("path").collect()]
     if large_files:
         records = records.unionByName(_records_of_large_files(spark, large_files, fields))
     return _typed(records, fields)

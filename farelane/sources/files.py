@@ -22,9 +22,11 @@ def list_files(spark: SparkSession, paths: str | list[str], pattern: str = "*")
 
 def follow_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
     """`list_files` as a stream of the files that arrive."""
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return reader.load(
-        folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .load(folder)
     )
 
 

@@ -58,7 +58,7 @@ class ShapefileFolder:
         self._n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         inspect = partial(_inspect_sheets, split_bytes=split_bytes)
         self._sheets, seen = materialize_observing(
-            sheets.repartition(self._n_tasks).mapInArrow(inspect, from_arrow_schema(_SHEET)),
+            sheets.repartition(self._n_tasks, "sheet").mapInArrow(inspect, from_arrow_schema(_SHEET)),
             "sheets",
             unreadable=F.count("problem"),
         )
@@ -91,11 +91,9 @@ class ShapefileFolder:
         Fields are matched ignoring case and returned as text without outer spaces; blank and absent ones are null.
         Text is UTF-8 unless the .cpg file says ISO-8859-1.
         """
-        splits = self._sheets.selectExpr(
-            "sheet", "shp", "dbf", "record_bytes", "is_latin1", "fields", "inline(splits)"
-        ).repartition(self._n_tasks, "sheet", "first_record")
+        splits = self._sheets.selectExpr("sheet", "shp", "dbf", "record_bytes", "is_latin1", "fields", "inline(splits)")
         raw_fields = "".join(f"{name} binary, " for name in wanted)
-        raw = splits.mapInArrow(
+        raw = splits.repartition(self._n_tasks, "sheet", "first_record").mapInArrow(
             partial(_read_splits, wanted=list(wanted)),
             f"sheet string, is_latin1 boolean, record_number int, {raw_fields}geometry_wkb binary",
         )
@@ -123,6 +121,7 @@ def _inspect_sheets(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iter
 
 
 def _inspect(sheet: dict, split_bytes: int) -> dict:
+    """Check every record of a sheet, so that a damaged one gives no rows at all, and cut the sheet into splits."""
     if not (sheet["shp"] and sheet["dbf"]):
         raise Unreadable("the .shp or the .dbf file is missing")
     with io.BufferedReader(_open(sheet["shp"]), 2**20) as shp, _open(sheet["dbf"]) as dbf:
@@ -158,21 +157,29 @@ def _inspect(sheet: dict, split_bytes: int) -> dict:
 
 
 def _read_splits(batches: Iterator[pa.RecordBatch], wanted: list[str]) -> Iterator[pa.RecordBatch]:
-    for split in (split for batch in batches for split in batch.to_pylist()):
-        count, fields = split["n_records"], dict(split["fields"])
-        with _open(split["shp"]) as shp, _open(split["dbf"]) as dbf:
-            shapes = io.BytesIO(shp.read_at(split["shp_bytes"], split["shp_at"]))
-            table = np.frombuffer(dbf.read_at(count * split["record_bytes"], split["dbf_at"]), np.uint8)
-        table = table.reshape(count, -1)
-
-        columns = {
-            "sheet": pa.repeat(split["sheet"], count),
-            "is_latin1": pa.repeat(split["is_latin1"], count),
-            "record_number": np.arange(count, dtype=np.int32) + split["first_record"],
-        }
-        for name in wanted:
-            cells = table[:, slice(*fields.get(name.upper(), (0, 0)))]
-            buffers = [None, pa.py_buffer(np.arange(count + 1, dtype=np.int32) * cells.shape[1]), pa.py_buffer(cells.tobytes())]
-            columns[name] = pa.Array.from_buffers(pa.binary(), count, buffers)
-        columns["geometry_wkb"] = pa.array([read_shape(shapes, split["shp_bytes"]) for _ in range(count)], pa.binary())
-        yield pa.record_batch(columns).filter(pa.array(table[:, 0] != ord(_DELETED)))
+    for batch in batches:
+        for split in batch.to_pylist():
+            yield _read_split(split, wanted)
+
+
+def _read_split(split: dict, wanted: list[str]) -> pa.RecordBatch:
+    count, fields = split["n_records"], dict(split["fields"])
+    with _open(split["shp"]) as shp, _open(split["dbf"]) as dbf:
+        shapes = io.BytesIO(shp.read_at(split["shp_bytes"], split["shp_at"]))
+        table = np.frombuffer(dbf.read_at(count * split["record_bytes"], split["dbf_at"]), np.uint8).reshape(count, -1)
+
+    columns = {
+        "sheet": pa.repeat(split["sheet"], count),
+        "is_latin1": pa.repeat(split["is_latin1"], count),
+        "record_number": np.arange(count, dtype=np.int32) + split["first_record"],
+        **{name: _field_bytes(table, *fields.get(name.upper(), (0, 0))) for name in wanted},
+        "geometry_wkb": pa.array([read_shape(shapes, split["shp_bytes"]) for _ in range(count)], pa.binary()),
+    }
+    return pa.record_batch(columns).filter(pa.array(table[:, 0] != ord(_DELETED)))
+
+
+def _field_bytes(table: np.ndarray, start: int, stop: int) -> pa.Array:
+    """The same range of bytes from every record of an attribute table."""
+    offsets = np.arange(len(table) + 1, dtype=np.int32) * (stop - start)
+    cells = table[:, start:stop].tobytes()
+    return pa.Array.from_buffers(pa.binary(), len(table), [None, pa.py_buffer(offsets), pa.py_buffer(cells)])

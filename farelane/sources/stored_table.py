@@ -14,6 +14,7 @@ the folders that a retention job may take. A table has one writer at a time.
 import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,12 @@ from pyspark.sql.types import StructType
 
 from farelane.sources.files import Folder, literal_path
 
-_VERSION_NAME = re.compile(r"\d{8}-(full|change|append-\w+)")
 # Readers apply the pending changes on every scan, so this many are folded into a new full version.
 MAX_PENDING_CHANGES = 16
 
+_VERSION_NAME = re.compile(r"\d{8}-(full|change|append-\w+)")
+_WRITES_AT_ONCE = 4
+
 
 class StoredTable:
     """The table at ``path``. With a ``name``, the catalog serves its current rows under that name as well."""
@@ -47,16 +50,7 @@ class StoredTable:
         versions = self._live_versions()
         if not versions:
             raise FileNotFoundError(f"No finished write at {self.path}")
-        changes = [version for version in versions if version.endswith("-change")]
-        if not changes:
-            return self._scan(versions).drop("_version")
-
-        changed = self._scan(changes)
-        replaced = changed.where("_replaces is not null").groupBy("_replaces").agg(F.max("_version").alias("_since"))
-        rows = self._scan(versions, changed.drop("_version").schema)
-        rows = rows.where("_is_marker is not true").drop("_is_marker", "_replaces")
-        same_key = [F.col(c).eqNullSafe(F.col("_replaces")[c]) for c in changed.schema["_replaces"].dataType.names]
-        return rows.join(replaced, [*same_key, F.expr("_version < _since")], "left_anti").drop("_version")
+        return self._with_changes_applied(versions) if _changes_among(versions) else self._scan(versions)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema with them."""
@@ -68,19 +62,23 @@ class StoredTable:
         """Put ``rows`` in place of all stored rows that match ``keys``. A key without new rows is deleted."""
         markers = keys.selectExpr("struct(*) as _replaces", "true as _is_marker")
         self._write(rows.unionByName(markers, allowMissingColumns=True), "change")
-        self._fold_if_due()
+        self._compact_if_due()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same ``key``."""
         self._write(rows.withColumns({"_replaces": F.struct(*key), "_is_marker": F.lit(False)}), "change")
-        self._fold_if_due()
+        self._compact_if_due()
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Add ``rows``, unless a write with this token (letters and digits) has finished before."""
         kind = f"append-{token}"
         if not any(version.endswith(f"-{kind}") and self._is_finished(version) for version in self._versions()):
             self._write(rows, kind)
-            self._fold_if_due()
+            self._compact_if_due()
+
+    def compact(self) -> None:
+        """Write the current rows as a full version, so that readers have no changes left to apply."""
+        self.overwrite(self.read())
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will use."""
@@ -103,20 +101,35 @@ class StoredTable:
         return live[::-1]
 
     def _scan(self, versions: list[str], schema: StructType | None = None) -> DataFrame:
-        rows = self.spark.read.load([literal_path(f"{self.path}/{v}") for v in versions], "parquet", schema)
-        folder_name = F.substring_index("_metadata.file_path", "/", -2)
-        return rows.withColumn("_version", F.substring_index(folder_name, "-", 1))
+        return self.spark.read.load([literal_path(f"{self.path}/{version}") for version in versions], "parquet", schema)
+
+    def _with_changes_applied(self, versions: list[str]) -> DataFrame:
+        changes = _changes_among(versions)
+        schema = self._scan(changes[-1:]).schema
+        layers = {
+            version: self._scan([version], schema).withColumn("_age", F.lit(age))
+            for age, version in enumerate(reversed(versions))
+        }
+        rows = reduce(DataFrame.union, layers.values()).where("_is_marker is not true").drop("_is_marker", "_replaces")
+
+        keys = reduce(DataFrame.union, map(layers.get, changes)).where("_replaces is not null")
+        replaced = keys.groupBy("_replaces").agg(F.min("_age").alias("_age_of_change"))
+        same_key = [F.col(name).eqNullSafe(F.col("_replaces")[name]) for name in schema["_replaces"].dataType.names]
+        still_valid = rows.where("_age > 0").join(replaced, [*same_key, F.expr("_age > _age_of_change")], "left_anti")
+        return still_valid.union(rows.where("_age = 0")).drop("_age")
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         number = max((int(version[:8]) for version in self._versions()), default=0) + 1
-        location = f"{self.path}/{number:08d}-{kind}"
-        rows.write.parquet(location)
-        return location
+        version = f"{number:08d}-{kind}"
+        rows.write.parquet(f"{self.path}/{version}")
+        if not self._is_finished(version):
+            raise OSError("No _SUCCESS was written: set mapreduce.fileoutputcommitter.marksuccessfuljobs to true")
+        return f"{self.path}/{version}"
 
-    def _fold_if_due(self) -> None:
+    def _compact_if_due(self) -> None:
         # A catalog entry points at one folder, so a named table can't leave anything pending.
-        if self.name or sum(v.endswith("-change") for v in self._live_versions()) >= MAX_PENDING_CHANGES:
-            self.overwrite(self.read())
+        if self.name or len(_changes_among(self._live_versions())) >= MAX_PENDING_CHANGES:
+            self.compact()
 
     def _publish(self, location: str, schema: StructType) -> None:
         """Point the catalog at a finished folder: in one step if the schema stays, otherwise by a new entry."""
@@ -131,17 +144,18 @@ class StoredTable:
         spark.catalog.createTable(self.name, location, "parquet", schema)
 
 
-def store_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Overwrite ``<folder>/<name>`` with each frame, and return scans of what was stored.
-
-    The writes run side by side, since none of a report's small tables fills a cluster.
-    """
+def store_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
+    """Overwrite ``<folder>/<name>`` with each frame. The writes overlap, since no small table fills a cluster."""
 
     @inheritable_thread_target(spark)
-    def store(name: str) -> DataFrame:
+    def store(name: str) -> StoredTable:
         table = StoredTable(spark, f"{folder}/{name}")
         table.overwrite(tables[name])
-        return table.read()
+        return table
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
         return dict(zip(tables, pool.map(store, tables)))
+
+
+def _changes_among(versions: list[str]) -> list[str]:
+    return [version for version in versions if version.endswith("-change")]

@@ -37,7 +37,9 @@ def route_changes_writer(
     return keep_current(routes, changes, lambda rows, _: changes.upsert(rows, ["route_group", "route_id"]))
 
 
-def latest_revisions_writer(source: str, latest: StoredTable, files_per_batch: int = FILES_PER_BATCH) -> DataStreamWriter:
+def latest_revisions_writer(
+    source: str, latest: StoredTable, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamWriter:
     """Keep each route-day's latest revision and its number of revisions current."""
     usable, _ = split_revisions(read_stream(latest.spark, source, "ridership_revisions", files_per_batch))
     newest = F.max_by(F.struct("revision_id", "riders", "is_fare_free"), F.struct(*LATEST_LAST))
@@ -50,7 +52,9 @@ def latest_revisions_writer(source: str, latest: StoredTable, files_per_batch: i
     return keep_current(route_days, latest, lambda rows, _: latest.upsert(rows, ROUTE_DAY))
 
 
-def rejected_revisions_writer(source: str, rejects: StoredTable, files_per_batch: int = FILES_PER_BATCH) -> DataStreamWriter:
+def rejected_revisions_writer(
+    source: str, rejects: StoredTable, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamWriter:
     """Set aside the revisions that name no route or no date. Run it beside `latest_revisions_writer`."""
     _, unusable = split_revisions(read_stream(rejects.spark, source, "ridership_revisions", files_per_batch))
     return keep_current(unusable, rejects, lambda rows, batch_id: rejects.append_once(rows, f"batch{batch_id}"))

@@ -17,4 +17,5 @@ def keep_current(changes: DataFrame, table: StoredTable, write: Callable[[DataFr
     Progress and state are saved inside the table's folder, so a restart resumes where the table stands. Spark repeats
     a batch that a stop interrupted; ``write`` must then leave the same table.
     """
-    return changes.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/progress").foreachBatch(write)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/progress")
+    return writer.foreachBatch(write)
