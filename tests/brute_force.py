@@ -87,7 +87,7 @@ def csv_records(text: str, fields) -> tuple[list[tuple], int]:
     """A file's good records, and the number of its bad ones."""
     records, n_bad = [], 0
     try:
-        for record in csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), strict=True):
+        for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), strict=True):
             records += [record] if record else []
     except csv.Error:
         n_bad += bool(records)

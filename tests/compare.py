@@ -10,15 +10,19 @@ from farelane.plans.definitions import sql_definition
 from farelane.sources.tables import SCHEMAS, table_path
 
 
-def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9, slack: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9, slack: float = 1e-9
+) -> None:
     """Floats may differ by ``tolerance`` of their size or by ``slack``; all else must be equal."""
+
+    def is_same(a, b) -> bool:
+        if isinstance(a, float) and b is not None:
+            return math.isclose(a, b, rel_tol=tolerance, abs_tol=slack) or (math.isnan(a) and math.isnan(b))
+        return a == b
+
     actual, expected = _sorted(actual.collect() if isinstance(actual, DataFrame) else actual), _sorted(expected)
     for got, wanted in zip(actual, expected):
-        same = (
-            math.isclose(a, b, rel_tol=tolerance, abs_tol=slack) if isinstance(a, float) and b is not None else a == b
-            for a, b in zip(got, wanted, strict=True)
-        )
-        assert all(same), f"{got} != {wanted}"
+        assert all(is_same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
 
 

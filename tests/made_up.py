@@ -103,7 +103,8 @@ def odd_links(dice: random.Random) -> list[dict]:
 def odd_updates(dice: random.Random) -> list[dict]:
     messages = []
     for update_id in dice.sample(range(1000), 90):
-        change, link_id = dice.choice(["ADD", "CHANGE", "DELETE", "delete"]), dice.choice([*range(300, 335), 1001, 1230])
+        change = dice.choice(["ADD", "CHANGE", "DELETE", "delete"])
+        link_id = dice.choice([*range(300, 335), 1001, 1230])
         record = {"link_id": link_id} if change == "DELETE" else random_link(dice, link_id)
         published_at = datetime(2025, 9, 1 + dice.randrange(3))
         messages.append({"update_id": update_id, "change_type": change, "published_at": published_at, **record})
@@ -157,7 +158,8 @@ def odd_players(dice: random.Random) -> list[dict]:
         }
         for _ in range(400)
     ]
-    return [*rows, *dice.sample(rows, 30), {"player_id": 1, "season": "lone"}, {"player_id": 2, "season": SEASONS[0], "pos": "C"}]
+    alone_in_their_groups = [{"player_id": 1, "season": "lone"}, {"player_id": 2, "season": SEASONS[0], "pos": "C"}]
+    return rows + dice.sample(rows, 30) + alone_in_their_groups
 
 
 def odd_tables() -> dict[str, list[dict]]:

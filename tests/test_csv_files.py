@@ -23,8 +23,11 @@ def tiny_splits(spark):
 def test_the_dialect(spark, tmp_path, limit):
     # These files are made up, and damaged on purpose.
     texts = {
-        "plain.csv": 'Name,n,1-2.x\n a ,1,.25\n\n"b,""c""\r\n\r\nd","-2",NA\nName,n,1-2.x\ne,2147483648,1\nf,1,31%\ng,1\n""',
-        "odd name [1]+%20.CSV": '﻿\r\n"n",extra,Name\r\n007,x,"null"\r\n,,\r\n"1,204",,h\r\n',
+        "plain.csv": (
+            'Name,n,1-2.x\n a ,1,.25\n\n"b,""c""\r\n\r\nd","-2",NA\n'
+            'Name,n,1-2.x\ne,2147483648,1\nf,1,31%\ng,1\n""'
+        ),
+        "odd name [1]+%20.CSV": '\ufeff\r\n"n",extra,Name\r\n007,x,"null"\r\n,,\r\n"1,204",,h\r\n',
         "unclosed.csv": 'Name,n\ni,1\nj,"2\nk,3\nl,4\n',
         "header only.csv": "Name,n",
         "empty.csv": "",

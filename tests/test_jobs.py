@@ -6,7 +6,7 @@ from farelane.cli import main
 from farelane.roads.dimension import run_road_dimension
 from farelane.shooting.seasons import SEASONS
 from farelane.sources.stored_table import StoredTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import dbf_bytes, line_wkb, node_position, shp_bytes
 
 FIELDS = {"LINK_ID": 4, "REF_IN_ID": 4, "NREF_IN_ID": 4, "ST_NAME": 12, "DIR_TRAVEL": 3}
@@ -24,7 +24,11 @@ def stored(spark, folder, name: str = ""):
 def test_chains_cross_shapefiles_and_the_first_usable_record_counts(spark, source, tmp_path, caplog):
     a, b, c, d = map(node_position, (1, 2, 3, 4))
     sheets = {
-        "1": [(("01", 1, 2, "Elm St", "F"), [[a, b]]), (("02", 2, 3, "Lost", "F"), None), (("", 7, 8, "", "F"), [[a, d]])],
+        "1": [
+            (("01", 1, 2, "Elm St", "F"), [[a, b]]),
+            (("02", 2, 3, "Lost", "F"), None),
+            (("", 7, 8, "", "F"), [[a, d]]),
+        ],
         "2": [(("01", 1, 2, "Later", "B"), [[a, b]]), (("02", 3, 2, "ELM  ST", "T"), [[c, b]])],
     }
     for name, records in sheets.items():
@@ -40,7 +44,8 @@ def test_chains_cross_shapefiles_and_the_first_usable_record_counts(spark, sourc
         assert line in caplog.text
 
     main(["shapefile-audit", str(source), str(tmp_path / "audit")])
-    assert_same_rows(stored(spark, tmp_path, "audit").selectExpr("n_records", "size(missing_fields)"), [(3, 23), (2, 23)])
+    audit = stored(spark, tmp_path, "audit")
+    assert_same_rows(audit.selectExpr("n_records", "size(missing_fields)"), [(3, 23), (2, 23)])
 
 
 def test_no_usable_link_gives_an_empty_table_with_all_columns(spark, source, tmp_path):
@@ -48,18 +53,27 @@ def test_no_usable_link_gives_an_empty_table_with_all_columns(spark, source, tmp
     assert spark.table("without_links").toPandas().shape == (0, 17)
 
 
+def test_a_named_query_is_stored(spark, data_dir, tmp_path):
+    main(["query", "--name", "season_comparison", data_dir, str(tmp_path)])
+    assert_matches_sql(stored(spark, tmp_path), "season_comparison", data_dir)
+
+
 def test_the_fare_free_study(spark, source, tmp_path):
-    header = "route_id,date,riders,is_fare_free\n"
-    (source / "total-ridership-1.csv").write_text(f"{header}P,2020-01-01,10,0\nQ,2020-01-01,20,0\nGONE,2020-01-01,40,0\n")
-    (source / "total-ridership-2.csv").write_text(f"{header}P,2020-01-02,30,1\nQ,2020-01-02,24,0\nQ,2020-01-02,lots,0\n")
-    (source / "paid-ridership.csv").write_text(f"{header}P,2020-01-01,999,0\n")
+    exports = {
+        "total-ridership-1.csv": "P,2020-01-01,10,0\nQ,2020-01-01,20,0\nGONE,2020-01-01,40,0\n",
+        "total-ridership-2.csv": "P,2020-01-02,30,1\nQ,2020-01-02,24,0\nQ,2020-01-02,lots,0\n",
+        "paid-ridership.csv": "P,2020-01-01,999,0\n",
+    }
+    for name, records in exports.items():
+        (source / name).write_text(f"route_id,date,riders,is_fare_free\n{records}")
 
     main(["fare-free-study", str(source), str(tmp_path), "--start", "2020-01-02", "--routes", "P"])
     assert_same_rows(
         stored(spark, tmp_path, "summary"),
         [("Affected Routes", 10.0, 30.0, 20.0, 20.0, 5.0), ("Non-Affected Routes", 30.0, 24.0, -6.0, 4.0, 1.0)],
     )
-    assert_same_rows(stored(spark, tmp_path, "data_check").select("dataset", "n_rows", "n_columns").distinct(), [("total", 5, 4), ("paid", 1, 4)])
+    shapes = stored(spark, tmp_path, "data_check").select("dataset", "n_rows", "n_columns").distinct()
+    assert_same_rows(shapes, [("total", 5, 4), ("paid", 1, 4)])
     sizes = {"rejected_records": 1, "non_affected_pre_free": 2, "category_means": 4, "daily_series": 4, "tick_dates": 1}
     assert {name: stored(spark, tmp_path, name).count() for name in sizes} == sizes
 
@@ -70,7 +84,7 @@ def test_the_shot_mix_study(spark, source, tmp_path):
         (source / f"{season} league.csv").write_text(rows)
 
     main(["shot-mix-study", str(source), str(tmp_path)])
-    findings = {(measure, subject): figure for measure, subject, figure in stored(spark, tmp_path, "findings").collect()}
+    findings = {(row.measure, row.subject): row.figure for row in stored(spark, tmp_path, "findings").collect()}
     expected = {
         ("3-Pointer", "2023-2024"): 0.4,
         ("Mid-Range", "1996-97"): 0.2,

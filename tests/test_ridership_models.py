@@ -29,18 +29,23 @@ def days_frame(spark, rows: list[tuple[str, int, float]]):
 
 def dummy_regression(rows: list[tuple[str, int, float]]) -> tuple:
     routes, days = sorted({row[0] for row in rows}), sorted({row[1] for row in rows})
-    design = np.array(
-        [[r in DEFAULT_PILOT.routes and d >= 0, *(r == x for x in routes), *(d == x for x in days)] for r, d, _ in rows], float
-    )
+
+    def regressors(route: str, day: int) -> list[bool]:
+        is_treated = route in DEFAULT_PILOT.routes and day >= 0
+        return [is_treated, *(route == each for each in routes), *(day == each for each in days)]
+
+    design = np.array([regressors(route, day) for route, day, _ in rows], float)
     is_determined = bool(rows) and np.linalg.matrix_rank(design) > np.linalg.matrix_rank(design[:, 1:])
     effect = float(np.linalg.lstsq(design, [row[2] for row in rows])[0][0]) if is_determined else None
     return len(rows), len(routes), len(days), effect
 
 
 def test_the_pilot_is_a_parameter_and_categories_are_views(spark, tmp_path):
-    counts = [("X", "2020-01-01", 1, 0), ("X", "2020-01-02", 5, 1), ("A13", "2020-01-01", 7, 0), (None, "2020-01-03", 9, 1)]
+    counts = [("X", "2020-01-01", 1, 0), ("X", "2020-01-02", 5, 1), ("A13", "2020-01-01", 7, 0)]
+    counts.append((None, "2020-01-03", 9, 1))
     rows = [dict(zip(["route_id", "service_date", "riders", "is_fare_free"], row)) for row in counts]
-    ridership.route_period_averages(spark, write_tables(tmp_path, {"total_ridership": rows}), Pilot(date(2020, 1, 2), ("X",)))
+    landed = write_tables(tmp_path, {"total_ridership": rows})
+    ridership.route_period_averages(spark, landed, Pilot(date(2020, 1, 2), ("X",)))
     change = """select route_id, post.avg_ridership - pre.avg_ridership
                 from affected_post_free as post left join affected_pre_free as pre using (route_id)"""
     assert_same_rows(spark.sql(change), [("X", 4.0), (None, None)])
@@ -83,7 +88,8 @@ def test_the_permutation_test_is_close_to_full_enumeration(spark, tables):
 
 
 def test_the_permutation_test_counts_ties_and_ignores_partitioning(spark):
-    rows = spark.createDataFrame([(Decimal(v), v == "0.1") for v in ("0.1", "0.2", "0.2", "0.3")], "v decimal(9,2), t boolean")
+    values = [(Decimal(value), value == "0.1") for value in ("0.1", "0.2", "0.2", "0.3")]
+    rows = spark.createDataFrame(values, "v decimal(9,2), t boolean")
     result = permutation_test(rows, "v", F.col("t")).first()
     assert result.p_value == pytest.approx(0.5, abs=0.01)
     assert permutation_test(rows.repartition(3), "v", F.col("t")).first() == result
@@ -93,7 +99,8 @@ def test_the_counterfactual_covers_every_later_day_of_known_routes(spark, tables
     days = sql_rows("route_days", tables)
     known = {row["route_id"] for row in days if row["day"] < 0}
     predictions = ridership.ridership_counterfactual(spark, tables).collect()
-    expected = [(r["route_id"], r["service_date"], r["riders"]) for r in days if r["day"] >= 0 and r["route_id"] in known]
+    later = [row for row in days if row["day"] >= 0 and row["route_id"] in known]
+    expected = [(row["route_id"], row["service_date"], row["riders"]) for row in later]
     assert_same_rows([row[:3] for row in predictions], expected)
     assert all(0 <= row.predicted < np.inf for row in predictions)
 
@@ -103,7 +110,8 @@ def test_the_counterfactual_beats_route_means_without_seeing_later_days(spark, d
     means = dict(days.where("service_date < '2023-09-24'").groupBy("route_id").avg("riders").collect())
     predictions = inference.counterfactual(days)
     others = [row for row in predictions.collect() if row.route_id not in DEFAULT_PILOT.routes]
-    assert sum(abs(r.riders - r.predicted) for r in others) <= 0.6 * sum(abs(r.riders - means[r.route_id]) for r in others)
+    naive_error = sum(abs(row.riders - means[row.route_id]) for row in others)
+    assert sum(abs(row.riders - row.predicted) for row in others) <= 0.6 * naive_error
 
     tampered = days.withColumn("riders", F.expr("if(service_date < '2023-09-24', riders, 1e6)"))
     assert_same_rows(inference.counterfactual(tampered).drop("riders"), predictions.drop("riders").collect())

@@ -12,8 +12,8 @@ from farelane.roads.classes import CLASSES, predict_classes
 from farelane.roads.links import LINK_ATTRIBUTES, standard_links, usable_links
 from farelane.sources.tables import SCHEMAS, read_table
 from tests.brute_force import wkb_pieces
-from tests.compare import assert_same_rows, sql_rows
-from tests.made_up import line_wkb
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.made_up import line_wkb, write_tables
 
 FEET_PER_METRE = 3937 / 1200
 RADIUS, FLATTENING = 6378137.0, 1 / 298.257222101
@@ -36,7 +36,8 @@ def on_new_jersey_plane(lon: float, lat: float) -> tuple[float, float]:
         - 35 * E2**3 / 3072 * math.sin(6 * phi)
     )
     x = n * (a + (1 - t + c) * a**3 / 6 + (5 - 18 * t + t**2 + 72 * c - 58 * second) * a**5 / 120)
-    rise = a**2 / 2 + (5 - t + 9 * c + 4 * c**2) * a**4 / 24 + (61 - 58 * t + t**2 + 600 * c - 330 * second) * a**6 / 720
+    rise = a**2 / 2 + (5 - t + 9 * c + 4 * c**2) * a**4 / 24
+    rise += (61 - 58 * t + t**2 + 600 * c - 330 * second) * a**6 / 720
     return 0.9999 * FEET_PER_METRE * x, 0.9999 * FEET_PER_METRE * (meridian + n * math.tan(phi) * rise)
 
 
@@ -60,7 +61,8 @@ def county_shapes(spark, data_dir: str) -> list[tuple[str, list]]:
     return [
         (str(row.link_id), [[tuple(map(float, p.split())) for p in piece.split(",")] for piece in pieces])
         for row in rows
-        if row.shape_wkt.count("(") == row.shape_wkt.count(")") and (pieces := re.findall(r"\(([^()]+)\)", row.shape_wkt))
+        if row.shape_wkt.count("(") == row.shape_wkt.count(")")
+        if (pieces := re.findall(r"\(([^()]+)\)", row.shape_wkt))
     ]
 
 
@@ -98,6 +100,13 @@ def test_reprojected_links_project_back_onto_their_source(spark, data_dir):
             assert all(math.dist(on_long_island_plane(*a), b) < 1e-4 for a, b in zip(piece, source, strict=True))
 
 
+def test_the_county_dimension_is_that_of_its_reprojected_links(spark, data_dir, tmp_path):
+    ids = [F.col(name).cast("bigint") for name in ("link_id", "ref_in_id", "nref_in_id")]
+    links = roads.links_reprojected(spark, data_dir).select(*ids, "st_name", "dir_travel", "geometry_wkb")
+    landed = write_tables(tmp_path, {"road_links": [row.asDict() for row in links.collect()]})
+    assert_matches_sql(roads.county_road_dimension(spark, data_dir), "road_dimension", landed, slack=1e-6)
+
+
 def test_both_sources_measure_alike_on_any_nearby_plane(spark, data_dir):
     expected = {("county_links", link_id, length(pieces)) for link_id, pieces in county_shapes(spark, data_dir)}
     expected |= {("road_links", row["link_id"], row["length_ft"]) for row in sql_rows("link_lengths", data_dir)}
@@ -120,7 +129,8 @@ def test_approximate_counts_are_within_five_percent(spark, request, source):
 
 def test_predicted_classes_beat_the_commonest_class_on_held_out_links(spark, data_dir, caplog):
     caplog.set_level(logging.INFO, "farelane")
-    raw, predicted = read_table(spark, data_dir, "road_links"), roads.functional_class_imputation(spark, data_dir).collect()
+    raw = read_table(spark, data_dir, "road_links")
+    predicted = roads.functional_class_imputation(spark, data_dir).collect()
     assert_same_rows(raw.select("link_id", "func_class").distinct(), [row[:2] for row in predicted])
     assert {row.predicted_class for row in predicted} <= set(CLASSES)
     labelled = [row for row in predicted if row.func_class in CLASSES]

@@ -71,7 +71,11 @@ def test_chains_of_hand_made_streets(spark):
 
 
 def test_rules_change_the_choice_at_a_fork(spark):
-    fork = [link(1, 1, 2, None, func_class="5"), link(2, 2, 3, None, func_class="4"), link(3, 2, 9, None, func_class="5")]
+    fork = [
+        link(1, 1, 2, None, func_class="5"),
+        link(2, 2, 3, None, func_class="4"),
+        link(3, 2, 9, None, func_class="5"),
+    ]
     assert set(walked(spark, fork)) == {"1F 2F", "3F"}
     assert set(walked(spark, fork, ChainRules(turn_limit=100))) == {"1F 3F", "2F"}
     assert set(walked(spark, fork, ChainRules(turn_limit=100, prefer_same_class=False))) == {"1F 2F", "3F"}

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -44,7 +44,8 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, tables):
         if n_rows >= 30:
             assert std_error == pytest.approx(error, rel=0.15)
             assert (low, high) == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=0.6 * error)
-    assert_same_rows(inference.three_point_intervals(read_table(spark, tables, "player_shooting").repartition(7)), result)
+    shuffled = read_table(spark, tables, "player_shooting").repartition(7)
+    assert_same_rows(inference.three_point_intervals(shuffled), result)
 
 
 def test_styles_are_a_good_k_means_solution(spark, tables, tmp_path):
@@ -64,6 +65,10 @@ def test_styles_are_a_good_k_means_solution(spark, tables, tmp_path):
     assert_same_rows(season_totals, {(row.season, 1.0) for row in styles})
     assert_same_rows(inference.player_styles(players.repartition(7)), styles)
 
+    in_season, in_style = Counter(row.season for row in styles), Counter((row.season, row.style) for row in styles)
+    shares = [(season, style, count, count / in_season[season]) for (season, style), count in in_style.items()]
+    assert_same_rows(shooting.player_style_shares(spark, tables), shares)
+
 
 @pytest.mark.parametrize("places", [[0, 1e-9, 2e-9, 3e-9, 1e6], [0, 1, 2], [4]])
 def test_every_cluster_is_used_if_the_points_allow_it(spark, places):
@@ -82,7 +87,8 @@ def test_models_of_no_rows(spark, empty_dir):
     [([2000, 2004, 2009], False), ([2009, 2011, 2015], False), ([2000, 2015], False), ([2000, 2009, 2015], True)],
 )
 def test_the_trend_needs_three_years_around_the_break(spark, years, is_determined):
-    rows = [{"player_id": 1, "season": f"{y}-x", "pct_3p": 0.3 + 0.01 * (y - 2009) + 0.02 * max(y - 2009, 0)} for y in years]
+    shares = {year: 0.3 + 0.01 * (year - 2009) + 0.02 * max(year - 2009, 0) for year in years}
+    rows = [{"player_id": 1, "season": f"{year}-x", "pct_3p": share} for year, share in shares.items()]
     fits = inference.trend_regression(spark.createDataFrame(rows * 2, SCHEMAS["player_shooting"]))
     three, flat = ((0.3, 0.01, 0.02, 1.0), (0.0, 0.0, 0.0, None)) if is_determined else [(None,) * 4] * 2
     assert_same_rows(fits.drop("n_rows"), [("3-Pointer", *three), ("Mid-Range", *flat), ("Short-Range", *flat)])

@@ -5,18 +5,18 @@ from importlib.resources import files
 import pytest
 
 from farelane.plans import ridership, roads, shooting
+from farelane.plans.catalog import named_queries
 from tests.compare import assert_matches_sql
 
-DEFINED = sorted(path.name.removesuffix(".sql") for path in (files("farelane.plans") / "sql").iterdir())
-QUERIES = [getattr(module, name) for module in (ridership, shooting, roads) for name in DEFINED if name in vars(module)]
-QUERIES = [query for query in QUERIES if query.__module__.startswith("farelane.plans")]
+DEFINED = {path.name.removesuffix(".sql") for path in (files("farelane.plans") / "sql").iterdir()}
+QUERIES = [query for name, query in named_queries().items() if name in DEFINED]
 # Lengths are differences of coordinates near 10^7 feet, so two right formulas agree to about 10^-8 feet a link.
 # Shifts are rounded to nine decimals, where a half may fall either way.
 SLACK = {roads.__name__: 1e-6, ridership.__name__: 1e-9, shooting.__name__: 1.5e-9}
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, request, tables, query):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, folder), query.__name__, folder, SLACK[query.__module__])

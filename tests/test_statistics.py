@@ -51,7 +51,8 @@ def test_welch_needs_two_values_a_side_and_some_spread(spark):
 
 def test_rounded_means_are_exact(spark):
     groups = [[201] + [0] * 199, [-201] + [0] * 199, [2**63 - 1] * 3 + [1], [-(2**63)] * 2, [1] * 999 + [0], [1, -2, 0]]
-    rows = spark.createDataFrame([(n, x) for n, group in enumerate([*groups, [None]]) for x in group], "n int, x bigint")
+    values = [(n, x) for n, group in enumerate([*groups, [None]]) for x in group]
+    rows = spark.createDataFrame(values, "n int, x bigint")
     expected = [(n, (Decimal(sum(g)) / len(g)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for n, g in enumerate(groups)]
     means = rows.groupBy("n").agg(mean_to_cents(exact_sum(F.col("x")), F.count("x")))
     assert_same_rows(means, [*expected, (len(groups), None)])
@@ -71,7 +72,8 @@ def test_rows_are_numbered_across_buckets(spark, many_partitions):
 
 
 def test_the_summary_check_takes_any_table(spark):
-    rows = spark.sql("values (double('NaN'), date '2020-01-01'), (null, date '2020-01-01'), (2D, null) as t(`3-10.x`, value)")
+    values = "(double('NaN'), date '2020-01-01'), (null, date '2020-01-01'), (2D, null)"
+    rows = spark.sql(f"values {values} as t(`3-10.x`, value)")
     assert_same_rows(
         summary_check(rows),
         [("3-10.x", 2, 3, 1, 2, 2.0, None, *[2.0] * 5, 0.0), ("value", 2, 3, 1, 1, *[None] * 8)],
@@ -79,4 +81,5 @@ def test_the_summary_check_takes_any_table(spark):
 
 
 def test_renaming_keeps_unmapped_columns_and_skips_absent_front_ones(spark):
-    assert rename_and_order(spark.sql("select 1 a, 2 b, 3 c"), {"c": "z", "q": "r"}, ["r", "z"]).columns == ["z", "a", "b"]
+    renamed = rename_and_order(spark.sql("select 1 a, 2 b, 3 c"), {"c": "z", "q": "r"}, ["r", "z"])
+    assert renamed.columns == ["z", "a", "b"]

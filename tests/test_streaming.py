@@ -63,7 +63,8 @@ def test_a_stream_ends_where_the_batch_query_does(odd_dir, arrivals, table, sour
 
 def test_revisions_without_route_or_date_are_set_aside_once(spark, odd_dir, arrivals, table):
     replay(odd_dir, "ridership_revisions", arrivals, table, ridership.rejected_revisions_writer)
-    expected = read_table(spark, odd_dir, "ridership_revisions").where("route_id is null or service_date is null").collect()
+    revisions = read_table(spark, odd_dir, "ridership_revisions")
+    expected = revisions.where("route_id is null or service_date is null").collect()
     assert expected
     assert_same_rows(table.read(), expected)
 
