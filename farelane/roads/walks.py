@@ -9,6 +9,7 @@ import hashlib
 from collections.abc import Iterator, Sequence
 from enum import IntEnum
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,11 +64,12 @@ def _walk_block(block: pa.RecordBatch, columns: list[str]) -> Iterator[pa.Record
     heads, kind_at = _heads(graph, edges["name_norm"], is_inlet[:-1])
     last_id = None
     for paths in graph.follow(heads):
-        ids, kinds = _chain_ids(edges, paths), kind_at[paths.heads]
+        is_leg = is_inlet[paths.heads] | np.asarray(exits.take(paths.tails).is_valid())
+        ids = pc.if_else(is_leg, edges["edge"].take(paths.heads), _chain_ids(edges, paths))
         # The two ways of a link are neighbours in the order of edges.
-        kinds[[this == last for this, last in zip(ids, [last_id, *ids])]], last_id = Kind.TWIN, ids[-1]
-        kinds[is_inlet[paths.heads] | np.asarray(exits.take(paths.tails).is_valid())] = Kind.LEG
-        ids = pc.if_else(kinds == Kind.LEG, edges["edge"].take(paths.heads), pa.array(ids))
+        is_twin = [this == last for last, this in pairwise([last_id, *ids.to_pylist()])]
+        kinds = np.select([is_leg, is_twin], [Kind.LEG, Kind.TWIN], kind_at[paths.heads]).astype(np.int32)
+        last_id = ids[-1].as_py()
 
         path = np.arange(len(ids)).repeat(np.diff(paths.bounds))
         walks = {
@@ -88,15 +90,15 @@ def _heads(graph: BlockPaths, names: pa.Array, is_inlet: np.ndarray) -> tuple[np
     of_closed_streets = rings[~np.isin(street[rings], street[unpicked[~is_inlet[unpicked]]])]
     _, first_of_street = np.unique(street[of_closed_streets], return_index=True)
 
-    kinds = np.full(len(street), Kind.OPEN, np.int32)
+    kinds = np.full(len(street), Kind.OPEN)
     kinds[cycles] = Kind.ENTERED_CYCLE
     kinds[rings] = Kind.OTHER_RING
     kinds[of_closed_streets[first_of_street]] = Kind.FIRST_RING
     return np.concatenate([unpicked, cycles]), kinds
 
 
-def _chain_ids(edges: pa.RecordBatch, paths: Paths) -> list[str]:
+def _chain_ids(edges: pa.RecordBatch, paths: Paths) -> pa.Array:
     link_ids = pc.binary_slice(edges["edge"].cast(pa.binary()), 0, -2).take(paths.members)
     links = pc.binary_join(pa.ListArray.from_arrays(paths.bounds, link_ids), b"-")
     texts = pc.binary_join_element_wise(edges["from_node"].take(paths.heads).cast(pa.binary()), links, b"-")
-    return [hashlib.sha256(text).hexdigest() for text in texts.to_pylist()]
+    return pa.array([hashlib.sha256(text).hexdigest() for text in texts.to_pylist()])

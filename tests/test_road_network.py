@@ -15,7 +15,7 @@ from farelane.roads.rules import DEFAULT_RULES, ChainRules, WorkSizes
 from farelane.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.made_up import line_wkb, link, street
+from tests.made_up import line_wkb, link, node_position, street
 
 
 @pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
@@ -42,9 +42,10 @@ def network_of(spark, links: list[dict] | str, **settings) -> RoadNetwork:
     return RoadNetwork(standard_links(spark.createDataFrame(links, SCHEMAS["road_links"])), **settings)
 
 
-def walked(spark, links: list[dict], rules: ChainRules = DEFAULT_RULES) -> dict[str, str]:
+def walked(spark, links: list[dict], rules: ChainRules = DEFAULT_RULES, **settings) -> dict[str, str]:
     """Each chain's edges as one text, with the chain's id."""
-    rows = network_of(spark, links, rules=rules).chains("link_id", "dir_code").orderBy("chain_id", "seq").collect()
+    network = network_of(spark, links, rules=rules, **settings)
+    rows = network.chains("link_id", "dir_code").orderBy("chain_id", "seq").collect()
     return {
         " ".join(row.link_id + row.dir_code for row in group): chain_id
         for chain_id, group in groupby(rows, key=lambda row: row.chain_id)
@@ -107,6 +108,12 @@ def test_seeds_and_cycles_stitched_from_small_zones(spark, odd_dir):
     assert_same_rows(network.cycles(), expected_cycles(odd_dir), slack=1e-6)
 
 
+def test_both_ways_of_a_loop_stay_if_only_one_goes_on_in_another_zone(spark):
+    loop = link(1, 2, 2, None, "B", geometry_wkb=line_wkb([node_position(1), node_position(2)]))
+    chains = walked(spark, [loop, link(2, 2, 3, None)], sizes=WorkSizes(street_links=0, zone_digits=0))
+    assert set(chains) == {"1F 2F", "1T"}
+
+
 def test_hubs_choose_the_same_successors_as_pairing_would(spark):
     dice, links, centre = random.Random(3), [], (-74.0, 0.0)
     for link_id in range(900):
