@@ -22,7 +22,10 @@ def store_counts(table: StoredTable, counts: DataFrame) -> None:
 
 
 def merge_revisions(table: StoredTable, revisions: DataFrame, rejects: StoredTable) -> None:
-    """Put each route-day's latest revision in place of all its stored rows. Merging again changes nothing."""
+    """Put each route-day's latest revision in place of all its stored rows. Merging again changes nothing.
+
+    The table doesn't record when its rows were revised, so pass all revisions of the route-days that are to change.
+    """
     usable, unusable = split_revisions(revisions)
     rejects.overwrite(unusable)
     latest = last_per_key(usable, ROUTE_DAY, LATEST_LAST)

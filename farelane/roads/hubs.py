@@ -1,4 +1,4 @@
-"""Successors at junctions too large for pairing every arriving edge with every leaving one.
+"""Successors at junctions too large for comparing every arriving edge with every leaving one.
 
 Such a hub is usually a placeholder node id shared by a great many links. Its leaving edges are grouped into sectors of
 the compass. Each arriving edge keeps only the sectors that could hold its smallest turn, and looks at these again at
@@ -18,7 +18,8 @@ from farelane.operators.keyed import join_group_figures
 from farelane.roads.rules import TURN_DIGITS
 from farelane.sources.scratch import materialize_observing
 
-_JUNCTION = ["to_node", "name_norm"]
+# Edges are searched once among all that leave a junction, and once among those of their own class.
+_POOL = ["to_node", "name_norm", "pool"]
 _SECTORS_PER_SECTOR = 16
 
 
@@ -28,42 +29,40 @@ def turn_rank(turn: Column) -> Column:
 
 
 def shortlist(arriving: DataFrame, leaving: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
-    """Pair each arriving edge with a few leaving ones, as ``option``.
+    """Pair each arriving ``edge`` with a few leaving ones, as ``option``.
 
     Among them are its best of any class and its best of its own class, without a limit and under each of the limits.
     """
-    leaving = _in_pools(leaving, "option.func_class")
-    searching = _in_pools(arriving, "func_class").withColumn("parent", F.lit(0).cast("bigint"))
+    leaving, searcher = _in_pools(leaving, "option.func_class"), [*_POOL, "edge", "from_node", "bearing_deg"]
+    # ``assured`` is the rank of a turn that the edge is known to have on offer.
+    searching = _in_pools(arriving, "func_class").selectExpr(*searcher, "0L as parent", "double('inf') as assured")
     found = []
     for depth in count(1):
-        options = join_group_figures(searching, _sectors(leaving, depth), [*_JUNCTION, "pool", "parent"])
-        options, seen = materialize_observing(
-            _promising(options, turn_limits), "sectors", settled=F.count_if("is_settled")
-        )
-        found.append(options.where("is_settled").select(*arriving.columns, "option"))
+        sectors = join_group_figures(searching, _sectors(leaving, depth), [*_POOL, "parent"])
+        sectors = _promising(sectors, turn_limits).select(*searcher, "sector", "assured", "option", "is_settled")
+        sectors, seen = materialize_observing(sectors, "sectors", settled=F.count_if("is_settled"))
+        found.append(sectors.where("is_settled").select("edge", "option"))
         if seen["settled"] == seen["n_rows"]:
             return reduce(DataFrame.union, found)
-        searching = options.where("not is_settled").selectExpr(*arriving.columns, "pool", "sector as parent")
+        searching = sectors.where("not is_settled").selectExpr(*searcher, "sector as parent", "assured")
 
 
 def _in_pools(edges: DataFrame, func_class: str) -> DataFrame:
-    """Each edge once in the pool of all classes and, if it has a class, once in the pool of that."""
     return edges.withColumn("pool", F.expr(f"explode(array_compact(array('all', 'class ' || {func_class})))"))
 
 
 def _sectors(leaving: DataFrame, depth: int) -> DataFrame:
-    """Each occupied sector's range of bearings and its two best edges to different nodes: one is no U-turn."""
+    """Each occupied sector's two outermost edges, and its two best edges to different nodes: one is no U-turn."""
 
     def sector_at(depth: int) -> str:
         # Scaling by powers of two is exact, so sectors nest and at last tell any two bearings apart.
         return f"floor(option.bearing_deg / 512 * {_SECTORS_PER_SECTOR**depth}D)"
 
-    key = [*_JUNCTION, "pool", "parent", "sector"]
+    key = [*_POOL, "parent", "sector"]
     placed = leaving.selectExpr("*", f"{sector_at(depth - 1)} as parent", f"{sector_at(depth)} as sector")
+    heading = F.struct("option.bearing_deg", "option.to_node")
     sectors = placed.groupBy(*key).agg(
-        F.min("option.bearing_deg").alias("low"),
-        F.max("option.bearing_deg").alias("high"),
-        F.min("option").alias("best"),
+        F.min(heading).alias("low"), F.max(heading).alias("high"), F.min("option").alias("best")
     )
     return (
         join_group_figures(placed, sectors, key)
@@ -72,21 +71,23 @@ def _sectors(leaving: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _promising(options: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
+def _promising(sectors: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
     """Keep the sectors that may hold an edge's smallest turn, and mark those that need no closer look."""
-    heading = F.col("bearing_deg")
-    at_ends = [turn_angle(heading, F.col(end)) for end in ("low", "high")]
-    holds_opposite = F.expr("(abs(bearing_deg - low) < 180) != (abs(bearing_deg - high) < 180)")
-    least = F.when(F.expr("bearing_deg between low and high"), 0.0).otherwise(F.least(*at_ends))
-    most = F.when(holds_opposite, 180.0).otherwise(F.greatest(*at_ends))
+    to_end = {end: turn_angle(F.col("bearing_deg"), F.col(f"{end}.bearing_deg")) for end in ("low", "high")}
+    holds_ahead = F.expr("bearing_deg between low.bearing_deg and high.bearing_deg")
+    holds_behind = F.expr("(abs(bearing_deg - low.bearing_deg) < 180) != (abs(bearing_deg - high.bearing_deg) < 180)")
+    least = F.when(holds_ahead, 0.0).otherwise(F.least(*to_end.values()))
+    most = F.when(holds_behind, 180.0).otherwise(F.greatest(*to_end.values()))
+    on_offer = F.least(most, *(F.when(F.expr(f"{end}.to_node != from_node"), turn) for end, turn in to_end.items()))
+
+    is_in_reach = turn_rank(F.col("least")) <= F.col("assured")
     limits = F.lit([float(limit) for limit in turn_limits])
-    holds_limit = F.exists(limits, lambda limit: (least <= limit) & (limit < most))
+    holds_limit = F.exists(limits, lambda limit: (F.col("least") <= limit) & (limit < F.col("most")))
     return (
-        options.withColumn("option", F.expr("if(best.to_node != from_node, best, runner_up)"))
-        .where("option is not null")
-        .withColumns({"least": turn_rank(least), "most": turn_rank(most)})
-        .withColumn("assured", F.min("most").over(Window.partitionBy("edge", "pool")))
-        .where("least <= assured")
-        .withColumn("is_settled", F.expr("least = most") & ~holds_limit)
-        .drop("best", "runner_up")
+        sectors.withColumns({"least": least, "most": most, "on_offer": turn_rank(on_offer)})
+        .withColumn("option", F.expr("if(best.to_node != from_node, best, runner_up)"))
+        .where(F.isnotnull("option") & is_in_reach)
+        .withColumn("assured", F.min("on_offer").over(Window.partitionBy("edge", "pool")))
+        .where(is_in_reach)
+        .withColumn("is_settled", (turn_rank(F.col("least")) == turn_rank(F.col("most"))) & ~holds_limit)
     )

@@ -124,7 +124,7 @@ def _with_shortlist(ways: DataFrame, turn_limits: Sequence[float]) -> DataFrame:
     spokes = materialize(ways.dropDuplicates(["edge"]), "spokes")
     arriving = spokes.where("is_allowed")
     leaving = spokes.where("back is not null").selectExpr("to_node", "name_norm", "back as option")
-    found = shortlist(arriving.select(*_NEEDED_FOR_CHOICE), leaving, turn_limits)
+    found = shortlist(arriving, leaving, turn_limits)
     return arriving.join(found.groupBy("edge").agg(F.collect_list("option").alias("options")), "edge", "left")
 
 

@@ -29,7 +29,10 @@ def new_records(latest: DataFrame) -> DataFrame:
 
 
 def merge_updates(link_table: StoredTable, updates: DataFrame) -> None:
-    """Insert, replace and delete stored links. Merging the same messages again changes nothing."""
+    """Insert, replace and delete stored links. Merging the same messages again changes nothing.
+
+    The table doesn't record when its rows were published, so pass all messages of the links that are to change.
+    """
     latest = latest_updates(updates)
     link_table.replace(latest.select("link_id"), new_records(latest))
 

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from farelane.operators.keyed import join_group_figures
 from farelane.operators.ordered import running_total
-from farelane.sources.files import list_files, literal_path
+from farelane.sources.files import follow_files, list_files, literal_path
 from farelane.sources.scratch import materialize, materialize_observing
 from farelane.sources.stored_table import StoredTable
 
-CSV_PATTERN = "*.[cC][sS][vV]"
 # The spellings of a missing value, quoted or not.
 NULL_WORDS = ("", "NA", "N/A", "NaN", "NULL", "null")
 # A larger file is read line by line, by many tasks.
 WHOLE_FILE_BYTES = 8 * 2**20
 
+_CSV_PATTERN = "*.[cC][sS][vV]"
 _INTEGER = r"\A-?\d++\z"
 _VALID_TEXT = {"int": _INTEGER, "bigint": _INTEGER, "double": r"\A-?(?:\d++\.?\d*+|\.\d++)\z"}
 _RECORD = r'(?:"[^"]*+"?|[^"\r\n]++|\r(?!\n|\z))++'
@@ -62,22 +62,39 @@ def file_name() -> Column:
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], fields: Sequence[CsvField], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, fields: Sequence[CsvField], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Every record after each file's first: its ``file``, the declared columns, and what is wrong with it.
 
     ``problem`` is 'unclosed_quote', 'field_count' or 'bad_<column>', and ``record`` then holds the text as it came.
     Both are null for a good record. Declared columns that a file lacks are null; its other columns are dropped.
     """
-    files, is_small = list_files(spark, paths, CSV_PATTERN), F.col("length") <= whole_file_bytes
-    records = _records_of_small_files(files.where(is_small), fields)
+    return parse_csv(_with_small_contents(list_files(spark, folder, _CSV_PATTERN), whole_file_bytes), fields)
+
+
+def follow_csv(
+    spark: SparkSession, folder: str, files_per_batch: int, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A stream of the CSV files that arrive in a folder. Pass each batch of it to `parse_csv`."""
+    return _with_small_contents(follow_files(spark, folder, _CSV_PATTERN, files_per_batch), whole_file_bytes)
+
+
+def parse_csv(files: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
+    """`read_csv` for rows of a ``path`` and its ``content``. A file that ``is_large`` is read from its path."""
+    records = _records_of_small_files(files.where("not is_large"), fields)
     # The text reader takes its files as a list. These are some of the paths that Spark has just listed, not their rows.
-    large_files = [literal_path(row.path) for row in files.where(~is_small).select("path").collect()]
+    large_files = [literal_path(row.path) for row in files.where("is_large").select("path").collect()]
     if large_files:
-        records = records.unionByName(_records_of_large_files(spark, large_files, fields))
+        records = records.unionByName(_records_of_large_files(files.sparkSession, large_files, fields))
     return _typed(records, fields)
 
 
+def _with_small_contents(files: DataFrame, whole_file_bytes: int) -> DataFrame:
+    """A filter on the length reaches the scan, so the content of a large file is never loaded."""
+    small = files.where(F.col("length") <= whole_file_bytes).selectExpr("path", "false as is_large", "content")
+    return small.union(files.where(F.col("length") > whole_file_bytes).selectExpr("path", "true", "null"))
+
+
 def _records_of_small_files(files: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
     text = F.expr("string(if(startswith(content, X'EFBBBF'), substring(content, 4), content))")
     return (

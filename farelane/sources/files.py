@@ -15,9 +15,9 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
 
 
-def list_files(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
-    """The non-empty files under ``paths`` as ``path``, ``length`` and ``content``; content is only read if used."""
-    return spark.read.load(paths, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The non-empty files under ``folder`` as ``path``, ``length`` and ``content``; content is only read if used."""
+    return spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
 def follow_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:

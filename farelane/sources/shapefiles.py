@@ -49,16 +49,18 @@ class ShapefileFolder:
             F.regexp_replace("path", r"\.\w+\z", "").alias("sheet"),
             F.lower(F.substring_index("path", ".", -1)).alias("extension"),
         )
+        # These rows are tiny but each stands for a whole file, so their number of tasks mustn't follow their size.
+        self._n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         sheets = (
             files.where(F.col("extension").isin(*_PARTS, "prj"))
+            .coalesce(self._n_tasks)
+            .repartition(self._n_tasks, "sheet")
             .groupBy("sheet")
             .agg(*(F.expr(f"min(path) filter (where extension = '{part}') as {part}") for part in _PARTS))
         )
-        # These rows are tiny but each stands for a whole file, so their number of tasks mustn't follow their size.
-        self._n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         inspect = partial(_inspect_sheets, split_bytes=split_bytes)
         self._sheets, seen = materialize_observing(
-            sheets.repartition(self._n_tasks, "sheet").mapInArrow(inspect, from_arrow_schema(_SHEET)),
+            sheets.mapInArrow(inspect, from_arrow_schema(_SHEET)),
             "sheets",
             unreadable=F.count("problem"),
         )

@@ -13,8 +13,7 @@ from farelane.ridership.periods import route_changes, route_periods
 from farelane.ridership.pilot import DEFAULT_PILOT, Pilot
 from farelane.ridership.revisions import LATEST_LAST, ROUTE_DAY, split_revisions
 from farelane.ridership.series import daily_means
-from farelane.sources.csv_files import CSV_PATTERN, bad_records, good_records, read_csv
-from farelane.sources.files import follow_files, literal_path
+from farelane.sources.csv_files import bad_records, follow_csv, good_records, parse_csv
 from farelane.sources.scratch import materialize, scratch_scope
 from farelane.sources.stored_table import StoredTable
 from farelane.sources.tables import read_stream
@@ -64,19 +63,14 @@ def exports_writer(
     source: str, counts: StoredTable, rejects: StoredTable, files_per_batch: int = FILES_PER_BATCH
 ) -> DataStreamWriter:
     """Load each CSV export that lands in ``source`` exactly once: good records to ``counts``, bad to ``rejects``."""
-    spark = counts.spark
 
     def load(files: DataFrame, batch_id: int) -> None:
-        # The stream carries only the paths, at most files_per_batch, so that the batch reader can split large files.
-        paths = [literal_path(row.path) for row in files.collect()]
-        if not paths:
-            return
         with scratch_scope():
-            records = materialize(read_csv(spark, paths, EXPORT_FIELDS), "csv")
+            records = materialize(parse_csv(files, EXPORT_FIELDS), "csv")
             rejects.append_once(bad_records(records), f"batch{batch_id}")
             counts.append_once(with_dataset(good_records(records)), f"batch{batch_id}")
 
-    return keep_current(follow_files(spark, source, CSV_PATTERN, files_per_batch).select("path"), counts, load)
+    return keep_current(follow_csv(counts.spark, source, files_per_batch), counts, load)
 
 
 def load_report(counts: DataFrame, rejects: DataFrame) -> DataFrame:

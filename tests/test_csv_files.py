@@ -3,7 +3,16 @@ import random
 import pytest
 
 from farelane.shooting.exports import load_seasons
-from farelane.sources.csv_files import WHOLE_FILE_BYTES, CsvField, bad_records, file_name, good_records, read_csv
+from farelane.sources.csv_files import (
+    WHOLE_FILE_BYTES,
+    CsvField,
+    bad_records,
+    file_name,
+    follow_csv,
+    good_records,
+    parse_csv,
+    read_csv,
+)
 from farelane.sources.stored_table import StoredTable
 from tests.brute_force import csv_records
 from tests.compare import assert_same_rows
@@ -77,6 +86,16 @@ def test_random_files_read_as_the_standard_library_reads_them(spark, tmp_path, t
     assert len(records) == len(expected) + n_bad
 
 
+def test_a_stream_takes_small_and_large_files_alike(spark, tmp_path):
+    (tmp_path / "small.csv").write_text("n\n1\n")
+    (tmp_path / "large.csv").write_text("Name,n\na,2\nb,3\n")
+    found = []
+    writer = follow_csv(spark, str(tmp_path), files_per_batch=2, whole_file_bytes=10).writeStream
+    writer = writer.foreachBatch(lambda files, _: found.extend(parse_csv(files, FIELDS).select("name", "n").collect()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(found, [(None, 1), ("a", 2), ("b", 3)])
+
+
 def test_seasons_come_from_file_names_and_rejects_are_stored(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for player_id, name in enumerate(["1996-1997 a.csv", "2000-01 b.csv", "1999.csv", "league 2000.csv"]):

@@ -56,6 +56,10 @@ def test_records_of_all_readable_sheets(spark, delivery, split_bytes):
     )
 
 
+def test_sheets_are_checked_by_several_tasks(spark, delivery):
+    assert len(ShapefileFolder(spark, delivery).audit([]).inputFiles()) > 1
+
+
 def test_the_audit_names_what_is_wrong(spark, delivery, caplog):
     unreadable = ["no table", "cut", "cut table", "too many", "too few", "not a shapefile", "overrun"]
     assert_same_rows(
