@@ -6,7 +6,7 @@ order; the window runs within buckets, and a second one over the buckets' totals
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.sources.scratch import materialize
@@ -22,28 +22,21 @@ def in_range_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def running_total(bucketed: DataFrame, amount: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``before``, the summed ``amount`` of the group's earlier rows, and ``total``, that of all its rows."""
-
-    def sum_of_earlier(window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    # As fields of a struct, null group values equal each other in the join.
-    bucket = F.struct(*by, "bucket").alias("_bucket")
-    offsets = (
+    group, earlier = Window.partitionBy(*by), (Window.unboundedPreceding, -1)
+    brought_forward = F.coalesce(F.sum(amount).over(group.orderBy("bucket").rowsBetween(*earlier)), F.lit(0))
+    # Like a page of a ledger, each bucket opens with a row that holds the amount of all buckets before it.
+    openings = (
         bucketed.groupBy(*by, "bucket")
         .agg(F.sum(amount).alias(amount))
-        .select(
-            bucket,
-            sum_of_earlier(Window.partitionBy(*by).orderBy("bucket")).alias("_offset"),
-            F.sum(amount).over(Window.partitionBy(*by)).alias("total"),
-        )
+        .select(*by, "bucket", brought_forward.alias(amount), F.sum(amount).over(group).alias("total"))
+        .withColumn("_is_opening", F.lit(True))
     )
-    within = sum_of_earlier(Window.partitionBy("_bucket").orderBy(*order))
+    on_page = Window.partitionBy(*by, "bucket").orderBy(F.asc_nulls_last("_is_opening"), *order).rowsBetween(*earlier)
     return (
-        bucketed.select("*", bucket)
-        .withColumn("before", within)
-        .join(offsets, "_bucket")
-        .withColumn("before", F.expr("_offset + before"))
-        .drop("_bucket", "_offset", "bucket")
+        bucketed.unionByName(openings, allowMissingColumns=True)
+        .withColumns({"before": F.sum(amount).over(on_page), "total": F.first("total").over(on_page)})
+        .where("_is_opening is null")
+        .select(*bucketed.drop("bucket").columns, "before", "total")
     )
 
 

@@ -15,16 +15,36 @@ def weekday_effect(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
         .agg(F.expr("avg(riders) filter (where is_post) - avg(riders) filter (where not is_post) as change"))
     )
     every_weekday = days.sparkSession.range(1, 8, numPartitions=1).selectExpr("int(id) as weekday_no")
-    weekdays = changes.unionByName(every_weekday, allowMissingColumns=True).groupBy("weekday_no")
-    return weekdays.agg(*_group_means("change")).withColumn("effect", F.expr("pilot_change - other_change"))
+    return (
+        changes.unionByName(every_weekday, allowMissingColumns=True)
+        .groupBy("weekday_no")
+        .agg(
+            F.expr("avg(change) filter (where is_pilot) as pilot_change"),
+            F.expr("avg(change) filter (where not is_pilot) as other_change"),
+        )
+        .withColumn("effect", F.expr("pilot_change - other_change"))
+    )
 
 
 def weekly_gap(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
     """Week by week, the ridership of pilot and other routes relative to each route's own mean before the start."""
-    baseline = F.expr("avg(if(is_post, null, riders)) over (partition by route_id)")
-    indexed = pilot.annotate(days).withColumn("baseline", baseline).where("baseline > 0")
-    weeks = indexed.withColumn("index", F.expr("riders / baseline")).groupBy(F.expr("int(floor(day / 7)) as week_no"))
-    return weeks.agg(*_group_means("index")).withColumn("gap", F.expr("pilot_index - other_index"))
+
+    def mean_index(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, riders / baseline, null)) / sum(if({condition}, n_days, null))")
+
+    def before_start(amount: str) -> Column:
+        return F.sum(F.when(F.col("week_no") < 0, F.col(amount))).over(Window.partitionBy("route_id"))
+
+    return (
+        pilot.annotate(days)
+        .groupBy("route_id", "is_pilot", F.expr("int(floor(day / 7)) as week_no"))
+        .agg(F.sum("riders").alias("riders"), F.count("*").alias("n_days"))
+        .withColumn("baseline", before_start("riders") / before_start("n_days"))
+        .where("baseline > 0")
+        .groupBy("week_no")
+        .agg(mean_index("is_pilot").alias("pilot_index"), mean_index("not is_pilot").alias("other_index"))
+        .withColumn("gap", F.expr("pilot_index - other_index"))
+    )
 
 
 def start_date_sweep(days: DataFrame, pilot: Pilot = DEFAULT_PILOT) -> DataFrame:
@@ -92,10 +112,3 @@ def control_matches(
     best_first = Window.partitionBy("pilot_route").orderBy(F.round("correlation", 9).desc(), "control_route")
     ranked = pairs.withColumn("match_rank", F.row_number().over(best_first)).where(f"match_rank <= {n_matches}")
     return ranked.select("pilot_route", "match_rank", "control_route", "n_days", "correlation")
-
-
-def _group_means(value: str) -> list[Column]:
-    return [
-        F.expr(f"avg({value}) filter (where is_pilot) as pilot_{value}"),
-        F.expr(f"avg({value}) filter (where not is_pilot) as other_{value}"),
-    ]

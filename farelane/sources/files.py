@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Connecting to an object store takes longer than reading a small file from it, so a task does it only once.
+_CONNECTIONS: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
 
 
 def literal_path(path: str) -> str:
@@ -35,7 +37,10 @@ def task_file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, authority, rest = re.fullmatch(r"(?:(\w+):)?(?://([^/]*))?(.*)", path, re.DOTALL).groups()
     if scheme in (None, "file"):
         return pyarrow.fs.LocalFileSystem(), rest
-    file_system, root = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+    if store not in _CONNECTIONS:
+        _CONNECTIONS[store] = pyarrow.fs.FileSystem.from_uri(store)
+    file_system, root = _CONNECTIONS[store]
     return file_system, root.rstrip("/") + rest
 
 

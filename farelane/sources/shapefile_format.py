@@ -4,7 +4,9 @@ import struct
 from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
-POINT, POLYLINE = 1, 3
+# How a shape of each type begins: in a shapefile, and in little-endian WKB.
+_POINT, _POLYLINE = (struct.pack("<I", code) for code in (1, 3))
+_WKB_POINT, _WKB_LINE, _WKB_MULTI_LINE = (struct.pack("<BI", 1, code) for code in (1, 2, 5))
 
 _FILE_CODE = 9994
 _SHP_HEADER_BYTES = 100
@@ -60,30 +62,49 @@ def read_shp_header(shp: BinaryIO) -> tuple[int, int]:
     return struct.unpack_from("<i", header, 32)[0], 2 * n_words
 
 
-def read_shape(shp: BinaryIO, end: int) -> bytes | None:
-    """The next record, which must lie before byte ``end``, as little-endian WKB; None unless a point or polyline."""
-    n_bytes = 2 * struct.unpack(">4xI", read_exactly(shp, _RECORD_HEADER_BYTES))[0]
+def read_shape(shp: BinaryIO, end: int) -> bytes:
+    """The content of the next record, which must lie before byte ``end`` and hold all that it announces."""
+    n_bytes = 2 * int.from_bytes(read_exactly(shp, _RECORD_HEADER_BYTES)[4:], "big")
     if shp.tell() + n_bytes > end:
         raise Unreadable("a .shp record runs past the end of the file")
-    content = read_exactly(shp, n_bytes)
-    try:
-        (shape_type,) = struct.unpack_from("<i", content)
-        if shape_type == POINT:
-            return struct.pack("<BI16s", 1, 1, *struct.unpack_from("4x16s", content))
-        return _polyline_wkb(content) if shape_type == POLYLINE else None
-    except struct.error as error:
-        raise Unreadable("a .shp record is too short for its shape") from error
-
-
-def _polyline_wkb(content: bytes) -> bytes:
-    """Both formats store points as little-endian pairs of doubles, so their bytes are copied as they are."""
-    n_parts, n_points = struct.unpack_from("<II", content, _COUNTS_AT)
-    bounds = (*struct.unpack_from(f"<{n_parts}I", content, _PARTS_AT), n_points)
-    (points,) = struct.unpack_from(f"{n_points * _POINT_BYTES}s", content, _PARTS_AT + 4 * n_parts)
+    shape = read_exactly(shp, n_bytes)
+    if not _is_whole(shape):
+        raise Unreadable("a .shp record doesn't hold its shape")
+    return shape
+
+
+def shape_wkb(shape: bytes) -> bytes | None:
+    """A shape from `read_shape` as little-endian WKB; None unless it is a point or a polyline.
+
+    Both formats store points as little-endian pairs of doubles, so their bytes are copied as they are.
+    """
+    if shape.startswith(_POINT):
+        return _WKB_POINT + shape[4 : 4 + _POINT_BYTES]
+    if not shape.startswith(_POLYLINE):
+        return None
+    n_parts, n_points = struct.unpack_from("<II", shape, _COUNTS_AT)
+    points = shape[_PARTS_AT + 4 * n_parts :]
     pieces = [
-        struct.pack("<BII", 1, 2, stop - start) + points[start * _POINT_BYTES : stop * _POINT_BYTES]
-        for start, stop in pairwise(bounds)
+        _WKB_LINE + struct.pack("<I", stop - start) + points[start * _POINT_BYTES : stop * _POINT_BYTES]
+        for start, stop in pairwise(_part_bounds(shape, n_parts, n_points))
     ]
     if n_parts == 1:
         return pieces[0]
-    return struct.pack("<BII", 1, 5 if pieces else 2, n_parts) + b"".join(pieces)
+    return (_WKB_MULTI_LINE if pieces else _WKB_LINE) + struct.pack("<I", n_parts) + b"".join(pieces)
+
+
+def _is_whole(shape: bytes) -> bool:
+    if not shape.startswith(_POLYLINE):
+        return len(shape) >= 4 + (_POINT_BYTES if shape.startswith(_POINT) else 0)
+    if len(shape) < _PARTS_AT:
+        return False
+    n_parts, n_points = struct.unpack_from("<II", shape, _COUNTS_AT)
+    if len(shape) < _PARTS_AT + 4 * n_parts + _POINT_BYTES * n_points:
+        return False
+    bounds = _part_bounds(shape, n_parts, n_points)
+    return bounds == sorted(bounds)
+
+
+def _part_bounds(shape: bytes, n_parts: int, n_points: int) -> list[int]:
+    """The number of the point with which each part of a polyline starts, and the number of all points."""
+    return [*struct.unpack_from(f"<{n_parts}I", shape, _PARTS_AT), n_points]

@@ -18,7 +18,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from farelane.sources.files import list_files, task_file_system
 from farelane.sources.scratch import materialize_observing
-from farelane.sources.shapefile_format import Unreadable, read_dbf_header, read_exactly, read_shape, read_shp_header
+from farelane.sources.shapefile_format import (
+    Unreadable,
+    read_dbf_header,
+    read_exactly,
+    read_shape,
+    read_shp_header,
+    shape_wkb,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +60,6 @@ class ShapefileFolder:
         self._n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         sheets = (
             files.where(F.col("extension").isin(*_PARTS, "prj"))
-            .coalesce(self._n_tasks)
             .repartition(self._n_tasks, "sheet")
             .groupBy("sheet")
             .agg(*(F.expr(f"min(path) filter (where extension = '{part}') as {part}") for part in _PARTS))
@@ -170,12 +176,13 @@ def _read_split(split: dict, wanted: list[str]) -> pa.RecordBatch:
         shapes = io.BytesIO(shp.read_at(split["shp_bytes"], split["shp_at"]))
         table = np.frombuffer(dbf.read_at(count * split["record_bytes"], split["dbf_at"]), np.uint8).reshape(count, -1)
 
+    geometries = [shape_wkb(read_shape(shapes, split["shp_bytes"])) for _ in range(count)]
     columns = {
         "sheet": pa.repeat(split["sheet"], count),
         "is_latin1": pa.repeat(split["is_latin1"], count),
         "record_number": np.arange(count, dtype=np.int32) + split["first_record"],
         **{name: _field_bytes(table, *fields.get(name.upper(), (0, 0))) for name in wanted},
-        "geometry_wkb": pa.array([read_shape(shapes, split["shp_bytes"]) for _ in range(count)], pa.binary()),
+        "geometry_wkb": pa.array(geometries, pa.binary()),
     }
     return pa.record_batch(columns).filter(pa.array(table[:, 0] != ord(_DELETED)))
 

@@ -74,7 +74,8 @@ class StoredTable:
         kind = f"append-{token}"
         if not any(version.endswith(f"-{kind}") and self._is_finished(version) for version in self._versions()):
             self._write(rows, kind)
-            self._compact_if_due()
+        if self.name:
+            self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a full version, so that readers have no changes left to apply."""

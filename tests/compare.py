@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from functools import cache
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -32,11 +33,8 @@ def assert_matches_sql(actual: DataFrame, name: str, data_dir: str, slack: float
     assert_same_rows(actual, expected.fetchall(), slack=slack)
 
 
-def run_sql(sql: str, data_dir: str):
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"create table {name} as select * from read_parquet('{table_path(data_dir, name)}')")
-    return connection.sql(sql)
+def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    return _database(data_dir).cursor().sql(sql)
 
 
 def sql_rows(name: str, data_dir: str) -> list[dict]:
@@ -44,6 +42,14 @@ def sql_rows(name: str, data_dir: str) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.sql(f"create table {name} as select * from read_parquet('{table_path(data_dir, name)}')")
+    return connection
+
+
 def _sorted(rows: Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 from farelane.session import build_session
 from tests import made_up
 
-# Hundreds of tiny jobs end before the optimizing compiler would pay off.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+# Thousands of tiny jobs spend their time on compiling code and on touching fresh memory.
+JAVA_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

@@ -58,3 +58,4 @@ def test_filling_all_columns_does_not_make_the_scan_read_them(plan_of):
 
 def test_previews_are_cut_down_before_the_shuffle(plan_of):
     assert count_operators(plan_of(shooting.shooting_preview), "WindowGroupLimit") == 2
+    assert count_operators(plan_of(ridership.ridership_preview), "TakeOrderedAndProject") == 2

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL says."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -15,8 +17,19 @@ QUERIES = [query for name, query in named_queries().items() if name in DEFINED]
 SLACK = {roads.__name__: 1e-6, ridership.__name__: 1e-9, shooting.__name__: 1.5e-9}
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request) -> Iterator[dict[Callable, Future]]:
+    """No one of these small queries keeps the machine busy, so the selected ones are compared four at a time."""
+    folder = request.getfixturevalue(request.param)
+
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, folder), query.__name__, folder, SLACK[query.__module__])
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), query.__name__, folder, SLACK[query.__module__])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
