@@ -36,7 +36,7 @@ class BlockPaths:
         for _ in range(nowhere.bit_length()):
             self._jumps.append(self._jumps[-1][self._jumps[-1]])
 
-        # After more steps than there are rows, every path has ended or goes round its cycle.
+        # After more steps than there are rows, every path has ended or goes around its cycle.
         final = self._jumps[-1]
         cycle = np.full(nowhere + 1, nowhere)
         cycle[final] = final

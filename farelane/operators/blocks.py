@@ -29,8 +29,8 @@ def map_blocks(
 ) -> DataFrame:
     """Sort ``rows``, cut them into blocks of at most ``block_rows``, and pass each block through ``settle``.
 
-    End ``order`` with a unique key: ranges then split even a hot place, and a retried task sees the same blocks.
-    ``n_rows`` is the row count, or a bound on it.
+    End ``order`` with a unique key, so that the ranges can split even a hot place. ``n_rows`` is the row count, or a
+    bound on it.
     """
 
     def settle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

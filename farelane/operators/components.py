@@ -29,9 +29,10 @@ def with_components(links: DataFrame, n_links: int, block_rows: int = BLOCK_ROWS
 
 
 def _label(links: DataFrame, n_links: int, block_rows: int, level: int) -> DataFrame:
-    hashed = links.selectExpr("*", f"xxhash64(u, {level}) as _u_hash", f"xxhash64(v, {level}) as _v_hash")
+    hashes = [f"xxhash64(u, {level}) as _u_hash", f"xxhash64(v, {level}) as _v_hash", "xxhash64(*) as _row_hash"]
+    hashed, order = links.selectExpr("*", *hashes), ["place", "u", "v", "_row_hash"]
     schema = StructType(list(links.schema)).add("component", links.schema["u"].dataType)
-    labelled = materialize(map_blocks(hashed, ["place", "u", "v"], _label_block, schema, n_links, block_rows), "labels")
+    labelled = materialize(map_blocks(hashed, order, _label_block, schema, n_links, block_rows), "labels")
     if n_links <= block_rows:
         return labelled
 
@@ -54,6 +55,7 @@ def _label(links: DataFrame, n_links: int, block_rows: int, level: int) -> DataF
 
 
 def _label_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Union-find on arrays, with the nodes numbered in the order of their hashes."""
     ends = pa.concat_arrays([block["u"], block["v"]]).dictionary_encode()
     codes = ends.indices.to_numpy()
     hashes = np.empty(len(ends.dictionary), np.int64)
@@ -61,10 +63,11 @@ def _label_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     by_hash = np.argsort(hashes, kind="stable")
     u, v = np.argsort(by_hash)[codes].reshape(2, -1)
 
+    # Hook the larger root of each link under the smaller, point every node straight at its root, and repeat.
     root = np.arange(len(hashes))
     while (root[u] != root[v]).any():
         np.minimum.at(root, np.maximum(root[u], root[v]), np.minimum(root[u], root[v]))
         while (root[root] != root).any():
             root = root[root]
     component = ends.dictionary.take(by_hash[root[u]])
-    yield block.drop_columns(["_u_hash", "_v_hash"]).append_column("component", component)
+    yield block.drop_columns(["_u_hash", "_v_hash", "_row_hash"]).append_column("component", component)

@@ -14,10 +14,10 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row")).select(*key, "_row.*")
 
 
-def join_group_figures(rows: DataFrame, figures: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+def join_group_figures(rows: DataFrame, figures: DataFrame, key: str | list[str]) -> DataFrame:
     """Join per-key aggregates back to rows whose keys may be hot.
 
     Spark can't split a hot join partition while the other side comes straight out of an aggregation on the same key.
     Once written, the figures are broadcast if their real size allows it, and otherwise the hot partition is split.
     """
-    return rows.join(materialize(figures, "figures"), key, how)
+    return rows.join(materialize(figures, "figures"), key)

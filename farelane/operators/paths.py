@@ -24,7 +24,8 @@ class SuccessorGraph:
         while n_jumps and not self.has_cycles:
             self._jumps.append(jumps)
             twice, seen = materialize_observing(_doubled(jumps), "jumps", news=F.count_if("is_news"))
-            # Without news, each jump has been round its cycle. With no fewer targets, each has left its tail behind.
+            # If no jump has dropped out, all lead into cycles. If none has found a smaller label, each spans its whole
+            # cycle. And if the longer jumps reach the same nodes, all land on the cycles themselves.
             if seen["n_rows"] == n_jumps and not seen["news"] and jumps.join(twice, "next", "left_anti").isEmpty():
                 self._endless = twice
             jumps, n_jumps = twice, seen["n_rows"]

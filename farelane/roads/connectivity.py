@@ -41,6 +41,7 @@ def network_components(links: DataFrame, rules: ChainRules = DEFAULT_RULES, bloc
 
 
 def _label(links: DataFrame, rules: ChainRules, block_rows: int, *columns: str) -> DataFrame:
+    """The travellable links as ``columns``, which may use the map ``cell`` of a link, with their ``component``."""
     links = measured_links(links, ["ref_in_id", "nref_in_id", "dt", "name_norm"])
     placed = travellable_links(links, rules).withColumn("cell", grid_cell(F.col("start_lon"), F.col("start_lat")))
     graph, seen = materialize_observing(placed.selectExpr(*columns), "links")

@@ -36,13 +36,10 @@ class RoadNetwork:
         self._links = links.where("link_id is not null and ref_in_id is not null and nref_in_id is not null")
         self._rules, self._length_crs, self._sizes = rules, length_crs, sizes
 
-    def edges(self, *attributes: str) -> DataFrame:
-        """Every directed edge once, with its measures and the named ``attributes`` of its link."""
-        return directed_edges(self._links, attributes, self._rules, self._length_crs)
-
     def candidates(self) -> DataFrame:
         """Each edge with every edge that could continue it, the turn, and whether the class is the same."""
-        return successor_candidates(self.edges("name_norm", "func_class"), self._rules)
+        edges = directed_edges(self._links, ["name_norm", "func_class"], self._rules, self._length_crs)
+        return successor_candidates(edges, self._rules)
 
     def successors(self) -> DataFrame:
         """Each edge with the one that best continues it, as `farelane.roads.successors` ranks them, or with nulls."""
@@ -81,7 +78,7 @@ class RoadNetwork:
         return cycles.select(*edge_parts("edge"), "name_norm", "n_edges", "length_ft", "is_entered")
 
     def memberships(self) -> DataFrame:
-        """Every edge with each ``chain_id`` that holds it, and perhaps with nulls. One in no chain has only nulls."""
+        """Every edge at least once, and once with each ``chain_id`` that holds it. Its other rows have a null id."""
         chain_id = F.when(is_of_kind(*self._chain_kinds), F.col("chain_id"))
         return self._walks(["link_id", "dir_code"]).select("link_id", "dir_code", chain_id.alias("chain_id"))
 

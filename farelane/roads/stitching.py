@@ -45,7 +45,7 @@ def _join_legs(members: DataFrame) -> DataFrame:
     graph = SuccessorGraph(legs.selectExpr("node", "next", "size", "struct(smallest.*, node, next, size) as label"))
     starts = graph.sources().selectExpr("node as start", f"{Kind.OPEN:d} as kind", "node", "0L as offset")
 
-    # The walk round a cycle starts inside a leg. It takes the rest of that leg, and then one lap of whole legs.
+    # The walk around a cycle starts inside a leg. It takes the rest of that leg, and then one lap of whole legs.
     kind = f"if(is_entered, {Kind.ENTERED_CYCLE:d}, {Kind.FIRST_RING:d}) as kind"
     cycles = graph.cycles().selectExpr("label.*", kind)
     rests = cycles.selectExpr("edge as start", "kind", "node", "1L - seq as offset")
@@ -61,6 +61,7 @@ def _join_legs(members: DataFrame) -> DataFrame:
 
 
 def _with_chain_ids(walks: DataFrame) -> DataFrame:
+    """Name each stitched walk by the SHA-256 of its first node and all its link ids, and mark the twins."""
     words = walks.selectExpr("start", "seq", "if(seq = 1, from_node, '') || '-' || link_id as word")
     pieces = words.groupBy("start", F.expr(f"seq div {_EDGES_PER_PIECE} as piece")).agg(
         F.expr("binary(array_join(sort_array(collect_list(struct(seq, word))).word, '')) as text")

@@ -80,6 +80,7 @@ def compare_rules(edges: DataFrame, rules: ChainRules, alternatives: Sequence[Ch
     )
     # Most edges pick one successor under all the rules, so they stay one row, with a column for each alternative.
     numbers = range(len(alternatives))
+    # Its first row, where nth is 0, counts for the edge itself.
     by_successor = picks.groupBy("zone", "next").agg(
         F.expr("count_if(nth = 0) as n_edges"),
         *(F.expr(f"count_if(choices[{n}] = next) as picked_{n}") for n in numbers),

@@ -26,7 +26,7 @@ class Kind(IntEnum):
 
     # At an edge that no edge picks.
     OPEN = 0
-    # The same, but a walk from a smaller edge has its id: both are ways round one link from a node to itself.
+    # The same, but a walk from a smaller edge has its id: both are ways of one link from a node to itself.
     TWIN = 1
     # At the smallest edge of a street that has no open walk, and so consists of rings.
     FIRST_RING = 2
@@ -39,6 +39,7 @@ class Kind(IntEnum):
 
 
 def is_of_kind(*kinds: Kind) -> Column:
+    """Whether a row of `walk_zones` belongs to a walk of one of these kinds."""
     return F.col("kind").isin(*map(int, kinds))
 
 
@@ -55,6 +56,7 @@ def walk_zones(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _walk_block(block: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    # From here on an edge is its row number. A successor that isn't in the block counts as an inlet of another zone.
     edges, nowhere = block.sort_by("edge"), len(block)
     is_inlet = np.append(edges["is_inlet"], True)
     successor = pc.index_in(edges["next"], value_set=edges["edge"]).fill_null(nowhere).to_numpy()
@@ -98,6 +100,7 @@ def _heads(graph: BlockPaths, names: pa.Array, is_inlet: np.ndarray) -> tuple[np
 
 
 def _chain_ids(edges: pa.RecordBatch, paths: Paths) -> pa.Array:
+    # An edge's key is its link id, a separator and its direction code.
     link_ids = pc.binary_slice(edges["edge"].cast(pa.binary()), 0, -2).take(paths.members)
     links = pc.binary_join(pa.ListArray.from_arrays(paths.bounds, link_ids), b"-")
     texts = pc.binary_join_element_wise(edges["from_node"].take(paths.heads).cast(pa.binary()), links, b"-")

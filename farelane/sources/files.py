@@ -61,13 +61,3 @@ class Folder:
 
     def holds(self, relative_path: str) -> bool:
         return self._file_system.exists(self._path_of(self._location, relative_path))
-
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
-
-    def remove_at_exit(self) -> None:
-        self._file_system.deleteOnExit(self._location)
-
-    def create(self) -> None:
-        self._file_system.mkdirs(self._location)

@@ -18,7 +18,21 @@ from pyspark.sql import functions as F
 
 from farelane.sources.files import Folder, literal_path
 
-_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_folders", default=None)
+
+class _ScratchFolder(Folder):
+    """A new folder with a random name, which is gone when the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, f"{shared_root(spark)}/farelane-{label}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def free(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_folders", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,9 +49,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make an empty shared folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
-    folder = Folder(spark, f"{shared_root(spark)}/farelane-{label}-{uuid.uuid4().hex}")
-    folder.create()
-    folder.remove_at_exit()
+    folder = _ScratchFolder(spark, label)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder.path
@@ -46,14 +58,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders made inside the block. For jobs that store their results before leaving it."""
-    made: list[Folder] = []
+    made: list[_ScratchFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder.remove()
+            folder.free()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -27,6 +27,15 @@ def test_a_stopped_overwrite_leaves_the_named_table_whole(spark, tmp_path):
     assert [Path(folder).name for folder in table.superseded()] == [f"0000000{n}-full" for n in (1, 2, 3)]
 
 
+def test_a_write_that_readers_would_not_see_fails(spark, tmp_path):
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        with pytest.raises(OSError, match="_SUCCESS"):
+            StoredTable(spark, str(tmp_path)).overwrite(spark.range(1))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
 def test_a_managed_table_is_not_replaced(spark, tmp_path):
     frame(spark, ("a", 1)).write.saveAsTable("managed_by_spark")
     with pytest.raises(ValueError, match="not an external table"):
@@ -47,6 +56,10 @@ def test_changes_apply_in_order(spark, tmp_path, name):
     assert_same_rows(spark.table(name) if name else table.read(), expected)
     assert first_view.count() == 6
 
+    table.compact()
+    assert_same_rows(table.read(), expected)
+    assert all(Path(file).parent.name.endswith("-full") for file in table.read().inputFiles())
+
 
 def test_pending_changes_are_folded(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
