@@ -22,6 +22,7 @@ _ROWS_SHOWN = 30
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelane").setLevel(logging.WARNING if options.quiet else logging.INFO)

@@ -14,6 +14,7 @@ EXPORT_FIELDS = (
 
 
 def with_dataset(records: DataFrame) -> DataFrame:
+    """Add the ``dataset``: the name of a record's file up to its first dash."""
     return records.withColumn("dataset", F.substring_index(file_name(), "-", 1))
 
 

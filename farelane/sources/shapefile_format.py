@@ -23,6 +23,8 @@ class Unreadable(Exception):
 
 
 class DbfHeader(NamedTuple):
+    """Where an attribute file keeps its records, which all have one width."""
+
     n_records: int
     header_bytes: int
     record_bytes: int
@@ -31,6 +33,7 @@ class DbfHeader(NamedTuple):
 
 
 def read_exactly(stream: BinaryIO, n_bytes: int) -> bytes:
+    """The next bytes of a file. Raises `Unreadable` if it ends before them."""
     data = stream.read(n_bytes)
     if len(data) != n_bytes:
         raise Unreadable("a file is shorter than its header says")
@@ -38,6 +41,7 @@ def read_exactly(stream: BinaryIO, n_bytes: int) -> bytes:
 
 
 def read_dbf_header(dbf: BinaryIO) -> DbfHeader:
+    """Read an attribute file up to its first record."""
     n_records, header_bytes, record_bytes = struct.unpack_from("<4xIHH", read_exactly(dbf, _DBF_ENTRY_BYTES))
     entries = read_exactly(dbf, max(0, header_bytes - _DBF_ENTRY_BYTES))
     n_fields = entries[::_DBF_ENTRY_BYTES].find(_DBF_END_OF_FIELDS)

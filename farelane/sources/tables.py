@@ -29,6 +29,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a landed table lies."""
     return f"{data_dir}/{name}.parquet"
 
 

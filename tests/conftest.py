@@ -8,9 +8,7 @@ from farelane.session import build_session
 from tests import made_up
 
 # Thousands of tiny jobs spend their time on compiling code and on touching fresh memory.
-JAVA_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-)
+JAVA_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")

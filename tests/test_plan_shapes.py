@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from farelane.operators.keyed import join_group_figures
 from farelane.plans import ridership, roads, shooting
+from farelane.sources.stored_table import StoredTable
 
 
 @pytest.fixture
@@ -16,6 +18,24 @@ def plan_of(spark, data_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def hot_rows(spark):
+    """Rows of which a third share one key, in a session that treats them, and what joins them, as very large."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as key", "md5(string(id)) as text")
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def count_operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -59,3 +79,20 @@ def test_filling_all_columns_does_not_make_the_scan_read_them(plan_of):
 def test_previews_are_cut_down_before_the_shuffle(plan_of):
     assert count_operators(plan_of(shooting.shooting_preview), "WindowGroupLimit") == 2
     assert count_operators(plan_of(ridership.ridership_preview), "TakeOrderedAndProject") == 2
+
+
+def test_a_hot_key_is_split_when_its_figures_are_joined_back(hot_rows, capsys):
+    joined = join_group_figures(hot_rows, hot_rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_hot_key_is_split_when_stored_changes_are_applied(spark, hot_rows, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path))
+    table.overwrite(hot_rows)
+    table.upsert(spark.sql("select 0L as key, 'new' as text"), ["key"])
+    current = table.read()
+    assert len(current.collect()) == 20_001
+    current.explain()
+    assert "skew=true" in capsys.readouterr().out
