@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.sources.scratch import materialize
+from farelane.sources.stored_table import StoredTable
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -14,6 +15,20 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row")).select(*key, "_row.*")
 
 
+def record_latest(table: StoredTable, messages: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key of ``messages``, the last message that was ever delivered for ``table``, now or before.
+
+    These are remembered inside the table's folder, so that a late delivery of older messages undoes nothing.
+    """
+    ledger = StoredTable(table.spark, f"{table.path}/latest_messages")
+    if ledger.exists():
+        earlier = ledger.read().join(messages.select(*key).distinct(), list(key), "left_semi")
+        messages = messages.unionByName(earlier)
+    latest = last_per_key(messages, key, order)
+    ledger.upsert(latest, key)
+    return latest
+
+
 def join_group_figures(rows: DataFrame, figures: DataFrame, key: str | list[str]) -> DataFrame:
     """Join per-key aggregates back to rows whose keys may be hot.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.sources.csv_files import CsvField, file_name, load_csv
 
+# The headers of an export, with the column and the type that each becomes.
 EXPORT_FIELDS = (
     CsvField("route_id", "route_id", "string"),
     CsvField("date", "service_date", "string"),

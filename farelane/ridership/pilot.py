@@ -14,6 +14,7 @@ NON_AFFECTED = "Non-Affected Routes"
 class Pilot:
     """The day on which fares were dropped, and the routes on which. Route ids compare exactly."""
 
+    # The defaults are the first day and the five routes of the 2023 pilot.
     start: date = date(2023, 9, 24)
     routes: tuple[str, ...] = ("A13", "S87", "U43", "U52", "W64")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.keyed import last_per_key
+from farelane.operators.keyed import record_latest
 from farelane.sources.stored_table import StoredTable
 
 ROUTE_DAY = ["route_id", "service_date"]
@@ -22,11 +22,8 @@ def store_counts(table: StoredTable, counts: DataFrame) -> None:
 
 
 def merge_revisions(table: StoredTable, revisions: DataFrame, rejects: StoredTable) -> None:
-    """Put each route-day's latest revision in place of all its stored rows. Merging again changes nothing.
-
-    The table doesn't record when its rows were revised, so pass all revisions of the route-days that are to change.
-    """
+    """Put each route-day's latest revision in place of all its stored rows. Merging again changes nothing."""
     usable, unusable = split_revisions(revisions)
     rejects.overwrite(unusable)
-    latest = last_per_key(usable, ROUTE_DAY, LATEST_LAST)
+    latest = record_latest(table, usable, ROUTE_DAY, LATEST_LAST)
     table.upsert(latest.selectExpr(*ROUTE_DAY, "riders", "is_fare_free", "true as revised"), ROUTE_DAY)

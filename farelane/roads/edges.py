@@ -42,10 +42,11 @@ def travel_directions(rules: ChainRules = DEFAULT_RULES) -> tuple[Column, Column
 
 
 def travellable_links(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
-    """The links whose nodes and direction code give an edge, with ``allows_forward`` and ``allows_reverse``."""
+    """The links whose ids and direction code give an edge, with ``allows_forward`` and ``allows_reverse``."""
     forward, reverse = travel_directions(rules)
     links = links.withColumns({"allows_forward": forward, "allows_reverse": reverse})
-    return links.where("ref_in_id is not null and nref_in_id is not null and (allows_forward or allows_reverse)")
+    identified = links.where("link_id is not null and ref_in_id is not null and nref_in_id is not null")
+    return identified.where("allows_forward or allows_reverse")
 
 
 def both_ways(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:

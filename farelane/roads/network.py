@@ -33,8 +33,10 @@ class RoadNetwork:
         length_crs: int = DEFAULT_LENGTH_CRS,
         sizes: WorkSizes = DEFAULT_SIZES,
     ):
-        self._links = links.where("link_id is not null and ref_in_id is not null and nref_in_id is not null")
-        self._rules, self._length_crs, self._sizes = rules, length_crs, sizes
+        self._links = links
+        self._rules = rules
+        self._length_crs = length_crs
+        self._sizes = sizes
 
     def candidates(self) -> DataFrame:
         """Each edge with every edge that could continue it, the turn, and whether the class is the same."""

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.keyed import last_per_key
+from farelane.operators.keyed import last_per_key, record_latest
 from farelane.roads.dimension import dimension_rows
 from farelane.roads.links import standard_links
 from farelane.roads.network import NETWORK_COLUMNS, RoadNetwork
@@ -17,10 +17,12 @@ from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, ChainRules
 from farelane.sources.scratch import materialize, scratch_scope
 from farelane.sources.stored_table import StoredTable
 
+_LATEST_LAST = ["published_at", "update_id"]
+
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each link's latest message, of a table or a stream of them."""
-    return last_per_key(updates, ["link_id"], ["published_at", "update_id"])
+    return last_per_key(updates, ["link_id"], _LATEST_LAST)
 
 
 def new_records(latest: DataFrame) -> DataFrame:
@@ -29,11 +31,8 @@ def new_records(latest: DataFrame) -> DataFrame:
 
 
 def merge_updates(link_table: StoredTable, updates: DataFrame) -> None:
-    """Insert, replace and delete stored links. Merging the same messages again changes nothing.
-
-    The table doesn't record when its rows were published, so pass all messages of the links that are to change.
-    """
-    latest = latest_updates(updates)
+    """Insert, replace and delete stored links. Merging the same or older messages afterwards changes nothing."""
+    latest = record_latest(link_table, updates, ["link_id"], _LATEST_LAST)
     link_table.replace(latest.select("link_id"), new_records(latest))
 
 
@@ -50,7 +49,7 @@ def refresh_touched_streets(
     So refresh the dimension first, and merge the link table afterwards.
     """
     with scratch_scope():
-        touched = _touched_streets(links, updates)
+        touched = _touched_streets(links, record_latest(dimension, updates, ["link_id"], _LATEST_LAST))
         rebuilt = dimension_rows(RoadNetwork(touched.links_after, rules, length_crs))
         dimension.replace(touched.names.toDF("street_name_norm"), rebuilt)
 
@@ -61,7 +60,7 @@ def chain_id_changes(links: DataFrame, updates: DataFrame, rules: ChainRules = D
     def edges_of(release: DataFrame, status: str) -> DataFrame:
         return RoadNetwork(release, rules).chains("name_norm", "link_id").withColumn("status", F.lit(status))
 
-    touched = _touched_streets(links, updates)
+    touched = _touched_streets(links, latest_updates(updates))
     edges = edges_of(touched.links_before, "retired").union(edges_of(touched.links_after, "introduced"))
     chains = edges.groupBy("chain_id").agg(
         F.expr("if(min(status) = max(status), min(status), null)").alias("status"),
@@ -80,8 +79,8 @@ class _TouchedStreets(NamedTuple):
     links_after: DataFrame
 
 
-def _touched_streets(links: DataFrame, updates: DataFrame) -> _TouchedStreets:
-    latest = materialize(latest_updates(updates), "updates")
+def _touched_streets(links: DataFrame, latest: DataFrame) -> _TouchedStreets:
+    latest = materialize(latest, "updates")
     old, new = (standard_links(rows).select(*NETWORK_COLUMNS) for rows in (links, new_records(latest)))
     updated = latest.selectExpr("string(link_id) as link_id", "'before' as only_in")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.sources.csv_files import CsvField, file_name, load_csv
 
+# The headers of a season file, with the column and the type that each becomes.
 SEASON_FIELDS = (
     CsvField("Player_ID", "player_id", "bigint"),
     CsvField("Player", "player_name", "string"),

@@ -24,6 +24,7 @@ class ShotType(NamedTuple):
     table_label: str
 
 
+# The shares of shots from 3 to 10 feet, 10 to 16 feet, 16 feet to the arc and beyond, and the types made of them.
 SHARES = ("pct_3_10", "pct_10_16", "pct_16_3p", "pct_3p")
 SHOT_TYPES = (
     ShotType("short_range", "pct_3_10", "Short-Range", "Short-Range Shots"),

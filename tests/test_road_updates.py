@@ -1,6 +1,7 @@
 import pytest
 
 from farelane.plans import roads
+from farelane.roads.dimension import refresh_dimension, release_of_table
 from farelane.roads.updates import merge_updates, refresh_touched_streets
 from farelane.sources.stored_table import StoredTable
 from farelane.sources.tables import read_table
@@ -36,6 +37,20 @@ def test_merging_twice_equals_merging_once(spark, odd_dir, tmp_path):
     assert_matches_sql(table.read(), "road_links_merge_updates", odd_dir)
 
 
+def test_older_messages_in_a_later_delivery_undo_nothing(spark, odd_dir, tmp_path):
+    links, dimension = StoredTable(spark, f"{tmp_path}/links"), StoredTable(spark, f"{tmp_path}/dimension")
+    links.overwrite(read_table(spark, odd_dir, "road_links").distinct())
+    refresh_dimension(release_of_table(links.read()), dimension)
+    for delivery in ("published_at >= '2025-09-03'", "published_at < '2025-09-03'"):
+        updates = read_table(spark, odd_dir, "road_link_updates").where(delivery)
+        refresh_touched_streets(dimension, links.read(), updates)
+        merge_updates(links, updates)
+
+    assert_matches_sql(links.read(), "road_links_merge_updates", odd_dir)
+    merged = write_tables(tmp_path, {"road_links": sql_rows("road_links_merge_updates", odd_dir)})
+    assert_matches_sql(dimension.read(), "road_dimension", merged, slack=1e-6)
+
+
 def test_chain_id_changes(spark, before_and_after):
     def chains_of(folder: str) -> dict:
         found = {}
