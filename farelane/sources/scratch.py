@@ -6,7 +6,6 @@ computed only once, lets each reader take just its own columns, and tells the pl
 Every scratch folder gets a fresh random name, and only folders made here are ever removed.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 
 from farelane.sources.files import Folder, literal_path
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class _ScratchFolder(Folder):
     """A new folder with a random name, which is gone when the application ends."""
@@ -36,15 +37,9 @@ _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_fo
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farelane-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``. Where that is unset, one in the warehouse, which is shared too."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/farelane-scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -72,7 +67,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, and return a scan of the result."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with _freeing_shuffle_files(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
@@ -81,3 +77,14 @@ def materialize_observing(rows: DataFrame, label: str, **figures: Column) -> tup
     observation = Observation()
     named = [figure.alias(name) for name, figure in {"n_rows": F.count("*"), **figures}.items()]
     return materialize(rows.observe(observation, *named), label), observation.get
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a finished write's shuffles again, so they needn't wait on disk for a garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
