@@ -1,8 +1,10 @@
 """A small causal self-attention language model in NumPy, with its gradients written out.
 
-One block, with one head, reads a window of subwords and predicts the class of the next one. A subword's probability
-is that of its class times its own share of the class (Goodman, "Classes for fast maximum entropy training", 2001).
-That spares a softmax over the whole vocabulary, and so the model is cheap enough to learn from every training token.
+One attention head with a residual path reads a window of subwords and predicts the class of the next one. A subword's
+probability is that of its class times its own share of the class (Goodman, "Classes for fast maximum entropy
+training", 2001). That spares a softmax over the whole vocabulary, and so the model is cheap enough to learn from every
+training token. With a single head, the projection of the keys can be part of that of the queries, and that of the
+values can follow their mixing; the model is the same, at half the work.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,7 +29,6 @@ class ModelShape:
     window: int = 16
     stride: int = 12
     width: int = 16
-    hidden: int = 32
     n_classes: int = 32
     n_embedded: int = 1024
 
@@ -88,17 +89,14 @@ class AttentionModel:
 
     def __init__(self, shape: ModelShape, vocabulary: Vocabulary, weights: np.ndarray | None = None, seed: int = 0):
         self.shape, self.vocabulary = shape, vocabulary
-        width, hidden = shape.width, shape.hidden
+        width = shape.width
         # Each part's size, and the spread of its first values.
         self._layout = {
             "embedding": ((int(vocabulary.rows.max()) + 1, width), 0.3),
             "position": ((shape.window, width), 0.3),
-            "query": ((width, width), width**-0.75),
-            "key": ((width, width), width**-0.75),
+            "query": ((width, width), width**-0.5),
             "value": ((width, width), width**-0.5),
-            "hidden": ((hidden, width), width**-0.5),
-            "hidden_bias": ((hidden, 1), 0.0),
-            "output": ((vocabulary.n_classes, hidden), hidden**-1.0),
+            "output": ((vocabulary.n_classes, width), width**-1.0),
             "output_bias": ((vocabulary.n_classes, 1), 0.0),
         }
         if weights is None:
@@ -108,7 +106,7 @@ class AttentionModel:
         self.weights = weights
         self._causal = np.tri(shape.stride, shape.window, shape.window - shape.stride, weights.dtype)
 
-    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 256) -> np.ndarray:
+    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
         """The natural logarithm of each text's probability, its end included."""
         windows = Windows(ids, offsets, self.shape, self.vocabulary.end_id)
         of_window = np.empty(len(windows))
@@ -136,7 +134,7 @@ class AttentionModel:
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, is_real: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability of the real targets."""
         part, seen = self._parts(self.weights), self._forward(inputs)
-        gradient = np.empty_like(self.weights)
+        gradient = np.zeros_like(self.weights)
         slope = self._parts(gradient)
         n_windows, width, stride = len(inputs), self.shape.width, self.shape.stride
 
@@ -144,60 +142,53 @@ class AttentionModel:
         d_scores = seen["odds"]
         d_scores *= share / d_scores.sum(axis=0)
         d_scores.ravel()[self._places_of_classes(targets)] -= share
-        slope["output"][:], slope["output_bias"][:, 0] = d_scores @ seen["active"].T, d_scores.sum(axis=1)
-        d_active = part["output"].T @ d_scores
-        d_active *= seen["active"] > 0
-        slope["hidden"][:], slope["hidden_bias"][:, 0] = d_active @ seen["mixed"], d_active.sum(axis=1)
-        d_mixed = (d_active.T @ part["hidden"]).reshape(n_windows, stride, width)
-
-        attention = seen["attention"]
-        d_affinity = attention * (d_mixed @ seen["values"].mT)
-        d_affinity -= attention * _row_sums(d_affinity)
-        d_queries = (d_affinity @ seen["keys"]).reshape(-1, width)
-        d_keys = (d_affinity.mT @ seen["queries"]).reshape(-1, width)
-        d_values = (attention.mT @ d_mixed).reshape(-1, width)
+        slope["output"][:], slope["output_bias"][:, 0] = d_scores @ seen["state"], d_scores.sum(axis=1)
+        d_state = d_scores.T @ part["output"]
+        slope["value"][:] = seen["mixed"].T @ d_state
+        d_mixed = (d_state @ part["value"].T).reshape(n_windows, stride, width)
+
+        attention, embedded = seen["attention"], seen["embedded"]
+        d_affinity = d_mixed @ embedded.mT
+        d_affinity -= _row_sums(d_affinity * attention)
+        d_affinity *= attention
+        d_queries = (d_affinity @ embedded).reshape(-1, width)
         slope["query"][:] = seen["asking"].T @ d_queries
-        slope["key"][:], slope["value"][:] = seen["embedded"].T @ d_keys, seen["embedded"].T @ d_values
 
-        d_embedded = (d_keys @ part["key"].T + d_values @ part["value"].T).reshape(n_windows, -1, width)
-        d_embedded[:, -stride:] += d_mixed + (d_queries @ part["query"].T).reshape(d_mixed.shape)
+        d_state += d_queries @ part["query"].T
+        d_embedded = d_affinity.mT @ seen["queries"]
+        d_embedded += attention.mT @ d_mixed
+        d_embedded[:, -stride:] += d_state.reshape(d_mixed.shape)
         slope["position"][:] = d_embedded.sum(axis=0)
-        for column, d_column in zip(slope["embedding"].T, d_embedded.reshape(-1, width).T, strict=True):
-            column[:] = np.bincount(seen["rows"].ravel(), d_column, len(column))
+        cells = np.arange(slope["embedding"].size).reshape(-1, width).take(seen["rows"], axis=0)
+        np.add.at(slope["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """All intermediate values, up to ``odds``: the classes' unnormalized probabilities, a column to a target."""
-        part = self._parts(self.weights)
-        in_windows, width = (len(inputs), -1, self.shape.width), self.shape.width
+        part, width = self._parts(self.weights), self.shape.width
         rows = self.vocabulary.rows[inputs]
         embedded = part["embedding"].take(rows, axis=0)
         embedded += part["position"]
-        asking, embedded = embedded[:, -self.shape.stride :].reshape(-1, width), embedded.reshape(-1, width)
+        asking = embedded[:, -self.shape.stride :].reshape(-1, width)
 
-        queries = (asking @ part["query"]).reshape(in_windows)
-        keys, values = (embedded @ part["key"]).reshape(in_windows), (embedded @ part["value"]).reshape(in_windows)
-        attention = _exponentiate(queries @ keys.mT)
+        queries = (asking @ part["query"]).reshape(len(inputs), -1, width)
+        attention = _exponentiate(queries @ embedded.mT)
         attention *= self._causal
         attention /= _row_sums(attention)
-        mixed = (attention @ values).reshape(-1, width)
-        mixed += asking
+        mixed = (attention @ embedded).reshape(-1, width)
 
-        active = part["hidden"] @ mixed.T
-        active += part["hidden_bias"]
-        active *= active > 0
-        scores = part["output"] @ active
+        state = mixed @ part["value"]
+        state += asking
+        scores = part["output"] @ state.T
         scores += part["output_bias"]
         return {
             "rows": rows,
             "embedded": embedded,
             "asking": asking,
             "queries": queries,
-            "keys": keys,
-            "values": values,
             "attention": attention,
             "mixed": mixed,
-            "active": active,
+            "state": state,
             "odds": _exponentiate(scores),
         }
 

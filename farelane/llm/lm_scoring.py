@@ -35,8 +35,8 @@ class TrainingRules:
     """A corpus too small for ``least_steps`` is gone through several times."""
 
     shard_tokens: int = 1 << 21
-    batch_windows: int = 256
-    least_steps: int = 400
+    batch_windows: int = 512
+    least_steps: int = 300
     learning_rate: float = 0.03
     seed: int = 0
 
