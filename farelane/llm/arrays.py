@@ -77,10 +77,3 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = split.flatten()
     is_word = pc.greater(pc.binary_length(words), 0)
     return words.filter(is_word), split.value_parent_indices().filter(is_word).to_numpy()
-
-
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """Hash unsigned 64-bit keys with the finalizer of SplitMix64."""
-    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> 31)

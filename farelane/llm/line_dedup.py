@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import flat_bytes, offsets_of, scramble, sized_batches, spans, unfold
+from farelane.functions.hashing import scramble
+from farelane.llm.arrays import flat_bytes, offsets_of, sized_batches, spans, unfold
 from farelane.llm.frames import sorted_groups
 from farelane.sources.scratch import materialize
 

@@ -19,7 +19,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import binary_column, flat_bytes, offsets_of, scramble, sized_batches, spans
+from farelane.functions.hashing import scramble
+from farelane.llm.arrays import binary_column, flat_bytes, offsets_of, sized_batches, spans
 from farelane.llm.frames import share, spread, whole_text
 
 _SPACE_MARK = "▁"

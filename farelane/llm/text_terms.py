@@ -3,7 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from farelane.llm.arrays import flat_bytes, scramble, unfold
+from farelane.functions.hashing import scramble
+from farelane.llm.arrays import flat_bytes, unfold
 
 # The kinds of bytes. All that aren't listed, small letters and letters beyond ASCII among them, are of kind 0.
 _KINDS = (
