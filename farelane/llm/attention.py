@@ -7,7 +7,7 @@ training token. With a single head, the projection of the keys can be part of th
 values can follow their mixing; the model is the same, at half the work.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +46,8 @@ class Vocabulary:
 
     def __init__(self, spellings: Sequence[bytes], counts: np.ndarray, shape: ModelShape):
         self.end_id = len(spellings)
-        smoothed = counts + 0.1
+        # As much is set aside for unseen subwords as there have been first sightings (Witten and Bell, 1991).
+        smoothed = counts + max(np.count_nonzero(counts), 1) / len(counts)
         alphabetical = np.array([self.end_id, *sorted(range(len(spellings)), key=spellings.__getitem__)])
         middle = np.cumsum(smoothed[alphabetical]) - smoothed[alphabetical] / 2
         self.classes = np.empty(len(counts), np.int64)
@@ -121,10 +122,10 @@ class AttentionModel:
         of_class = odds.ravel()[self._places_of_classes(targets)] / odds.sum(axis=0)
         return np.log(of_class) + self.vocabulary.log_shares[targets]
 
-    def train(self, windows: Windows, batches: Iterator[np.ndarray], rates: np.ndarray) -> None:
+    def train(self, windows: Windows, batches: Iterable[np.ndarray], rates: np.ndarray) -> None:
         """Take a step of Adam at each rate, on the windows with the numbers of the next batch."""
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        for step, (rate, batch) in enumerate(zip(rates.tolist(), batches), 1):
+        for step, (rate, batch) in enumerate(zip(rates.tolist(), batches, strict=True), 1):
             slope = self.gradient(*windows[batch])
             # The small terms keep the moments of unused rows from decaying into denormal numbers, which are slow.
             mean += 0.1 * (slope - mean) + 1e-20

@@ -32,7 +32,7 @@ _WEIGHT_UNIT = 2.0**-24
 
 @dataclass(frozen=True)
 class TrainingRules:
-    """A corpus too small for ``least_steps`` is gone through several times."""
+    """Every window is learnt from once. A shard too small for ``least_steps`` full batches takes smaller ones."""
 
     shard_tokens: int = 1 << 21
     batch_windows: int = 512
@@ -109,19 +109,19 @@ def _mean_change(
     dealt: DataFrame, shards: range, model: AttentionModel, id_type: np.dtype, rules: TrainingRules
 ) -> np.ndarray:
     """Train a copy of the model on each of the shards, and average the changes by the shards' sizes."""
-    start, is_first = share(dealt.sparkSession, model), shards.start == 0
+    start = share(dealt.sparkSession, model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for shard in whole_groups(batches, ["shard"]):
             learner = AttentionModel(start.value.shape, start.value.vocabulary, start.value.weights.copy())
             windows = Windows(*_ids_of(shard, id_type), learner.shape, learner.vocabulary.end_id)
-            n_steps = max(math.ceil(len(windows) / rules.batch_windows), rules.least_steps if is_first else 0)
-            # Later rounds take smaller steps, so that their copies stay close enough to be averaged.
-            rates = np.linspace(rules.learning_rate / (1 if is_first else 3), 0, n_steps, endpoint=False)
-            random = np.random.default_rng([rules.seed, shard["shard"][0].as_py()])
-            learner.train(windows, _shuffled_batches(len(windows), rules.batch_windows, random), rates)
-            size = math.ceil(len(windows) / rules.batch_windows)
-            yield np.append(np.rint((learner.weights - start.value.weights) / _WEIGHT_UNIT).astype(np.int64), 1) * size
+            n_full = math.ceil(len(windows) / rules.batch_windows)
+            n_steps = min(max(n_full, rules.least_steps), len(windows))
+            rates = np.linspace(rules.learning_rate, 0, n_steps, endpoint=False)
+            order = np.random.default_rng([rules.seed, shard["shard"][0].as_py()]).permutation(len(windows))
+            learner.train(windows, np.array_split(order, n_steps), rates)
+            change = np.rint((learner.weights - start.value.weights) / _WEIGHT_UNIT).astype(np.int64)
+            yield np.append(change, 1) * n_full
 
     cores = dealt.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(len(shards), cores), len(shards) // _SHARDS_IN_A_TASK)
@@ -134,11 +134,6 @@ def _mean_change(
     return (sums[:-1] * _WEIGHT_UNIT / max(sums[-1], 1)).astype(model.weights.dtype)
 
 
-def _shuffled_batches(n_windows: int, batch_windows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    while True:
-        yield from np.array_split(random.permutation(n_windows), math.ceil(n_windows / batch_windows))
-
-
 def _ids_of(batch: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(batch["ids"])
     return data.view(id_type), offsets // id_type.itemsize
