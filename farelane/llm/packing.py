@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import binary_column, flat_bytes, sized_batches, unfold, whole_groups
+from farelane.llm.arrays import binary_column, flat_bytes, group_pieces, sized_batches, unfold
 from farelane.llm.frames import share, spread, whole_text
 from farelane.llm.subwords import SubwordEncoder
 from farelane.operators.ordered import in_range_buckets, running_total
@@ -26,7 +26,9 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 _ID_TYPE = np.dtype("<u4")
 _ENDS_SENTENCE = re.compile(rb"[.!?][\"')\]]*\Z")
 _TEXT_BYTES_AT_ONCE = 8 << 20
-# Blocks grow rather than pass this number, which bounds the list of their first ids at 8 MB.
+# The order of the stream. The text's hash lets rows that share an id, or have none, fall into many blocks.
+_ORDER = ["rank", "text_hash"]
+# Blocks grow rather than pass this number, which bounds the list of their starts at 16 MB.
 _MOST_BLOCKS = 1 << 20
 
 
@@ -54,29 +56,28 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, rules: PackingRules = P
     the document ids, with a gap after each block. The result doesn't depend on how the input is partitioned.
 
     A null or empty text is the end id alone, and a long one takes as many sequences as it needs. Rows without an id
-    come first. Rows that share an id are all packed, in the order of their tokens. Of equally cheap cuts the latest
-    is taken. Other columns are ignored, and no rows give no rows.
+    come first. Rows that share an id are all packed, one after the other. Of equally cheap cuts the latest is
+    taken. Other columns are ignored, and no rows give no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    encoder = SubwordEncoder(tokenizer_path)
-    shared_encoder = share(docs.sparkSession, encoder)
-    block_starts = share(docs.sparkSession, _block_starts(docs, rules.block_bytes))
-    packer = _BlockPacker(encoder, rules)
+    doc_id = F.col("doc_id").cast("long")
+    rank = F.coalesce(doc_id, F.lit(np.iinfo(np.int64).min))
+    docs = docs.select(rank.alias("rank"), F.xxhash64("text").alias("text_hash"), doc_id, whole_text())
+    encoder, (starts, block_bytes) = SubwordEncoder(tokenizer_path), _block_starts(docs, rules.block_bytes)
+    shared_encoder, block_starts = share(docs.sparkSession, encoder), share(docs.sparkSession, starts)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
             ids, offsets = shared_encoder.value.encode(batch["text"])
             ended = binary_column(np.insert(ids, offsets[1:], rules.end_id), offsets + np.arange(len(offsets)))
-            doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-            block = np.searchsorted(block_starts.value, doc_ids, "right")
-            yield pa.record_batch({"block": block, "doc_id": batch["doc_id"], "ids": ended})
+            block = pa.array(np.searchsorted(block_starts.value, _places_in_order(batch), "right"))
+            yield batch.drop_columns(["text"]).append_column("block", block).append_column("ids", ended)
 
     return (
-        spread(docs.select("doc_id", whole_text()))
-        .mapInArrow(tokenize, "block long, doc_id long, ids binary")
+        spread(docs)
+        .mapInArrow(tokenize, "rank long, text_hash long, doc_id long, block long, ids binary")
         .repartition("block")
-        .sortWithinPartitions("block", "doc_id", "ids")
-        .mapInArrow(lambda batches: map(packer.pieces, whole_groups(batches, ["block"])), _PIECES)
+        .sortWithinPartitions("block", *_ORDER, "doc_id")
+        .mapInArrow(_BlockPacker(encoder, rules, block_bytes), _PIECES)
     )
 
 
@@ -115,26 +116,48 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
     return [places[number] for number in reversed(chosen)]
 
 
-def _block_starts(docs: DataFrame, block_bytes: int) -> np.ndarray:
-    """The first id of each block, such that all blocks hold about the same amount of text."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+def _block_starts(docs: DataFrame, block_bytes: int) -> tuple[np.ndarray, int]:
+    """Where in the order each block but the first starts, such that all hold about as much text, and how much."""
     with scratch_scope():
-        sizes = docs.groupBy("doc_id").agg(F.sum(size).alias("size"))
+        sizes = docs.groupBy(*_ORDER).agg(F.sum(F.octet_length("text") + 1).alias("size"))
         sizes, seen = materialize_observing(sizes, "sizes", size=F.sum("size"))
         block_bytes = max(block_bytes, math.ceil((seen["size"] or 0) / _MOST_BLOCKS))
-        laid_out = running_total(in_range_buckets(sizes, ["doc_id"]), "size", ["doc_id"])
-        starts = laid_out.groupBy(F.expr(f"before div {block_bytes}")).agg(F.min("doc_id").alias("doc_id"))
-        return np.sort(starts.toArrow()["doc_id"].drop_null().to_numpy())[1:]
+        laid_out = running_total(in_range_buckets(sizes, _ORDER), "size", _ORDER).where(F.col("before") >= block_bytes)
+        starts = laid_out.groupBy(F.expr(f"before div {block_bytes}")).agg(F.min(F.struct(*_ORDER)).alias("start"))
+        return np.sort(_places_in_order(starts.select("start.*").toArrow())), block_bytes
+
+
+def _places_in_order(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.rec.fromarrays([rows[name].to_numpy() for name in _ORDER], names=_ORDER)
 
 
 class _BlockPacker:
-    def __init__(self, encoder: SubwordEncoder, rules: PackingRules):
+    def __init__(self, encoder: SubwordEncoder, rules: PackingRules, block_bytes: int):
         self._rules, self._id_type = rules, encoder.id_type
+        self._most_tokens_held = 2 * block_bytes
         self._ends_line = np.array([spelling.endswith(b"\n") for spelling in encoder.spellings])
         self._ends_sentence = np.array([bool(_ENDS_SENTENCE.search(spelling)) for spelling in encoder.spellings])
         self._opens_with_space = np.array([spelling[:1].isspace() for spelling in encoder.spellings])
 
-    def pieces(self, block: pa.RecordBatch) -> pa.RecordBatch:
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in group_pieces(batches, ["block"]):
+            next_id = None
+            for docs in self._bounded(block):
+                yield (pieces := self._pieces(docs, next_id or docs["block"][0].as_py() << 32))
+                next_id = pieces["sequence_id"][-1].as_py() + 1
+
+    def _bounded(self, block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The whole block, unless countless repeats of one row have swollen it: then a part at a time."""
+        held, n_tokens = [], 0
+        for docs in block:
+            if n_tokens > self._most_tokens_held:
+                yield pa.concat_batches(held)
+                held, n_tokens = [], 0
+            held.append(docs)
+            n_tokens += len(flat_bytes(docs["ids"])[0]) // self._id_type.itemsize
+        yield pa.concat_batches(held)
+
+    def _pieces(self, block: pa.RecordBatch, first_sequence_id: int) -> pa.RecordBatch:
         data, byte_offsets = flat_bytes(block["ids"])
         ids, doc_offsets = data.view(self._id_type), byte_offsets // self._id_type.itemsize
         cuts = np.array(cheapest_cuts(*self._possible_cuts(ids, doc_offsets), self._rules.window))
@@ -147,7 +170,7 @@ class _BlockPacker:
                 "start": starts - doc_offsets[doc],
                 "length": np.diff(edges),
                 "doc_tokens": np.diff(doc_offsets)[doc],
-                "sequence_id": (block["block"][0].as_py() << 32) + sequence,
+                "sequence_id": first_sequence_id + sequence,
                 "offset": starts - cuts[sequence],
                 "ids": binary_column(ids.astype(_ID_TYPE), edges),
             }

@@ -95,6 +95,13 @@ def test_a_little_padding_is_spent_to_keep_a_document_whole(spark, byte_tokenize
         assert len(ids) == 100 and set(ids[sequence.n_tokens - 1 :]) == {7} and ids[0] != 7
 
 
+def test_very_many_rows_with_one_id_are_not_held_at_once(spark, byte_tokenizer):
+    rows = spark.range(24_000).selectExpr("if(id < 12000, null, 1L) doc_id", "if(id < 12000, string(id), 'a') text")
+    pieces = pack_documents(rows, byte_tokenizer, PackingRules(block_bytes=5000)).collect()
+    assert len(pieces) == 24_000 and sequences_of(pieces, 1024)
+    assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id is None}) > 10
+
+
 def test_no_documents_give_no_pieces(spark, byte_tokenizer):
     assert pack_documents(documents(spark, []), byte_tokenizer).collect() == []
 
