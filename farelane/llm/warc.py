@@ -7,18 +7,21 @@ the second. They are what crawls publish as WAT and WET files. Each is derived o
 
 import base64
 import hashlib
+import io
 import json
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farelane.llm.arrays import sized_batches
-from farelane.llm.frames import spread
+from farelane.llm.frames import sorted_groups, spread
 from farelane.llm.web_pages import Fields, by_name, read_page, split_message, unchunked
+from farelane.sources.files import list_files, task_file_system
 
 _TEXT_COLUMNS = "warc_type record_id refers_to target_uri source_payload_digest block_digest problem header block"
 _DERIVED = pa.schema([(name, pa.string()) for name in _TEXT_COLUMNS.split()])
@@ -28,6 +31,27 @@ _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _BYTES_AT_ONCE = 4 << 20
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``record`` of the ``.warc`` and ``.warc.gz`` files under a folder. Files are streamed, never held whole.
+
+    Damaged stretches come out as records too, for `derive_records` to report. A file that can't be unpacked raises.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for file_system, path in (task_file_system(path) for batch in batches for path in batch["path"].to_pylist()):
+            with io.BufferedReader(file_system.open_input_stream(path), _BYTES_AT_ONCE) as archive:
+                for record in _records_in(archive):
+                    held.append(record)
+                    if (n_bytes := n_bytes + len(record)) >= _BYTES_AT_ONCE:
+                        yield pa.record_batch({"record": held})
+                        held, n_bytes = [], 0
+        yield pa.record_batch({"record": pa.array(held, pa.binary())})
+
+    files = list_files(spark, folder, "*.{warc,warc.gz}").select("path")
+    return sorted_groups(files, ["path"]).mapInArrow(read, "record binary")
+
+
 def derive_records(records: DataFrame) -> DataFrame:
     """Turn each response in the column ``record``, a whole uncompressed WARC record, into its two derivatives.
 
@@ -98,11 +122,24 @@ def derivatives(record: bytes) -> Iterator[dict[str, str | None]]:
             "source_payload_digest": source.get("warc-payload-digest") or envelope.get("Payload-Digest"),
             "block_digest": header["WARC-Block-Digest"],
             "problem": problem,
-            "header": "".join(["WARC/1.1\r\n", *(f"{name}: {value}\r\n" for name, value in header.items() if value), "\r\n"]),
+            "header": _as_header(header),
             "block": block,
         }
 
 
+def _records_in(archive: BinaryIO) -> Iterator[bytes]:
+    head = []
+    while line := archive.readline(_BYTES_AT_ONCE):
+        if line.strip():
+            head.append(line)
+        elif head:
+            header, head = b"".join([*head, line]), []
+            length = by_name(split_message(header)[1]).get("content-length", "")
+            yield header + archive.read(int(length) if header.startswith(b"WARC/") and length.isdecimal() else 0)
+    if head:
+        yield b"".join(head)
+
+
 def _read_response(rest: bytes, source: dict[str, str], envelope: dict) -> str | None:
     """Describe a response in ``envelope``, as far as it can be read, and return its text if it has one."""
     length = source.get("content-length", "")
@@ -133,6 +170,10 @@ def _read_response(rest: bytes, source: dict[str, str], envelope: dict) -> str |
     return page.text
 
 
+def _as_header(fields: dict[str, str | None]) -> str:
+    return "".join(["WARC/1.1\r\n", *(f"{name}: {value}\r\n" for name, value in fields.items() if value), "\r\n"])
+
+
 def _as_json(fields: Fields) -> dict[str, str | list[str]]:
     """A field that comes several times keeps all its values, as a list."""
     values: dict[str, list[str]] = {}

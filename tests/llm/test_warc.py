@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from farelane.llm.warc import derivatives, derive_records, write_derivatives
+from farelane.llm.warc import derivatives, derive_records, read_records, write_derivatives
 from farelane.llm.web_pages import parse_html
 from tests.llm.made_up import with_clashing_columns
 
@@ -53,13 +53,15 @@ def records_in(archive: bytes) -> list[tuple[dict, bytes]]:
 
 
 def table(spark, records: list):
-    return with_clashing_columns(spark.createDataFrame([(record,) for record in records], "raw binary")).drop("record").withColumnRenamed("raw", "record")
+    rows = with_clashing_columns(spark.createDataFrame([(record,) for record in records], "raw binary"))
+    return rows.withColumn("record", rows["raw"])
 
 
 def test_a_page_gives_its_text_title_and_links():
     page = parse_html(PAGE)
     assert (page.text, page.title, page.metas) == (TEXT, "Café one", [{"name": "author", "content": "N. N."}])
-    assert [tuple(link.values()) for link in page.links] == [("A@/href", "/a?b=1&c>d", "Über"), ("IMG@/src", "x.png", "")]
+    links = [("A@/href", "/a?b=1&c>d", "Über"), ("IMG@/src", "x.png", "")]
+    assert [tuple(link.values()) for link in page.links] == links
 
 
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a b="', "<a b= ", "&#1", "<"])
@@ -110,7 +112,7 @@ def test_no_damage_makes_a_record_crash(damage, at):
 
 
 def test_odd_records(spark):
-    both = [("conversion", None), ("metadata", None)]
+    both = [("metadata", None), ("conversion", None)]
     cases = [
         (response(b"", number=0), both),
         (response(b"<p>long</p>" * 300_000, number=1), both),
@@ -124,10 +126,20 @@ def test_odd_records(spark):
         (None, [("metadata", "not a WARC record")]),
     ]
     rows = derive_records(table(spark, [record for record, _ in cases]).coalesce(1)).collect()
-    assert [(row.warc_type, row.problem) for row in rows] == [found for _, all_found in cases for found in all_found[::-1]]
-    assert [row.block for row in rows if row.warc_type == "conversion"] == ["", "\n".join(["long"] * 300_000), "twice", "twice"]
+    assert [(row.warc_type, row.problem) for row in rows] == [row for _, expected in cases for row in expected]
+    texts = ["", "\n".join(["long"] * 300_000), "twice", "twice"]
+    assert [row.block for row in rows if row.warc_type == "conversion"] == texts
     assert len(set(rows)) == len({row.record_id for row in rows}) == len(rows) - 2
 
 
+def test_archives_are_read_record_by_record(spark, tmp_path):
+    records = [response(b"WARC/1.0\r\n\r\n" * 400_000 * (number == 1), number=number) for number in range(5)]
+    (tmp_path / "a [1].warc.gz").write_bytes(b"".join(map(gzip.compress, records[:3])))
+    (tmp_path / "b.warc").write_bytes(records[3] + b"damage\r\n\r\n" + records[4][:-9])
+    (tmp_path / "notes.txt").write_bytes(records[0])
+    expected = [*(record[:-4] for record in records[:4]), b"damage\r\n\r\n", records[4][:-9]]
+    assert sorted(row.record for row in read_records(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
 def test_no_records_give_no_rows(spark):
     assert derive_records(table(spark, [])).collect() == []
