@@ -72,7 +72,8 @@ class Windows:
         for start, first, last in zip(starts[:-1] + context + 1, offsets[:-1], offsets[1:], strict=True):
             padded[start : start + last - first] = ids[first:last]
         self.text, nth = unfold(n_windows)
-        self._starts, self._n_targets = starts[self.text] + nth * shape.stride, lengths[self.text] + 1 - nth * shape.stride
+        self._starts = starts[self.text] + nth * shape.stride
+        self._n_targets = lengths[self.text] + 1 - nth * shape.stride
         self._spans, self._stride = sliding_window_view(padded, shape.window + 1), shape.stride
 
     def __len__(self) -> int:

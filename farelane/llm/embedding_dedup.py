@@ -85,7 +85,8 @@ def embedding_groups(embeddings: DataFrame, rules: CosineRules = CosineRules())
         found.groupBy(F.col("v").alias("node")).agg(F.sum("n_links").alias("n_links")), "node", "left"
     )
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    linked = join_group_figures(members, grouped.select(*same_vector, n_links.alias("n_links"), "component_id"), same_vector)
+    of_vectors = grouped.select(*same_vector, n_links.alias("n_links"), "component_id")
+    linked = join_group_figures(members, of_vectors, same_vector)
     alone = rows.where(~takes_part).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.select(*alone.columns).unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
@@ -114,7 +115,8 @@ def _in_buckets(nodes: DataFrame, rules: CosineRules) -> DataFrame:
                     bucket = pa.array(_buckets(units, n_planes, table, rules.seed))
                     yield batch.append_column("table", pa.repeat(table, len(batch))).append_column("bucket", bucket)
 
-    planes = nodes.groupBy("label", "width").count().select("label", "width", rules.n_planes(F.col("count")).alias("n_planes"))
+    sizes = nodes.groupBy("label", "width").count()
+    planes = sizes.select("label", "width", rules.n_planes(F.col("count")).alias("n_planes"))
     planned = join_group_figures(nodes, planes, ["label", "width"])
     return planned.mapInArrow(deal, StructType(list(planned.schema)).add("table", "long").add("bucket", "long"))
 

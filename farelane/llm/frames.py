@@ -21,7 +21,8 @@ def whole_text(column: str = "text") -> Column:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of very few files out to all cores, ahead of work that costs far more than a shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < min(cores, 4) else rows
+    # The files are counted in the JVM. Fetching a million names one by one would take minutes.
+    return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < min(cores, 4) else rows
 
 
 def sorted_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

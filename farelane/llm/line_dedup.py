@@ -170,7 +170,7 @@ def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
 
 def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``line`` at each place, and number the rows in ``line_id``."""
-    lines = F.transform("line_nos", lambda line_no: F.struct(line_no.alias("line_no"), F.get("lines", line_no).alias("line")))
+    lines = F.expr("transform(line_nos, line_no -> struct(line_no as line_no, lines[line_no] as line))")
     fetched = (
         texts.join(_by_document(places), "doc")
         .select("doc", "line_nos", F.explode(F.array(_lines(F.make_valid_utf8("text")))).alias("lines"))

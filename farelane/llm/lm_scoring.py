@@ -81,10 +81,13 @@ def score_documents(
 
     key = F.struct(*_KEY)
     scored = subwords.mapInArrow(score, f"{columns}, n_subwords long, score double").withColumn("key", key)
-    return scored.join(word_frequency_scores(texts, _KEY).withColumn("key", key).drop(*_KEY), "key").drop("key", "text_hash")
+    baseline = word_frequency_scores(texts, _KEY).withColumn("key", key).drop(*_KEY)
+    return scored.join(baseline, "key").drop("key", "text_hash")
 
 
-def train_model(subwords: DataFrame, encoder: SubwordEncoder, shape: ModelShape, rules: TrainingRules) -> AttentionModel:
+def train_model(
+    subwords: DataFrame, encoder: SubwordEncoder, shape: ModelShape, rules: TrainingRules
+) -> AttentionModel:
     """Train on the ``ids`` of all rows. The result doesn't depend on how they are partitioned."""
     id_type, n_ids = encoder.id_type, len(encoder.spellings)
 

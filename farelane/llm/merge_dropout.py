@@ -147,7 +147,8 @@ class PieceModel:
             chars_of_text = np.diff(text_offsets.clip(start, end))
             place = np.arange(start, end) - text_offsets[:-1].repeat(chars_of_text)
             place_keys = _place_keys(keys.repeat(chars_of_text), place)
-            self._merge(symbols[start:end], pairs[start:end], place_keys, run_offsets[first : last + 1] - start, dropout)
+            runs = run_offsets[first : last + 1] - start
+            self._merge(symbols[start:end], pairs[start:end], place_keys, runs, dropout)
 
         is_unknown = np.repeat(symbols == self._unknown, np.diff(char_starts, append=len(data)))
         ids = np.full(len(data), -1, np.int32)
@@ -191,7 +192,8 @@ class PieceModel:
 
             absorbed = after[at]
             left, right = before[at], after[absorbed]
-            piece[at], piece[absorbed], agenda[absorbed], after[at], before[right] = merged, -1, _NO_CANDIDATE, right, at
+            piece[at], piece[absorbed], agenda[absorbed] = merged, -1, _NO_CANDIDATE
+            after[at], before[right] = right, at
             for place, key in ((left, _pair_key(piece[left], merged)), (at, _pair_key(merged, piece[right]))):
                 agenda[place] = self._entries[self._pairs.get_indexer(key)] | place << _PAIR_BITS
         symbols[:] = piece[:-1]

@@ -91,7 +91,8 @@ class Voters:
             least = np.maximum(np.partition(cosines, -k, axis=1)[:, -k] - _SAME_SIMILARITY, _SAME_SIMILARITY)
             text, neighbour = np.nonzero(cosines >= least[:, None])
             weight = cosines[text, neighbour]
-            ayes, votes = (np.bincount(text, votes, len(cosines)) for votes in (weight * self.labels[neighbour], weight))
+            votes = np.bincount(text, weight, len(cosines))
+            ayes = np.bincount(text, weight * self.labels[neighbour], len(cosines))
             np.divide(ayes, votes, out=scores[first : first + _BLOCK_ROWS], where=votes > 0)
         return scores
 
@@ -120,7 +121,9 @@ def _latent_axes(docs: DataFrame, n_axes: int) -> np.ndarray:
     return idf[:, None] * np.linalg.eigh(gram * np.outer(idf, idf), UPLO="U").eigenvectors[:, -n_axes:]
 
 
-def _examples(docs: DataFrame, labels: DataFrame, axes: np.ndarray, rules: VotingRules) -> tuple[np.ndarray, np.ndarray]:
+def _examples(
+    docs: DataFrame, labels: DataFrame, axes: np.ndarray, rules: VotingRules
+) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and labels of at most ``most_examples`` labelled documents."""
 
     @F.arrow_udf("array<double>")

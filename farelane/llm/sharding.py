@@ -61,7 +61,7 @@ def shuffle_into_shards(
 
 
 def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
-    """Store shuffled records under a new ``path``, a folder to a shard, each file a run of slots. Returns their scan."""
+    """Store shuffled records under a new ``path``, a folder to a shard and a run of slots to a file, and scan them."""
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return shuffled.sparkSession.read.schema(shuffled.schema).parquet(literal_path(path)).select(*shuffled.columns)
 
@@ -94,7 +94,8 @@ def _order(picks: Column, swaps: Column) -> Column:
         return F.aggregate(doublings, F.lit(0), advance, step_of)
 
     def settled(held: Column) -> Column:
-        return F.transform(picks, lambda pick, step: F.coalesce(F.get(held, last_swap_at(pick, step)), pick).cast("int"))
+        sources = F.transform(picks, lambda pick, step: F.coalesce(F.get(held, last_swap_at(pick, step)), pick))
+        return sources.cast("array<int>")
 
     filled_from = F.transform(picks, lambda _, step: F.coalesce(last_swap_at(step, step), step))
     return F.aggregate(doublings, filled_from, lambda held, _: F.transform(held, lambda at: F.get(held, at)), settled)

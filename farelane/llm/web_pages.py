@@ -15,7 +15,8 @@ _NOT_TEXT = "script|style|template"
 # Whatever a pattern opens it also consumes, to the end of the page if need be, so that none takes quadratic time.
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({_NOT_TEXT})(?![\w-]).*?(?:</\1\s*>|\Z)|(/?[a-z][^\s/>]*+)({_REST_OF_TAG})>?|[!?/][^>]*+>?)",
+    rf"<(?:!--.*?(?:-->|\Z)|({_NOT_TEXT})(?![\w-]).*?(?:</\1\s*>|\Z)"
+    rf"|(/?[a-z][^\s/>]*+)({_REST_OF_TAG})>?|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
@@ -48,7 +49,8 @@ def split_message(message: bytes) -> tuple[str, Fields, bytes]:
     except UnicodeDecodeError:
         first_line, *lines = _FIELD_END.split(head.decode("latin-1"))
     unfolded = (" ".join(line.split()) if "\n" in line else line for line in lines)
-    fields = [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in unfolded) if colon]
+    named = (line.partition(":") for line in unfolded)
+    fields = [(name.strip(), value.strip()) for name, colon, value in named if colon]
     return first_line, fields, b"".join(rest)
 
 

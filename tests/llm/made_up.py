@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelane.sources.tables import table_path
 
 # Names that the operators give their own columns.
-CLASHING = "row record node bucket block shard slot score line line_no lines ids doc key part count component_id".split()
+CLASHING = "row record node bucket block shard slot score line line_no lines ids doc key part count rank".split()
 ODD_TEXTS = [
     None,
     "",

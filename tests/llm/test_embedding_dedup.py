@@ -42,7 +42,8 @@ def test_the_bound_spares_nearly_all_unrelated_pairs():
     vectors = np.random.default_rng(1).standard_normal((1000, 64))
     units, coder = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), BinaryCoder(64, 0)
     codes, factors = coder.encode(units[:500])
-    may_link = coder.rotate(units[500:]) @ coder.estimators(codes, factors) >= coder.lowest_estimate(factors, 0.93, 1e-9)
+    estimates = coder.rotate(units[500:]) @ coder.estimators(codes, factors)
+    may_link = estimates >= coder.lowest_estimate(factors, 0.93, 1e-9)
     assert may_link.mean() < 1e-3
 
 
@@ -64,7 +65,8 @@ def test_links_and_groups_equal_brute_force(spark, part_rows, uses_planes):
 def test_odd_rows_link_with_nothing(spark):
     alone = [(vector, 1) for vector in UNUSABLE_VECTORS * 2] + [([1.0, 2.0], None)] * 2 + [([1.0, 2.0, 0.0], 1)]
     rows = [(vec_id, *row) for vec_id, row in enumerate(alone)]
-    found = embedding_groups(embeddings(spark, [*rows, (None, [1.0, 2.0], 1), (50, [1e300, 2e300], 1), (51, [1.0, 2.0], 1)]))
+    parallel = [(None, [1.0, 2.0], 1), (50, [1e300, 2e300], 1), (51, [1.0, 2.0], 1)]
+    found = embedding_groups(embeddings(spark, rows + parallel))
     linked = [(None, 0, None, True), (50, 1, 50, True), (51, 1, 50, False)]
     assert_same_rows(found, [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows] + linked)
 

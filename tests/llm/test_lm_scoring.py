@@ -31,8 +31,12 @@ def counted_word_by_word(rows: list[tuple], is_training) -> list[tuple]:
     tokens = [(doc_id, [*(text or "").encode().lower().split(), None]) for doc_id, text in rows]
     counts = Counter(token for doc_id, own in tokens if is_training(doc_id) for token in own)
     total = counts.total() + 0.5 * (len(counts) + 1)
+
+    def score(own: list) -> float:
+        return sum(math.log10((counts[token] + 0.5) / total) for token in own)
+
     return [
-        (doc_id, len(own), sum(t in counts for t in own), counts.total(), sum(math.log10((counts[t] + 0.5) / total) for t in own))
+        (doc_id, len(own), sum(token in counts for token in own), counts.total(), score(own))
         for doc_id, own in tokens
     ]
 
@@ -64,13 +68,15 @@ def test_a_text_scores_alike_alone_and_in_a_batch(model):
 
 
 def test_the_gradient_is_that_of_finite_differences(model):
-    inputs, targets, is_real = Windows(np.random.default_rng(2).integers(END, size=21), np.array([0, 21]), SHAPE, END)[:]
+    ids = np.random.default_rng(2).integers(END, size=21)
+    inputs, targets, is_real = Windows(ids, np.array([0, 21]), SHAPE, END)[:]
 
     def loss(weights: np.ndarray) -> float:
         moved = AttentionModel(SHAPE, model.vocabulary, weights)
         return -moved.log_probabilities_of_targets(inputs, targets)[is_real].mean()
 
-    slopes = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(model.weights))]
+    steps = 1e-6 * np.eye(len(model.weights))
+    slopes = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in steps]
     assert model.gradient(inputs, targets, is_real) == pytest.approx(slopes, abs=1e-6)
 
 

@@ -85,7 +85,8 @@ def test_the_seed_and_the_id_vary_the_pieces_and_the_partitioning_does_not(spark
     rows = [(doc_id, prose(random.Random(3), 100)) for doc_id in range(4)]
 
     def segmentations(seed: int, n_partitions: int) -> set[tuple]:
-        return {tuple(row.ids) for row in encode_documents(documents(spark, rows, n_partitions), piece_model, seed=seed).collect()}
+        encoded = encode_documents(documents(spark, rows, n_partitions), piece_model, seed=seed)
+        return {tuple(row.ids) for row in encoded.collect()}
 
     first = segmentations(0, 1)
     assert len(first) == 4 and first == segmentations(0, 4) and not first & segmentations(1, 1)

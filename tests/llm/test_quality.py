@@ -70,5 +70,5 @@ def test_the_query_is_right_on_held_out_labels(spark, data_dir):
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
     for quality in (0, 1):
-        marked = [rows[doc_id] for doc_id, mark in table_rows(data_dir, "labels", "doc_id", "quality") if mark == quality]
+        marked = [rows[id_] for id_, mark in table_rows(data_dir, "labels", "doc_id", "quality") if mark == quality]
         assert np.mean([row.predicted == quality for row in marked if row.held_out]) >= 0.9

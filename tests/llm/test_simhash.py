@@ -27,10 +27,11 @@ def compared_pair_by_pair(rows: list[tuple]) -> list[tuple]:
     printed = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     distinct = {value for _, value in printed}
     group = reachable(distinct, near_pairs(distinct))
-    return [
-        (doc_id, f"{value:016x}", min((i for i, other in printed if other in group[value] and i is not None), default=None))
-        for doc_id, value in printed
-    ]
+
+    def first_of(values: set[int]) -> int | None:
+        return min((doc_id for doc_id, value in printed if value in values and doc_id is not None), default=None)
+
+    return [(doc_id, f"{value:016x}", first_of(group[value])) for doc_id, value in printed]
 
 
 def clustered_fingerprints(dice: random.Random, n_clusters: int) -> np.ndarray:
@@ -38,7 +39,8 @@ def clustered_fingerprints(dice: random.Random, n_clusters: int) -> np.ndarray:
     for _ in range(n_clusters):
         values.append(dice.getrandbits(64))
         for _ in range(dice.choice([0, 1, 5, 40])):
-            values.append(dice.choice(values[-3:]) ^ sum(1 << bit for bit in dice.sample(range(64), dice.randint(1, 5))))
+            flipped = dice.sample(range(64), dice.randint(1, 5))
+            values.append(dice.choice(values[-3:]) ^ sum(1 << bit for bit in flipped))
     return np.unique(np.array(values, np.uint64))
 
 
