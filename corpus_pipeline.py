@@ -5,14 +5,17 @@ return the columns that they were given. Null and empty texts don't pass the fir
 what each of them makes of other odd rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.llm.line_dedup import remove_repeated_lines
-from farelane.llm.packing import pack_documents
+from farelane.llm.packing import pack_documents, padded_sequences
 from farelane.llm.quality import QualityClassifier
 from farelane.llm.queries import BYTE_TOKENIZER
 from farelane.llm.simhash import drop_near_duplicates
 from farelane.llm.subwords import tokenizer_file
+from farelane.session import build_session
 from farelane.sources.files import literal_path
 from farelane.sources.scratch import scratch_folder, scratch_scope
 from farelane.sources.tables import read_table
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
         docs = spark.read.parquet(literal_path(f"{results}/{name}"))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn landed documents into padded training sequences.")
+    parser.add_argument("source", help="folder with the documents and labels tables")
+    parser.add_argument("output", help="new path for the sequences")
+    options = parser.parse_args()
+    padded_sequences(run(build_session("farelane corpus"), options.source)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
