@@ -5,6 +5,7 @@ may hold line breaks. Here files are cut into records, and records into fields,
 
 The dialect is RFC 4180: commas, double quotes with inner ones doubled, LF or CRLF, an optional byte-order mark.
 Blank lines are skipped and fields aren't trimmed. An unclosed quote makes the rest of its file one bad record.
+Bad records are set aside whole, as numbered lines, so that none has to fit into one value.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.keyed import join_group_figures
-from farelane.operators.ordered import running_total
 from farelane.sources.files import follow_files, list_files, literal_path
 from farelane.sources.scratch import materialize, materialize_observing
 from farelane.sources.stored_table import StoredTable
@@ -23,11 +23,14 @@ from farelane.sources.stored_table import StoredTable
 NULL_WORDS = ("", "NA", "N/A", "NaN", "NULL", "null")
 # A larger file is read line by line, by many tasks.
 WHOLE_FILE_BYTES = 8 * 2**20
+# The lines of a larger record, as two stray quotes can make one, are set aside without ever being joined.
+RECORD_BYTES = 64 * 2**20
 
 _CSV_PATTERN = "*.[cC][sS][vV]"
 _INTEGER = r"\A-?\d++\z"
 _VALID_TEXT = {"int": _INTEGER, "bigint": _INTEGER, "double": r"\A-?(?:\d++\.?\d*+|\.\d++)\z"}
-_RECORD = r'(?:"[^"]*+"?|[^"\r\n]++|\r(?!\n|\z))++'
+_RECORD_AND_END = r'(?!\z)((?:"[^"]*+"?|[^"\r\n]++|\r(?!\n|\z))*+)(?:\r?\n|\r?\z)'
+_OF_BAD_LINES = ("problem", "first_line", "line_number", "line_text")
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
 
 
@@ -42,18 +45,23 @@ class CsvField(NamedTuple):
 def load_csv(spark: SparkSession, folder: str, fields: Sequence[CsvField], rejects_path: str) -> DataFrame:
     """The good records of a folder's CSV files, with their ``file``. The bad ones replace the table of rejects."""
     records = materialize(read_csv(spark, folder, fields), "csv")
-    StoredTable(spark, rejects_path).overwrite(bad_records(records))
+    StoredTable(spark, rejects_path).overwrite(rejected_lines(records))
     return good_records(records)
 
 
 def good_records(records: DataFrame) -> DataFrame:
     """The records of `read_csv` that have no problem, as ``file`` and the declared columns."""
-    return records.where("problem is null").drop("problem", "record")
+    return records.where("problem is null").drop(*_OF_BAD_LINES)
+
+
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """Every line of the other records: its ``file``, ``problem``, ``first_line``, ``line_number`` and ``line_text``."""
+    return records.where("problem is not null").select("file", *_OF_BAD_LINES)
 
 
 def bad_records(records: DataFrame) -> DataFrame:
-    """The other records of `read_csv`, as ``file``, ``problem`` and the ``record`` as it came."""
-    return records.where("problem is not null").select("file", "problem", "record")
+    """Each bad record once, by the first of its `rejected_lines`."""
+    return rejected_lines(records).where("line_number = first_line")
 
 
 def file_name() -> Column:
@@ -62,14 +70,20 @@ def file_name() -> Column:
 
 
 def read_csv(
-    spark: SparkSession, folder: str, fields: Sequence[CsvField], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    fields: Sequence[CsvField],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    record_bytes: int = RECORD_BYTES,
 ) -> DataFrame:
-    """Every record after each file's first: its ``file``, the declared columns, and what is wrong with it.
+    """Every record after each file's first: a row for a good one, and a row for each line of a bad one.
 
-    ``problem`` is 'unclosed_quote', 'field_count' or 'bad_<column>', and ``record`` then holds the text as it came.
-    Both are null for a good record. Declared columns that a file lacks are null; its other columns are dropped.
+    A good record has its ``file`` and the declared columns. Those that its file lacks are null; others are dropped.
+    A bad one has a ``problem``: 'unclosed_quote', 'field_count', 'too_long' or 'bad_<column>'. Its ``line_text`` is as
+    it came, without the line end. Lines are numbered from 1, and ``first_line`` is where the record starts.
     """
-    return parse_csv(_with_small_contents(list_files(spark, folder, _CSV_PATTERN), whole_file_bytes), fields)
+    files = _with_small_contents(list_files(spark, folder, _CSV_PATTERN), whole_file_bytes)
+    return parse_csv(files, fields, record_bytes)
 
 
 def follow_csv(
@@ -79,13 +93,13 @@ def follow_csv(
     return _with_small_contents(follow_files(spark, folder, _CSV_PATTERN, files_per_batch), whole_file_bytes)
 
 
-def parse_csv(files: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
+def parse_csv(files: DataFrame, fields: Sequence[CsvField], record_bytes: int = RECORD_BYTES) -> DataFrame:
     """`read_csv` for rows of a ``path`` and its ``content``. A file that ``is_large`` is read from its path."""
     records = _records_of_small_files(files.where("not is_large"), fields)
     # The text reader takes its files as a list. These are some of the paths that Spark has just listed, not their rows.
     large_files = [literal_path(row.path) for row in files.where("is_large").select("path").collect()]
     if large_files:
-        records = records.unionByName(_records_of_large_files(files.sparkSession, large_files, fields))
+        records = records.unionByName(_records_of_large_files(files.sparkSession, large_files, fields, record_bytes))
     return _typed(records, fields)
 
 
@@ -97,76 +111,121 @@ def _with_small_contents(files: DataFrame, whole_file_bytes: int) -> DataFrame:
 
 def _records_of_small_files(files: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
     text = F.expr("string(if(startswith(content, X'EFBBBF'), substring(content, 4), content))")
+    # A mark for each line, true where a record starts. Unless some record has several lines, they needn't be counted.
+    marks = r"flatten(transform(records, record -> transform(split(record, '\n'), (line, nth) -> nth = 0)))"
+    counted = f"filter(transform({marks}, (is_start, at) -> if(is_start, at + 1, 0)), number -> number > 0)"
+    numbers = rf"if(contains(array_join(records, ''), '\n'), {counted}, sequence(1, size(records)))"
     return (
-        files.select(F.col("path").alias("file"), F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-        .withColumn("layout", _layout(F.get("records", 0), fields))
-        .selectExpr("file", "layout", "explode(slice(records, 2, size(records))) as record")
+        files.select(F.col("path").alias("file"), text.alias("text"))
+        .withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD_AND_END), 1))
+        .withColumn("n_blank", F.regexp_count(F.regexp_extract("text", r"\A(?:\r?\n)*+", 0), F.lit("\n")))
+        .withColumn("layout", _layout(F.get("records", F.col("n_blank")), fields))
+        .withColumn("numbered", F.expr(f"slice(arrays_zip(records, {numbers}), n_blank + 2, size(records))"))
+        .selectExpr("file", "layout", "inline_outer(numbered) as (record, line_number)")
+        .where("record != ''")
+        .selectExpr("*", "bigint(line_number) as first_line", "string(null) as problem")
     )
 
 
-def _records_of_large_files(spark: SparkSession, paths: list[str], fields: Sequence[CsvField]) -> DataFrame:
+def _records_of_large_files(
+    spark: SparkSession, paths: list[str], fields: Sequence[CsvField], record_bytes: int
+) -> DataFrame:
     # Lines are ordered by where their split starts, then by their number in it. Writing them fixes those numbers.
     lines = spark.read.text(paths, lineSep="\n").select(
         F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) as file"),
-        F.expr("struct(_metadata.file_block_start as split, monotonically_increasing_id() as line) as position"),
+        F.expr("_metadata.file_block_start as split"),
+        F.monotonically_increasing_id().alias("nth"),
         F.col("value").alias("record"),
         _has_odd_quotes(F.col("value")).cast("int").alias("odd"),
     )
     lines, seen = materialize_observing(lines, "csv-lines", odd=F.sum("odd"))
-    records = _join_quoted_lines(lines) if seen["odd"] else lines.drop("odd")
-    records = records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("record != ''")
-
-    headers = records.groupBy("file").agg(F.min(F.struct("position", "record")).alias("header"))
-    headers = headers.select("file", F.col("header.position").alias("first"), _layout(F.col("header.record"), fields))
-    return join_group_figures(records, headers, "file").where("position > first").select("file", "layout", "record")
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Lines with an odd number of quotes open and close records in turn; join each such pair and all between."""
-    counted = running_total(lines.withColumn("bucket", F.col("position.split")), "odd", ["position"], by=["file"])
-    in_quotes = F.expr("odd = 1 or before % 2 = 1")
-    # A quote that never closes may take most of a file. Its first line stands for that bad record.
-    spanning = counted.where(in_quotes & F.expr("before < total"))
-    joined = spanning.groupBy("file", F.expr("before div 2")).agg(
-        F.min("position").alias("position"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "record")))["record"], "\n").alias("record"),
+    so_far = "over (partition by file order by split)"
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(F.expr("count(*) as n_lines"), F.expr("max(nth) as last"), F.expr("sum(odd) as n_odd"))
+        .withColumn("shift", F.expr(f"sum(n_lines) {so_far} - last"))
+        .withColumn("odd_before", F.expr(f"sum(n_odd) {so_far} - n_odd"))
     )
-    columns = ["file", "position", "record"]
-    return counted.where(~in_quotes).select(*columns).union(joined.select(*columns))
+    lines = join_group_figures(lines, splits, ["file", "split"]).withColumn("line_number", F.expr("nth + shift"))
+    records = _join_quoted_lines(lines, record_bytes) if seen["odd"] else _as_records(lines)
+    records = records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    records = records.where("record != '' or problem is not null")
+
+    headers = records.groupBy("file").agg(F.min(F.struct("line_number", "record")).alias("header"))
+    layout = _layout(F.col("header.record"), fields)
+    headers = headers.select("file", F.col("header.line_number").alias("header_line"), layout)
+    problem = "if(problem = 'too_long' and n_fields != layout.width, 'field_count', problem) as problem"
+    after_header = join_group_figures(records, headers, "file").where("first_line > header_line")
+    return after_header.selectExpr("file", "layout", "record", "line_number", "first_line", problem)
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    unjudged = "line_number as first_line", "string(null) as problem", "bigint(null) as n_fields"
+    return lines.selectExpr("file", "record", "line_number", *unjudged)
+
+
+def _join_quoted_lines(lines: DataFrame, record_bytes: int) -> DataFrame:
+    """Lines with an odd number of quotes open and close records in turn; join each such pair and all between.
+
+    A record that never closes, or is too long, stays in its lines. Each of them has the record's ``problem``.
+    """
+    in_split = F.expr("odd_before + sum(odd) over (partition by file, split order by nth) - odd")
+    recounted = materialize(lines.where("n_odd > 0").withColumn("odd_before", in_split), "csv-quoted-splits")
+    lines = lines.where("n_odd = 0").unionByName(recounted).withColumn("span", F.expr("odd_before div 2"))
+    in_quotes = F.expr("odd = 1 or odd_before % 2 = 1")
+
+    opened = F.concat(F.expr("""if(odd_before % 2 = 1, '"', '')"""), "record")
+    spans = lines.where(in_quotes).groupBy("file", "span").agg(
+        F.min("line_number").alias("first_line"),
+        F.when(F.sum("odd") == 1, "unclosed_quote")
+        .when(F.sum(F.octet_length("record") + 1) > record_bytes, "too_long")
+        .alias("problem"),
+        (F.sum(F.length(F.regexp_replace(opened, r'"[^"]*+"?|[^",]++', ""))) + 1).alias("n_fields"),
+    )
+    spanning = join_group_figures(lines.where(in_quotes), spans, ["file", "span"])
+    joined = spanning.where("problem is null").groupBy("file", "span").agg(
+        F.min("line_number").alias("line_number"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("line_number", "record")))["record"], "\n").alias("record"),
+    )
+    whole = _as_records(lines.where(~in_quotes)).union(_as_records(joined))
+    return whole.union(spanning.where("problem is not null").select(*whole.columns))
 
 
 def _layout(header: Column, fields: Sequence[CsvField]) -> Column:
     """A header's ``width`` and the ``positions`` of the declared fields in it, from 0; -1 for an absent one."""
-    names = F.transform(_split(header), _unquoted)
+    names = _split(header)
     positions = F.transform(F.lit([field.header for field in fields]), lambda name: F.array_position(names, name) - 1)
     return F.struct(F.size(names).alias("width"), positions.cast("array<int>").alias("positions")).alias("layout")
 
 
 def _typed(records: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
-    texts = F.transform("layout.positions", lambda position: _unquoted(F.get("parts", position)))
-    texts = F.transform(texts, lambda text: F.when(~text.isin(*NULL_WORDS), text))
-
-    problem = F.when(_has_odd_quotes(F.col("record")), "unclosed_quote")
+    problem = F.when(F.isnotnull("problem"), F.col("problem")).when(_has_odd_quotes(F.col("record")), "unclosed_quote")
     problem = problem.when(F.expr("size(parts) != layout.width"), "field_count")
-    values = []
+    texts, values = {}, {}
     for number, (_, column, data_type) in enumerate(fields):
-        text = value = f"texts[{number}]"
-        if data_type != "string":
-            value = f"try_cast(if({text} rlike r'{_VALID_TEXT[data_type]}', {text}, null) as {data_type})"
-            problem = problem.when(F.expr(f"{text} is not null and {column} is null"), f"bad_{column}")
-        values.append(f"{value} as {column}")
+        texts[f"text_{number}"], text = F.expr(f"get(parts, layout.positions[{number}])"), F.col(f"text_{number}")
+        if data_type == "string":
+            values[column] = F.when(~text.isin(*NULL_WORDS), text)
+        else:
+            values[column] = F.when(text.rlike(_VALID_TEXT[data_type]), text.try_cast(data_type))
+            problem = problem.when(F.isnull(column) & ~text.isin(*NULL_WORDS), f"bad_{column}")
+    # A file's last line end belongs to no record, but an unclosed quote takes it in.
+    lines = F.when(F.isnotnull("problem"), F.split(F.regexp_replace("record", r"\r?\n\z", ""), r"\r?\n"))
     return (
         records.withColumn("parts", _split(F.col("record")))
-        .withColumn("texts", texts)
-        .selectExpr("*", *values)
+        .withColumns(texts)
+        .withColumns(values)
         .withColumn("problem", problem)
-        .selectExpr("file", *(field.column for field in fields), "problem", "nvl2(problem, record, null) as record")
+        .select("*", F.posexplode_outer(lines).alias("line_of_record", "line_text"))
+        .withColumn("line_number", F.expr("bigint(line_number + line_of_record)"))
+        .select("file", *values, *_OF_BAD_LINES)
     )
 
 
 def _split(record: Column) -> Column:
+    """A record's fields without their quotes. Most records have none, and take the short way."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:

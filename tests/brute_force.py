@@ -6,6 +6,9 @@ import io
 import re
 import struct
 from collections import defaultdict
+from itertools import pairwise
+
+import numpy as np
 
 
 def walk(successor: dict, start) -> list:
@@ -112,3 +115,61 @@ def csv_records(text: str, fields) -> tuple[list[tuple], int]:
         except ValueError:
             n_bad += 1
     return good, n_bad
+
+
+def csv_rejects(text: str, fields) -> list[tuple[int, int, str, str]]:
+    """Every line of a file's bad records: the record's first line, its own number, the reason and its text."""
+    records: list[list[tuple[int, str]]] = []
+    is_open = False
+    for number, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", text.removeprefix("\ufeff")), 1):
+        if is_open:
+            records[-1].append((number, line))
+        elif line.strip("\r\n"):
+            records.append([(number, line)])
+        is_open ^= line.count('"') % 2 == 1
+
+    rejects = []
+    for record in records[1:]:
+        with_header = "".join(line for _, line in records[0] + record)
+        if is_open and record is records[-1]:
+            reason = "unclosed_quote"
+        elif len({len(row) for row in csv.reader(io.StringIO(with_header, newline=""))}) > 1:
+            reason = "field_count"
+        else:
+            reason = csv_records(with_header, fields)[1] and "bad_value"
+        rejects += [(record[0][0], number, reason, re.sub(r"\r?\n\Z", "", line)) for number, line in record if reason]
+    return rejects
+
+
+def link_history(links: list[dict], updates: list[dict]) -> list[tuple]:
+    """Replay each link's messages in order, closing a version whenever its record changes."""
+    columns = [name for name in links[0] if name != "link_id"]
+    versions = {link["link_id"]: [[None, None, None, [link[name] for name in columns]]] for link in links}
+    in_order = sorted(updates, key=lambda update: (update["published_at"], update["update_id"]))
+    for (link_id, time), update in {(each["link_id"], each["published_at"]): each for each in in_order}.items():
+        own = versions.setdefault(link_id, [])
+        before = own[-1][3] if own and own[-1][1] is None else None
+        after = None if update["change_type"] == "DELETE" else [update[name] for name in columns]
+        if before and after != before:
+            own[-1][1] = time
+        if after and after != before:
+            own.append([time, None, update["update_id"], after])
+    return [(id_, n, *span, *record) for id_, own in versions.items() for n, (*span, record) in enumerate(own, 1)]
+
+
+def segments(wkb: bytes) -> list[tuple]:
+    return [pair for piece in wkb_pieces(wkb) for pair in pairwise(piece if len(piece) > 1 else piece * 2)]
+
+
+def nearest_roads(points: list[tuple], roads: dict[str, bytes], in_feet) -> list[tuple]:
+    """For each point, the nearest link with the distance and the offset, by measuring to every segment."""
+    ids, starts, ends = zip(*((link_id, *pair) for link_id in sorted(roads) for pair in segments(roads[link_id])))
+    start, end, at = (np.array([1, 1j]) @ in_feet(*np.array(each).T) for each in (starts, ends, points))
+    ids, length, found = np.array(ids), np.abs(end - start), []
+    for point in at:
+        along = np.clip(((point - start) * np.conj(end - start)).real / np.maximum(length, 1e-300), 0, length)
+        distance = np.abs(start + (end - start) * (along / np.maximum(length, 1e-300)) - point)
+        own = np.flatnonzero(ids == ids[np.argmax(distance <= distance.min() + 1e-4)])
+        best = own[np.argmax(distance[own] <= distance[own].min() + 1e-9)]
+        found.append((str(ids[best]), float(distance[best]), float(length[own[0] : best].sum() + along[best])))
+    return found

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -12,9 +13,10 @@ from farelane.sources.csv_files import (
     good_records,
     parse_csv,
     read_csv,
+    rejected_lines,
 )
 from farelane.sources.stored_table import StoredTable
-from tests.brute_force import csv_records
+from tests.brute_force import csv_records, csv_rejects
 from tests.compare import assert_same_rows
 
 FIELDS = [CsvField("Name", "name", "string"), CsvField("n", "n", "int"), CsvField("1-2.x", "share", "double")]
@@ -37,7 +39,8 @@ def test_the_dialect(spark, tmp_path, limit):
             'Name,n,1-2.x\ne,2147483648,1\nf,1,31%\ng,1\n""'
         ),
         "odd name [1]+%20.CSV": '\ufeff\r\n"n",extra,Name\r\n007,x,"null"\r\n,,\r\n"1,204",,h\r\n',
-        "unclosed.csv": 'Name,n\ni,1\nj,"2\nk,3\nl,4\n',
+        "unclosed.csv": 'Name,n\ni,1\nj,"2\nk,3\r\n\nl,4\n',
+        "unclosed header.csv": '"Name,n\ni,1\n',
         "header only.csv": "Name,n",
         "empty.csv": "",
         "notes.txt": "Name\nignored",
@@ -56,22 +59,23 @@ def test_the_dialect(spark, tmp_path, limit):
         ],
     )
     assert_same_rows(
-        bad_records(records).selectExpr("problem", r"substring_index(record, '\n', 1)"),
+        rejected_lines(records).drop("file"),
         [
-            ("bad_n", "Name,n,1-2.x"),
-            ("bad_n", "e,2147483648,1"),
-            ("bad_share", "f,1,31%"),
-            ("field_count", "g,1"),
-            ("field_count", '""'),
-            ("bad_n", '"1,204",,h'),
-            ("unclosed_quote", 'j,"2'),
+            ("bad_n", 7, 7, "Name,n,1-2.x"),
+            ("bad_n", 8, 8, "e,2147483648,1"),
+            ("bad_share", 9, 9, "f,1,31%"),
+            ("field_count", 10, 10, "g,1"),
+            ("field_count", 11, 11, '""'),
+            ("bad_n", 5, 5, '"1,204",,h'),
+            *(("unclosed_quote", 3, number, line) for number, line in enumerate(['j,"2', "k,3", "", "l,4"], 3)),
         ],
     )
+    assert bad_records(records).count() == 7
 
 
 @both_readers
 def test_random_files_read_as_the_standard_library_reads_them(spark, tmp_path, tiny_splits, limit):
-    dice, expected, n_bad = random.Random(4), [], 0
+    dice, expected, rejects, n_bad = random.Random(4), [], [], 0
     values = ["1", "-5", "12", '"7"', "", "NA", "0.5", "é", '"a,b"', '"x\ny"', '"\n\n""\n"', '""""', '"3\n"', " 1"]
     for number in range(4):
         header = dice.sample(["Name", "n", "1-2.x", '"more\nnotes"'], dice.choice([3, 4]))
@@ -80,10 +84,32 @@ def test_random_files_read_as_the_standard_library_reads_them(spark, tmp_path, t
         text = ["\n", "\r\n"][number % 2].join(map(",".join, records)) + ["", "\r\n", '\n"open\n1,2,3', ""][number]
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
         good, bad = csv_records(text, FIELDS)
-        expected, n_bad = expected + good, n_bad + bad
+        expected, rejects, n_bad = expected + good, rejects + csv_rejects(text, FIELDS), n_bad + bad
     records = read_csv(spark, str(tmp_path), FIELDS, limit).collect()
     assert_same_rows([row[1:4] for row in records if row.problem is None], expected)
-    assert len(records) == len(expected) + n_bad
+    bad = [row for row in records if row.problem]
+    assert_same_rows([(*row[-3:-1], re.sub("bad_.*", "bad_value", row.problem), row.line_text) for row in bad], rejects)
+    assert sum(row.first_line == row.line_number for row in bad) == n_bad
+
+
+def test_all_that_follows_an_unclosed_quote_in_a_large_file_is_set_aside(spark, tmp_path):
+    lines = ['b,"2', *(f"{'x' * 90},{number}" for number in range(100_000))]
+    assert (tmp_path / "large.csv").write_text("\n".join(["Name,n", "a,1", *lines, ""])) > WHOLE_FILE_BYTES
+    records = read_csv(spark, str(tmp_path), FIELDS)
+    assert_same_rows(good_records(records).drop("file"), [("a", 1, None)])
+    rejects = rejected_lines(records).toArrow().sort_by("line_number")
+    assert rejects["line_text"].to_pylist() == lines and rejects["first_line"].unique().to_pylist() == [3]
+
+
+def test_lines_between_stray_quotes_are_set_aside_without_being_joined(spark, tmp_path, tiny_splits):
+    inside = [f"row,{number}" for number in range(500)]
+    lines = ['"a', *inside, 'z",1', '"short', 'one",2', '"a', *inside, 'z",3,extra']
+    (tmp_path / "large.csv").write_text("\n".join(["Name,n", *lines]))
+    records = read_csv(spark, str(tmp_path), FIELDS, whole_file_bytes=0, record_bytes=1000).collect()
+    assert [row.name for row in records if not row.problem] == ["short\none"]
+    expected = [("too_long", 2, *line) for line in enumerate(lines[:502], 2)]
+    expected += [("field_count", 506, *line) for line in enumerate(lines[504:], 506)]
+    assert_same_rows([row[-4:] for row in records if row.problem], expected)
 
 
 def test_a_stream_takes_small_and_large_files_alike(spark, tmp_path):
@@ -105,4 +131,5 @@ def test_seasons_come_from_file_names_and_rejects_are_stored(spark, tmp_path):
         players.select("player_id", "season", "pct_3p", "pos"),
         [(0, "1996-97", 0.25, None), (1, "2000-2001", 0.25, None), (2, "1999-2000", 0.25, None), (3, None, 0.25, None)],
     )
-    assert_same_rows(StoredTable(spark, f"{tmp_path}/rejects").read().drop("file"), [("bad_pct_3p", "31%,9")] * 4)
+    rejects = StoredTable(spark, f"{tmp_path}/rejects").read()
+    assert_same_rows(rejects.drop("file"), [("bad_pct_3p", 3, 3, "31%,9")] * 4)
