@@ -1,10 +1,14 @@
 """The few direct file operations that Spark's readers and writers don't offer."""
 
 import re
+from urllib.parse import unquote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+# A file stream skips files that are older than this when they arrive. A late export may be of any age.
+ANY_FILE_AGE = "1000000d"
+
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -22,12 +26,19 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
+def list_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file under ``folder``, from Spark's listing. A scan would leave out the empty ones."""
+    paths = [unquote(uri) for uri in list_files(spark, folder).inputFiles()]
+    return spark.createDataFrame(pyarrow.table({"path": pyarrow.array(paths, pyarrow.string())}))
+
+
 def follow_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
     """`list_files` as a stream of the files that arrive."""
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(folder)
     )
 
@@ -61,3 +72,10 @@ class Folder:
 
     def holds(self, relative_path: str) -> bool:
         return self._file_system.exists(self._path_of(self._location, relative_path))
+
+    def move(self, names: list[str], target: "Folder") -> None:
+        """Move the named entries into another folder on the same file system."""
+        self._file_system.mkdirs(target._location)
+        for name in names:
+            if not self._file_system.rename(self._path_of(self._location, name), self._path_of(target._location, name)):
+                raise OSError(f"Can't move {name} from {self.path} to {target.path}")

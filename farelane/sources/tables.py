@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.sources.files import ANY_FILE_AGE
+
 _LINK = """
     link_id bigint, ref_in_id bigint, nref_in_id bigint, st_name string, st_nm_pref string, st_typ_bef string,
     st_nm_base string, st_nm_suff string, st_typ_aft string, dir_travel string, func_class string, speed_cat string,
@@ -40,4 +42,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow a folder in which Parquet files with rows of the table ``name`` arrive."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(folder)

@@ -1,7 +1,7 @@
 """Ridership tables kept current as counts, revisions and exports arrive.
 
 Counts are corrected months later and none may be dropped, so there is no watermark. State is one row per group of the
-result (and per revision id, to tell repeats); set the RocksDB state store where that outgrows the executors' memory.
+result. The latest revisions also remember every revision id, to tell repeats, and so keep their state in RocksDB.
 """
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,11 @@ from farelane.ridership.periods import route_changes, route_periods
 from farelane.ridership.pilot import DEFAULT_PILOT, Pilot
 from farelane.ridership.revisions import LATEST_LAST, ROUTE_DAY, split_revisions
 from farelane.ridership.series import daily_means
-from farelane.sources.csv_files import bad_records, follow_csv, good_records, parse_csv
+from farelane.sources.csv_files import bad_records, follow_csv, good_records, parse_csv, rejected_lines
 from farelane.sources.scratch import materialize, scratch_scope
 from farelane.sources.stored_table import StoredTable
 from farelane.sources.tables import read_stream
-from farelane.streaming.sink import FILES_PER_BATCH, keep_current
+from farelane.streaming.sink import FILES_PER_BATCH, keep_current, with_state_on_disk
 
 
 def daily_series_writer(
@@ -40,7 +40,8 @@ def latest_revisions_writer(
     source: str, latest: StoredTable, files_per_batch: int = FILES_PER_BATCH
 ) -> DataStreamWriter:
     """Keep each route-day's latest revision and its number of revisions current."""
-    usable, _ = split_revisions(read_stream(latest.spark, source, "ridership_revisions", files_per_batch))
+    revisions = read_stream(with_state_on_disk(latest.spark), source, "ridership_revisions", files_per_batch)
+    usable, _ = split_revisions(revisions)
     newest = F.max_by(F.struct("revision_id", "riders", "is_fare_free"), F.struct(*LATEST_LAST))
     route_days = (
         usable.dropDuplicates(["revision_id"])
@@ -67,7 +68,7 @@ def exports_writer(
     def load(files: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             records = materialize(parse_csv(files, EXPORT_FIELDS), "csv")
-            rejects.append_once(bad_records(records), f"batch{batch_id}")
+            rejects.append_once(rejected_lines(records), f"batch{batch_id}")
             counts.append_once(with_dataset(good_records(records)), f"batch{batch_id}")
 
     return keep_current(follow_csv(counts.spark, source, files_per_batch), counts, load)
@@ -75,7 +76,8 @@ def exports_writer(
 
 def load_report(counts: DataFrame, rejects: DataFrame) -> DataFrame:
     """For each ``file`` with stored records, how many were good and bad, and the riders of the good ones."""
-    records = counts.selectExpr("file", "true as is_good", "riders").union(rejects.selectExpr("file", "false", "null"))
+    bad = bad_records(rejects).selectExpr("file", "false", "null")
+    records = counts.selectExpr("file", "true as is_good", "riders").union(bad)
     return records.groupBy("file").agg(
         F.count_if("is_good").alias("good_records"),
         F.expr("count_if(not is_good) as bad_records"),

@@ -9,7 +9,7 @@ from farelane.roads.updates import latest_updates, new_records
 from farelane.sources.scratch import materialize, scratch_scope
 from farelane.sources.stored_table import StoredTable
 from farelane.sources.tables import read_stream
-from farelane.streaming.sink import FILES_PER_BATCH, keep_current
+from farelane.streaming.sink import FILES_PER_BATCH, keep_current, with_state_on_disk
 
 
 def edge_updates_writer(
@@ -21,7 +21,7 @@ def edge_updates_writer(
 ) -> DataStreamWriter:
     """Apply the messages that arrive in ``source`` to a stored `farelane.roads.edges.edge_table`.
 
-    The state holds each link's latest message, deletions included, so a late older one can't revive a link.
+    The state, in RocksDB, holds each link's latest message, deletions too, so a late older one can't revive a link.
     """
 
     def apply(latest: DataFrame, _batch_id: int) -> None:
@@ -31,5 +31,5 @@ def edge_updates_writer(
             rebuilt = edge_table(new_records(latest), rules, length_crs)
             edges.replace(latest.selectExpr("string(link_id) as link_id"), rebuilt)
 
-    messages = read_stream(edges.spark, source, "road_link_updates", files_per_batch)
+    messages = read_stream(with_state_on_disk(edges.spark), source, "road_link_updates", files_per_batch)
     return keep_current(latest_updates(messages), edges, apply)

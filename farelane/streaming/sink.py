@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelane.sources.stored_table import StoredTable
@@ -10,6 +10,22 @@ from farelane.sources.stored_table import StoredTable
 # The most files that one batch takes, so that catching up after a long stop proceeds in steps.
 FILES_PER_BATCH = 1000
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session like the given one whose streams keep their state in RocksDB, where it may outgrow the heap."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*inherited, *_STATE_ON_DISK.items()):
+        session.conf.set(name, value)
+    return session
+
 
 def keep_current(changes: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands the changed rows of each batch to ``write``. Choose a trigger and start it.

@@ -1,6 +1,11 @@
-"""Each stream gets its rows shuffled, in several batches, and is killed between storing a batch and recording it."""
+"""Each stream gets its rows shuffled, in several batches, and is killed between storing a batch and recording it.
 
+The file that arrives after the restart is a month older than the others.
+"""
+
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,6 +42,14 @@ def forget_last_commit(table: StoredTable) -> None:
         path.unlink()
 
 
+def backdate(path: Path) -> None:
+    os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
+def keeps_state_in_rocksdb(table: StoredTable) -> bool:
+    return "RocksDBStateStoreProvider" in Path(table.path.removeprefix("file:"), "progress/offsets/0").read_text()
+
+
 def replay(odd_dir: str, name: str, arrivals: Path, table: StoredTable, writer) -> None:
     rows = pq.read_table(table_path(odd_dir, name)).to_pylist()
     random.Random(8).shuffle(rows)
@@ -45,6 +58,7 @@ def replay(odd_dir: str, name: str, arrivals: Path, table: StoredTable, writer)
     drain(writer(str(arrivals), table, files_per_batch=1))
     forget_last_commit(table)
     write_rows(arrivals / "2.parquet", name, rows[2::3])
+    backdate(arrivals / "2.parquet")
     drain(writer(str(arrivals), table, files_per_batch=1))
 
 
@@ -59,6 +73,7 @@ def replay(odd_dir: str, name: str, arrivals: Path, table: StoredTable, writer)
 def test_a_stream_ends_where_the_batch_query_does(odd_dir, arrivals, table, source, writer, definition):
     replay(odd_dir, source, arrivals, table, writer)
     assert_matches_sql(table.read(), definition, odd_dir)
+    assert keeps_state_in_rocksdb(table) == (source == "ridership_revisions")
 
 
 def test_revisions_without_route_or_date_are_set_aside_once(spark, odd_dir, arrivals, table):
@@ -74,15 +89,17 @@ def test_stored_edges_follow_the_messages(spark, odd_dir, arrivals, table, tmp_p
     replay(odd_dir, "road_link_updates", arrivals, table, roads.edge_updates_writer)
     merged = write_tables(tmp_path, {"road_links": sql_rows("road_links_merge_updates", odd_dir)})
     assert_matches_sql(table.read(), "directed_edges", merged, slack=1e-6)
+    assert keeps_state_in_rocksdb(table)
 
 
 def test_each_export_is_loaded_exactly_once(spark, arrivals, table, tmp_path):
     rejects = StoredTable(spark, str(tmp_path))
     (arrivals / "total-1 [a].csv").write_text("route_id,riders\nA,5\nA,5\nB,pending\n")
-    (arrivals / "paid-1.csv").write_text("riders,date\nNA,x\n1\n")
+    (arrivals / "paid-1.csv").write_text('riders,date\nNA,x\n1,"open\n2,y\n')
     drain(ridership.exports_writer(str(arrivals), table, rejects, files_per_batch=1))
     forget_last_commit(table)
     (arrivals / "total-2.csv").write_text("riders\n7\n")
+    backdate(arrivals / "total-2.csv")
     (arrivals / "total-3.csv").write_text("")
     drain(ridership.exports_writer(str(arrivals), table, rejects, files_per_batch=1))
 
