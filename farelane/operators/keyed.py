@@ -16,11 +16,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def record_latest(table: StoredTable, messages: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key of ``messages``, the last message that was ever delivered for ``table``, now or before.
+    """For each key of ``messages``, the last message that was delivered since ``table`` was started.
 
     These are remembered inside the table's folder, so that a late delivery of older messages undoes nothing.
     """
-    ledger = StoredTable(table.spark, f"{table.path}/latest_messages")
+    ledger = table.companion("latest_messages")
     if ledger.exists():
         earlier = ledger.read().join(messages.select(*key).distinct(), list(key), "left_semi")
         messages = messages.unionByName(earlier)
@@ -36,3 +36,17 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, key: str | list[str]
     Once written, the figures are broadcast if their real size allows it, and otherwise the hot partition is split.
     """
     return rows.join(materialize(figures, "figures"), key)
+
+
+def in_parts(left: DataFrame, right: DataFrame, key: list[str], parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare two sides for a join on ``key`` and ``part``. ``parts`` lists the keys that crowd both, with ``n_parts``.
+
+    Such a key is little input and much output, so Spark would leave it to one task. Here its left rows are dealt into
+    parts, each of which meets a copy of its right rows, and the parts are spread over a fixed number of tasks.
+    """
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = left.join(parts, key, "left").withColumn("part", F.pmod(F.xxhash64(*left.columns), n_parts))
+    copied = right.join(parts, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    dealt, copied = (side.drop("n_parts").repartition(n_tasks, *key, "part") for side in (dealt, copied))
+    return dealt, copied

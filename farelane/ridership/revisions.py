@@ -24,6 +24,6 @@ def store_counts(table: StoredTable, counts: DataFrame) -> None:
 def merge_revisions(table: StoredTable, revisions: DataFrame, rejects: StoredTable) -> None:
     """Put each route-day's latest revision in place of all its stored rows. Merging again changes nothing."""
     usable, unusable = split_revisions(revisions)
-    rejects.overwrite(unusable)
+    rejects.upsert(unusable, ["revision_id"])
     latest = record_latest(table, usable, ROUTE_DAY, LATEST_LAST)
     table.upsert(latest.selectExpr(*ROUTE_DAY, "riders", "is_fare_free", "true as revised"), ROUTE_DAY)

@@ -14,24 +14,25 @@ the folders that a retention job may take. A table has one writer at a time.
 import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from itertools import groupby
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from farelane.operators.columns import quoted
+from farelane.sources.catalog import check_replaceable, serve_as_view
 from farelane.sources.files import Folder, literal_path
 
-# Readers apply the pending changes on every scan, so this many are folded into a new full version.
+# Readers apply the pending changes on every scan, so this many are folded into one.
 MAX_PENDING_CHANGES = 16
 
-_VERSION_NAME = re.compile(r"\d{8}-(full|change|append-\w+)")
+_VERSION_NAME = re.compile(r"\d{8}-((folded-)?(full|change)|append-\w+)")
 _WRITES_AT_ONCE = 4
 
 
 class StoredTable:
-    """The table at ``path``. With a ``name``, the catalog serves its current rows under that name as well."""
+    """The table at ``path``. With a ``name``, a view in the catalog serves its current rows as well."""
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
@@ -47,39 +48,42 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't affect the returned frame."""
-        versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"No finished write at {self.path}")
-        return self._with_changes_applied(versions) if _changes_among(versions) else self._scan(versions)
+        return self.spark.sql(self._select(self._live_versions()))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows, and the schema with them."""
-        location = self._write(rows, "full")
-        if self.name:
-            self._publish(location, rows.schema)
+        """Start the table anew: replace all rows, and the schema with them."""
+        self._write(rows, "full")
+        self._publish()
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match ``keys``. A key without new rows is deleted."""
         markers = keys.selectExpr("struct(*) as _replaces", "true as _is_marker")
         self._write(rows.unionByName(markers, allowMissingColumns=True), "change")
-        self._compact_if_due()
+        self._fold_if_due()
+        self._publish()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same ``key``."""
         self._write(rows.withColumns({"_replaces": F.struct(*key), "_is_marker": F.lit(False)}), "change")
-        self._compact_if_due()
+        self._fold_if_due()
+        self._publish()
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Add ``rows``, unless a write with this token (letters and digits) has finished before."""
         kind = f"append-{token}"
         if not any(version.endswith(f"-{kind}") and self._is_finished(version) for version in self._versions()):
             self._write(rows, kind)
-        if self.name:
-            self.compact()
+        self._publish()
 
     def compact(self) -> None:
         """Write the current rows as a full version, so that readers have no changes left to apply."""
-        self.overwrite(self.read())
+        self._write(self.read(), "folded-full")
+        self._publish()
+
+    def companion(self, label: str) -> "StoredTable":
+        """A table inside this one for what its merges must remember. It outlasts compaction, but no `overwrite`."""
+        starts = (version for version in reversed(self._versions()) if version[8:] == "-full")
+        return StoredTable(self.spark, f"{self.path}/{label}-since-{next(filter(self._is_finished, starts), 'ever')}")
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will use."""
@@ -93,56 +97,66 @@ class StoredTable:
         return self._folder.holds(f"{version}/_SUCCESS")
 
     def _live_versions(self) -> list[str]:
-        """The last finished full version and the finished versions after it, oldest first."""
-        live = []
+        """The last finished full version and those after it that no later one has folded in, oldest first."""
+        live, is_folded = [], False
         for version in filter(self._is_finished, reversed(self._versions())):
-            live.append(version)
             if version.endswith("-full"):
-                break
-        return live[::-1]
+                return [version, *live]
+            live = live if is_folded else [version, *live]
+            is_folded |= version.endswith("-folded-change")
+        return live
 
-    def _scan(self, versions: list[str], schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.load([literal_path(f"{self.path}/{version}") for version in versions], "parquet", schema)
+    def _files(self, versions: Sequence[str]) -> str:
+        folders = versions[0] if len(versions) == 1 else "{" + ",".join(versions) + "}"
+        return f"parquet.{quoted(f'{literal_path(self.path)}/{folders}')}"
 
-    def _with_changes_applied(self, versions: list[str]) -> DataFrame:
+    def _select(self, versions: list[str]) -> str:
+        """SQL for the rows of the versions, less those whose key a later change replaces."""
+        if not versions:
+            raise FileNotFoundError(f"No finished write at {self.path}")
         changes = _changes_among(versions)
-        schema = self._scan(changes[-1:]).schema
-        layers = {
-            version: self._scan([version], schema).withColumn("_age", F.lit(age))
-            for age, version in enumerate(reversed(versions))
-        }
-        rows = reduce(DataFrame.union, layers.values()).where("_is_marker is not true").drop("_is_marker", "_replaces")
-
-        keys = reduce(DataFrame.union, map(layers.get, changes)).where("_replaces is not null")
-        replaced = keys.groupBy("_replaces").agg(F.min("_age").alias("_age_of_change"))
-        same_key = [F.col(name).eqNullSafe(F.col("_replaces")[name]) for name in schema["_replaces"].dataType.names]
-        still_valid = rows.where("_age > 0").join(replaced, [*same_key, F.expr("_age > _age_of_change")], "left_anti")
-        return still_valid.union(rows.where("_age = 0")).drop("_age")
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
+        if not changes:
+            return f"SELECT * FROM {self._files(versions)}"
+
+        schema = self.spark.sql(f"SELECT * FROM {self._files(changes[-1:])}").schema
+        columns = ", ".join(quoted(name) for name in schema.names if name not in ("_replaces", "_is_marker"))
+        key = map(quoted, schema["_replaces"].dataType.names)
+        same_key = [f"layers.{name} <=> replaced._replaces.{name}" for name in key]
+        layers = []
+        for age, (change, run) in enumerate(groupby(reversed(versions), lambda each: each in changes and each)):
+            marks = "_replaces, _is_marker" if change else "null AS _replaces, false AS _is_marker"
+            layers.append(f"SELECT {columns}, {marks}, {age} AS _age FROM {self._files(list(run))}")
+        return f"""
+            WITH layers AS ({" UNION ALL ".join(layers)}),
+            replaced AS (SELECT _replaces, min(_age) AS _age FROM layers WHERE _replaces IS NOT NULL GROUP BY _replaces)
+            SELECT {columns} FROM layers LEFT ANTI JOIN replaced
+                ON {" AND ".join(same_key)} AND layers._age > replaced._age WHERE _age > 0 AND _is_marker IS NOT true
+            UNION ALL SELECT {columns} FROM layers WHERE _age = 0 AND _is_marker IS NOT true"""
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        if self.name:
+            check_replaceable(self.spark, self.name)
         number = max((int(version[:8]) for version in self._versions()), default=0) + 1
         version = f"{number:08d}-{kind}"
         rows.write.parquet(f"{self.path}/{version}")
         if not self._is_finished(version):
             raise OSError("No _SUCCESS was written: set mapreduce.fileoutputcommitter.marksuccessfuljobs to true")
-        return f"{self.path}/{version}"
-
-    def _compact_if_due(self) -> None:
-        # A catalog entry points at one folder, so a named table can't leave anything pending.
-        if self.name or len(_changes_among(self._live_versions())) >= MAX_PENDING_CHANGES:
-            self.compact()
-
-    def _publish(self, location: str, schema: StructType) -> None:
-        """Point the catalog at a finished folder: in one step if the schema stays, otherwise by a new entry."""
-        spark, arguments = self.spark, {"name": self.name, "location": location}
-        if spark.catalog.tableExists(self.name):
-            if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table; replacing it would remove its contents")
-            if spark.table(self.name).schema.simpleString() == schema.simpleString():
-                spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
-                return
-            spark.sql("DROP TABLE IDENTIFIER(:name)", arguments)
-        spark.catalog.createTable(self.name, location, "parquet", schema)
+
+    def _fold_if_due(self) -> None:
+        """Make one change of all that follows the full version, which itself isn't written again."""
+        base, *later = live = self._live_versions()
+        if len(_changes_among(live)) < MAX_PENDING_CHANGES:
+            return
+        if not base.endswith("-full"):
+            self._write(self.read(), "folded-full")
+            return
+        changes = self._files(_changes_among(later))
+        markers = self.spark.sql(f"SELECT DISTINCT _replaces, true AS _is_marker FROM {changes}")
+        self._write(self.spark.sql(self._select(later)).unionByName(markers, allowMissingColumns=True), "folded-change")
+
+    def _publish(self) -> None:
+        if self.name:
+            serve_as_view(self.spark, self.name, self._select(self._live_versions()))
 
 
 def store_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:

@@ -11,7 +11,26 @@ def test_deliveries_may_be_merged_in_any_order_and_again(spark, odd_dir, tmp_pat
     for delivery in ("received_at >= '2023-11-03'", "received_at < '2023-11-03'"):
         merge_revisions(table, revisions.where(delivery), rejects)
     assert_matches_sql(table.read(), "ridership_merge_revisions", odd_dir)
+    unusable = revisions.where("route_id is null or service_date is null").collect()
+    assert_same_rows(rejects.read(), unusable)
 
     merge_revisions(table, revisions, rejects)
     assert_matches_sql(table.read(), "ridership_merge_revisions", odd_dir)
-    assert_same_rows(rejects.read(), revisions.where("route_id is null or service_date is null").collect())
+    assert_same_rows(rejects.read(), unusable)
+
+
+def test_earlier_revisions_outlast_a_compaction_but_not_a_new_start(spark, tmp_path):
+    table, rejects = StoredTable(spark, f"{tmp_path}/counts"), StoredTable(spark, f"{tmp_path}/rejects")
+    counts = spark.sql("select 'A' as route_id, '2023-01-01' as service_date, 1L as riders, 0 as is_fare_free")
+
+    def riders_after_revising_to(riders: int) -> int:
+        marks = f"{riders}L as revision_id", "timestamp_ntz'2023-02-01' as received_at"
+        merge_revisions(table, counts.selectExpr(*marks, "* except (riders)", f"{riders}L as riders"), rejects)
+        return table.read().first().riders
+
+    store_counts(table, counts)
+    assert riders_after_revising_to(999) == 999
+    table.compact()
+    assert riders_after_revising_to(7) == 999
+    store_counts(table, counts)
+    assert riders_after_revising_to(7) == 7

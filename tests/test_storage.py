@@ -1,9 +1,14 @@
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from farelane.sources.catalog import replace_table
 from farelane.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from farelane.sources.stored_table import MAX_PENDING_CHANGES, StoredTable
 from tests.compare import assert_same_rows
@@ -27,6 +32,44 @@ def test_a_stopped_overwrite_leaves_the_named_table_whole(spark, tmp_path):
     assert [Path(folder).name for folder in table.superseded()] == [f"0000000{n}-full" for n in (1, 2, 3)]
 
 
+@pytest.mark.parametrize("was_a_view", [True, False])
+def test_a_stop_at_any_step_of_publishing_leaves_the_name_readable(spark, tmp_path, monkeypatch, was_a_view):
+    for stop_at in count():
+        name, path, steps = f"published_{was_a_view}_{stop_at}", f"{tmp_path}/{stop_at}", count()
+        if was_a_view:
+            StoredTable(spark, path, name).overwrite(frame(spark, ("a", 1)))
+        else:
+            frame(spark, ("a", 1)).write.saveAsTable(name, path=f"{path}-before")
+
+        def sql(statement: str, real=spark.sql, steps=steps, stop_at=stop_at):
+            if next(steps) == stop_at:
+                raise InterruptedError
+            return real(statement)
+
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(spark, "sql", sql)
+            StoredTable(spark, path, name).overwrite(spark.range(1, numPartitions=1))
+            break
+        assert spark.table(name).collect() in ([("a", 1)], [(0,)])
+    assert spark.table(name).collect() == [(0,)] and stop_at == (1 if was_a_view else 3)
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_table_in_a_named_format_is_one_that_others_can_read(spark, tmp_path, table_format):
+    name, path = f"in_{table_format}", f"{tmp_path}/a table"
+    frame(spark, ("a", 1)).write.saveAsTable(name, table_format, path=path)
+    for unfit in ("no_such_format", "delta", "text"):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            replace_table(spark.range(1), name, path, unfit)
+        assert_same_rows(spark.table(name), [("a", 1)])
+
+    for n_rows in (3, 0):
+        replace_table(spark.range(n_rows), name, path, table_format)
+        for rows in (spark.table(name), pyarrow.dataset.dataset(path, format=table_format).to_table().to_pylist()):
+            assert_same_rows(rows, [(n,) for n in range(n_rows)])
+    assert spark.read.load(path, table_format).columns == ["id"]
+
+
 def test_a_write_that_readers_would_not_see_fails(spark, tmp_path):
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
@@ -70,6 +113,19 @@ def test_pending_changes_are_folded(spark, tmp_path):
     assert len(table.superseded()) == MAX_PENDING_CHANGES
 
 
+def test_merges_never_rewrite_a_named_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("farelane.sources.stored_table.MAX_PENDING_CHANGES", 3)
+    table = StoredTable(spark, str(tmp_path), "merged_cheaply")
+    table.overwrite(spark.range(1000).selectExpr("string(id) as k", "0 as v"))
+    table.append_once(frame(spark, ("appended", 0), ("1", 0)), "first")
+    table.replace(frame(spark, ("0", 0)).select("k"), frame(spark))
+    for n in range(1, 6):
+        table.upsert(spark.sql(f"select '{n % 3 + 1}' as k, {n} as v"), ["k"])
+    untouched = [(str(n), 0) for n in range(4, 1000)]
+    assert_same_rows(spark.table("merged_cheaply"), [("appended", 0), ("1", 3), ("2", 4), ("3", 5), *untouched])
+    assert len(list(tmp_path.glob("*-full"))) == 1 and spark.read.parquet(f"{tmp_path}/*-change").count() < 25
+
+
 def test_a_scope_frees_only_its_own_scratch_folders(spark):
     lasting = materialize(spark.range(3), "lasting")
     with scratch_scope():
@@ -79,8 +135,11 @@ def test_a_scope_frees_only_its_own_scratch_folders(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+def test_scratch_space_is_never_local_to_a_machine():
+    def root(settings: dict) -> str:
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": "s3a://w"} | settings
+        return shared_root(SimpleNamespace(conf=conf, sparkContext=context))
+
+    assert root({"spark.checkpoint.dir": "hdfs:///x"}) == "hdfs:///x"
+    assert root({}) == "s3a://w/farelane-scratch"
