@@ -50,7 +50,7 @@ def decode(wkb: pa.Array) -> Lines:
     data = np.append(np.frombuffer(wkb.buffers()[2], np.uint8), np.zeros(_HEADER_BYTES, np.uint8))
 
     def read(dtype: str, at: np.ndarray, byte_order: np.ndarray) -> np.ndarray:
-        values = _at_any_byte(data, dtype)[at]
+        values = at_any_byte(data, dtype)[at]
         return np.where(byte_order == _LITTLE_ENDIAN, values, values.byteswap())
 
     def header(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def encode(lines: Lines) -> pa.Array:
     piece_at = outer_bytes[1:].repeat(lines.n_pieces) + piece_bytes[:-1]
 
     data = np.zeros(line_at[-1] + _HEADER_BYTES, np.uint8)
-    words, doubles = _at_any_byte(data, "<u4"), _at_any_byte(data, "<f8")
+    words, doubles = at_any_byte(data, "<u4"), at_any_byte(data, "<f8")
     for at, type_code, count in (
         (line_at[:-1][is_multi], MULTI_LINE_STRING, lines.n_pieces[is_multi]),
         (piece_at, LINE_STRING, lines.piece_size),
@@ -115,6 +115,6 @@ def _point_offsets(piece_at: np.ndarray, piece_size: np.ndarray) -> np.ndarray:
     return piece_at.repeat(piece_size) + _HEADER_BYTES + _POINT_BYTES * number_in_piece
 
 
-def _at_any_byte(data: np.ndarray, dtype: str) -> np.ndarray:
+def at_any_byte(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view of ``data`` whose element ``i`` is the number that starts at byte ``i``."""
     return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, buffer=data, strides=(1,))

@@ -1,12 +1,16 @@
 """The byte layouts of a shapefile's main file (.shp) and attribute file (.dbf, dBASE III)."""
 
 import struct
-from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
-# How a shape of each type begins: in a shapefile, and in little-endian WKB.
-_POINT, _POLYLINE = (struct.pack("<I", code) for code in (1, 3))
-_WKB_POINT, _WKB_LINE, _WKB_MULTI_LINE = (struct.pack("<BI", 1, code) for code in (1, 2, 5))
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from farelane.functions.wkb import LINE_STRING, MULTI_LINE_STRING, Lines, at_any_byte, encode, run_bounds
+
+_POINT, _POLYLINE = 1, 3
+_WKB_POINT_HEADER, _WKB_LINE_HEADER_BYTES = struct.pack("<BI", 1, 1), 9
 
 _FILE_CODE = 9994
 _SHP_HEADER_BYTES = 100
@@ -32,6 +36,18 @@ class DbfHeader(NamedTuple):
     fields: dict[str, tuple[int, int]]
 
 
+class Pieces(NamedTuple):
+    """The runs of points in some shapes."""
+
+    # One entry per shape.
+    is_point: np.ndarray
+    is_line: np.ndarray
+    n_pieces: np.ndarray
+    # One entry per piece: the byte at which its points start, and their number.
+    at: np.ndarray
+    size: np.ndarray
+
+
 def read_exactly(stream: BinaryIO, n_bytes: int) -> bytes:
     """The next bytes of a file. Raises `Unreadable` if it ends before them."""
     data = stream.read(n_bytes)
@@ -66,49 +82,54 @@ def read_shp_header(shp: BinaryIO) -> tuple[int, int]:
     return struct.unpack_from("<i", header, 32)[0], 2 * n_words
 
 
-def read_shape(shp: BinaryIO, end: int) -> bytes:
-    """The content of the next record, which must lie before byte ``end`` and hold all that it announces."""
-    n_bytes = 2 * int.from_bytes(read_exactly(shp, _RECORD_HEADER_BYTES)[4:], "big")
-    if shp.tell() + n_bytes > end:
+def read_records(shp: BinaryIO, end: int, n_bytes: int, most_records: int) -> tuple[bytes, np.ndarray]:
+    """The next records, about ``n_bytes`` of them but at least one, and their bounds. All must lie before ``end``.
+
+    Only their lengths are read one by one. `find_pieces` and `shapes_wkb` take them all at once.
+    """
+    start, bounds, at = shp.tell(), [0], 0
+    data = read_exactly(shp, min(n_bytes + _RECORD_HEADER_BYTES, end - start))
+    while at + _RECORD_HEADER_BYTES <= len(data) and len(bounds) <= most_records:
+        at += _RECORD_HEADER_BYTES + 2 * int.from_bytes(data[at + 4 : at + _RECORD_HEADER_BYTES], "big")
+        bounds.append(at)
+    if not 0 < at <= end - start:
         raise Unreadable("a .shp record runs past the end of the file")
-    shape = read_exactly(shp, n_bytes)
-    if not _is_whole(shape):
+    data += read_exactly(shp, max(0, at - len(data)))
+    shp.seek(start + at)
+    # The padding lets a record's counts be read first and checked against its length afterwards.
+    return data[:at] + bytes(_PARTS_AT), np.array(bounds)
+
+
+def find_pieces(records: bytes, bounds: np.ndarray) -> Pieces:
+    """Where the shapes keep their points. Raises `Unreadable` unless every record holds all that it announces."""
+    words = at_any_byte(np.frombuffer(records, np.uint8), "<u4")
+    at = bounds[:-1] + _RECORD_HEADER_BYTES
+    is_point, is_line = words[at] == _POINT, words[at] == _POLYLINE
+    n_pieces, n_points = (np.where(is_line, words[at + _COUNTS_AT + n], is_point).astype(np.int64) for n in (0, 4))
+    points_at = at + np.where(is_line, _PARTS_AT + 4 * n_pieces, 4)
+    if (points_at + _POINT_BYTES * n_points > bounds[1:]).any():
         raise Unreadable("a .shp record doesn't hold its shape")
-    return shape
-
 
-def shape_wkb(shape: bytes) -> bytes | None:
-    """A shape from `read_shape` as little-endian WKB; None unless it is a point or a polyline.
-
-    Both formats store points as little-endian pairs of doubles, so their bytes are copied as they are.
-    """
-    if shape.startswith(_POINT):
-        return _WKB_POINT + shape[4 : 4 + _POINT_BYTES]
-    if not shape.startswith(_POLYLINE):
-        return None
-    n_parts, n_points = struct.unpack_from("<II", shape, _COUNTS_AT)
-    points = shape[_PARTS_AT + 4 * n_parts :]
-    pieces = [
-        _WKB_LINE + struct.pack("<I", stop - start) + points[start * _POINT_BYTES : stop * _POINT_BYTES]
-        for start, stop in pairwise(_part_bounds(shape, n_parts, n_points))
-    ]
-    if n_parts == 1:
-        return pieces[0]
-    return (_WKB_MULTI_LINE if pieces else _WKB_LINE) + struct.pack("<I", n_parts) + b"".join(pieces)
-
-
-def _is_whole(shape: bytes) -> bool:
-    if not shape.startswith(_POLYLINE):
-        return len(shape) >= 4 + (_POINT_BYTES if shape.startswith(_POINT) else 0)
-    if len(shape) < _PARTS_AT:
-        return False
-    n_parts, n_points = struct.unpack_from("<II", shape, _COUNTS_AT)
-    if len(shape) < _PARTS_AT + 4 * n_parts + _POINT_BYTES * n_points:
-        return False
-    bounds = _part_bounds(shape, n_parts, n_points)
-    return bounds == sorted(bounds)
-
-
-def _part_bounds(shape: bytes, n_parts: int, n_points: int) -> list[int]:
-    """The number of the point with which each part of a polyline starts, and the number of all points."""
-    return [*struct.unpack_from(f"<{n_parts}I", shape, _PARTS_AT), n_points]
+    # A polyline without parts is taken as one piece without points.
+    has_parts, n_points = is_line & (n_pieces > 0), n_points * (n_pieces > 0)
+    n_pieces = np.maximum(n_pieces, is_line)
+    shape = np.arange(len(at)).repeat(n_pieces)
+    nth = np.arange(len(shape)) - run_bounds(n_pieces)[shape]
+    first = words[at[shape] + _PARTS_AT + 4 * nth].astype(np.int64) * has_parts[shape]
+    size = np.where(nth + 1 == n_pieces[shape], n_points[shape], np.roll(first, -1)) - first
+    if (size < 0).any():
+        raise Unreadable("the parts of a .shp record are out of order")
+    return Pieces(is_point, is_line, n_pieces, points_at[shape] + _POINT_BYTES * first, size)
+
+
+def shapes_wkb(records: bytes, bounds: np.ndarray) -> pa.Array:
+    """The shapes as little-endian WKB, with every bit of their coordinates; null unless points or polylines."""
+    pieces, doubles = find_pieces(records, bounds), at_any_byte(np.frombuffer(records, np.uint8), "<f8")
+    firsts = run_bounds(pieces.size)
+    at = (pieces.at - _POINT_BYTES * firsts[:-1]).repeat(pieces.size) + _POINT_BYTES * np.arange(firsts[-1])
+    type_code = np.where(pieces.n_pieces > 1, MULTI_LINE_STRING, LINE_STRING)
+    is_known = pieces.is_point | pieces.is_line
+    lines = encode(Lines(type_code, is_known, pieces.n_pieces, pieces.size, doubles[at], doubles[at + 8]))
+    # A point has been written as a line of one point, from which it differs only in its header.
+    points = pc.binary_replace_slice(lines.filter(pieces.is_point), 0, _WKB_LINE_HEADER_BYTES, _WKB_POINT_HEADER)
+    return pc.replace_with_mask(lines, pa.array(pieces.is_point), points)

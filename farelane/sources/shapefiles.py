@@ -5,7 +5,6 @@ spread over the cluster, and each task fetches only its own byte ranges, so no f
 sheet doesn't hold up the rest. The .shx index isn't needed, and so can't mislead.
 """
 
-import io
 import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -16,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farelane.sources.files import list_files, task_file_system
+from farelane.sources.files import list_paths, task_file_system
 from farelane.sources.scratch import materialize_observing
 from farelane.sources.shapefile_format import (
     Unreadable,
+    find_pieces,
     read_dbf_header,
     read_exactly,
-    read_shape,
+    read_records,
     read_shp_header,
-    shape_wkb,
+    shapes_wkb,
 )
 
 logger = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ class ShapefileFolder:
     """The shapefiles in and below a folder. Each is a ``sheet``, named by its path without the extension."""
 
     def __init__(self, spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES):
-        files = list_files(spark, folder).select(
+        files = list_paths(spark, folder).select(
             "path",
             F.regexp_replace("path", r"\.\w+\z", "").alias("sheet"),
             F.lower(F.substring_index("path", ".", -1)).alias("extension"),
@@ -76,7 +76,7 @@ class ShapefileFolder:
                 logger.warning("Unreadable shapefile %s: %s", row.sheet, row.problem)
 
     def unreadable(self) -> DataFrame:
-        """Each ``sheet`` that gives no records, with its ``problem``."""
+        """Each ``sheet`` that gives no records, with its ``problem``. The log names only the first few."""
         return self._sheets.where("problem is not null").select("sheet", "problem")
 
     def audit(self, wanted: Sequence[str]) -> DataFrame:
@@ -132,15 +132,13 @@ def _inspect(sheet: dict, split_bytes: int) -> dict:
     """Check every record of a sheet, so that a damaged one gives no rows at all, and cut the sheet into splits."""
     if not (sheet["shp"] and sheet["dbf"]):
         raise Unreadable("the .shp or the .dbf file is missing")
-    with io.BufferedReader(_open(sheet["shp"]), 2**20) as shp, _open(sheet["dbf"]) as dbf:
+    with _open(sheet["shp"]) as shp, _open(sheet["dbf"]) as dbf:
         shape_type, end = read_shp_header(shp)
         table = read_dbf_header(dbf)
         splits, n_shapes, n_deleted = [], 0, 0
         while (start := shp.tell()) < end:
-            count = 0
-            while shp.tell() < min(end, start + split_bytes - count * table.record_bytes):
-                read_shape(shp, end)
-                count += 1
+            records, bounds = read_records(shp, end, split_bytes, max(1, split_bytes // table.record_bytes))
+            count = len(find_pieces(records, bounds).n_pieces)
             splits.append((n_shapes + 1, count, start, shp.tell() - start, dbf.tell()))
             n_shapes += count
             if n_shapes > table.n_records:
@@ -173,16 +171,16 @@ def _read_splits(batches: Iterator[pa.RecordBatch], wanted: list[str]) -> Iterat
 def _read_split(split: dict, wanted: list[str]) -> pa.RecordBatch:
     count, fields = split["n_records"], dict(split["fields"])
     with _open(split["shp"]) as shp, _open(split["dbf"]) as dbf:
-        shapes = io.BytesIO(shp.read_at(split["shp_bytes"], split["shp_at"]))
+        shp.seek(split["shp_at"])
+        records, bounds = read_records(shp, split["shp_at"] + split["shp_bytes"], split["shp_bytes"], count)
         table = np.frombuffer(dbf.read_at(count * split["record_bytes"], split["dbf_at"]), np.uint8).reshape(count, -1)
 
-    geometries = [shape_wkb(read_shape(shapes, split["shp_bytes"])) for _ in range(count)]
     columns = {
         "sheet": pa.repeat(split["sheet"], count),
         "is_latin1": pa.repeat(split["is_latin1"], count),
         "record_number": np.arange(count, dtype=np.int32) + split["first_record"],
         **{name: _field_bytes(table, *fields.get(name.upper(), (0, 0))) for name in wanted},
-        "geometry_wkb": pa.array(geometries, pa.binary()),
+        "geometry_wkb": shapes_wkb(records, bounds),
     }
     return pa.record_batch(columns).filter(pa.array(table[:, 0] != ord(_DELETED)))
 

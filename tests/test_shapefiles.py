@@ -22,6 +22,9 @@ def delivery(tmp_path) -> str:
         "old sheet.1.cpg": b"ISO-8859-1",
         "blank.shp": shp_bytes([]),
         "blank.dbf": dbf_bytes({}, []),
+        "blank.shx": b"",
+        "no bytes.shp": b"",
+        "no bytes.dbf": b"",
         "no table.shp": line,
         "cut.shp": line[:-4],
         "cut table.shp": line,
@@ -61,14 +64,14 @@ def test_sheets_are_checked_by_several_tasks(spark, delivery):
 
 
 def test_the_audit_names_what_is_wrong(spark, delivery, caplog):
-    unreadable = ["no table", "cut", "cut table", "too many", "too few", "not a shapefile", "overrun"]
+    unreadable = ["no bytes", "no table", "cut", "cut table", "too many", "too few", "not a shapefile", "overrun"]
     assert_same_rows(
         by_name(ShapefileFolder(spark, delivery).audit(["name", "id"]).drop("problem")),
         [
             ("roads", True, 3, 5, 1, [], True),
             ("old sheet.1", True, 1, 2, 0, ["ID"], False),
-            ("blank", True, 3, 0, 0, ["ID", "NAME"], False),
+            ("blank", True, 3, 0, 0, ["ID", "NAME"], True),
             *((name, False, None, None, None, None, False) for name in unreadable),
         ],
     )
-    assert "7 of 10 shapefiles are unreadable" in caplog.text
+    assert "8 of 11 shapefiles are unreadable" in caplog.text
