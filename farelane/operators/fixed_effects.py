@@ -3,14 +3,14 @@
 By the Frisch-Waugh-Lovell theorem the effect is the slope of the outcome on what is left of the treatment once both
 sets of constants are fitted to it. Centring within units removes theirs. The day constants solve a linear system with
 one unknown per day, by conjugate gradients: Spark does each product with the matrix, which is never built, and only
-vectors with one number per calendar day leave the cluster.
+vectors with one number per observed day leave the cluster.
 """
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,17 +66,17 @@ def _centred_sums_by_day(units: DataFrame) -> dict[str, np.ndarray]:
 
 def _centred_sums_of_day_values(units: DataFrame, days: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Give each observation its day's value, centre these within units, and sum them by day."""
-    calendar = np.zeros(days[-1] - days[0] + 1)
-    calendar[days - days[0]] = values
-    # One JSON text makes a single array constant; a Python list would make an expression for every day.
-    lookup = F.from_json(F.lit(json.dumps(calendar.tolist())), "array<double>")
-    sums = (
-        units.select("cells.day", F.transform("cells.day", lambda day: lookup[day - int(days[0])]).alias("value"))
-        .withColumn("mean", F.expr("aggregate(value, 0D, (total, each) -> total + each) / size(value)"))
-        .selectExpr("inline(arrays_zip(day, value))", "mean")
-        .groupBy("day")
-        .agg(F.expr("sum(value - mean) as total"))
-    )
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(days))
+        for batch in batches:
+            unit, day = batch["day"].value_parent_indices().to_numpy(), np.searchsorted(days, batch["day"].flatten())
+            mean = np.bincount(unit, values[day]) / np.bincount(unit)
+            total += np.bincount(day, values[day] - mean[unit], len(days))
+        yield pa.record_batch({"day": days, "total": total})
+
+    of_tasks = units.select("cells.day").mapInArrow(sum_task, "day int, total double")
+    sums = of_tasks.groupBy("day").agg(F.sum("total").alias("total"))
     return sums.toArrow().sort_by("day")["total"].to_numpy()
 
 

@@ -17,8 +17,13 @@ _MAX_ITERATIONS = 100
 _TOLERANCE = 5e-4
 
 
-def with_clusters(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
-    """Add ``cluster``, 0 to k - 1, to points with finite features. They are read several times: pass a table."""
+def with_clusters(
+    points: DataFrame, features: Sequence[str], k: int, seed: int = 0, max_passes: int = _MAX_ITERATIONS
+) -> DataFrame:
+    """Add ``cluster``, 0 to k - 1, to points with finite features. They are read several times: pass a table.
+
+    Raises ArithmeticError if ``max_passes`` over the points don't settle the centres.
+    """
     weights, cells = _grid_cells(points, features)
     if not len(cells):
         return points.withColumn("cluster", F.lit(0))
@@ -26,7 +31,7 @@ def with_clusters(points: DataFrame, features: Sequence[str], k: int, seed: int
     seedings = [_fit_cells(cells, weights, k, random) for _ in range(_N_SEEDINGS)]
     centres = min(seedings, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=0))
 
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_passes):
         assigned = _assign(points, features, centres)
         clusters = assigned.groupBy("cluster").agg(F.count("*"), F.sum("distance"), F.array(*map(F.avg, features)))
         used, sizes, costs, means = map(np.array, zip(*sorted(clusters.collect())))
@@ -38,6 +43,8 @@ def with_clusters(points: DataFrame, features: Sequence[str], k: int, seed: int
         elif sizes @ ((means - centres) ** 2).sum(axis=1) <= _TOLERANCE * costs.sum():
             break
         centres = means
+    else:
+        raise ArithmeticError(f"The centres did not converge in {max_passes} passes")
     return assigned.drop("distance")
 
 

@@ -3,6 +3,7 @@
 Random numbers come from hashes of the seed and the data, so neither the partitioning nor a retried task changes them.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -11,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.hashing import scramble
 from farelane.operators.ordered import numbered
 from farelane.sources.scratch import materialize_observing
 
 # Rounding to this many decimals hides the order in which partial sums happened to be added.
 _STABLE_DIGITS = 12
+_BARS_AT_ONCE = 256
 
 
 def bootstrap_mean(rows: DataFrame, value: str, by: str, n_resamples: int = 600, seed: int = 0) -> DataFrame:
@@ -48,16 +51,32 @@ def _resampled_sums(batches: Iterator[pa.RecordBatch], by: str, n_resamples: int
         groups = batch[by].dictionary_encode(null_encoding="encode")
         counts = np.zeros((len(groups.dictionary), n_resamples + 1), np.int64)
         totals = np.zeros(counts.shape)
-        for group, bar in zip(groups.indices.to_pylist(), batch.to_pylist()):
-            draws = np.random.default_rng(bar["stream"] % 2**64).poisson(bar["frequency"], n_resamples + 1)
-            draws[0] = bar["frequency"]
-            counts[group] += draws
-            totals[group] += draws * bar["value"]
+        group, value, frequency = map(np.asarray, (groups.indices, batch["value"], batch["frequency"]))
+        stream = batch["stream"].to_numpy().view(np.uint64)
+        # The frequencies of n rows take fewer than the square root of 2n values.
+        for mean in np.unique(frequency).tolist():
+            quantiles, alike = _poisson_quantiles(mean), np.flatnonzero(frequency == mean)
+            for bars in np.array_split(alike, math.ceil(len(alike) / _BARS_AT_ONCE)):
+                hashes = scramble(stream[bars, None] + np.arange(n_resamples // 4 + 1, dtype=np.uint64))
+                draws = quantiles.take(hashes.view(np.uint16)[:, : n_resamples + 1])
+                draws[:, 0] = mean
+                present = np.unique(group[bars])
+                belongs = (present[:, None] == group[bars]).astype(float)
+                counts[present] += (belongs @ draws).astype(np.int64)
+                totals[present] += np.where(belongs, value[bars], 0) @ draws
         group, resample = np.indices(counts.shape).reshape(2, -1)
         sums = [groups.dictionary.take(group), resample, counts.ravel(), totals.ravel()]
         yield pa.record_batch(sums, names=[by, "resample", "n", "total"])
 
 
+def _poisson_quantiles(mean: int) -> np.ndarray:
+    """The draw from a Poisson distribution that each of the 65,536 values of 16 random bits stands for."""
+    reach = 10 + 6 * math.isqrt(mean)
+    draws = np.arange(max(0, mean - reach), mean + reach, dtype=float)
+    cumulative = np.exp(np.log(mean / np.maximum(draws, 1)).cumsum()).cumsum()
+    return draws.repeat(np.diff(np.rint(2**16 * cumulative / cumulative[-1]).astype(int), prepend=0))
+
+
 def permutation_test(rows: DataFrame, value: str, treated: Column, n_draws: int = 40_000, seed: int = 0) -> DataFrame:
     """How often a random set of rows, as large as the treated one, stands as far from the rest.
 
