@@ -43,6 +43,7 @@ def _parser() -> ArgumentParser:
 
     roads = add_job("road-dimension", _road_dimension, "folder with the road links", "path of the table")
     roads.add_argument("--table", default="dim_road_links", help="name of the table in the catalog")
+    roads.add_argument("--table-format", help="parquet, orc, delta or the like; without it, versioned Parquet folders")
     roads.add_argument("--source-format", default="shapefile", help="'shapefile', or any format that Spark reads")
     roads.add_argument("--geometry-column", default="geometry_wkb", help="WKB or WKT column, unless reading shapefiles")
     roads.add_argument("--source-crs", type=int, default=LONGITUDE_LATITUDE, help="EPSG code of the coordinates")
@@ -75,6 +76,7 @@ def _road_dimension(spark: SparkSession, options: Namespace) -> None:
         options.table,
         options.output,
         options.length_crs,
+        table_format=options.table_format,
         source_format=options.source_format,
         source_crs=options.source_crs,
         geometry_column=options.geometry_column,

@@ -4,6 +4,7 @@ Each is one vectorized pass over an Arrow batch. Only the geometry leaves the JV
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ _MEASURES = """struct<
     geometry_problem: string, n_pieces: int, n_points: int,
     start_lon: double, start_lat: double, end_lon: double, end_lat: double, length_ft: double
 >"""
+_POINT, _POINT_BYTES = "struct<x: double, y: double>", 16
 _GRID_STEPS = 2**16 - 1
 
 
@@ -65,38 +67,84 @@ def line_in_degrees(wkb: Column | str, plane: Projection) -> Column:
 
 def oriented_line(wkb: Column | str, backwards: Column) -> Column:
     """A line as little-endian WKB, with its pieces and points reversed where ``backwards`` holds."""
+    return F.arrow_udf(orient, "binary")(wkb, backwards)
 
-    def orient(values: pa.Array, flags: pa.Array) -> pa.Array:
-        return encode(_reversed_where(decode(values), flags))
 
-    return F.arrow_udf(orient, "binary")(wkb, backwards)
+def orient(values: pa.Array, backwards: pa.Array) -> pa.Array:
+    """`oriented_line` for code that holds a batch already."""
+    return encode(_reversed_where(decode(values), backwards))
+
+
+def merged_stretch(wkbs: Column | str) -> Column:
+    """All points of an array of usable lines, but for those that equal the one before. For `line_of_stretches`."""
+
+    def merge(groups: pa.Array) -> pa.Array:
+        parts = decode(groups.flatten())
+        bounds = parts.point_bounds()[run_bounds(groups.value_lengths().to_numpy())]
+        is_new = (np.diff(parts.x, prepend=0) != 0) | (np.diff(parts.y, prepend=0) != 0)
+        is_new[bounds[:-1]] = True
+        points, offsets = np.column_stack([parts.x, parts.y])[is_new], _POINT_BYTES * run_bounds(is_new)[bounds]
+        ends = {
+            end: pa.record_batch({"x": parts.x[at], "y": parts.y[at]}).to_struct_array()
+            for end, at in (("first", bounds[:-1]), ("last", bounds[1:] - 1))
+        }
+        as_bytes = pa.Array.from_buffers(pa.large_binary(), len(groups), [None, *map(pa.py_buffer, (offsets, points))])
+        return pa.record_batch(ends | {"points": as_bytes.cast(pa.binary())}).to_struct_array()
 
+    return F.arrow_udf(merge, f"struct<first: {_POINT}, last: {_POINT}, points: binary>")(wkbs)
 
-def merged_line(wkbs: Column | str, backwards: Column | str) -> Column:
-    """One LineString through all points of an array of lines, as a struct of ``n_points`` and ``geometry_wkb``.
 
-    The array ``backwards`` says which of the lines to reverse first. A point that equals the one before it is dropped.
-    If only one point remains, it is written twice.
+def line_of_stretches(stretches: str) -> Column:
+    """One LineString through an array of `merged_stretch` values, as a struct of ``n_points`` and ``geometry_wkb``.
+
+    Their bytes are only put together. If just one point remains, it is written twice.
     """
+    repeats = f"if(stretch.first = get({stretches}, nth - 1).last, {_POINT_BYTES}, 0)"
+    points = f"array_join(transform({stretches}, (stretch, nth) -> string(substr(stretch.points, 1 + {repeats}))), '')"
+    n_points = f"greatest(int(octet_length(points) / {_POINT_BYTES}), 2)"
+    count = " || ".join(f"unhex(lpad(hex(shiftright({n_points}, {bits}) & 255), 2, '0'))" for bits in (0, 8, 16, 24))
+    wkb = f"X'0102000000' || {count} || points || if(octet_length(points) = {_POINT_BYTES}, points, X'')"
+    line = f"struct({n_points} as n_points, {wkb} as geometry_wkb)"
+    return F.expr(f"transform(array(binary({points})), points -> {line})[0]")
 
-    def merge(groups: pa.Array, flags: pa.Array) -> pa.Array:
-        parts, n_lines = _reversed_where(decode(groups.flatten()), flags.flatten()), len(groups)
-        bounds = parts.point_bounds()[run_bounds(groups.value_lengths().to_numpy())]
-        copies = ((np.diff(parts.x, prepend=0) != 0) | (np.diff(parts.y, prepend=0) != 0)).astype(np.int32)
-        copies[bounds[:-1]] = 1
-        copies[bounds[:-1]] += np.add.reduceat(copies, bounds[:-1]) == 1
-        n_points = np.add.reduceat(copies, bounds[:-1], dtype=np.int32)
-        line = Lines(
-            type_code=np.full(n_lines, LINE_STRING),
-            readable=np.full(n_lines, True),
-            n_pieces=np.full(n_lines, 1),
-            piece_size=n_points,
-            x=parts.x.repeat(copies),
-            y=parts.y.repeat(copies),
-        )
-        return pa.record_batch({"n_points": n_points, "geometry_wkb": encode(line)}).to_struct_array()
-
-    return F.arrow_udf(merge, "struct<n_points: int, geometry_wkb: binary>")(wkbs, backwards)
+
+def line_segments(wkb: Column | str, plane: Projection | None = None) -> Column:
+    """The straight segments of a usable line: in degrees, or on ``plane`` in US survey feet.
+
+    Each runs from ``x1``, ``y1`` to ``x2``, ``y2``, and has the length of the line ``before`` it. Gaps between pieces
+    give no segment and no length. A piece of a single point gives a segment of length 0.
+    """
+
+    def cut(values: pa.Array) -> pa.Array:
+        lines = decode(values)
+        x, y = (lines.x, lines.y) if plane is None else _in_feet(plane, lines.x, lines.y)
+        is_last, is_alone = np.zeros(len(x), bool), (lines.piece_size == 1).repeat(lines.piece_size)
+        is_last[run_bounds(lines.piece_size)[1:][lines.piece_size > 0] - 1] = True
+        start = np.flatnonzero(~is_last | is_alone)
+        end, bounds = start + ~is_alone[start], np.searchsorted(start, lines.point_bounds())
+        length = pd.Series(np.hypot(x[end] - x[start], y[end] - y[start]))
+        before = length.groupby(np.arange(len(values)).repeat(np.diff(bounds))).cumsum() - length
+        segments = {"x1": x[start], "y1": y[start], "x2": x[end], "y2": y[end], "before": before.to_numpy()}
+        return pa.ListArray.from_arrays(bounds, pa.record_batch(segments).to_struct_array())
+
+    return F.arrow_udf(cut, "array<struct<x1: double, y1: double, x2: double, y2: double, before: double>>")(wkb)
+
+
+def first_point(wkb: str, plane: Projection) -> Column:
+    """Where a little-endian point lies or a line starts, as ``x`` and ``y`` on ``plane`` in US survey feet.
+
+    Null if there is no such point on the globe.
+    """
+
+    def locate(values: pa.Array) -> pa.Array:
+        lines = decode(values)
+        bounds = lines.point_bounds()
+        lon, lat = (np.append(axis, np.nan)[np.where(np.diff(bounds), bounds[:-1], -1)] for axis in (lines.x, lines.y))
+        on_the_globe = (np.abs(lon) <= 180) & (np.abs(lat) <= 90)
+        return pa.StructArray.from_arrays(_in_feet(plane, lon, lat), ["x", "y"], mask=pa.array(~on_the_globe))
+
+    as_line = F.expr(f"if(startswith({wkb}, X'0101000000'), X'010200000001000000' || substr({wkb}, 6), {wkb})")
+    return F.arrow_udf(locate, _POINT)(as_line)
 
 
 def grid_cell(lon: Column, lat: Column) -> Column:
@@ -109,6 +157,11 @@ def grid_cell(lon: Column, lat: Column) -> Column:
     return spread((lon + 180) / 360) * 2 + spread((lat + 90) / 180)
 
 
+def _in_feet(plane: Projection, lon: np.ndarray, lat: np.ndarray) -> list[np.ndarray]:
+    with np.errstate(all="ignore"):
+        return [axis * (plane.metres_per_unit / US_SURVEY_FOOT) for axis in plane.project(lon, lat)]
+
+
 def _reversed_where(lines: Lines, flags: pa.Array) -> Lines:
     flip = np.asarray(flags.fill_null(False))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.compass import distance_in_metres
 from farelane.functions.crs import US_SURVEY_FOOT
-from farelane.functions.lines import merged_line
+from farelane.functions.lines import line_of_stretches, merged_stretch
 from farelane.operators.ordered import running_total
 from farelane.roads.edges import with_bearing, with_cardinal_direction
 from farelane.roads.links import FEET_PER_MILE
@@ -13,6 +13,7 @@ from farelane.roads.network import RoadNetwork
 from farelane.sources.scratch import materialize
 
 _EDGES_PER_BUCKET = 100_000
+_EDGES_PER_STRETCH = 2_000
 
 
 def direction_counts(chains: DataFrame) -> DataFrame:
@@ -71,16 +72,24 @@ def chain_gaps(network: RoadNetwork) -> DataFrame:
     return gaps.drop("lon", "lat", "next_lon", "next_lat")
 
 
-def chain_lines(network: RoadNetwork) -> DataFrame:
+def chain_lines(network: RoadNetwork, edges_per_stretch: int = _EDGES_PER_STRETCH) -> DataFrame:
     """Each chain as one LineString without repeated points. Gaps between its links are bridged straight.
 
-    A line is a single value, so this is the one report that has to bring a whole chain together.
+    The stretches of a long chain are merged in parallel. Only their finished bytes meet, since a line is one value.
     """
-    in_order = "sort_array(collect_list(struct(seq, geometry_wkb, dir_code = 'T' as backwards))) as parts"
+    edges = network.chains("geometry_wkb").withColumn("nth", F.floor(F.col("seq") / edges_per_stretch))
     # Lists don't shrink by being gathered early, so the rows are shuffled as they are.
-    edges = network.chains("dir_code", "geometry_wkb").repartition("chain_id")
-    chains = edges.groupBy("chain_id").agg(F.expr(in_order))
-    return chains.withColumn("line", merged_line("parts.geometry_wkb", "parts.backwards")).select("chain_id", "line.*")
+    return (
+        edges.repartition("chain_id", "nth")
+        .groupBy("chain_id", "nth")
+        .agg(F.expr("sort_array(collect_list(struct(seq, geometry_wkb))).geometry_wkb as lines"))
+        .select("chain_id", "nth", merged_stretch("lines").alias("stretch"))
+        .repartition("chain_id")
+        .groupBy("chain_id")
+        .agg(F.expr("sort_array(collect_list(struct(nth, stretch))).stretch as stretches"))
+        .withColumn("line", line_of_stretches("stretches"))
+        .select("chain_id", "line.*")
+    )
 
 
 def edge_coverage(network: RoadNetwork) -> DataFrame:

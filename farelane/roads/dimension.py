@@ -1,17 +1,19 @@
 """The road dimension job: from a map release to a stored table of directed links, ordered in street chains."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.columns import rename_and_order
-from farelane.roads.chain_reports import direction_counts
-from farelane.roads.edges import directed_edges, with_cardinal_direction, with_travel_geometry
+from farelane.roads.edges import directed_edges, with_cardinal_direction
 from farelane.roads.links import LINK_ATTRIBUTES, standard_links, with_geometry_problem
 from farelane.roads.network import RoadNetwork
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, LONGITUDE_LATITUDE, ChainRules
+from farelane.sources.catalog import replace_table
 from farelane.sources.scratch import materialize_observing, scratch_scope
 from farelane.sources.shapefiles import ShapefileFolder
 from farelane.sources.stored_table import StoredTable
@@ -75,11 +77,11 @@ _SHAPEFILE_FIELDS = ("link_id", "ref_in_id", "nref_in_id", "st_name", "dir_trave
 
 
 class Release(NamedTuple):
-    """A map release as `standard_links`, with its numbers of rows and of rows with usable geometry."""
+    """A map release as `standard_links`."""
 
     links: DataFrame
-    raw_rows: int
-    normalized_rows: int
+    # Its numbers of rows and of rows with usable geometry, if ``links`` no longer holds them all.
+    counts: tuple[int, int] | None = None
 
 
 class RunCounts(NamedTuple):
@@ -98,6 +100,7 @@ def run_road_dimension(
     target_path: str,
     length_crs: int = DEFAULT_LENGTH_CRS,
     *,
+    table_format: str | None = None,
     source_format: str = "shapefile",
     source_crs: int = LONGITUDE_LATITUDE,
     geometry_column: str = "geometry_wkb",
@@ -106,22 +109,32 @@ def run_road_dimension(
     """Rebuild the table ``target_table`` at ``target_path`` from the links at ``source``.
 
     The source is a folder of shapefiles, or anything with a ``geometry_column`` that Spark reads as ``source_format``.
+    All unreadable shapefiles are listed in the `StoredTable` at ``<target_path>/_unreadable_shapefiles``.
+
+    With a ``table_format``, such as 'parquet', 'orc' or 'delta', any engine can read the path as a table of that
+    format. Without one it is a `StoredTable`, which no stop can damage even where no transactional format is installed.
     """
     with scratch_scope():
-        if source_format == "shapefile":
-            release = release_of_shapefiles(ShapefileFolder(spark, source), source_crs)
+        sheets = ShapefileFolder(spark, source) if source_format == "shapefile" else None
+        if sheets:
+            release = release_of_shapefiles(sheets, source_crs)
         else:
             release = release_of_table(spark.read.load(source, source_format), geometry_column, source_crs)
-        return refresh_dimension(release, StoredTable(spark, target_path, target_table), length_crs, rules)
+        if table_format:
+            write = partial(replace_table, name=target_table, path=target_path, table_format=table_format)
+        else:
+            write = StoredTable(spark, target_path, target_table).overwrite
+        counts = _store(release, write, length_crs, rules)
+        if sheets:
+            StoredTable(spark, f"{target_path}/_unreadable_shapefiles").overwrite(sheets.unreadable())
+        return counts
 
 
 def release_of_table(
     raw: DataFrame, geometry_column: str = "geometry_wkb", source_crs: int = LONGITUDE_LATITUDE
 ) -> Release:
     """The release in a table whose rows with one link id are copies."""
-    links = standard_links(raw, geometry_column, source_crs)
-    counts = with_geometry_problem(links).selectExpr("count(*)", "count_if(geometry_problem is null)").first()
-    return _logged(Release(links, *counts))
+    return Release(standard_links(raw, geometry_column, source_crs))
 
 
 def release_of_shapefiles(folder: ShapefileFolder, source_crs: int = LONGITUDE_LATITUDE) -> Release:
@@ -142,30 +155,24 @@ def release_of_shapefiles(folder: ShapefileFolder, source_crs: int = LONGITUDE_L
         raw=F.expr("zeroifnull(sum(n_records))"),
         normalized=F.expr("zeroifnull(sum(n_records - n_unusable))"),
     )
-    return _logged(Release(links, seen["raw"], seen["normalized"]))
+    return Release(links, (seen["raw"], seen["normalized"]))
 
 
 def refresh_dimension(
     release: Release, target: StoredTable, length_crs: int = DEFAULT_LENGTH_CRS, rules: ChainRules = DEFAULT_RULES
 ) -> RunCounts:
     """Replace the rows and the schema of ``target``. Until the write has finished, readers see the earlier table."""
-    with scratch_scope():
-        target.overwrite(dimension_rows(RoadNetwork(release.links, rules, length_crs)))
-    logger.info("write: stored the dimension at %s", target.path)
-    chains = target.read().selectExpr("chain_id", "street_name_norm as name_norm", "direction_code as dir_code")
-    return _run_counts(release, chains)
+    return _store(release, target.overwrite, length_crs, rules)
 
 
 def dry_run(release: Release, length_crs: int = DEFAULT_LENGTH_CRS, rules: ChainRules = DEFAULT_RULES) -> RunCounts:
     """Log and return the figures of a run, without building geometries or storing anything."""
-    with scratch_scope():
-        return _run_counts(release, RoadNetwork(release.links, rules, length_crs).chains("name_norm", "dir_code"))
+    return _run(release, (), lambda chains: chains.write.save(format="noop", mode="overwrite"), length_crs, rules)
 
 
 def dimension_rows(network: RoadNetwork) -> DataFrame:
     """The published dimension of a network: one row per chain and position."""
-    chains = with_cardinal_direction(with_travel_geometry(network.chains(*_EDGE_COLUMNS)))
-    return _published(chains.withColumn("route_name", F.col("name_norm")))
+    return _as_dimension(network.chains(*_EDGE_COLUMNS))
 
 
 def edge_attributes(links: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
@@ -179,15 +186,26 @@ def _published(edges: DataFrame) -> DataFrame:
     return rename_and_order(keyed, PUBLISHED_NAMES, FRONT_COLUMNS)
 
 
-def _logged(release: Release) -> Release:
-    logger.info("read: %d raw rows", release.raw_rows)
-    logger.info("normalize: %d rows with usable geometry", release.normalized_rows)
-    return release
+def _as_dimension(chains: DataFrame) -> DataFrame:
+    return _published(with_cardinal_direction(chains).withColumn("route_name", F.col("name_norm")))
+
+
+def _store(release: Release, write: Callable[[DataFrame], None], length_crs: int, rules: ChainRules) -> RunCounts:
+    return _run(release, _EDGE_COLUMNS, lambda chains: write(_as_dimension(chains)), length_crs, rules)
 
 
-def _run_counts(release: Release, chains: DataFrame) -> RunCounts:
-    totals = ["zeroifnull(sum(n_forward + n_reverse))", "count_if(n_forward > 0 and n_reverse > 0)"]
-    n_rows, n_mixed = direction_counts(chains).selectExpr(*totals).first()
-    logger.info("chain: %d rows", n_rows)
-    logger.info("check: %d chains hold both direction codes", n_mixed)
-    return RunCounts(release.raw_rows, release.normalized_rows, n_rows, n_mixed)
+def _run(
+    release: Release, columns: tuple[str, ...], finish: Callable[[DataFrame], None], length_crs: int, rules: ChainRules
+) -> RunCounts:
+    """Hand the chains with the named ``columns`` to ``finish``, and take the figures along the way."""
+    network = RoadNetwork(release.links, rules, length_crs, counts_links=release.counts is None)
+    of_chains = Observation()
+    figures = F.expr("count(*) as n_rows"), F.expr("count_if(is_mixed and seq = 1) as n_mixed")
+    with scratch_scope():
+        finish(network.chains("is_mixed", *columns).observe(of_chains, *figures).drop("is_mixed"))
+    counts = RunCounts(*(release.counts or network.link_counts()), of_chains.get["n_rows"], of_chains.get["n_mixed"])
+    logger.info("read: %d raw rows", counts.raw_rows)
+    logger.info("normalize: %d rows with usable geometry", counts.normalized_rows)
+    logger.info("chain: %d rows", counts.chain_rows)
+    logger.info("check: %d chains hold both direction codes", counts.mixed_direction_chains)
+    return counts

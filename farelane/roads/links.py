@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelane.functions.crs import Projection, coordinate_system, projection
@@ -63,12 +63,19 @@ def usable_links(links: DataFrame) -> DataFrame:
     return links.where(line_problem("geometry_wkb").isNull())
 
 
-def with_measures(links: DataFrame, length_crs: int = DEFAULT_LENGTH_CRS) -> DataFrame:
-    """`usable_links`, with their size, their end points, and their length on a plane in US survey feet and miles."""
-    measures = computed_once(line_measures("geometry_wkb", projection(length_crs)))
+def with_measures(
+    links: DataFrame, length_crs: int = DEFAULT_LENGTH_CRS, counts: Observation | None = None
+) -> DataFrame:
+    """`usable_links`, with their size, their end points, and their length on a plane in US survey feet and miles.
+
+    ``counts`` gets ``n_rows`` and ``n_usable`` from the first job that runs the result.
+    """
+    measured = links.withColumn("measures", computed_once(line_measures("geometry_wkb", projection(length_crs))))
+    is_usable = F.isnull("measures.geometry_problem")
+    if counts is not None:
+        measured = measured.observe(counts, F.count("*").alias("n_rows"), F.count_if(is_usable).alias("n_usable"))
     return (
-        links.withColumn("measures", measures)
-        .where("measures.geometry_problem is null")
+        measured.where(is_usable)
         .selectExpr("*", "measures.*", f"measures.length_ft / {FEET_PER_MILE} as length_miles")
         .drop("measures", "geometry_problem")
     )

@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelane.roads.edges import both_ways, directed_edges, edge_parts
-from farelane.roads.links import with_measures
+from farelane.roads.links import with_geometry_problem, with_measures
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, DEFAULT_SIZES, ChainRules, WorkSizes
 from farelane.roads.stitching import STITCHING_COLUMNS, stitch
 from farelane.roads.successors import best_option, compare_rules, successor_candidates, with_options
 from farelane.roads.walks import Kind, is_of_kind, walk_zones
 from farelane.roads.zones import Crowding, find_crowding, zoned_by_junction, zoned_by_nodes, zoned_by_street
+from farelane.sources.scratch import observed
 
 # The columns of a standard link on which the network depends.
 NETWORK_COLUMNS = ("link_id", "ref_in_id", "nref_in_id", "dt", "name_norm", "func_class", "geometry_wkb")
@@ -23,7 +24,8 @@ class RoadNetwork:
     """The network of `farelane.roads.links.standard_links`, in which rows with one id are copies.
 
     One shuffle into `farelane.roads.zones` serves both the choice of successors and the walk along them. The links
-    are read up to three times: pass a table, or a cheap view of one.
+    are read up to three times: pass a table, or a cheap view of one. A network that ``counts_links`` does so while
+    it measures them, and is meant for a single job.
     """
 
     def __init__(
@@ -32,16 +34,18 @@ class RoadNetwork:
         rules: ChainRules = DEFAULT_RULES,
         length_crs: int = DEFAULT_LENGTH_CRS,
         sizes: WorkSizes = DEFAULT_SIZES,
+        counts_links: bool = False,
     ):
         self._links = links
         self._rules = rules
         self._length_crs = length_crs
         self._sizes = sizes
+        self._counts: list[Observation] | None = [] if counts_links else None
 
     def candidates(self) -> DataFrame:
         """Each edge with every edge that could continue it, the turn, and whether the class is the same."""
         edges = directed_edges(self._links, ["name_norm", "func_class"], self._rules, self._length_crs)
-        return successor_candidates(edges, self._rules)
+        return successor_candidates(edges, self._rules, self._crowding.hubs)
 
     def successors(self) -> DataFrame:
         """Each edge with the one that best continues it, as `farelane.roads.successors` ranks them, or with nulls."""
@@ -60,9 +64,20 @@ class RoadNetwork:
         A chain starts at every edge that no edge picks, and runs until there is no successor or it would repeat an
         edge. Chains that merge each hold the common edges. Of the rings that no chain reaches, a street without any
         other chain gets the one with the smallest edge; with ``all_cycles`` in the rules, all are kept. The id is the
-        SHA-256 of the first node and all link ids, joined by '-', so it lasts as long as the chain does.
+        SHA-256 of the first node and all link ids, joined by '-', so it lasts as long as the chain does. The column
+        ``is_mixed`` says whether the chain holds both direction codes, and ``geometry_wkb`` runs the way of travel.
         """
-        return self._walks(columns).where(is_of_kind(*self._chain_kinds)).select("chain_id", "seq", *columns)
+        walks = self._walks([name for name in columns if name != "is_mixed"] or ["link_id"])
+        return walks.where(is_of_kind(*self._chain_kinds)).select("chain_id", "seq", *columns)
+
+    def link_counts(self) -> tuple[int, int]:
+        """The number of rows, and of those with usable geometry. If the network ``counts_links``, run its job first."""
+        # Spark drops a step that gave no rows from its plan, and that step's counts with it.
+        seen = [observed(counts) for counts in self._counts or []]
+        if seen and all(seen):
+            return sum(part["n_rows"] for part in seen), sum(part["n_usable"] for part in seen)
+        counted = with_geometry_problem(self._links).selectExpr("count(*)", "count_if(geometry_problem is null)")
+        return tuple(counted.first())
 
     def seeds(self) -> DataFrame:
         """The edges at which chains start. The ``reason`` is 'no_predecessor', or 'fallback' on a ring."""
@@ -92,8 +107,14 @@ class RoadNetwork:
     def _crowding(self) -> Crowding:
         return find_crowding(self._links, self._sizes)
 
+    def _measured(self, links: DataFrame) -> DataFrame:
+        if self._counts is None:
+            return with_measures(links, self._length_crs)
+        self._counts.append(Observation())
+        return with_measures(links, self._length_crs, self._counts[-1])
+
     def _ways(self, links: DataFrame) -> DataFrame:
-        return both_ways(with_measures(links, self._length_crs), self._rules)
+        return both_ways(self._measured(links), self._rules)
 
     def _options(self, turn_limits: Sequence[float]) -> DataFrame:
         hubs = self._crowding.hubs
@@ -109,7 +130,7 @@ class RoadNetwork:
         return small.union(crowded.select(*small.columns))
 
     def _walks_of_small_streets(self, links: DataFrame, columns: Sequence[str]) -> DataFrame:
-        zoned = zoned_by_street(with_measures(links, self._length_crs))
+        zoned = zoned_by_street(self._measured(links))
         return self._walk(both_ways(zoned, self._rules), columns, has_hubs=False)
 
     def _walks_of_crowded_streets(self, links: DataFrame, columns: Sequence[str]) -> DataFrame:

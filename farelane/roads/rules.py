@@ -32,7 +32,7 @@ class WorkSizes:
 
     # A street name with more links than this is cut into zones, and not handed to one task.
     street_links: int = 250_000
-    # The node ids of such a zone differ only in this many last characters.
+    # The node ids of such a zone differ only in this many last digits.
     zone_digits: int = 4
     # A junction with more links of one name than this is searched by compass sectors, and not link by link.
     hub_links: int = 512

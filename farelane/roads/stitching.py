@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.keyed import join_group_figures
 from farelane.operators.paths import SuccessorGraph
 from farelane.roads.walks import Kind, is_of_kind
 from farelane.sources.scratch import materialize, materialize_observing
@@ -36,7 +37,7 @@ def stitch(walked: DataFrame) -> DataFrame:
 
 def _join_legs(members: DataFrame) -> DataFrame:
     """The members of legs in every walk that passes them, with the walk's ``kind`` and first edge as ``start``."""
-    members = members.withColumnRenamed("chain_id", "node").drop("kind")
+    members = members.withColumnRenamed("chain_id", "node").drop("kind", "is_mixed")
     legs = members.groupBy("node").agg(
         F.expr("max(exit) as next"),
         F.expr("count(*) as size"),
@@ -72,7 +73,9 @@ def _with_chain_ids(walks: DataFrame) -> DataFrame:
         .mapInArrow(_hash_pieces, "start string, chain_id string")
         .withColumn("is_twin", F.expr("start != min(start) over (partition by chain_id)"))
     )
-    return walks.join(ids, "start").withColumn("kind", F.expr(f"if(is_twin, {Kind.TWIN:d}, kind)"))
+    mixes = walks.groupBy("start").agg(F.expr("any(endswith(edge, 'F')) and any(endswith(edge, 'T')) as is_mixed"))
+    named = join_group_figures(walks, ids.join(mixes, "start"), "start")
+    return named.withColumn("kind", F.expr(f"if(is_twin, {Kind.TWIN:d}, kind)"))
 
 
 def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

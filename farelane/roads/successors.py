@@ -11,24 +11,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.compass import bearing, turn_angle
+from farelane.operators.keyed import in_parts
 from farelane.roads.edges import edge_key, edge_parts
 from farelane.roads.hubs import shortlist, turn_rank
 from farelane.roads.rules import LENGTH_DIGITS, ChainRules
 from farelane.sources.scratch import materialize
 
+_HUB_LINKS_PER_PART = 128
 _NEEDED_FOR_CHOICE = ("zone", "edge", "name_norm", "from_node", "to_node", "func_class", "bearing_deg")
 
 
-def successor_candidates(edges: DataFrame, rules: ChainRules) -> DataFrame:
-    """Each of the distinct ``edges`` with every candidate. The limit is part of the join, so no edge is lost."""
+def successor_candidates(edges: DataFrame, rules: ChainRules, hubs: DataFrame | None) -> DataFrame:
+    """Each of the distinct ``edges`` with every candidate. The limit is part of the join, so no edge is lost.
+
+    The pairs at the ``hubs`` of `farelane.roads.zones.Crowding` are spread over all tasks.
+    """
+    junction, option = ["node", "name_norm"], F.col("option")
+    arriving = edges.selectExpr(
+        "to_node as node", "name_norm", "link_id", "dir_code", "from_node", "func_class", "bearing_deg"
+    )
     leaving = edges.select(
-        F.col("from_node").alias("option_from"),
-        F.col("name_norm").alias("option_name"),
+        F.col("from_node").alias("node"),
+        "name_norm",
         F.struct(edge_key().alias("edge"), "to_node", "func_class", "bearing_deg").alias("option"),
     )
-    option, meets = F.col("option"), F.expr("to_node = option_from and name_norm = option_name")
+    if hubs is not None:
+        parts = hubs.select(*junction, F.ceil(F.col("n_ends") / _HUB_LINKS_PER_PART).alias("n_parts"))
+        (arriving, leaving), junction = in_parts(arriving, leaving, junction, parts), [*junction, "part"]
+    leaving = leaving.withColumnsRenamed({name: f"option_{name}" for name in junction})
+    meets = [F.col(name) == F.col(f"option_{name}") for name in junction]
     # Spark underrates the size of decoded edges, and would broadcast a million of them.
-    pairs = edges.join(leaving.hint("merge"), meets & _continues(option, rules.turn_limit), "left")
+    pairs = arriving.join(leaving.hint("merge"), [*meets, _continues(option, rules.turn_limit)], "left")
     return pairs.select(
         "link_id",
         "dir_code",

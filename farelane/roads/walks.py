@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.lines import orient
 from farelane.operators.block_paths import BlockPaths, Paths
 from farelane.operators.blocks import map_whole_groups
 
@@ -44,13 +45,14 @@ def is_of_kind(*kinds: Kind) -> Column:
 
 
 def walk_zones(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per walk and position: ``chain_id``, ``seq``, ``kind``, ``exit`` and the edge's ``columns``.
+    """One row per walk and position: ``chain_id``, ``seq``, ``kind``, ``exit``, ``is_mixed`` and the ``columns``.
 
     ``edges`` are distinct, and have a ``zone``, their own key as ``edge`` and their successor's as ``next``. In place
     of a chain id, a leg has the key of its first edge. ``exit`` is the successor of an edge that leaves the zone.
+    A walk ``is_mixed`` if it holds both direction codes. ``geometry_wkb`` comes out turned the way of travel.
     """
     own_schema = edges.select(*columns).schema.toNullable().toDDL()
-    schema = f"chain_id string, seq int, kind int, exit string, {own_schema}"
+    schema = f"chain_id string, seq int, kind int, exit string, is_mixed boolean, {own_schema}"
     needed = edges.select(*dict.fromkeys(["zone", "edge", "next", "is_inlet", "name_norm", "from_node", *columns]))
     return map_whole_groups(needed, "zone", partial(_walk_block, columns=list(columns)), schema)
 
@@ -63,6 +65,11 @@ def _walk_block(block: pa.RecordBatch, columns: list[str]) -> Iterator[pa.Record
     exits = pc.if_else(is_inlet[successor], edges["next"], None)
     graph = BlockPaths(np.where(is_inlet[successor], nowhere, successor))
 
+    is_reverse = pc.ends_with(edges["edge"], "T")
+    reverses, carried = np.asarray(is_reverse), {name: edges[name] for name in columns}
+    if "geometry_wkb" in carried:
+        carried["geometry_wkb"] = orient(carried["geometry_wkb"], is_reverse)
+
     heads, kind_at = _heads(graph, edges["name_norm"], is_inlet[:-1])
     last_id = None
     for paths in graph.follow(heads):
@@ -74,13 +81,15 @@ def _walk_block(block: pa.RecordBatch, columns: list[str]) -> Iterator[pa.Record
         last_id = ids[-1].as_py()
 
         path = np.arange(len(ids)).repeat(np.diff(paths.bounds))
+        is_mixed = np.logical_or.reduceat(reverses[paths.members] != reverses[paths.heads][path], paths.bounds[:-1])
         walks = {
             "chain_id": ids.take(path),
             "seq": (paths.depth + 1).astype(np.int32),
             "kind": kinds[path],
             "exit": exits.take(paths.members),
+            "is_mixed": is_mixed[path],
         }
-        yield pa.record_batch(walks | {name: edges[name].take(paths.members) for name in columns})
+        yield pa.record_batch(walks | {name: values.take(paths.members) for name, values in carried.items()})
 
 
 def _heads(graph: BlockPaths, names: pa.Array, is_inlet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ class Crowding(NamedTuple):
 
     # The ``name_norm`` of each street with very many links, or with a hub.
     streets: DataFrame | None
-    # The ``node`` and ``name_norm`` of each junction with very many links.
+    # The ``node`` and ``name_norm`` of each junction with very many links, and about how many: ``n_ends``.
     hubs: DataFrame | None
 
 
@@ -45,7 +45,7 @@ def find_crowding(links: DataFrame, sizes: WorkSizes) -> Crowding:
     crowded, seen = materialize_observing(crowded, "crowded-streets", with_hub=F.count_if("has_hub"))
     return Crowding(
         crowded.select("name_norm") if seen["n_rows"] else None,
-        materialize(junctions.where("is_hub").select("node", "name_norm"), "hubs") if seen["with_hub"] else None,
+        materialize(junctions.where("is_hub").drop("is_hub"), "hubs") if seen["with_hub"] else None,
     )
 
 
@@ -66,7 +66,8 @@ def zoned_by_nodes(ways: DataFrame, hubs: DataFrame | None, zone_digits: int) ->
     """
 
     def zone_of(node: str) -> str:
-        return f"xxhash64(name_norm, left({node}, length({node}) - {zone_digits}))"
+        # Only digits are taken off, so that a zone has a bounded number of nodes whatever else their ids consist of.
+        return rf"xxhash64(name_norm, regexp_replace({node}, r'[0-9]{{0,{zone_digits}}}\z', ''))"
 
     return (
         ways.transform(_with_hub_flag, hubs, "from_node", "starts_at_hub")

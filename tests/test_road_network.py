@@ -5,13 +5,17 @@ from collections import defaultdict
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.plans import roads
 from farelane.roads import chain_reports, connectivity
+from farelane.roads.dimension import refresh_dimension, release_of_table
 from farelane.roads.edges import edge_table
 from farelane.roads.links import standard_links
 from farelane.roads.network import RoadNetwork
 from farelane.roads.rules import DEFAULT_RULES, ChainRules, WorkSizes
+from farelane.roads.zones import zoned_by_nodes
+from farelane.sources.stored_table import StoredTable
 from farelane.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
@@ -136,6 +140,49 @@ def test_every_junction_may_be_treated_as_a_hub(spark, odd_dir):
     assert_matches_sql(successors, "best_successor", odd_dir)
 
 
+def test_the_candidates_at_a_hub_come_from_many_tasks(spark):
+    spokes = [link(number, number, 0, "HUB", "FT"[number % 2]) for number in range(1, 4001)]
+    by_task = network_of(spark, spokes).candidates().groupBy(F.spark_partition_id()).count().collect()
+    sizes = [row["count"] for row in by_task]
+    assert sum(sizes) == 2000 * 2000 + 2000 and max(sizes) < sum(sizes) / 3
+
+
+def test_candidates_and_lines_are_the_same_when_cut_into_small_parts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("farelane.roads.successors._HUB_LINKS_PER_PART", 2)
+    candidates = network_of(spark, odd_dir, sizes=WorkSizes(hub_links=3)).candidates()
+    assert_matches_sql(candidates, "successor_candidates", odd_dir)
+    lines = chain_reports.chain_lines(network_of(spark, odd_dir), edges_per_stretch=1)
+    assert_same_rows(lines, roads.chain_geometries(spark, odd_dir).collect())
+
+
+def test_zones_stay_bounded_for_ids_that_are_not_numbers(spark):
+    ways = spark.range(50_000).selectExpr("id link_id", "conv(id, 10, 36) to_node", "'0' from_node", "'MAIN' name_norm")
+    assert zoned_by_nodes(ways, None, zone_digits=2).groupBy("zone").count().agg(F.max("count")).first()[0] <= 111
+
+
+def test_the_dimension_job_counts_while_it_decodes_the_geometry_once(spark, odd_dir, tmp_path, monkeypatch, capsys):
+    class Explaining(StoredTable):
+        def overwrite(self, rows) -> None:
+            rows.explain()
+            super().overwrite(rows)
+
+    monkeypatch.delattr("farelane.roads.network.with_geometry_problem")
+    monkeypatch.delattr(StoredTable, "read")
+    release = release_of_table(read_table(spark, odd_dir, "road_links"))
+    counts = refresh_dimension(release, Explaining(spark, str(tmp_path)))
+    assert_same_rows([counts], sql_rows("road_dimension_run_counts", odd_dir))
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "MapInArrow", "Exchange")] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("sizes", [WorkSizes(street_links=20, zone_digits=1, hub_links=6), WorkSizes(street_links=0)])
+def test_counts_and_mixed_chains_are_the_same_when_stitched(spark, odd_dir, sizes):
+    network = network_of(spark, odd_dir, sizes=sizes, counts_links=True)
+    mixed = {row.chain_id for row in network.chains("is_mixed").collect() if row.is_mixed}
+    assert mixed == {row["chain_id"] for row in sql_rows("chain_mixed_directions", odd_dir)}
+    assert network.link_counts() == tuple(sql_rows("road_dimension_run_counts", odd_dir)[0].values())[:2]
+
+
 def test_chains_with_all_cycles_cover_every_link(spark, tables):
     edges, successor = edges_by_key(tables), brute_force.successor_map(sql_rows("best_successor", tables))
     from_node = {key: edge["from_node"] for key, edge in edges.items()}
