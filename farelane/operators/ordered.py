@@ -44,3 +44,17 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, counting from 0 in the given order, and ``total``, the number of rows."""
     ones = in_range_buckets(rows, order).withColumn("_one", F.lit(1))
     return running_total(ones, "_one", order).withColumnRenamed("before", "position").drop("_one")
+
+
+def with_neighbour(bucketed: DataFrame, value: str, order: str, by: str, following: bool = False) -> DataFrame:
+    """Add as ``neighbour`` the ``value`` of the group's previous or ``following`` row; null if there is none."""
+    step, at_border = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    borders = (
+        bucketed.groupBy(by, "bucket")
+        .agg(at_border(value, F.struct(order)).alias("_border"))
+        .withColumn("_border", step("_border").over(Window.partitionBy(by).orderBy("bucket")))
+    )
+    # The struct tells a neighbour whose value is null from no neighbour in the bucket.
+    beside = step(F.struct(value)).over(Window.partitionBy(by, "bucket").orderBy(order))
+    neighbour = F.coalesce(beside, F.struct(F.col("_border").alias(value)))[value]
+    return bucketed.join(borders, [by, "bucket"]).withColumn("neighbour", neighbour).drop("_border")

@@ -1,5 +1,6 @@
 """Queries on map releases."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.profile import completeness_check
 from farelane.roads import chain_reports, classes, connectivity, dimension, edges, link_reports, links, updates
+from farelane.roads.crossings import unjoined_crossings
 from farelane.roads.network import RoadNetwork
+from farelane.roads.routes import routes_to_highways
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, LONGITUDE_LATITUDE, ChainRules
 from farelane.sources.scratch import scratch_folder
 from farelane.sources.stored_table import StoredTable
@@ -117,6 +120,16 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connectivity.network_components(_links(spark, data_dir))
 
 
+def shortest_routes_to_highways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From every node, the shortest permitted drive to a highway."""
+    return routes_to_highways(_links(spark, data_dir))
+
+
+def crossings_without_junction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roads that cross or touch without sharing a node, and whether a bridge or a tunnel explains it."""
+    return unjoined_crossings(_links(spark, data_dir))
+
+
 def functional_class_imputation(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each link's functional class as its other attributes suggest it."""
     return classes.predict_classes(_release(spark, data_dir), seed)
@@ -212,33 +225,35 @@ def edge_chain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_reports.edge_coverage(_network(spark, data_dir))
 
 
+def _target(spark: SparkSession, table: str, path: str | None) -> tuple[str, str]:
+    """A table without a path lasts as long as the application. Its name is made unique, so it replaces no other."""
+    return (table, path) if path else (f"{table}_{uuid.uuid4().hex}", scratch_folder(spark, "dimension"))
+
+
 def road_dimension(
     spark: SparkSession,
     data_dir: str,
     target_table: str = "dim_road_links",
     target_path: str | None = None,
     length_crs: int = DEFAULT_LENGTH_CRS,
+    table_format: str | None = None,
 ) -> DataFrame:
-    """Build and store the dimension. Without a ``target_path`` the table lasts as long as the application."""
-    source, target_path = table_path(data_dir, "road_links"), target_path or scratch_folder(spark, "dimension")
-    dimension.run_road_dimension(spark, source, target_table, target_path, length_crs, source_format="parquet")
-    return spark.table(target_table)
+    """Build and store the dimension. Without a ``target_path`` it is a passing table, under a name of its own."""
+    source, (name, path) = table_path(data_dir, "road_links"), _target(spark, target_table, target_path)
+    formats = {"table_format": table_format, "source_format": "parquet"}
+    dimension.run_road_dimension(spark, source, name, path, length_crs, **formats)
+    return spark.table(name)
 
 
 def county_road_dimension(
     spark: SparkSession, data_dir: str, target_table: str = "dim_county_links", target_path: str | None = None
 ) -> DataFrame:
     """`road_dimension` of the county's links, which come as projected WKT and without a functional class."""
+    source, (name, path) = table_path(data_dir, "county_links"), _target(spark, target_table, target_path)
     dimension.run_road_dimension(
-        spark,
-        table_path(data_dir, "county_links"),
-        target_table,
-        target_path or scratch_folder(spark, "dimension"),
-        source_format="parquet",
-        source_crs=COUNTY_CRS,
-        geometry_column="shape_wkt",
+        spark, source, name, path, source_format="parquet", source_crs=COUNTY_CRS, geometry_column="shape_wkt"
     )
-    return spark.table(target_table)
+    return spark.table(name)
 
 
 def road_dimension_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,12 +270,15 @@ def road_links_merge_updates(spark: SparkSession, data_dir: str, target_path: st
     return table.read()
 
 
-def road_dimension_incremental_refresh(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
+def road_dimension_incremental_refresh(
+    spark: SparkSession, data_dir: str, target_path: str | None = None, target_table: str = "dim_road_links"
+) -> DataFrame:
     """Store the release's dimension, then rebuild only the streets that the change messages touch."""
-    table = StoredTable(spark, target_path or scratch_folder(spark, "dimension"))
+    name, path = _target(spark, target_table, target_path)
+    table = StoredTable(spark, path, name)
     table.overwrite(dimension.dimension_rows(_network(spark, data_dir)))
     updates.refresh_touched_streets(table, _release(spark, data_dir), _updates(spark, data_dir))
-    return table.read()
+    return spark.table(name)
 
 
 def chain_id_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from farelane.cli import main
+from farelane.plans import roads
 from farelane.roads.dimension import run_road_dimension
 from farelane.shooting.seasons import SEASONS
 from farelane.sources.stored_table import StoredTable
@@ -53,6 +54,20 @@ def test_no_usable_link_gives_an_empty_table_with_all_columns(spark, source, tmp
     assert spark.table("without_links").toPandas().shape == (0, 17)
 
 
+def test_all_unreadable_shapefiles_are_stored_beside_a_table_of_any_format(spark, source, tmp_path):
+    for number in range(25):
+        (source / f"{number}.shp").write_bytes(b"?" * number)
+    main(["road-dimension", str(source), str(tmp_path), "--table", "only_unreadable", "--table-format", "orc"])
+    assert stored(spark, tmp_path, "_unreadable_shapefiles").count() == 25
+    assert spark.read.orc(str(tmp_path)).toPandas().shape == (0, 17)
+
+
+def test_a_named_query_leaves_the_production_table_alone(spark, empty_dir, tmp_path):
+    StoredTable(spark, str(tmp_path), "dim_road_links").overwrite(spark.range(1))
+    roads.road_dimension(spark, empty_dir)
+    assert_same_rows(spark.table("dim_road_links"), [(0,)])
+
+
 def test_a_named_query_is_stored(spark, data_dir, tmp_path):
     main(["query", "--name", "season_comparison", data_dir, str(tmp_path)])
     assert_matches_sql(stored(spark, tmp_path), "season_comparison", data_dir)
