@@ -79,6 +79,11 @@ def materialize_observing(rows: DataFrame, label: str, **figures: Column) -> tup
     return materialize(rows.observe(observation, *named), label), observation.get
 
 
+def observed(observation: Observation) -> dict[str, Any]:
+    """The figures of a finished job; none if it never ran the observed step, where ``get`` itself would raise."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Nothing reads a finished write's shuffles again, so they needn't wait on disk for a garbage collection."""
