@@ -1,10 +1,10 @@
 """A small causal self-attention language model in NumPy, with its gradients written out.
 
 One attention head with a residual path reads a window of subwords and predicts the class of the next one. A subword's
-probability is that of its class times its own share of the class (Goodman, "Classes for fast maximum entropy
-training", 2001). That spares a softmax over the whole vocabulary, and so the model is cheap enough to learn from every
-training token. With a single head, the projection of the keys can be part of that of the queries, and that of the
-values can follow their mixing; the model is the same, at half the work.
+probability is that of its class times its share of the class, as counted after the same preceding subword (Goodman,
+"Classes for fast maximum entropy training", 2001). That spares a softmax over the whole vocabulary, and so the model is
+cheap enough to learn from every training token. With a single head, the projection of the keys can be part of that of
+the queries, and that of the values can follow their mixing; the model is the same, at half the work.
 """
 
 from collections.abc import Iterable, Sequence
@@ -53,12 +53,34 @@ class Vocabulary:
         self.classes = np.empty(len(counts), np.int64)
         self.classes[alphabetical] = np.unique(middle * shape.n_classes // smoothed.sum(), return_inverse=True)[1]
         self.n_classes = int(self.classes.max()) + 1
-        self.log_shares = np.log(smoothed / np.bincount(self.classes, smoothed)[self.classes])
 
         frequent = np.argsort(-counts, kind="stable")[: shape.n_embedded]
         self.rows = self.classes.copy()
         self.rows[frequent] = self.n_classes + np.arange(len(frequent))
         self.rows[self.end_id] = self.n_classes + len(frequent)
+        _, one_of_row, self.rows = np.unique(self.rows, return_index=True, return_inverse=True)
+        self.n_rows, self._class_of_row = len(one_of_row), self.classes[one_of_row]
+        of_row = np.bincount(self.rows, smoothed)
+        self._log_shares_of_row = np.log(smoothed / of_row[self.rows])
+        self._shares_of_class = of_row / np.bincount(self.classes, smoothed)[self._class_of_row]
+        self.learn_shares(np.zeros(self.n_rows**2))
+
+    def count_pairs(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How often each row of the embedding follows each other in some texts, for `learn_shares`."""
+        rows = self.rows[np.insert(ids, offsets[1:], self.end_id)]
+        return np.bincount(np.roll(rows, 1) * self.n_rows + rows, minlength=self.n_rows**2)
+
+    def learn_shares(self, pair_counts: np.ndarray) -> None:
+        """Let the shares within a class depend on the preceding subword, as far as the counts bear that out."""
+        pairs = pair_counts.reshape(self.n_rows, self.n_rows)
+        in_class = np.eye(self.n_classes)[self._class_of_row]
+        n_seen, n_kinds = ((each @ in_class)[:, self._class_of_row] for each in (pairs, pairs > 0))
+        shares = (pairs + (n_kinds + 1) * self._shares_of_class) / (n_seen + n_kinds + 1)
+        self._log_shares_after = np.log(shares).astype(np.float32).ravel()
+
+    def log_shares(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The logarithm of each subword's share of its class, after the ``previous`` one."""
+        return self._log_shares_after[self.rows[previous] * self.n_rows + self.rows[ids]] + self._log_shares_of_row[ids]
 
 
 class Windows:
@@ -94,7 +116,7 @@ class AttentionModel:
         width = shape.width
         # Each part's size, and the spread of its first values.
         self._layout = {
-            "embedding": ((int(vocabulary.rows.max()) + 1, width), 0.3),
+            "embedding": ((vocabulary.n_rows, width), 0.3),
             "position": ((shape.window, width), 0.3),
             "query": ((width, width), width**-0.5),
             "value": ((width, width), width**-0.5),
@@ -121,7 +143,7 @@ class AttentionModel:
     def log_probabilities_of_targets(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         odds = self._forward(inputs)["odds"]
         of_class = odds.ravel()[self._places_of_classes(targets)] / odds.sum(axis=0)
-        return np.log(of_class) + self.vocabulary.log_shares[targets]
+        return np.log(of_class) + self.vocabulary.log_shares(inputs[:, -self.shape.stride :].ravel(), targets)
 
     def train(self, windows: Windows, batches: Iterable[np.ndarray], rates: np.ndarray) -> None:
         """Take a step of Adam at each rate, on the windows with the numbers of the next batch."""

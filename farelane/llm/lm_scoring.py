@@ -95,8 +95,14 @@ def train_model(
         for batch in sized_batches(batches, "ids", _BYTES_AT_ONCE):
             yield np.append(np.bincount(_ids_of(batch, id_type)[0], minlength=n_ids), len(batch))
 
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in sized_batches(batches, "ids", _BYTES_AT_ONCE // 2):
+            yield vocabulary.count_pairs(*_ids_of(batch, id_type))
+
     counts = sum_over_tasks(subwords.select("ids"), count, n_ids + 1)
-    model = AttentionModel(shape, Vocabulary(encoder.spellings, counts, shape), seed=rules.seed)
+    vocabulary = Vocabulary(encoder.spellings, counts, shape)
+    vocabulary.learn_shares(sum_over_tasks(subwords.select("ids"), count_pairs, vocabulary.n_rows**2))
+    model = AttentionModel(shape, vocabulary, seed=rules.seed)
     n_shards = math.ceil(counts.sum() / rules.shard_tokens)
     draw = F.xxhash64(F.lit(rules.seed), *_KEY)
     dealt = subwords.select(F.pmod(draw, F.lit(max(n_shards, 1))).alias("shard"), draw.alias("draw"), "ids")

@@ -23,6 +23,7 @@ FIGURES = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 @pytest.fixture
 def model() -> AttentionModel:
     vocabulary = Vocabulary([bytes([byte]) for byte in range(END)], np.arange(1, 11), SHAPE)
+    vocabulary.learn_shares(vocabulary.count_pairs(np.array([3, 4, 5, 6, 3, 1, 4, 4, 0]), np.array([0, 4, 4, 9])))
     weights = np.random.default_rng(0).normal(0, 0.4, len(AttentionModel(SHAPE, vocabulary).weights))
     return AttentionModel(SHAPE, vocabulary, weights)
 
@@ -129,6 +130,6 @@ def test_the_query_counts_exactly_and_generalizes(spark, data_dir):
     expected = counted_word_by_word(table_rows(data_dir, "documents", "doc_id", "text"), is_training)
     assert_same_rows([[row[name] for name in FIGURES] for row in scored], expected)
     assert all(row.held_out != is_training(row.doc_id) for row in scored)
-    # Subword frequencies alone give about -2.55.
+    # Subword frequencies alone give about -2.55, and the shares with untrained attention about -2.2.
     held_out = [row for row in scored if row.held_out]
-    assert sum(row.score for row in held_out) / sum(row.n_subwords for row in held_out) > -2.25
+    assert sum(row.score for row in held_out) / sum(row.n_subwords for row in held_out) > -1.9
