@@ -64,8 +64,9 @@ def test_fixed_effects_equal_a_regression_on_dummies(spark, tables):
         {"A13": (0, 3), "B": (-3, 3)},
         {"A13": (-3, 3), "B": (-3, 0), "C": (0, 3)},
         {"A13": (-2, 2), "B": (-4, -1), "C": (-2, 1), "D": (0, 4), "E": (3, 6), "APART": (20, 23)},
+        {"A13": (-3, 3), "B": (-3, 3), "MISDATED": (2_900_000, 2_900_001)},
     ],
-    ids=["only pilots", "no pilot before", "no control across the start", "barely connected"],
+    ids=["only pilots", "no pilot before", "no control across the start", "barely connected", "a far date"],
 )
 def test_fixed_effects_on_thin_panels(spark, spans):
     dice = random.Random(6)

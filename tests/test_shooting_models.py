@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from farelane.operators.kmeans import with_clusters
+from farelane.operators.resampling import bootstrap_mean
 from farelane.plans import shooting
 from farelane.shooting import inference
 from farelane.shooting.seasons import SHARES
@@ -77,6 +78,18 @@ def test_every_cluster_is_used_if_the_points_allow_it(spark, places):
     assert sorted(row.cluster for row in clusters) == list(range(len(places)))
 
 
+def test_centres_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        with_clusters(spark.range(100).selectExpr("if(id = 0, 1e9, id) as x"), ["x"], k=5, max_passes=1)
+
+
+@pytest.mark.parametrize("n_values", [2, 50_000])
+def test_the_bootstrap_is_right_for_common_and_for_unique_values(spark, n_values):
+    rows = spark.range(50_000).selectExpr("'all' as season", f"id % {n_values} as share")
+    error = np.arange(n_values).std() / np.sqrt(50_000)
+    assert bootstrap_mean(rows, "share", "season").first().std_error == pytest.approx(error, rel=0.1)
+
+
 def test_models_of_no_rows(spark, empty_dir):
     assert shooting.player_style_clusters(spark, empty_dir).collect() == []
     assert shooting.three_point_bootstrap(spark, empty_dir).collect() == []
