@@ -1,4 +1,4 @@
-"""Spark jobs for road networks, bus ridership studies and shot-mix studies."""
+"""Spark jobs for road networks, bus ridership studies, shot-mix studies and training data."""
 
 import sys
 
