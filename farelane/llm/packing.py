@@ -34,19 +34,18 @@ _MOST_BLOCKS = 1 << 20
 
 @dataclass(frozen=True)
 class PackingRules:
-    """The penalties are in tokens of padding: so much is worth wasting to avoid such a cut."""
+    """The penalties are in tokens of padding: so much is worth wasting to avoid such a cut.
+
+    Only a sentence of over ``long_sentence`` tokens may be cut inside, as one longer than the window has to be.
+    """
 
     window: int = 1024
     end_id: int = 0
     between_sentences_penalty: int = 8
     within_sentence_penalty: int = 48
+    long_sentence: int = 64
     block_bytes: int = 4 << 20
 
-    @property
-    def long_sentence(self) -> int:
-        """A sentence of more tokens may be cut inside, as one longer than the window has to be."""
-        return max(1, self.window // 8)
-
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, rules: PackingRules = PackingRules()) -> DataFrame:
     """Cut the tokens of all ``text``s, each followed by the end id, into pieces that fill sequences.
@@ -184,8 +183,9 @@ class _BlockPacker:
         penalty[doc_offsets] = 0
 
         sentence_offsets = np.flatnonzero(penalty >= 0)
-        lengths, step = np.diff(sentence_offsets), max(1, rules.long_sentence // 8)
-        sentence, nth = unfold(np.where(lengths > rules.long_sentence, (lengths - 1) // step, 0))
+        lengths, longest_whole = np.diff(sentence_offsets), min(rules.long_sentence, rules.window)
+        step = max(1, longest_whole // 8)
+        sentence, nth = unfold(np.where(lengths > longest_whole, (lengths - 1) // step, 0))
         penalty[sentence_offsets[sentence] + (nth + 1) * step] = rules.within_sentence_penalty
         places = np.flatnonzero(penalty >= 0)
         return places.tolist(), penalty[places].tolist()

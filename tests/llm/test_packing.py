@@ -116,4 +116,4 @@ def test_the_query_covers_every_id_once_with_little_padding(spark, data_dir, ids
         assert piece.ids_crc32 == zlib.crc32(np.array(own[piece.start : piece.start + piece.length], "<u4"))
         covered[piece.doc_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert sum(covered.values()) / (1024 * len(sequences_of(pieces, 1024))) > 0.97
+    assert sum(covered.values()) / (1024 * len(sequences_of(pieces, 1024))) > 0.98
