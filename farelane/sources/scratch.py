@@ -87,9 +87,11 @@ def observed(observation: Observation) -> dict[str, Any]:
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Nothing reads a finished write's shuffles again, so they needn't wait on disk for a garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    # Only the thread that turns the setting on turns it off again.
+    was_off = spark.conf.get(_FREE_SHUFFLE_FILES) == "false"
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "false")

@@ -165,11 +165,19 @@ def nearest_roads(points: list[tuple], roads: dict[str, bytes], in_feet) -> list
     """For each point, the nearest link with the distance and the offset, by measuring to every segment."""
     ids, starts, ends = zip(*((link_id, *pair) for link_id in sorted(roads) for pair in segments(roads[link_id])))
     start, end, at = (np.array([1, 1j]) @ in_feet(*np.array(each).T) for each in (starts, ends, points))
-    ids, length, found = np.array(ids), np.abs(end - start), []
+    ids, found = np.array(ids), []
+
+    def measured(point: complex, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        length = np.abs(end - start)
+        heading = (end - start) / np.maximum(length, 1e-300)
+        along = np.clip(((point - start) * np.conj(heading)).real, 0, length)
+        return np.abs(start - point + heading * along), length.cumsum() - length + along
+
     for point in at:
-        along = np.clip(((point - start) * np.conj(end - start)).real / np.maximum(length, 1e-300), 0, length)
-        distance = np.abs(start + (end - start) * (along / np.maximum(length, 1e-300)) - point)
-        own = np.flatnonzero(ids == ids[np.argmax(distance <= distance.min() + 1e-4)])
-        best = own[np.argmax(distance[own] <= distance[own].min() + 1e-9)]
-        found.append((str(ids[best]), float(distance[best]), float(length[own[0] : best].sum() + along[best])))
+        distance, _ = measured(point, start, end)
+        link_id = ids[np.argmax(distance <= distance.min() + 1e-4)]
+        # Near a corner, places that are far apart differ very little in distance, so this takes extra precision.
+        distance, offset = measured(point, *(ends[ids == link_id].astype(np.clongdouble) for ends in (start, end)))
+        best = np.argmax(distance <= distance.min() * (1 + 1e-17) + 1e-15)
+        found.append((str(link_id), float(distance[best]), float(offset[best])))
     return found
