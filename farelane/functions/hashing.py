@@ -2,9 +2,11 @@
 
 import numpy as np
 
+_ALL_BITS = 2**64 - 1
 
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """Hash unsigned 64-bit keys with the finalizer of SplitMix64."""
-    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
+
+def scramble(keys: np.ndarray | int) -> np.ndarray | int:
+    """Hash unsigned 64-bit keys, or a single one, with the finalizer of SplitMix64."""
+    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9 & _ALL_BITS
+    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB & _ALL_BITS
     return keys ^ (keys >> 31)
