@@ -28,17 +28,18 @@ def replace_table(rows: DataFrame, name: str, path: str, table_format: str) -> N
     leaves the target as it was. Its earlier files are kept in a hidden folder ``_superseded-…``. Plain files can't be
     exchanged all at once: a reader of just that moment may miss some, and a stop in it calls for another run.
     """
-    spark, run = rows.sparkSession, uuid.uuid4().hex
+    spark = rows.sparkSession
     check_replaceable(spark, name)
     if table_format.lower() in _TRANSACTIONAL_FORMATS:
         rows.write.saveAsTable(name, table_format, "overwrite", path=path, overwriteSchema="true")
         return
 
     target = Folder(spark, path)
-    incoming = Folder(spark, f"{target.path}/_incoming-{run}")
-    rows.write.save(incoming.path, table_format)
-    target.move(_visible(target), Folder(spark, f"{target.path}/_superseded-{run}"))
-    incoming.move(_visible(incoming), target)
+    hidden = Folder(spark, f"{target.path}/_superseded-{uuid.uuid4().hex}")
+    rows.write.save(hidden.path, table_format)
+    new_files = _visible(hidden)
+    target.move(_visible(target), hidden)
+    hidden.move(new_files, target)
     with _set_aside(spark, name):
         spark.catalog.createTable(name, target.path, table_format, rows.schema)
     spark.catalog.refreshTable(name)
