@@ -8,6 +8,7 @@ is cut differently wherever it occurs, yet a repeated task gives the same ids, a
 
 import heapq
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,6 +24,8 @@ from farelane.functions.hashing import scramble
 from farelane.llm.arrays import binary_column, flat_bytes, offsets_of, sized_batches, spans
 from farelane.llm.frames import share, spread, whole_text
 
+Numbers = np.ndarray | int
+
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 # A model has to encode this as its own library does, or it normalizes or merges by rules that aren't followed here.
@@ -78,21 +81,18 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
-def is_skipped(key: np.ndarray, place: np.ndarray, left: np.ndarray, right: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether to skip merging the pieces ``left`` and ``right`` at a character ``place`` of the text with ``key``."""
-    return _is_skipped(_place_keys(key, place), _pair_key(left, right), dropout)
-
+def is_skipped(place_key: Numbers, pair_key: Numbers, dropout: float) -> np.ndarray | bool:
+    """Whether to skip the merge of a pair at a place. Arrays must be unsigned."""
+    return scramble(place_key ^ pair_key) >> 11 < round(dropout * (1 << 53))
 
-def _place_keys(key: np.ndarray, place: np.ndarray) -> np.ndarray:
-    return key + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
+def key_of_place(text_key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A key for the character at ``place`` in a text, counting the space that encoding puts first."""
+    return text_key + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
-def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left << 32) + right
 
-
-def _is_skipped(place_key: np.ndarray, pair_key: np.ndarray, dropout: float) -> np.ndarray:
-    return scramble(place_key ^ pair_key.view(np.uint64)) >> 11 < round(dropout * (1 << 53))
+def key_of_pair(left_id: Numbers, right_id: Numbers) -> Numbers:
+    return (left_id << 32) + right_id
 
 
 class PieceModel:
@@ -120,8 +120,8 @@ class PieceModel:
         made_of |= {(piece[:at], piece[at:]): id_ for piece, id_ in id_of.items() for at in range(1, len(piece))}
         known = [(id_of[a], id_of[b], id_) for (a, b), id_ in made_of.items() if a in id_of and b in id_of]
         left, right, self._merged = np.array(known, np.int64).T.copy()
-        self._pair_keys = _pair_key(left, right)
-        self._pairs = pd.Index(self._pair_keys)
+        self._pairs = pd.Index(key_of_pair(left, right))
+        self._pair_keys = self._pairs.to_numpy(np.uint64)
         rank = np.unique([-library.get_score(id_) for id_ in range(len(library))], return_inverse=True)[1]
         entries = rank[self._merged] << (_PLACE_BITS + _PAIR_BITS) | np.arange(len(known))
         # The last entry serves the pairs that aren't found, whose number is -1.
@@ -139,14 +139,14 @@ class PieceModel:
         symbols = self._char_ids[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")].astype(np.int64)
 
         # No merge joins characters that are neighbours in no piece, so the runs between those are independent.
-        pairs = self._pairs.get_indexer(_pair_key(symbols, np.roll(symbols, -1)))
+        pairs = self._pairs.get_indexer(key_of_pair(symbols, np.roll(symbols, -1)))
         pairs[text_offsets[text_offsets > 0] - 1] = -1
         run_offsets = np.append(0, np.flatnonzero(pairs < 0) + 1)
         for first, last in spans(run_offsets, _CHARS_AT_ONCE):
             start, end = run_offsets[[first, last]]
             chars_of_text = np.diff(text_offsets.clip(start, end))
             place = np.arange(start, end) - text_offsets[:-1].repeat(chars_of_text)
-            place_keys = _place_keys(keys.repeat(chars_of_text), place)
+            place_keys = key_of_place(keys.repeat(chars_of_text), place)
             runs = run_offsets[first : last + 1] - start
             self._merge(symbols[start:end], pairs[start:end], place_keys, runs, dropout)
 
@@ -171,7 +171,7 @@ class PieceModel:
         """Work off the agendas of all runs side by side, each by one candidate a step. Absorbed symbols become -1."""
         for run in np.flatnonzero(np.diff(run_offsets) > _LONG_RUN):
             chars = slice(*run_offsets[run : run + 2])
-            symbols[chars] = self._merge_long_run(symbols[chars].tolist(), place_keys[chars], dropout)
+            symbols[chars] = self._merge_long_run(symbols[chars].tolist(), place_keys[chars].tolist(), dropout)
             pairs[chars] = -1
 
         # The place after the last stands for the outside of every run; its symbol merges with nothing.
@@ -187,38 +187,44 @@ class PieceModel:
             runs, entry = runs.take(unfinished, axis=0), entry[unfinished]
             at, pair = entry >> _PAIR_BITS & (1 << _PLACE_BITS) - 1, entry & (1 << _PAIR_BITS) - 1
             agenda[at] = _NO_CANDIDATE
-            taken = np.flatnonzero(~_is_skipped(place_keys[at], self._pair_keys[pair], dropout))
+            taken = np.flatnonzero(~is_skipped(place_keys[at], self._pair_keys[pair], dropout))
             at, merged = at[taken], self._merged[pair[taken]]
 
             absorbed = after[at]
             left, right = before[at], after[absorbed]
             piece[at], piece[absorbed], agenda[absorbed] = merged, -1, _NO_CANDIDATE
             after[at], before[right] = right, at
-            for place, key in ((left, _pair_key(piece[left], merged)), (at, _pair_key(merged, piece[right]))):
+            for place, key in ((left, key_of_pair(piece[left], merged)), (at, key_of_pair(merged, piece[right]))):
                 agenda[place] = self._entries[self._pairs.get_indexer(key)] | place << _PAIR_BITS
         symbols[:] = piece[:-1]
 
-    def _merge_long_run(self, piece: list[int], place_keys: np.ndarray, dropout: float) -> list[int]:
+    def _merge_long_run(self, piece: list[int], place_keys: list[int], dropout: float) -> list[int]:
         """The same with a heap, for a run so long that a step for each candidate would take quadratic time."""
         before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
         agenda: list[tuple[int, int, int, int]] = []
 
         def key_at(at: int) -> int:
-            return _pair_key(piece[at], piece[after[at]]) if at >= 0 and after[at] < len(piece) else -1
+            return key_of_pair(piece[at], piece[after[at]]) if at >= 0 and after[at] < len(piece) else -1
 
         def offer(at: int) -> None:
-            if (key := key_at(at)) in self._pairs and self._merged[pair := self._pairs.get_loc(key)] >= 0:
-                rank = int(self._entries[pair]) >> _PLACE_BITS + _PAIR_BITS
-                heapq.heappush(agenda, (rank, at, key, pair))
+            if (key := key_at(at)) in self._ranks_and_pieces:
+                rank, merged = self._ranks_and_pieces[key]
+                heapq.heappush(agenda, (rank, at, key, merged))
 
         for at in range(len(piece)):
             offer(at)
         while agenda:
-            _, at, key, pair = heapq.heappop(agenda)
-            if key == key_at(at) and not _is_skipped(place_keys[at : at + 1], self._pair_keys[pair], dropout)[0]:
+            _, at, key, merged = heapq.heappop(agenda)
+            if key == key_at(at) and not is_skipped(place_keys[at], key, dropout):
                 absorbed = after[at]
-                piece[at], piece[absorbed] = int(self._merged[pair]), -1
+                piece[at], piece[absorbed] = merged, -1
                 after[at], before[after[absorbed]] = after[absorbed], at
                 offer(before[at])
                 offer(at)
         return piece
+
+    @cached_property
+    def _ranks_and_pieces(self) -> dict[int, list[int]]:
+        merges = np.flatnonzero(self._merged >= 0)
+        outcomes = np.column_stack([self._entries[merges] >> (_PLACE_BITS + _PAIR_BITS), self._merged[merges]])
+        return dict(zip(self._pair_keys[merges].tolist(), outcomes.tolist(), strict=True))

@@ -7,7 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from farelane.llm.merge_dropout import PieceModel, decode_documents, encode_documents, is_skipped
+from farelane.llm.merge_dropout import (
+    PieceModel,
+    decode_documents,
+    encode_documents,
+    is_skipped,
+    key_of_pair,
+    key_of_place,
+)
 from farelane.llm.queries import dropout_segmentations
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table_rows
@@ -30,11 +37,12 @@ def encode(model: PieceModel, texts: list[str], dropout: float) -> pa.ListArray:
 def merged_one_by_one(library: SentencePieceProcessor, text: str, key: int, dropout: float) -> list[int]:
     """Look through all neighbours again after every merge, for the best that isn't skipped."""
     pieces = list(enumerate(f" {text}".replace(" ", "▁")))
+    place_keys = key_of_place(np.uint64(key), np.arange(len(pieces))).tolist()
     while True:
         candidates = []
         for number, ((place, left), (_, right)) in enumerate(zip(pieces, pieces[1:])):
-            merged, pair = library.piece_to_id(left + right), np.array([[library[left]], [library[right]]])
-            if merged and not is_skipped(np.array([key], np.uint64), np.array([place]), *pair, dropout)[0]:
+            merged, pair = library[left + right], key_of_pair(library[left], library[right])
+            if merged and not is_skipped(place_keys[place], pair, dropout):
                 candidates.append((-library.get_score(merged), number, place, left + right))
         if not candidates:
             return [library[piece] for _, piece in pieces]
