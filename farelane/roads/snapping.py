@@ -78,12 +78,16 @@ def _cells_to_visit(positions: DataFrame, cells: DataFrame, width: float) -> Dat
             f"greatest(abs({axis} - {origin * width}D - ({name} + 0.5D) * {side}D) - {side / 2}D, 0)"
             for axis, origin, name in (("x", west, "column"), ("y", south, "row"))
         ]
-        seen_at = F.min(F.expr("hypot(x - road_x, y - road_y)")).over(Window.partitionBy(*_POSITION))
+        in_reach = f"hypot({', '.join(gaps)}) <= reach"
+        seen_at = F.expr("array_min(transform(inside, square -> hypot(x - square.road_x, y - square.road_y)))")
+        # Most squares are ruled out by their own neighbours, before the position's visits are brought together.
         visits = (
             visits.join(squares, CELL)
-            .select(*_POSITION, F.inline("inside"))
             .withColumn("reach", seen_at * (1 + 1e-12) + 2 * TIE_FEET)
-            .where(f"hypot({', '.join(gaps)}) <= reach")
+            .select(*_POSITION, "reach", F.inline("inside"))
+            .where(in_reach)
+            .withColumn("reach", F.min("reach").over(Window.partitionBy(*_POSITION)))
+            .where(in_reach)
         )
     return visits.selectExpr(*_POSITION, f"column + {west}L as column", f"row + {south}L as row", "reach")
 

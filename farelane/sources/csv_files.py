@@ -160,8 +160,8 @@ def _records_of_large_files(
 
 
 def _as_records(lines: DataFrame) -> DataFrame:
-    unjudged = "line_number as first_line", "string(null) as problem", "bigint(null) as n_fields"
-    return lines.selectExpr("file", "record", "line_number", *unjudged)
+    unchecked = "line_number as first_line", "string(null) as problem", "bigint(null) as n_fields"
+    return lines.selectExpr("file", "record", "line_number", *unchecked)
 
 
 def _join_quoted_lines(lines: DataFrame, record_bytes: int) -> DataFrame:
