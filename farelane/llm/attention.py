@@ -33,8 +33,8 @@ class ModelShape:
     n_embedded: int = 1024
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.window:
-            raise ValueError("stride must be between 1 and the window")
+        if not 0 < self.stride <= self.window or self.width % 2:
+            raise ValueError("stride must be between 1 and the window, and width must be even")
 
 
 class Vocabulary:
@@ -166,7 +166,7 @@ class AttentionModel:
         d_scores = seen["odds"]
         d_scores *= share / d_scores.sum(axis=0)
         d_scores.ravel()[self._places_of_classes(targets)] -= share
-        slope["output"][:], slope["output_bias"][:, 0] = d_scores @ seen["state"], d_scores.sum(axis=1)
+        slope["output"][:], slope["output_bias"][:] = d_scores @ seen["state"], _row_sums(d_scores)
         d_state = d_scores.T @ part["output"]
         slope["value"][:] = seen["mixed"].T @ d_state
         d_mixed = (d_state @ part["value"].T).reshape(n_windows, stride, width)
@@ -179,12 +179,10 @@ class AttentionModel:
         slope["query"][:] = seen["asking"].T @ d_queries
 
         d_state += d_queries @ part["query"].T
-        d_embedded = d_affinity.mT @ seen["queries"]
-        d_embedded += attention.mT @ d_mixed
+        d_embedded = np.hstack([d_affinity, attention]).mT @ np.hstack([seen["queries"], d_mixed])
         d_embedded[:, -stride:] += d_state.reshape(d_mixed.shape)
         slope["position"][:] = d_embedded.sum(axis=0)
-        cells = np.arange(slope["embedding"].size).reshape(-1, width).take(seen["rows"], axis=0)
-        np.add.at(slope["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
+        _add_rows(slope["embedding"], seen["rows"], d_embedded)
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
@@ -198,7 +196,7 @@ class AttentionModel:
         queries = (asking @ part["query"]).reshape(len(inputs), -1, width)
         attention = _exponentiate(queries @ embedded.mT)
         attention *= self._causal
-        attention /= _row_sums(attention)
+        attention *= 1 / _row_sums(attention)
         mixed = (attention @ embedded).reshape(-1, width)
 
         state = mixed @ part["value"]
@@ -232,6 +230,13 @@ def _exponentiate(scores: np.ndarray) -> np.ndarray:
 
 
 def _row_sums(blocks: np.ndarray) -> np.ndarray:
-    """Each row's sum in all its places. For short rows one matrix product is much faster than sum and broadcast."""
+    """The sums along the last axis, as a column. A product with ones is several times as fast as ``sum``."""
     n_columns = blocks.shape[-1]
-    return (blocks.reshape(-1, n_columns) @ np.ones((n_columns, n_columns), blocks.dtype)).reshape(blocks.shape)
+    return (blocks.reshape(-1, n_columns) @ np.ones(n_columns, blocks.dtype)).reshape(*blocks.shape[:-1], 1)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """``table[rows] += amounts`` for rows that repeat. Seen as complex numbers, two columns are added at a time."""
+    pairs = table.view(np.result_type(table, np.complex64))
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), amounts.view(pairs.dtype).ravel())

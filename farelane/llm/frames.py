@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _HASH_RANGE = 1 << 40
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -57,6 +59,17 @@ def sum_over_tasks(
     return total
 
 
+@contextmanager
+def batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Let the jobs inside hand Python batches of about that size. Each batch is held several times on its way."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model of bounded size together with its code, so that executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithCode(model))

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import binary_column, flat_bytes, sized_batches, whole_groups
 from farelane.llm.attention import AttentionModel, ModelShape, Vocabulary, Windows
-from farelane.llm.frames import share, spread, sum_over_tasks, whole_text
+from farelane.llm.frames import batches_of, share, spread, sum_over_tasks, whole_text
 from farelane.llm.subwords import SubwordEncoder
 from farelane.llm.word_counts import word_frequency_scores
 from farelane.sources.scratch import materialize
 
 _KEY = ("doc_id", "text_hash")
-_BYTES_AT_ONCE = 8 << 20
+_BATCH_BYTES = 7 << 20
+_ID_BYTES_AT_ONCE = 4 << 20
 _GROWTH = 16
 _SHARDS_IN_A_TASK = 4
 # Changes of the weights are summed as whole multiples of this, so that their order doesn't matter.
@@ -57,14 +58,21 @@ def score_documents(
     counts as false, and without training rows the untrained model scores. Every row gets a row; repeated rows each
     count in training, and a null id is an id like any other. Other columns are ignored, and no rows give no rows.
     """
-    spark = docs.sparkSession
     marks = F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")
     texts = spread(docs.select(*marks, F.coalesce(is_training, F.lit(False)).alias("is_training"), whole_text()))
-    encoder = SubwordEncoder(tokenizer_path)
+    with batches_of(docs.sparkSession, _BATCH_BYTES):
+        scored = _model_scores(texts, SubwordEncoder(tokenizer_path), shape, rules)
+        baseline = word_frequency_scores(texts, _KEY)
+    scored, baseline = (figures.withColumn("key", F.struct(*_KEY)) for figures in (scored, baseline))
+    return scored.join(baseline.drop(*_KEY), "key").drop("key", "text_hash")
+
+
+def _model_scores(texts: DataFrame, encoder: SubwordEncoder, shape: ModelShape, rules: TrainingRules) -> DataFrame:
+    spark = texts.sparkSession
     shared_encoder, id_type = share(spark, encoder), encoder.id_type
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", _BYTES_AT_ONCE):
+        for batch in batches:
             ids = binary_column(*shared_encoder.value.encode(batch["text"]))
             yield batch.drop_columns(["text"]).append_column("ids", ids)
 
@@ -73,16 +81,13 @@ def score_documents(
     model = share(spark, train_model(subwords.where("is_training"), encoder, shape, rules))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "ids", _BYTES_AT_ONCE):
+        for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
             ids, offsets = _ids_of(batch, id_type)
             scores = pa.array(model.value.log_probabilities(ids, offsets) / math.log(10))
             counted = batch.drop_columns(["ids"]).append_column("n_subwords", pa.array(np.diff(offsets)))
             yield counted.append_column("score", scores)
 
-    key = F.struct(*_KEY)
-    scored = subwords.mapInArrow(score, f"{columns}, n_subwords long, score double").withColumn("key", key)
-    baseline = word_frequency_scores(texts, _KEY).withColumn("key", key).drop(*_KEY)
-    return scored.join(baseline, "key").drop("key", "text_hash")
+    return materialize(subwords.mapInArrow(score, f"{columns}, n_subwords long, score double"), "model-scores")
 
 
 def train_model(
@@ -92,11 +97,11 @@ def train_model(
     id_type, n_ids = encoder.id_type, len(encoder.spellings)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in sized_batches(batches, "ids", _BYTES_AT_ONCE):
+        for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
             yield np.append(np.bincount(_ids_of(batch, id_type)[0], minlength=n_ids), len(batch))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in sized_batches(batches, "ids", _BYTES_AT_ONCE // 2):
+        for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
             yield vocabulary.count_pairs(*_ids_of(batch, id_type))
 
     counts = sum_over_tasks(subwords.select("ids"), count, n_ids + 1)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 
@@ -20,6 +21,7 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which no white space begins in UTF-8.
 _BEGINS_NO_SPACE = np.isin(np.arange(256), (*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)))
 _LONG_WORD_BYTES = 4096
+_REMEMBERED_BYTES = 3 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,8 +32,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SubwordEncoder:
     """Gives the ids that the ``tokenizers`` library gives for a byte-level BPE file, several times as fast.
 
-    No subword reaches across the space before a word, so a batch's distinct words are merged only once. That is left
-    to ``tiktoken``, with the same vocabulary, except for words so long that its pattern matcher might give up.
+    No subword reaches across the space before a word, so a batch's distinct words are merged only once, and the
+    frequent ones are remembered for later batches. Merging is left to ``tiktoken``, with the same vocabulary, except
+    for words so long that its pattern matcher might give up.
     """
 
     def __init__(self, path: str):
@@ -50,27 +53,39 @@ class SubwordEncoder:
         self.spellings: list[bytes] = [spelled[id_] for id_ in range(len(spelled))]
         self.id_type = np.dtype("<u2" if len(spelled) < 1 << 16 else "<u4")
         self._lengths = np.array([len(spelling) for spelling in self.spellings], np.int32)
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which mustn't be null, and the offsets of each text's ids."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_NO_SPACE[data[1:]]
+        is_cut = _word_starts(data)
         is_cut[text_offsets] = True
         word_offsets = np.flatnonzero(is_cut)
         first_words = np.searchsorted(word_offsets, text_offsets)
 
         words = binary_column(data, word_offsets).dictionary_encode()
-        openers = words.indices.to_numpy()[first_words[first_words < len(words)]]
-        ids, id_offsets = flat_bytes(self._encode_words(words.dictionary, openers).take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of_distinct(words).take(words.indices))
         return ids.view(self.id_type), id_offsets[first_words] // self.id_type.itemsize
 
-    def _encode_words(self, words: pa.Array, openers: np.ndarray) -> pa.Array:
+    def _ids_of_distinct(self, words: pa.DictionaryArray) -> pa.Array:
+        place = pc.index_in(words.dictionary, self._known_words)
+        is_new = place.is_null()
+        new_words = words.dictionary.filter(is_new)
+        new_ids = self._encode_words(new_words)
+        ids = pc.replace_with_mask(self._known_ids.take(place), is_new, new_ids)
+        if self._known_words.nbytes < _REMEMBERED_BYTES:
+            recurs = (np.bincount(words.indices) > 1)[np.asarray(is_new)]
+            self._known_words = pa.concat_arrays([self._known_words, new_words.filter(recurs)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(recurs)])
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are encoded in stretches. One that opens a text may lack the space that keeps it from the last."""
         data, offsets = flat_bytes(words)
+        openers = np.flatnonzero(~_word_starts(data)[offsets[:-1]] | (np.diff(offsets) == 1))
         long_words = np.flatnonzero(np.diff(offsets) > _LONG_WORD_BYTES)
         stretches = [np.empty(0, self.id_type)]
-        for first, last in pairwise(np.unique(np.concatenate([openers, long_words, long_words + 1, [len(words)]]))):
+        for first, last in pairwise(np.unique(np.concatenate([[0, len(words)], openers, long_words, long_words + 1]))):
             text = data[offsets[first] : offsets[last]].tobytes().decode()
             if offsets[first + 1] - offsets[first] > _LONG_WORD_BYTES:
                 ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -88,3 +103,11 @@ class SubwordEncoder:
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
         return tokenizers.Tokenizer.from_str(self._definition)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte, and for the end, whether it is a space with no further white space after it."""
+    is_start = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_start[spaces] = _BEGINS_NO_SPACE[data[spaces + 1]]
+    return is_start
