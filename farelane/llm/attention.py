@@ -1,10 +1,13 @@
 """A small causal self-attention language model in NumPy, with its gradients written out.
 
 One attention head with a residual path reads a window of subwords and predicts the class of the next one. A subword's
-probability is that of its class times its share of the class, as counted after the same preceding subword (Goodman,
-"Classes for fast maximum entropy training", 2001). That spares a softmax over the whole vocabulary, and so the model is
-cheap enough to learn from every training token. With a single head, the projection of the keys can be part of that of
-the queries, and that of the values can follow their mixing; the model is the same, at half the work.
+probability is that of its class times its share of the class, as counted in the same context (Goodman, "Classes for
+fast maximum entropy training", 2001). That spares a softmax over the whole vocabulary, and so the model is cheap
+enough to learn from every training token. With a single head, the projection of the keys can be part of that of the
+queries, and that of the values can follow their mixing; the model is the same, at half the work.
+
+A subword in the middle of a word says little by itself, and one head is too few to put words together as well. So
+frequent pairs within words are embedded as one (Roy and others, "N-Grammer", 2022), for the price of a lookup.
 """
 
 from collections.abc import Iterable, Sequence
@@ -17,6 +20,10 @@ from farelane.llm.arrays import offsets_of, unfold
 
 # Scores are clipped here, so that no exponential overflows.
 _LARGEST_SCORE = 30
+# A rarer pair has too few examples for an embedding to be learnt from.
+_LEAST_PAIR_COUNT = 20
+# So many sightings' worth of the expected shares are mixed in for each distinct subword seen in a context.
+_DOUBT = 2
 
 
 @dataclass(frozen=True)
@@ -24,6 +31,7 @@ class ModelShape:
     """Windows overlap: each scores its last ``stride`` subwords, and those before serve as context only.
 
     The ``n_embedded`` most frequent subwords have an embedding of their own; the others use that of their class.
+    A subword that completes one of the ``n_pairs`` most frequent pairs within words uses that of the pair.
     """
 
     window: int = 16
@@ -31,6 +39,7 @@ class ModelShape:
     width: int = 16
     n_classes: int = 32
     n_embedded: int = 1024
+    n_pairs: int = 3072
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window or self.width % 2:
@@ -42,6 +51,9 @@ class Vocabulary:
 
     Classes are stretches of the alphabetical order with about equal counts. So a class tells how a subword begins,
     for instance with a space, which is just what its context says most about.
+
+    A frequent subword has a *row* to itself, and the rare ones of a class share one. A place's *context* is the row of
+    its subword, or a further number if that subword completes a frequent pair.
     """
 
     def __init__(self, spellings: Sequence[bytes], counts: np.ndarray, shape: ModelShape):
@@ -58,29 +70,68 @@ class Vocabulary:
         self.rows = self.classes.copy()
         self.rows[frequent] = self.n_classes + np.arange(len(frequent))
         self.rows[self.end_id] = self.n_classes + len(frequent)
-        _, one_of_row, self.rows = np.unique(self.rows, return_index=True, return_inverse=True)
-        self.n_rows, self._class_of_row = len(one_of_row), self.classes[one_of_row]
+        _, one_of_row, rows = np.unique(self.rows, return_index=True, return_inverse=True)
+        self.rows, self.n_rows, self._class_of_row = rows.astype(np.int32), len(one_of_row), self.classes[one_of_row]
         of_row = np.bincount(self.rows, smoothed)
         self._log_shares_of_row = np.log(smoothed / of_row[self.rows])
         self._shares_of_class = of_row / np.bincount(self.classes, smoothed)[self._class_of_row]
-        self.learn_shares(np.zeros(self.n_rows**2))
+        continues_word = np.array([*(not spelling[:1].isspace() for spelling in spellings), False])
+        self._continues_word, self._most_pairs = continues_word[one_of_row], shape.n_pairs
+        self.learn_pairs(np.zeros(self.n_rows**2))
 
-    def count_pairs(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How often each row of the embedding follows each other in some texts, for `learn_shares`."""
-        rows = self.rows[np.insert(ids, offsets[1:], self.end_id)]
-        return np.bincount(np.roll(rows, 1) * self.n_rows + rows, minlength=self.n_rows**2)
+    @property
+    def n_contexts(self) -> int:
+        return len(self._log_shares_in)
 
-    def learn_shares(self, pair_counts: np.ndarray) -> None:
-        """Let the shares within a class depend on the preceding subword, as far as the counts bear that out."""
-        pairs = pair_counts.reshape(self.n_rows, self.n_rows)
-        in_class = np.eye(self.n_classes)[self._class_of_row]
-        n_seen, n_kinds = ((each @ in_class)[:, self._class_of_row] for each in (pairs, pairs > 0))
-        shares = (pairs + (n_kinds + 1) * self._shares_of_class) / (n_seen + n_kinds + 1)
-        self._log_shares_after = np.log(shares).astype(np.float32).ravel()
+    @property
+    def n_triples(self) -> int:
+        """The length of what `count_triples` returns."""
+        return (self.n_contexts - self.n_rows) * self.n_rows
 
-    def log_shares(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The logarithm of each subword's share of its class, after the ``previous`` one."""
-        return self._log_shares_after[self.rows[previous] * self.n_rows + self.rows[ids]] + self._log_shares_of_row[ids]
+    def contexts(self, ids: np.ndarray) -> np.ndarray:
+        """The context at each subword of sequences that run along the last axis."""
+        found = self.rows.take(ids)
+        found[..., 1:] = self._context_of_pair.take(found[..., :-1] * self.n_rows + found[..., 1:])
+        return found
+
+    def count_pairs(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How often each row follows each other in some texts, for `learn_pairs`."""
+        rows = self.rows.take(np.insert(ids, offsets, self.end_id))
+        return np.bincount(rows[:-1] * self.n_rows + rows[1:], minlength=self.n_rows**2)
+
+    def learn_pairs(self, pair_counts: np.ndarray) -> None:
+        """Let the shares within a class depend on the preceding row, and choose the pairs that are contexts."""
+        within_words = pair_counts * np.tile(self._continues_word, self.n_rows)
+        chosen = np.flatnonzero(within_words >= _LEAST_PAIR_COUNT)
+        chosen = chosen[np.argsort(-within_words[chosen], kind="stable")[: self._most_pairs]]
+        self._context_of_pair = np.tile(np.arange(self.n_rows, dtype=self.rows.dtype), self.n_rows)
+        self._context_of_pair[chosen] = self.n_rows + np.arange(len(chosen))
+        after_row = self._log_shares(pair_counts, self._shares_of_class)
+        self._log_shares_in = np.vstack([after_row, after_row[chosen % self.n_rows]])
+
+    def count_triples(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How often each row follows each of the chosen pairs in some texts, for `learn_triples`."""
+        ids = np.insert(ids, offsets, self.end_id)
+        cells = (self.contexts(ids[:-1]) - self.n_rows) * self.n_rows + self.rows.take(ids[1:])
+        return np.bincount(cells[cells >= 0], minlength=self.n_triples)
+
+    def learn_triples(self, triple_counts: np.ndarray) -> None:
+        """Move the shares after each chosen pair from those after its last subword towards its own counts."""
+        after_pair = self._log_shares_in[self.n_rows :]
+        after_pair[:] = self._log_shares(triple_counts, np.exp(after_pair))
+
+    def log_shares(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The logarithm of each subword's share of its class, given the context of the place before it."""
+        return self._log_shares_in.take(contexts * self.n_rows + self.rows.take(ids)) + self._log_shares_of_row[ids]
+
+    def _log_shares(self, counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """The rows' shares of their classes, which leave the ``expected`` ones as far as the counts bear that out."""
+        counts = counts.reshape(-1, self.n_rows)
+        in_class = np.eye(self.n_classes)[self._class_of_row]
+        n_seen, doubt = counts @ in_class, _DOUBT * ((counts > 0) @ in_class + 1)
+        shares = doubt[:, self._class_of_row] * expected + counts
+        shares /= (n_seen + doubt)[:, self._class_of_row]
+        return np.log(shares, dtype=np.float32, order="C")
 
 
 class Windows:
@@ -116,7 +167,7 @@ class AttentionModel:
         width = shape.width
         # Each part's size, and the spread of its first values.
         self._layout = {
-            "embedding": ((vocabulary.n_rows, width), 0.3),
+            "embedding": ((vocabulary.n_contexts, width), 0.03),
             "position": ((shape.window, width), 0.3),
             "query": ((width, width), width**-0.5),
             "value": ((width, width), width**-0.5),
@@ -141,9 +192,9 @@ class AttentionModel:
         return np.bincount(windows.text, of_window, len(offsets) - 1)
 
     def log_probabilities_of_targets(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        odds = self._forward(inputs)["odds"]
-        of_class = odds.ravel()[self._places_of_classes(targets)] / odds.sum(axis=0)
-        return np.log(of_class) + self.vocabulary.log_shares(inputs[:, -self.shape.stride :].ravel(), targets)
+        seen = self._forward(inputs)
+        of_class = seen["odds"].take(self._places_of_classes(targets)) / seen["odds"].sum(axis=0)
+        return np.log(of_class) + self.vocabulary.log_shares(seen["contexts"][:, -self.shape.stride :].ravel(), targets)
 
     def train(self, windows: Windows, batches: Iterable[np.ndarray], rates: np.ndarray) -> None:
         """Take a step of Adam at each rate, on the windows with the numbers of the next batch."""
@@ -172,29 +223,32 @@ class AttentionModel:
         d_mixed = (d_state @ part["value"].T).reshape(n_windows, stride, width)
 
         attention, embedded = seen["attention"], seen["embedded"]
-        d_affinity = d_mixed @ embedded.mT
+        d_affinity = d_mixed @ seen["keys"]
         d_affinity -= _row_sums(d_affinity * attention)
         d_affinity *= attention
         d_queries = (d_affinity @ embedded).reshape(-1, width)
         slope["query"][:] = seen["asking"].T @ d_queries
 
         d_state += d_queries @ part["query"].T
-        d_embedded = np.hstack([d_affinity, attention]).mT @ np.hstack([seen["queries"], d_mixed])
+        d_embedded = d_affinity.mT @ seen["queries"]
+        d_embedded += attention.mT @ d_mixed
         d_embedded[:, -stride:] += d_state.reshape(d_mixed.shape)
         slope["position"][:] = d_embedded.sum(axis=0)
-        _add_rows(slope["embedding"], seen["rows"], d_embedded)
+        _add_rows(slope["embedding"], seen["contexts"], d_embedded)
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """All intermediate values, up to ``odds``: the classes' unnormalized probabilities, a column to a target."""
         part, width = self._parts(self.weights), self.shape.width
-        rows = self.vocabulary.rows[inputs]
-        embedded = part["embedding"].take(rows, axis=0)
+        contexts = self.vocabulary.contexts(inputs)
+        embedded = part["embedding"].take(contexts, axis=0)
         embedded += part["position"]
         asking = embedded[:, -self.shape.stride :].reshape(-1, width)
 
         queries = (asking @ part["query"]).reshape(len(inputs), -1, width)
-        attention = _exponentiate(queries @ embedded.mT)
+        # Stacks of small matrices multiply three times as fast if the second factor isn't a transposed view.
+        keys = np.ascontiguousarray(embedded.mT)
+        attention = _exponentiate(queries @ keys)
         attention *= self._causal
         attention *= 1 / _row_sums(attention)
         mixed = (attention @ embedded).reshape(-1, width)
@@ -204,10 +258,11 @@ class AttentionModel:
         scores = part["output"] @ state.T
         scores += part["output_bias"]
         return {
-            "rows": rows,
+            "contexts": contexts,
             "embedded": embedded,
             "asking": asking,
             "queries": queries,
+            "keys": keys,
             "attention": attention,
             "mixed": mixed,
             "state": state,
@@ -226,7 +281,9 @@ class AttentionModel:
 
 
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    if max(scores.max(), -scores.min()) > _LARGEST_SCORE:
+        scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    return np.exp(scores, out=scores)
 
 
 def _row_sums(blocks: np.ndarray) -> np.ndarray:

@@ -3,6 +3,8 @@
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import iadd
 from typing import Any
 
 import numpy as np
@@ -49,7 +51,7 @@ def sum_over_tasks(
     """Add up the integer vectors that ``summands`` makes of the rows. Integers sum alike in any order."""
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summands(batches), np.zeros(length, np.int64))
+        total = reduce(iadd, summands(batches), np.zeros(length, np.int64))
         index = np.flatnonzero(total)
         yield pa.record_batch({"index": index, "amount": total[index]})
 

@@ -7,7 +7,7 @@ later one sixteen times as many as all before it, so there are few rounds even f
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +38,7 @@ class TrainingRules:
     shard_tokens: int = 1 << 21
     batch_windows: int = 512
     least_steps: int = 300
-    learning_rate: float = 0.03
+    learning_rate: float = 0.05
     seed: int = 0
 
 
@@ -96,17 +96,22 @@ def train_model(
     """Train on the ``ids`` of all rows. The result doesn't depend on how they are partitioned."""
     id_type, n_ids = encoder.id_type, len(encoder.spellings)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
-            yield np.append(np.bincount(_ids_of(batch, id_type)[0], minlength=n_ids), len(batch))
+    def count_subwords(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(ids, minlength=n_ids), len(offsets) - 1)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
-            yield vocabulary.count_pairs(*_ids_of(batch, id_type))
+    def count_with(counter: Callable[[np.ndarray, np.ndarray], np.ndarray], length: int) -> np.ndarray:
+        shared_counter = share(subwords.sparkSession, counter)
+
+        def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
+                yield shared_counter.value(*_ids_of(batch, id_type))
+
+        return sum_over_tasks(subwords.select("ids"), count_batches, length)
 
-    counts = sum_over_tasks(subwords.select("ids"), count, n_ids + 1)
+    counts = count_with(count_subwords, n_ids + 1)
     vocabulary = Vocabulary(encoder.spellings, counts, shape)
-    vocabulary.learn_shares(sum_over_tasks(subwords.select("ids"), count_pairs, vocabulary.n_rows**2))
+    vocabulary.learn_pairs(count_with(vocabulary.count_pairs, vocabulary.n_rows**2))
+    vocabulary.learn_triples(count_with(vocabulary.count_triples, vocabulary.n_triples))
     model = AttentionModel(shape, vocabulary, seed=rules.seed)
     n_shards = math.ceil(counts.sum() / rules.shard_tokens)
     draw = F.xxhash64(F.lit(rules.seed), *_KEY)

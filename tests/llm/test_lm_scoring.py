@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.llm.arrays import offsets_of
 from farelane.llm.attention import AttentionModel, ModelShape, Vocabulary, Windows
 from farelane.llm.frames import whole_text
 from farelane.llm.lm_scoring import TrainingRules, score_documents
@@ -15,15 +17,24 @@ from farelane.llm.word_counts import word_frequency_scores
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table_rows
 
-SHAPE = ModelShape(window=6, stride=4, width=8, n_classes=4, n_embedded=6)
+SHAPE = ModelShape(window=6, stride=4, width=8, n_classes=4, n_embedded=6, n_pairs=7)
 END = 9
 FIGURES = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 
 
+def learnt_vocabulary(spellings: list[bytes], texts: list[list[int]], shape: ModelShape) -> Vocabulary:
+    ids, offsets = np.concatenate(texts).astype(int), offsets_of([len(text) for text in texts])
+    vocabulary = Vocabulary(spellings, np.append(np.bincount(ids, minlength=len(spellings)), len(texts)), shape)
+    vocabulary.learn_pairs(vocabulary.count_pairs(ids, offsets))
+    vocabulary.learn_triples(vocabulary.count_triples(ids, offsets))
+    return vocabulary
+
+
 @pytest.fixture
 def model() -> AttentionModel:
-    vocabulary = Vocabulary([bytes([byte]) for byte in range(END)], np.arange(1, 11), SHAPE)
-    vocabulary.learn_shares(vocabulary.count_pairs(np.array([3, 4, 5, 6, 3, 1, 4, 4, 0]), np.array([0, 4, 4, 9])))
+    texts = [[3, 4, 5, 6], [], [3, 1, 4, 4, 0], [3, 4, 5, 6, 7, 8]] * 20
+    vocabulary = learnt_vocabulary([bytes([byte]) for byte in range(END)], texts, SHAPE)
+    assert vocabulary.n_contexts == vocabulary.n_rows + SHAPE.n_pairs
     weights = np.random.default_rng(0).normal(0, 0.4, len(AttentionModel(SHAPE, vocabulary).weights))
     return AttentionModel(SHAPE, vocabulary, weights)
 
@@ -62,6 +73,16 @@ def test_the_probabilities_of_all_next_subwords_add_up_to_one(model):
     assert np.exp(model.log_probabilities_of_targets(inputs, targets)).reshape(10, 4).sum(axis=0) == pytest.approx(1)
 
 
+def test_a_frequent_pair_within_a_word_tells_how_the_word_goes_on():
+    spellings = [b" c", b" b", b"a", b"t", b"d"]
+    cat, bad, rare = [0, 2, 3], [1, 2, 4], [0, 4]
+    vocabulary = learnt_vocabulary(spellings, [cat + bad] * 200 + [rare], ModelShape(n_classes=1))
+    is_pair = vocabulary.contexts(np.array(cat + bad + rare)) >= vocabulary.n_rows
+    assert is_pair.tolist() == [False, True, True, False, True, True, False, False]
+    contexts = vocabulary.contexts(np.array([cat[:2], bad[:2], [4, 2]]))[:, -1]
+    assert np.exp(vocabulary.log_shares(contexts, np.full(3, cat[2]))) == pytest.approx([1, 0, 0.5], abs=0.02)
+
+
 def test_a_text_scores_alike_alone_and_in_a_batch(model):
     ids = np.random.default_rng(1).integers(END, size=50)
     alone = [model.log_probabilities(part, np.array([0, len(part)]))[0] for part in np.split(ids, [0, 13])]
@@ -133,3 +154,9 @@ def test_the_query_counts_exactly_and_generalizes(spark, data_dir):
     # Subword frequencies alone give about -2.55, and the shares with untrained attention about -2.2.
     held_out = [row for row in scored if row.held_out]
     assert sum(row.score for row in held_out) / sum(row.n_subwords for row in held_out) > -1.9
+
+
+def test_with_enough_text_the_model_predicts_held_out_texts_better_than_word_frequencies(spark):
+    scored = language_model_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    gain = scored.where("held_out").agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.03
