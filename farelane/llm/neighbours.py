@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by Euclidean distance, with a forest of random-projection trees.
 
-The forest is grown on a bounded sample and broadcast. Every row is then filed under its leaf in each tree, and every
-query under the leaves that the forest's priority queue chooses for it. One shuffle brings them together, a leaf's rows
-are ranked exactly for its queries, and each query keeps the best of its leaves.
+The forest is grown on a bounded sample and broadcast. The rows are dealt to shards by a hash, so each moves once, and
+copies of one vector crowd no task. A shard files its rows under their leaf in each tree. Every query goes to all
+shards with the leaves that the forest's priority queue chose for it. The rows of those leaves are ranked exactly, and
+only a shard's best are handed on.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import group_pieces
-from farelane.llm.frames import bounded_sample, share, sorted_groups
+from farelane.llm.arrays import group_pieces, offsets_of, spans
+from farelane.llm.frames import bounded_sample, share
 from farelane.llm.projection_forest import ProjectionForest
 from farelane.llm.vectors import as_matrix, is_usable
-from farelane.sources.scratch import materialize
 
+_FOUND = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 1 << 21
 
 
@@ -27,14 +29,14 @@ class ForestRules:
     """The forest is grown on at most ``sample_rows`` rows, down to leaves with at least ``leaf_rows`` of them.
 
     Searches visit as many leaves as gave ``recall`` within that sample. The whole table is denser, so its neighbours
-    are nearer and no harder to find. A leaf with over ``part_rows`` rows of the table is searched in parts.
+    are nearer and no harder to find. A shard holds about ``shard_bytes`` of vectors, which affects speed only.
     """
 
     n_trees: int = 8
     sample_rows: int = 1 << 14
     leaf_rows: int = 64
     recall: float = 0.98
-    part_rows: int = 8192
+    shard_bytes: int = 64 << 20
     seed: int = 0
 
 
@@ -58,34 +60,26 @@ def nearest_neighbours(
     sample = bounded_sample(rows, "vec_id", rules.sample_rows).toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = rows.unionByName(queries).select(F.max(F.size("embedding"))).first()[0]
+    rows, queries = rows.withColumn("is_query", F.lit(False)), queries.withColumn("is_query", F.lit(True))
+    n_rows, width = rows.unionByName(queries).agg(F.count_if(~F.col("is_query")), F.max(F.size("embedding"))).first()
     sample = np.unique(as_matrix(sample, width), axis=0)
     grown = ProjectionForest(sample, rules.n_trees, rules.leaf_rows, rules.seed)
     n_leaves, forest = grown.leaves_needed(sample, k, rules.recall), share(spark, grown)
 
-    @F.arrow_udf("array<long>")
-    def homes(vectors: pa.Array) -> pa.Array:
-        leaves = forest.value.leaves_of(as_matrix(vectors, width))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * rules.n_trees, leaves.ravel())
-
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def visits(vectors: pa.Array) -> pa.Array:
         leaves = [forest.value.leaves_to_search(query, n_leaves, k) for query in as_matrix(vectors, width)]
-        return pa.array(leaves, pa.list_(pa.int64()))
-
-    filed = materialize(rows.withColumn("leaves", homes("embedding")), "forest-index")
-    filed = filed.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-    # One row for each leaf of a forest of bounded size.
-    parts = F.broadcast(filed.groupBy("leaf").agg(F.ceil(F.count("*") / rules.part_rows).alias("n_parts")))
-    residents = filed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "n_parts"))
-    visitors = (
-        queries.withColumn("leaf", F.explode(visits("embedding")))
-        .join(parts, "leaf")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    )
-    meeting = residents.withColumn("is_query", F.lit(False)).unionByName(visitors.withColumn("is_query", F.lit(True)))
-    found = sorted_groups(meeting.drop("n_parts"), ["leaf", "part"], ["is_query", "vec_id"]).mapInArrow(
-        lambda batches: _search_leaves(batches, width, k), "query_id long, vec_id long, score double"
+        return pa.array(leaves, pa.list_(pa.int32()))
+
+    n_shards = max(math.ceil(8 * width * n_rows / rules.shard_bytes), spark.sparkContext.defaultParallelism)
+    residents = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards)).cast("int"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
+    visitors = queries.withColumn("leaves", visits("embedding")).withColumn("shard", every_shard)
+    found = (
+        residents.unionByName(visitors, allowMissingColumns=True)
+        .repartitionById(n_shards, "shard")
+        .sortWithinPartitions("shard", "is_query", "vec_id")
+        .mapInArrow(lambda batches: _search_shards(batches, forest.value, k), _FOUND)
     )
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -93,37 +87,84 @@ def nearest_neighbours(
     return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_leaves(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """A part's rows come first and are held. Its queries, of which there may be any number, stream past them."""
-    for pieces in group_pieces(batches, ["leaf", "part"]):
-        residents = []
-        for piece in pieces:
-            n_residents = piece["is_query"].false_count
-            residents.append(piece[:n_residents])
-            if n_residents == len(piece) or not sum(map(len, residents)):
-                continue
-            residents = [pa.concat_batches(residents)]
-            ids, vectors = residents[0]["vec_id"].to_numpy(), as_matrix(residents[0]["embedding"], width)
+class _Shard:
+    """Some of the rows, in the order of their ids, filed under their leaf in each tree."""
+
+    def __init__(self, rows: pa.RecordBatch, forest: ProjectionForest):
+        self._ids, self._vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], forest.width)
+        self._rows_in = _by_leaf(forest.leaves_of(self._vectors).ravel(), np.arange(len(rows)).repeat(forest.n_trees))
+
+    def search(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """Each query's k nearest ids in its ``leaves``, a bounded lot of queries at a time."""
+        n_visits = queries["leaves"].value_lengths().to_numpy()
+        for first, last in spans(offsets_of(n_visits), _NUMBERS_AT_ONCE // k):
+            if found := list(self._best_of_leaves(queries[first:last], k)):
+                yield _best(*(column.to_numpy() for column in pa.concat_batches(found).columns), k)
+
+    def _best_of_leaves(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        query_ids, points = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"], self._vectors.shape[1])
+        visitor = np.arange(len(queries)).repeat(queries["leaves"].value_lengths().to_numpy())
+        visitors_of = _by_leaf(queries["leaves"].flatten().to_numpy(), visitor)
+        reach = np.full(len(queries), np.inf)
+        for leaf in visitors_of.keys() & self._rows_in.keys():
+            ids, vectors = self._ids[self._rows_in[leaf]], self._vectors[self._rows_in[leaf]]
             step = max(1, _NUMBERS_AT_ONCE // len(ids))
-            for first in range(n_residents, len(piece), step):
-                queries = piece.slice(first, step)
-                yield _rerank(queries["vec_id"].to_numpy(), as_matrix(queries["embedding"], width), ids, vectors, k)
+            for first in range(0, len(visitors_of[leaf]), step):
+                lot = visitors_of[leaf][first : first + step]
+                query, row, reach[lot] = _shortlist(query_ids[lot], points[lot], ids, vectors, k, reach[lot])
+                if len(query):
+                    score = _distances(points[lot], vectors, query, row)
+                    yield _best(query_ids[lot][query], ids[row], score, k)
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], forest: ProjectionForest, k: int) -> Iterator[pa.RecordBatch]:
+    """A shard's rows come first and are held. The queries, of which there may be any number, stream past them."""
+    for pieces in group_pieces(batches, ["shard"]):
+        held, shard = [], None
+        for piece in pieces:
+            if n_rows := piece["is_query"].false_count:
+                held.append(piece[:n_rows])
+            if held and n_rows < len(piece):
+                shard = shard or _Shard(pa.concat_batches(held), forest)
+                yield from shard.search(piece[n_rows:], k)
 
 
-def _rerank(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
-    """The exact k nearest ids. A matrix product narrows them down, allowing for its rounding. ``ids`` is sorted."""
+def _by_leaf(leaves: np.ndarray, members: np.ndarray) -> dict[int, np.ndarray]:
+    """The members of each leaf that has any, in their given order."""
+    order = np.argsort(leaves, kind="stable")
+    distinct, starts = np.unique(leaves[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(members[order], starts[1:]), strict=True))
+
+
+def _shortlist(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The queries and rows of the pairs that may be among the k nearest, by a matrix product with room for rounding.
+
+    ``reach`` is the squared distance within which each query is known to have k ids. It is returned too, narrowed by
+    these rows. ``ids`` is sorted.
+    """
     query_squares, squares = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", vectors, vectors)
     rough, is_other = squares - 2 * queries @ vectors.T, query_ids[:, None] != ids
     rough[~is_other] = np.inf
-    width, n_kept = vectors.shape[1], min(len(ids), k + np.count_nonzero(ids[1:] == ids[:-1]))
-    rounding = 4 * width * np.finfo(float).eps * (query_squares + squares.max())
-    limit = np.partition(rough, n_kept - 1, axis=1)[:, n_kept - 1] + rounding
-    query, row = np.nonzero(is_other & ~(rough > limit[:, None]))
+    rounding = 4 * (vectors.shape[1] + 2) * np.finfo(float).eps * (query_squares + squares.max())
+    if (last := k - 1 + np.count_nonzero(ids[1:] == ids[:-1])) < len(ids):
+        reach = np.fmin(reach, np.partition(rough, last, axis=1)[:, last] + query_squares + rounding)
+    return *np.nonzero(is_other & ~(rough > (reach - query_squares + rounding)[:, None])), reach
 
-    score, step = np.empty(len(query)), max(1, _NUMBERS_AT_ONCE // width)
+
+def _distances(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    distances, step = np.empty(len(query)), max(1, _NUMBERS_AT_ONCE // vectors.shape[1])
     for first in range(0, len(query), step):
         lot = slice(first, first + step)
-        score[lot] = np.linalg.norm(queries[query[lot]] - vectors[row[lot]], axis=1)
-    order = np.lexsort([row, score, query])
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < n_kept]
-    return pa.record_batch({"query_id": query_ids[query[best]], "vec_id": ids[row[best]], "score": score[best]})
+        distances[lot] = np.linalg.norm(queries[query[lot]] - vectors[row[lot]], axis=1)
+    return distances
+
+
+def _best(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> pa.RecordBatch:
+    """Each query's k nearest ids among these pairs. An id that comes several times counts at its least distance."""
+    order = np.lexsort([score, vec_id, query_id])
+    once = order[np.append(True, (np.diff(query_id[order]) != 0) | (np.diff(vec_id[order]) != 0))]
+    once = once[np.lexsort([score[once], query_id[once]])]
+    best = once[np.arange(len(once)) - np.searchsorted(query_id[once], query_id[once]) < k]
+    return pa.record_batch({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})

@@ -37,10 +37,27 @@ def test_rows_beyond_the_sample_are_found_even_if_a_third_are_copies(spark):
     vectors = random.standard_normal((3000, 16)) * random.uniform(0.5, 2, (3000, 1)) + 50
     vectors[::3] = vectors[0]
     rows = [(vec_id, vector.tolist(), None) for vec_id, vector in enumerate(vectors)]
-    table, rules = embeddings(spark, rows), ForestRules(sample_rows=1000, leaf_rows=16, part_rows=200)
+    table, rules = embeddings(spark, rows), ForestRules(sample_rows=1000, leaf_rows=16, shard_bytes=200 * 16 * 8)
     assert recall(nearest_neighbours(table, table.where("vec_id % 20 = 0"), rules=rules).collect(), rows, 20) >= 0.95
 
 
+def test_all_rows_of_the_visited_leaves_are_ranked_exactly_however_they_are_sharded(spark):
+    vectors = np.random.default_rng(2).integers(1, 5, (1500, 6)).astype(float)
+    sample = np.unique(vectors, axis=0)
+    forest = ProjectionForest(sample, n_trees=8, leaf_rows=64, seed=0)
+    homes, n_leaves, expected = forest.leaves_of(vectors), forest.leaves_needed(sample, 3, 0.5), []
+    for query_id in range(0, len(vectors), 50):
+        visited = np.isin(homes, forest.leaves_to_search(vectors[query_id], n_leaves, 3)).any(axis=1)
+        distance = np.linalg.norm(vectors - vectors[query_id], axis=1).tolist()
+        nearest = sorted((distance[row], row) for row in np.flatnonzero(visited).tolist() if row != query_id)[:3]
+        expected += [(query_id, rank, row, score) for rank, (score, row) in enumerate(nearest, 1)]
+
+    table = embeddings(spark, [(vec_id, vector.tolist(), None) for vec_id, vector in enumerate(vectors)])
+    for shard_bytes in (4000, 1 << 20):
+        rules = ForestRules(recall=0.5, shard_bytes=shard_bytes)
+        assert_same_rows(nearest_neighbours(table, table.where("vec_id % 50 = 0"), 3, rules), expected)
+
+
 def test_odd_rows_ties_and_too_few_candidates(spark):
     rows = [(1, [1.0, 1.0]), (3, [1.0, 2.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [1.0]), (None, [1.0, 1.0])]
     rows += [(5, [4.0, 5.0]), (5, [9.0, 9.0]), *enumerate(UNUSABLE_VECTORS, 10)]
