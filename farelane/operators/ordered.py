@@ -6,7 +6,7 @@ order; the window runs within buckets, and a second one over the buckets' totals
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.sources.scratch import materialize
@@ -20,23 +20,29 @@ def in_range_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("bucket", F.spark_partition_id()), "buckets")
 
 
-def running_total(bucketed: DataFrame, amount: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``before``, the summed ``amount`` of the group's earlier rows, and ``total``, that of all its rows."""
+def running_total(
+    bucketed: DataFrame, amount: str, order: Sequence[str], by: Sequence[str] = (), **summands: Column
+) -> DataFrame:
+    """Add ``before``, the summed ``amount`` of the group's earlier rows, and ``total``, that of all its rows.
+
+    Each of the ``summands`` is totalled over the group as well, under its own name and without another shuffle.
+    """
+    summands = {"total": F.col(amount), **summands}
     group, earlier = Window.partitionBy(*by), (Window.unboundedPreceding, -1)
-    brought_forward = F.coalesce(F.sum(amount).over(group.orderBy("bucket").rowsBetween(*earlier)), F.lit(0))
+    brought_forward = F.coalesce(F.sum("total").over(group.orderBy("bucket").rowsBetween(*earlier)), F.lit(0))
     # Like a page of a ledger, each bucket opens with a row that holds the amount of all buckets before it.
     openings = (
         bucketed.groupBy(*by, "bucket")
-        .agg(F.sum(amount).alias(amount))
-        .select(*by, "bucket", brought_forward.alias(amount), F.sum(amount).over(group).alias("total"))
+        .agg(*(F.sum(summand).alias(name) for name, summand in summands.items()))
+        .withColumns({amount: brought_forward, **{name: F.sum(name).over(group) for name in summands}})
         .withColumn("_is_opening", F.lit(True))
     )
     on_page = Window.partitionBy(*by, "bucket").orderBy(F.asc_nulls_last("_is_opening"), *order).rowsBetween(*earlier)
     return (
         bucketed.unionByName(openings, allowMissingColumns=True)
-        .withColumns({"before": F.sum(amount).over(on_page), "total": F.first("total").over(on_page)})
+        .withColumns({"before": F.sum(amount).over(on_page), **{name: F.first(name).over(on_page) for name in summands}})
         .where("_is_opening is null")
-        .select(*bucketed.drop("bucket").columns, "before", "total")
+        .select(*bucketed.drop("bucket").columns, "before", *summands)
     )
 
 

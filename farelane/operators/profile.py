@@ -85,14 +85,13 @@ def _numeric_histogram(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def _summarize(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     group = [*by, "column_name", "n_columns"]
     counted = histogram.withColumn("frequency", F.expr("if(value is null or isnan(value), 0, n_rows)"))
-    bucketed = in_range_buckets(counted, [*group, "value"]).withColumn("_group", F.struct(*group))
+    bucketed = in_range_buckets(counted, [*group, "value"])
+    weighted = F.expr("if(frequency > 0, value * frequency, null)")
     # Deviations are taken from the finished mean; a sum of squares would lose the spread of large ids.
-    mean = F.expr("sum(value * frequency) / sum(frequency) as mean")
-    means = bucketed.where("frequency > 0").groupBy("_group").agg(mean)
     squares = "sum(frequency * pow(value - mean, 2)) filter (where frequency > 0)"
     return (
-        running_total(bucketed, "frequency", ["value"], group)
-        .join(means, "_group", "left")
+        running_total(bucketed, "frequency", ["value"], group, value_sum=weighted)
+        .withColumn("mean", F.try_divide("value_sum", "total"))
         .groupBy(*group)
         .agg(
             *_row_counts(),

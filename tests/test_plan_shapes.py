@@ -5,6 +5,7 @@ import re
 import pytest
 
 from farelane.operators.keyed import join_group_figures
+from farelane.operators.ordered import running_total
 from farelane.plans import ridership, roads, shooting
 from farelane.sources.stored_table import StoredTable
 
@@ -96,3 +97,18 @@ def test_a_hot_key_is_split_when_stored_changes_are_applied(spark, hot_rows, tmp
     assert len(current.collect()) == 20_001
     current.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_the_data_check_needs_no_join(plan_of):
+    assert "Join" not in plan_of(ridership.ridership_data_check)
+
+
+def test_further_totals_reach_every_bucket_of_a_group_without_another_shuffle(spark, plan_of):
+    rows = [("a", 0, 1, 2, 0.5), ("a", 0, 2, 3, None), ("a", 1, 3, 4, 2.0), (None, 1, 1, 5, None)]
+    bucketed = spark.createDataFrame(rows, "name string, bucket int, place int, amount long, weight double")
+    plain = running_total(bucketed, "amount", ["place"], ["name"])
+    weighed = running_total(bucketed, "amount", ["place"], ["name"], weights=bucketed["weight"])
+    expected = {("a", 0, 9, 2.5), ("a", 2, 9, 2.5), ("a", 5, 9, 2.5), (None, 0, 5, None)}
+    assert set(weighed.select("name", "before", "total", "weights").collect()) == expected
+    with_weights, without = plan_of(lambda *_: weighed), plan_of(lambda *_: plain)
+    assert count_operators(with_weights, "Exchange") == count_operators(without, "Exchange")
