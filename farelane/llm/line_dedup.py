@@ -63,9 +63,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) ->
     """The ``doc_id``, ``text_hash`` and ``line_no`` of each line within ``max_edits`` of an earlier line.
 
     Lines end at a line feed, are numbered from 0, and are earlier by ``doc_id`` and then by number, null ids first. An
-    edit inserts, deletes or replaces a character. The earlier line may itself be a repeat. Lines under ``min_chars``,
-    such as blank ones and headings, resemble each other by chance and take no part. Long lines are compared whole; a
-    line of n characters has about n to the power ``max_edits`` variants.
+    edit inserts, deletes or replaces a character. The earlier line may itself be a repeat. Lines under ``min_chars``
+    resemble each other by chance, so they repeat only lines that they equal. Blank lines, with nothing but ASCII white
+    space, are layout and take no part. Long lines are compared whole; a line of n characters has about n to the power
+    ``max_edits`` variants.
 
     Rows equal in id and text are one document, not repeats of each other. Null and empty texts have nothing to find,
     other columns are ignored, and no rows give no rows.
@@ -73,6 +74,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) ->
     texts = docs.select(_doc_key(), "text")
     lines = (
         texts.select("doc.*", F.posexplode(_lines(F.make_valid_utf8("text"))).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"\S"))
         .withColumn("n_chars", F.length("line"))
         .select(
             *_PLACE,
@@ -81,7 +83,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) ->
             F.when(F.col("n_chars") >= min_chars, _segment_keys(max_edits)).alias("segments"),
         )
     )
-    lines = materialize(lines, "lines").where("segments is not null")
+    lines = materialize(lines, "lines")
     earliest = F.min(F.struct(*_PLACE, "segments")).alias("first")
     firsts = lines.groupBy(*_LINE_HASH).agg(earliest, F.count("*").alias("copies"))
     firsts = materialize(firsts.select(*_LINE_HASH, "first.*", "copies"), "first-lines")

@@ -61,7 +61,8 @@ def test_the_join_finds_what_comparing_all_lines_finds(spark, max_edits):
     expected = [
         divmod(number, 5)
         for number, line in enumerate(lines)
-        if any(min(len(line), len(other)) >= 12 and levenshtein(line, other) <= max_edits for other in lines[:number])
+        if line in lines[:number]
+        or any(min(len(line), len(other)) >= 12 and levenshtein(line, other) <= max_edits for other in lines[:number])
     ]
     rows = [(doc_id, "\n".join(lines[5 * doc_id : 5 * doc_id + 5])) for doc_id in dice.sample(range(40), 40)]
     assert_same_rows(repeated_lines(documents(spark, rows), max_edits, min_chars=12).drop("text_hash"), expected)
@@ -72,7 +73,7 @@ def test_odd_rows_keep_their_columns_and_lose_only_repeats(spark):
     before_and_after = [
         *((doc_id, text, text) for doc_id, text in enumerate(ODD_TEXTS)),
         (None, f"{banner}\nhi", f"{banner}\nhi"),
-        (10, f"hi\n\n{banner}!\nhi\n", "hi\n\nhi\n"),
+        (10, f"hi\n\n{banner}!\nhi\n", "\n"),
         (11, f"{long}\n{long}", long),
         (12, f"{long[:999]}é{long[1000:]}", ""),
         # Two characters that swap places share a variant with the banner, but are two edits away from it.
@@ -83,20 +84,34 @@ def test_odd_rows_keep_their_columns_and_lose_only_repeats(spark):
     assert_same_rows(remove_repeated_lines(docs), [(doc_id, after, *CLASHING) for doc_id, _, after in before_and_after])
 
 
+def test_short_lines_go_if_they_are_equal_and_blank_ones_stay(spark):
+    before_and_after = [
+        (1, "Read more.\n\n \t\nx\nRead more.", "Read more.\n\n \t\nx"),
+        (2, "Read more!\n\n \t\nRead more.\ny\nx", "Read more!\n\n \t\ny"),
+        (3, "Read more.", ""),
+    ]
+    docs = documents(spark, [(doc_id, before) for doc_id, before, _ in before_and_after])
+    assert_same_rows(remove_repeated_lines(docs), [(doc_id, after, *CLASHING) for doc_id, _, after in before_and_after])
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
 def test_the_query_equals_a_plain_pass_over_all_lines(spark, data_dir):
     # One edit can't change both the first and the last ten characters of a line of twenty.
-    seen, expected = defaultdict(set), []
+    seen, whole_lines, expected = defaultdict(set), set(), []
     for doc_id, text in sorted(table_rows(data_dir, "documents", "doc_id", "text")):
         lines, removed = text.split("\n"), []
         for number, line in enumerate(lines):
+            words = tuple(line.encode().split())
+            is_repeat = bool(words) and line in whole_lines
+            whole_lines.add(line)
             if len(line) >= 20:
-                removed += [number] * any(within_edits(line, other, 1) for other in seen[line[:10]] | seen[line[-10:]])
+                is_repeat |= any(within_edits(line, other, 1) for other in seen[line[:10]] | seen[line[-10:]])
                 seen[line[:10]].add(line)
                 seen[line[-10:]].add(line)
+            removed += [number] * is_repeat
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         expected.append((doc_id, kept, len(lines), len(removed), removed))
     assert_same_rows(deduplicated_lines(spark, data_dir), expected)
