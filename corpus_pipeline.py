@@ -28,12 +28,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that are within one edit of an earlier line. A mere copy is left with an empty text."""
+    """Take out the lines that repeat an earlier line, exactly or nearly. A mere copy keeps only its blank lines."""
     return remove_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. The emptied texts are one such group."""
+    """Keep the first document of each group of near copies. The texts left without words are one such group."""
     return drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 

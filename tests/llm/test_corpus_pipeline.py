@@ -17,6 +17,14 @@ def landed(spark, folder, rows: list[tuple], marks: list[tuple]) -> str:
     return str(folder)
 
 
+def packed_texts(spark, folder: str, tokenizer_path: str) -> dict[int | None, str]:
+    ids: dict[int | None, list[int]] = {}
+    for piece in corpus_pipeline.run(spark, folder).orderBy("sequence_id", "offset").collect():
+        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    return {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
+
+
 def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path, byte_tokenizer):
     dice = random.Random(1)
     clean = {doc_id: prose(dice, 150) for doc_id in range(10, 40)} | {40: prose(dice, 20_000), None: prose(dice, 150)}
@@ -26,15 +34,18 @@ def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path, byte_
     rows += [rows[5], (1, None), (2, ""), (50, clean[10]), (51, clean[10]), (52, f"{clean[40]} ka lo"), *junk]
     marks = [(doc_id, 1) for doc_id in range(20, 41)] + [(doc_id, 0) for doc_id in range(110, 130)]
 
-    pieces = corpus_pipeline.run(spark, landed(spark, tmp_path, rows, marks)).orderBy("sequence_id", "offset").collect()
-    ids: dict[int | None, list[int]] = {}
-    for piece in pieces:
-        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    tokenizer = Tokenizer.from_file(byte_tokenizer)
-    texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
+    texts = packed_texts(spark, landed(spark, tmp_path, rows, marks), byte_tokenizer)
     assert texts == clean | {11: f"{BANNER}\n{clean[11]}", 50: ""}
 
 
+def test_copies_of_documents_with_short_lines_leave_no_text(spark, tmp_path, byte_tokenizer):
+    dice, breaks = random.Random(2), ["\n", "\n", "\n\n", "\n \t\n"]
+    originals = {n: gap.join([prose(dice, 80), f"Page {n}.", prose(dice, 80)]) for n, gap in enumerate(breaks)}
+    rows = [*originals.items(), *((10 + doc_id, text) for doc_id, text in originals.items())]
+    texts = packed_texts(spark, landed(spark, tmp_path, rows, [(0, 1)]), byte_tokenizer)
+    assert {doc_id: text for doc_id, text in texts.items() if text} == originals
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_an_empty_table(spark, tmp_path, name, stage):
     docs = documents(spark, [])
