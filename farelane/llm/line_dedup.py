@@ -2,21 +2,24 @@
 
 Two lines within k edits become equal when at most k characters are deleted from each. So lines emit the hashes of all
 such variants, equal variants are joined, and the edit distance is verified on the texts (Bocek, Hunt and Stiller,
-"Fast similarity search in large dictionaries", 2007).
+"Fast similarity search in large dictionaries", 2007). Lines of many words are joined in the same way by their words,
+since one replaced word is many edits of characters.
 
 Two exact reductions come first, since a variant for every character would be many times the corpus. Equal lines are
 reduced to their earliest copy, which also takes care of boilerplate that is in a third of all documents. And k edits
 leave one of k + 1 segments untouched, so a line that shares no segment with another has no neighbour to find.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +36,15 @@ _BASE = 0x9E3779B97F4A7C15
 _VARIANTS_AT_ONCE = 1 << 18
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20, min_words: int = 8) -> DataFrame:
     """The documents with all their columns, and with the `repeated_lines` taken out of ``text``.
 
     Every row stays. A null text stays null, and one that loses all its lines is empty.
     """
-    return trimmed_documents(docs, max_edits, min_chars).select("row.*")
+    return trimmed_documents(docs, max_edits, min_chars, min_words).select("row.*")
 
 
-def trimmed_documents(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def trimmed_documents(docs: DataFrame, max_edits: int = 1, min_chars: int = 20, min_words: int = 8) -> DataFrame:
     """`remove_repeated_lines` with an account: the new ``row``, its former ``n_lines``, and the ``removed_lines``."""
     lines, removed = _lines("row.text"), F.coalesce("line_nos", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_nos")
@@ -49,7 +52,7 @@ def trimmed_documents(docs: DataFrame, max_edits: int = 1, min_chars: int = 20)
     text = F.when(F.col("line_nos").isNull(), F.col("row.text")).otherwise(trimmed)
     return (
         docs.select(_doc_key(), F.struct("*").alias("row"))
-        .join(_by_document(repeated_lines(docs, max_edits, min_chars)), "doc", "left")
+        .join(_by_document(repeated_lines(docs, max_edits, min_chars, min_words)), "doc", "left")
         .withColumn("lines", lines)
         .select(
             F.col("row").withField("text", text).alias("row"),
@@ -59,28 +62,34 @@ def trimmed_documents(docs: DataFrame, max_edits: int = 1, min_chars: int = 20)
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20, min_words: int = 8) -> DataFrame:
     """The ``doc_id``, ``text_hash`` and ``line_no`` of each line within ``max_edits`` of an earlier line.
 
     Lines end at a line feed, are numbered from 0, and are earlier by ``doc_id`` and then by number, null ids first. An
-    edit inserts, deletes or replaces a character. The earlier line may itself be a repeat. Lines under ``min_chars``
-    resemble each other by chance, so they repeat only lines that they equal. Blank lines, with nothing but ASCII white
-    space, are layout and take no part. Long lines are compared whole; a line of n characters has about n to the power
-    ``max_edits`` variants.
+    edit inserts, deletes or replaces. The edits are either all of characters, if both lines have ``min_chars`` or more,
+    or all of words, if both have ``min_words`` or more. Words end at ASCII white space. Shorter lines resemble each
+    other by chance, so they repeat only lines that they equal. Blank lines, without a word, are layout and take no
+    part. The earlier line may itself be a repeat. Long lines are compared whole; a line of n characters has about n to
+    the power ``max_edits`` variants.
 
     Rows equal in id and text are one document, not repeats of each other. Null and empty texts have nothing to find,
     other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(_doc_key(), "text")
+    of_chars = _segment_keys(partial(F.substring, "line"), F.col("n_chars"), min_chars, max_edits)
+    of_words = _segment_keys(partial(_slice_of_words, "words", "n_words"), F.col("n_words"), min_words, max_edits)
+    # One edit of a character touches at most one word of the line with fewer words, so the words' keys find it too.
+    words_suffice = (F.col("n_words") > min_words) & F.lit(max_edits <= 1)
     lines = (
         texts.select("doc.*", F.posexplode(_lines(F.make_valid_utf8("text"))).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
-        .withColumn("n_chars", F.length("line"))
+        .withColumns({"n_chars": F.length("line"), "words": _words("line")})
+        .withColumn("n_words", _n_words(F.col("words")))
         .select(
             *_PLACE,
             F.xxhash64("line").alias("hash_a"),
             F.xxhash64("n_chars", "line").alias("hash_b"),
-            F.when(F.col("n_chars") >= min_chars, _segment_keys(max_edits)).alias("segments"),
+            F.when(words_suffice, of_words).otherwise(F.concat(of_chars, of_words)).alias("segments"),
         )
     )
     lines = materialize(lines, "lines")
@@ -91,7 +100,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) ->
     copied = firsts.where("copies > 1").select(*_LINE_HASH, F.struct(*_PLACE).alias("first"))
     copies = lines.join(copied, list(_LINE_HASH)).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
     suspects = _with_lines(_sharing_a_segment(firsts), texts)
-    return copies.unionByName(_near_an_earlier_line(suspects, max_edits)).distinct()
+    by_chars = _near_in_characters(suspects.where(F.length("line") >= min_chars), max_edits)
+    by_words = _near_in_words(suspects.where(_n_words(_words("line")) >= min_words), max_edits)
+    return materialize(copies.unionByName(by_chars).unionByName(by_words).distinct(), "repeated-lines")
 
 
 def deletion_variants(lines: pa.Array, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,7 +137,38 @@ def deletion_variants(lines: pa.Array, max_edits: int) -> Iterator[tuple[np.ndar
     yield from extend(np.arange(len(lines)), offsets[:-1], np.zeros(len(lines), np.uint64), 0)
 
 
-def within_edits(one: str, other: str, max_edits: int) -> bool:
+def gapped_variants(lines: pa.Array, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`deletion_variants` for words, but with ``max_edits`` gaps left open: each for a deleted word, or between two.
+
+    With the gaps in their places, two lines share a variant only if they are within ``max_edits`` edits of words.
+    """
+    words = [line.encode().split() for line in lines.to_pylist()]
+    lengths = np.array([len(own) for own in words], np.int64)
+    offsets = offsets_of(lengths)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word) for own in words for word in own), np.uint64)
+    powers = np.full(lengths.max(initial=0), _BASE, np.uint64).cumprod()
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[unfold(lengths)[1]], out=sums[1:])
+
+    def extend(line: np.ndarray, rest: np.ndarray, head: np.ndarray, gaps: int, inserted: int) -> Iterator:
+        """``head`` is the hash of what is kept before ``rest``, from where on there is no gap yet."""
+        moved_right = np.uint64(pow(_BASE, inserted, 1 << 64))
+        if gaps == max_edits:
+            yield line, head + (sums[offsets[line + 1]] - sums[rest]) * moved_right
+            return
+        for deleted in (0, 1):
+            choices = offsets[line + 1] - rest + 1 - deleted
+            for first, last in spans(offsets_of(choices), _VARIANTS_AT_ONCE):
+                parent, nth = unfold(choices[first:last])
+                parent += first
+                at = rest[parent] + nth
+                kept = head[parent] + (sums[at] - sums[rest[parent]]) * moved_right
+                yield from extend(line[parent], at + deleted, kept, gaps + 1, inserted + 1 - deleted)
+
+    yield from extend(np.arange(len(lines)), offsets[:-1], np.zeros(len(lines), np.uint64), 0, 0)
+
+
+def within_edits(one: Sequence, other: Sequence, max_edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``max_edits``, in time linear in the length."""
     if one == other or not max_edits or abs(len(one) - len(other)) > max_edits:
         return one == other
@@ -138,6 +180,22 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
+def _words(line: str) -> Column:
+    """The words with single spaces between them. One string is much cheaper to cut than an array of words."""
+    is_uneven = reduce(or_, (F.col(line).contains(gap) for gap in ("  ", *"\t\v\f\r")))
+    return F.trim(F.when(is_uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(F.col(line)))
+
+
+def _n_words(words: Column) -> Column:
+    return F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "))) + 1
+
+
+def _slice_of_words(words: str, n_words: str, start: Column, length: Column) -> Column:
+    head = F.call_function("substring_index", F.col(words), F.lit(" "), start - 1 + length)
+    up_to_end = F.when(start + length > F.col(n_words), F.col(words)).otherwise(head)
+    return F.call_function("substring_index", up_to_end, F.lit(" "), -length)
+
+
 def _doc_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
 
@@ -147,27 +205,32 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(doc).agg(F.collect_list("line_no").alias("line_nos"))
 
 
-def _segment_keys(max_edits: int) -> Column:
-    """Keys of which two lines within ``max_edits`` share at least one.
+def _segment_keys(cut: Callable[[Column, Column], Column], size: Column, min_size: int, max_edits: int) -> Column:
+    """Keys of which two lines within ``max_edits`` share at least one, if both have ``min_size`` characters or words.
 
     The shorter line is cut evenly. One of its segments recurs in the longer line, moved by no more than the number of
     segments before it, and from the end by no more than the number after it (Li and others, "Pass-Join", 2011).
     """
     keys = []
     for longer_by in range(max_edits + 1):
-        length = F.col("n_chars") - longer_by
+        length = F.greatest(size - longer_by, F.lit(0))
         for segment in range(max_edits + 1):
             start, end = (F.floor(length * nth / (max_edits + 1)).cast("int") for nth in (segment, segment + 1))
             for shift in range(-segment, segment + 1):
                 if abs(longer_by - shift) <= max_edits - segment:
-                    keys.append(F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start)))
-    return F.array_distinct(F.array(*keys))
+                    piece = cut(F.greatest(start + shift, F.lit(0)) + 1, end - start)
+                    keys.append(F.xxhash64(length, F.lit(segment), piece))
+    return F.when(size >= min_size, F.array_distinct(F.array(*keys))).otherwise(F.array())
 
 
 def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
     keys = firsts.select(*_PLACE, F.explode("segments").alias("segment"))
-    shared = materialize(keys.groupBy("segment").count().where("count > 1").select("segment"), "shared-segments")
-    return keys.join(shared, "segment", "left_semi").select(*_PLACE).distinct()
+    return _sharing(keys, "segment").select(*_PLACE).distinct()
+
+
+def _sharing(rows: DataFrame, key: str) -> DataFrame:
+    shared = materialize(rows.groupBy(key).count().where("count > 1").select(key), f"shared-{key}s")
+    return rows.join(shared, key, "left_semi")
 
 
 def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -181,18 +244,44 @@ def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(fetched.withColumn("line_id", F.monotonically_increasing_id()), "suspect-lines")
 
 
-def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those distinct lines that are within ``max_edits`` of an earlier one.
+def _variants(lines: DataFrame, variants_of: Callable, max_edits: int) -> DataFrame:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, "line", _VARIANTS_AT_ONCE):
+            for line, variant in variants_of(batch["line"], max_edits):
+                yield pa.record_batch({"variant": variant.view(np.int64), "line_id": batch["line_id"].take(line)})
+
+    return sorted_groups(lines.select("line_id", "line"), ["line_id"]).mapInArrow(emit, "variant long, line_id long")
+
+
+def _near_in_words(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of those distinct lines that are within ``max_edits`` words of an earlier one.
+
+    Any number of lines may fill the same gap, as those of a template do. They are all near each other, so each is
+    verified against the earliest only, and no task needs to hold them all.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_near(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
+        near = [within_edits(one.encode().split(), other.encode().split(), max_edits) for one, other in pairs]
+        return pa.array(near, pa.bool_())
+
+    meetings = _sharing(_variants(lines, gapped_variants, max_edits), "variant").join(lines.drop("line"), "line_id")
+    meetings = materialize(meetings, "word-meetings")
+    earliest = meetings.groupBy("variant").agg(F.min_by("line_id", F.struct(*_PLACE)).alias("first_id"))
+    pairs = meetings.join(earliest, "variant").where("line_id != first_id").select("line_id", "first_id").distinct()
+    first_lines = lines.selectExpr("line_id as first_id", "line as first_line")
+    with_texts = pairs.join(first_lines, "first_id").join(lines, "line_id")
+    return with_texts.where(is_near("line", "first_line")).select(*_PLACE)
+
+
+def _near_in_characters(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of those distinct lines that are within ``max_edits`` characters of an earlier one.
 
     The lines with one variant all arise from it by ``max_edits`` insertions, which bounds their number however large
     the corpus is. No pairs are formed: each line looks through the earlier ones until one is near.
     """
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "line", _VARIANTS_AT_ONCE):
-            for line, variant in deletion_variants(batch["line"], max_edits):
-                yield pa.record_batch({"variant": variant.view(np.int64), "line_id": batch["line_id"].take(line)})
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         near = []
@@ -206,8 +295,7 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
 
     same_variant = Window.partitionBy("variant")
     meetings = (
-        sorted_groups(lines.select("line_id", "line"), ["line_id"])
-        .mapInArrow(emit, "variant long, line_id long")
+        _variants(lines, deletion_variants, max_edits)
         .withColumn("is_shared", F.min("line_id").over(same_variant) != F.max("line_id").over(same_variant))
         .where("is_shared")
         .join(lines, "line_id")

@@ -68,7 +68,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, target_path: str | None
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that are within one edit of an earlier line, and which those were."""
+    """Each document's text without the lines within a character or a word of an earlier one, and which those were."""
     trimmed = trimmed_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return trimmed.select("row.*", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
 

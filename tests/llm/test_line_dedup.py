@@ -1,13 +1,19 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelane.llm.line_dedup import deletion_variants, remove_repeated_lines, repeated_lines, within_edits
+from farelane.llm.line_dedup import (
+    deletion_variants,
+    gapped_variants,
+    remove_repeated_lines,
+    repeated_lines,
+    within_edits,
+)
 from farelane.llm.queries import deduplicated_lines
 from tests.compare import assert_same_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose, table_rows
@@ -68,6 +74,49 @@ def test_the_join_finds_what_comparing_all_lines_finds(spark, max_edits):
     assert_same_rows(repeated_lines(documents(spark, rows), max_edits, min_chars=12).drop("text_hash"), expected)
 
 
+@settings(deadline=None)
+@given(SHORT, SHORT, st.integers(0, 3))
+def test_lines_share_a_gapped_variant_just_if_their_words_are_near(one, other, max_edits):
+    variants = [set(), set()]
+    for lot in gapped_variants(pa.array([" ".join(one), "\t".join(other)]), max_edits):
+        for line, variant in zip(*lot):
+            variants[line].add(variant)
+    assert bool(variants[0] & variants[1]) == (levenshtein(one, other) <= max_edits)
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_edits_of_whole_words_are_found_as_by_comparing_all_lines(spark, max_edits):
+    def is_near(one: str, other: str) -> bool:
+        units = ((one, other, 20), (one.split(), other.split(), 8))
+        return one == other or any(min(len(a), len(b)) >= n and within_edits(a, b, max_edits) for a, b, n in units)
+
+    dice, lines = random.Random(max_edits), []
+    stems = [prose(dice, dice.randint(6, 12)).split() for _ in range(25)]
+    for _ in range(200):
+        words = list(dice.choice(stems))
+        for _ in range(dice.randint(0, 3)):
+            at = dice.randint(0, len(words))
+            words[at : at + dice.randrange(2)] = prose(dice, dice.randrange(2)).split()
+        lines.append(" ".join(words))
+    expected = [divmod(n, 5) for n, line in enumerate(lines) if any(is_near(line, other) for other in lines[:n])]
+    rows = [(doc_id, "\n".join(lines[5 * doc_id : 5 * doc_id + 5])) for doc_id in dice.sample(range(40), 40)]
+    assert_same_rows(repeated_lines(documents(spark, rows), max_edits).drop("text_hash"), expected)
+
+
+def test_a_character_that_splits_or_joins_words_is_one_edit_at_any_place(spark):
+    dice, rows = random.Random(4), []
+    for n_words, put, n_cut in product(range(7, 11), ["", " ", "\t", "é"], (0, 1)):
+        for at in range(5 * n_words):
+            line = " ".join(dice.randbytes(2).hex() for _ in range(n_words))
+            rows.append((len(rows), f"{line}\n{line[:at]}{put}{line[at + n_cut :]}"))
+    assert_same_rows(repeated_lines(documents(spark, rows)).drop("text_hash"), [(doc_id, 1) for doc_id, _ in rows])
+
+
+def test_only_the_earliest_line_of_a_template_stays(spark):
+    rows = [(n or None, f"this page was last seen by {n}-{n}-{n} some days ago") for n in range(3000)]
+    assert_same_rows(repeated_lines(documents(spark, rows)).drop("text_hash"), [(n, 0) for n in range(1, 3000)])
+
+
 def test_odd_rows_keep_their_columns_and_lose_only_repeats(spark):
     banner, long = "all rights are reserved by nobody", prose(random.Random(3), 20_000)
     before_and_after = [
@@ -99,7 +148,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_equals_a_plain_pass_over_all_lines(spark, data_dir):
-    # One edit can't change both the first and the last ten characters of a line of twenty.
+    # One edit can't change both the first and the last ten characters of a line of twenty, or four words of eight.
     seen, whole_lines, expected = defaultdict(set), set(), []
     for doc_id, text in sorted(table_rows(data_dir, "documents", "doc_id", "text")):
         lines, removed = text.split("\n"), []
@@ -107,10 +156,12 @@ def test_the_query_equals_a_plain_pass_over_all_lines(spark, data_dir):
             words = tuple(line.encode().split())
             is_repeat = bool(words) and line in whole_lines
             whole_lines.add(line)
-            if len(line) >= 20:
-                is_repeat |= any(within_edits(line, other, 1) for other in seen[line[:10]] | seen[line[-10:]])
-                seen[line[:10]].add(line)
-                seen[line[-10:]].add(line)
+            for units, half in ((line, 10), (words, 4)):
+                if len(units) >= 2 * half:
+                    same_start, same_end = seen[units[:half]], seen[units[-half:]]
+                    is_repeat |= any(within_edits(units, other, 1) for other in same_start | same_end)
+                    same_start.add(units)
+                    same_end.add(units)
             removed += [number] * is_repeat
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         expected.append((doc_id, kept, len(lines), len(removed), removed))
