@@ -1,7 +1,7 @@
 """A small causal self-attention language model in NumPy, with its gradients written out.
 
 One attention head with a residual path reads a window of subwords and predicts the class of the next one. A subword's
-probability is that of its class times its share of the class, as counted in the same context (Goodman, "Classes for
+probability is that of its class times its share of the class, which `context_counts` refines (Goodman, "Classes for
 fast maximum entropy training", 2001). That spares a softmax over the whole vocabulary, and so the model is cheap
 enough to learn from every training token. With a single head, the projection of the keys can be part of that of the
 queries, and that of the values can follow their mixing; the model is the same, at half the work.
@@ -20,10 +20,8 @@ from farelane.llm.arrays import offsets_of, unfold
 
 # Scores are clipped here, so that no exponential overflows.
 _LARGEST_SCORE = 30
-# A rarer pair has too few examples for an embedding to be learnt from.
-_LEAST_PAIR_COUNT = 20
-# So many sightings' worth of the expected shares are mixed in for each distinct subword seen in a context.
-_DOUBT = 2
+# A rarer pair has too few examples to be learnt from.
+LEAST_PAIR_COUNT = 20
 
 
 @dataclass(frozen=True)
@@ -71,23 +69,12 @@ class Vocabulary:
         self.rows[frequent] = self.n_classes + np.arange(len(frequent))
         self.rows[self.end_id] = self.n_classes + len(frequent)
         _, one_of_row, rows = np.unique(self.rows, return_index=True, return_inverse=True)
-        self.rows, self.n_rows, self._class_of_row = rows.astype(np.int32), len(one_of_row), self.classes[one_of_row]
-        of_row = np.bincount(self.rows, smoothed)
-        self._log_shares_of_row = np.log(smoothed / of_row[self.rows])
-        self._shares_of_class = of_row / np.bincount(self.classes, smoothed)[self._class_of_row]
-        continues_word = np.array([*(not spelling[:1].isspace() for spelling in spellings), False])
-        self._continues_word, self._most_pairs = continues_word[one_of_row], shape.n_pairs
+        self.rows, self.n_rows = rows.astype(np.int32), len(one_of_row)
+        self.shares = smoothed / np.bincount(self.classes, smoothed)[self.classes]
+        self.continues_word = np.array([*(not spelling[:1].isspace() for spelling in spellings), False])
+        self._row_continues_word, self._most_pairs = self.continues_word[one_of_row], shape.n_pairs
         self.learn_pairs(np.zeros(self.n_rows**2))
 
-    @property
-    def n_contexts(self) -> int:
-        return len(self._log_shares_in)
-
-    @property
-    def n_triples(self) -> int:
-        """The length of what `count_triples` returns."""
-        return (self.n_contexts - self.n_rows) * self.n_rows
-
     def contexts(self, ids: np.ndarray) -> np.ndarray:
         """The context at each subword of sequences that run along the last axis."""
         found = self.rows.take(ids)
@@ -100,38 +87,13 @@ class Vocabulary:
         return np.bincount(rows[:-1] * self.n_rows + rows[1:], minlength=self.n_rows**2)
 
     def learn_pairs(self, pair_counts: np.ndarray) -> None:
-        """Let the shares within a class depend on the preceding row, and choose the pairs that are contexts."""
-        within_words = pair_counts * np.tile(self._continues_word, self.n_rows)
-        chosen = np.flatnonzero(within_words >= _LEAST_PAIR_COUNT)
+        """Choose the pairs that have an embedding of their own."""
+        within_words = pair_counts * np.tile(self._row_continues_word, self.n_rows)
+        chosen = np.flatnonzero(within_words >= LEAST_PAIR_COUNT)
         chosen = chosen[np.argsort(-within_words[chosen], kind="stable")[: self._most_pairs]]
         self._context_of_pair = np.tile(np.arange(self.n_rows, dtype=self.rows.dtype), self.n_rows)
         self._context_of_pair[chosen] = self.n_rows + np.arange(len(chosen))
-        after_row = self._log_shares(pair_counts, self._shares_of_class)
-        self._log_shares_in = np.vstack([after_row, after_row[chosen % self.n_rows]])
-
-    def count_triples(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How often each row follows each of the chosen pairs in some texts, for `learn_triples`."""
-        ids = np.insert(ids, offsets, self.end_id)
-        cells = (self.contexts(ids[:-1]) - self.n_rows) * self.n_rows + self.rows.take(ids[1:])
-        return np.bincount(cells[cells >= 0], minlength=self.n_triples)
-
-    def learn_triples(self, triple_counts: np.ndarray) -> None:
-        """Move the shares after each chosen pair from those after its last subword towards its own counts."""
-        after_pair = self._log_shares_in[self.n_rows :]
-        after_pair[:] = self._log_shares(triple_counts, np.exp(after_pair))
-
-    def log_shares(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The logarithm of each subword's share of its class, given the context of the place before it."""
-        return self._log_shares_in.take(contexts * self.n_rows + self.rows.take(ids)) + self._log_shares_of_row[ids]
-
-    def _log_shares(self, counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """The rows' shares of their classes, which leave the ``expected`` ones as far as the counts bear that out."""
-        counts = counts.reshape(-1, self.n_rows)
-        in_class = np.eye(self.n_classes)[self._class_of_row]
-        n_seen, doubt = counts @ in_class, _DOUBT * ((counts > 0) @ in_class + 1)
-        shares = doubt[:, self._class_of_row] * expected + counts
-        shares /= (n_seen + doubt)[:, self._class_of_row]
-        return np.log(shares, dtype=np.float32, order="C")
+        self.n_contexts = self.n_rows + len(chosen)
 
 
 class Windows:
@@ -194,7 +156,7 @@ class AttentionModel:
     def log_probabilities_of_targets(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         seen = self._forward(inputs)
         of_class = seen["odds"].take(self._places_of_classes(targets)) / seen["odds"].sum(axis=0)
-        return np.log(of_class) + self.vocabulary.log_shares(seen["contexts"][:, -self.shape.stride :].ravel(), targets)
+        return np.log(of_class * self.vocabulary.shares[targets])
 
     def train(self, windows: Windows, batches: Iterable[np.ndarray], rates: np.ndarray) -> None:
         """Take a step of Adam at each rate, on the windows with the numbers of the next batch."""

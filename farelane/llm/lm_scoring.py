@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import binary_column, flat_bytes, sized_batches, whole_groups
 from farelane.llm.attention import AttentionModel, ModelShape, Vocabulary, Windows
+from farelane.llm.context_counts import OPEN_PLACES, count_contexts, joined_log_shares, most_frequent
 from farelane.llm.frames import batches_of, share, spread, sum_over_tasks, whole_text
 from farelane.llm.subwords import SubwordEncoder
 from farelane.llm.word_counts import word_frequency_scores
@@ -25,6 +26,7 @@ from farelane.sources.scratch import materialize
 _KEY = ("doc_id", "text_hash")
 _BATCH_BYTES = 7 << 20
 _ID_BYTES_AT_ONCE = 4 << 20
+_SCORED_BYTES_AT_ONCE = 1 << 20
 _GROWTH = 16
 _SHARDS_IN_A_TASK = 4
 # Changes of the weights are summed as whole multiples of this, so that their order doesn't matter.
@@ -48,11 +50,13 @@ def score_documents(
     tokenizer_path: str,
     shape: ModelShape = ModelShape(),
     rules: TrainingRules = TrainingRules(),
+    most_broadcast: int = 1 << 21,
 ) -> DataFrame:
     """Learn from all ``text``s where ``is_training`` holds, and score every text.
 
     Each ``doc_id`` gets ``is_training``, ``n_subwords``, and ``score``: the model's log10 probability of its subwords
-    and its end. Beside them stand the figures of `word_frequency_scores`.
+    and its end. Beside them stand the figures of `word_frequency_scores`. At most ``most_broadcast`` context counts
+    are broadcast and the others are joined, which changes no score.
 
     A null or empty text is the end alone, and long ones are scored whole, window by window. A null ``is_training``
     counts as false, and without training rows the untrained model scores. Every row gets a row; repeated rows each
@@ -61,13 +65,15 @@ def score_documents(
     marks = F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")
     texts = spread(docs.select(*marks, F.coalesce(is_training, F.lit(False)).alias("is_training"), whole_text()))
     with batches_of(docs.sparkSession, _BATCH_BYTES):
-        scored = _model_scores(texts, SubwordEncoder(tokenizer_path), shape, rules)
+        scored = _model_scores(texts, SubwordEncoder(tokenizer_path), shape, rules, most_broadcast)
         baseline = word_frequency_scores(texts, _KEY)
     scored, baseline = (figures.withColumn("key", F.struct(*_KEY)) for figures in (scored, baseline))
     return scored.join(baseline.drop(*_KEY), "key").drop("key", "text_hash")
 
 
-def _model_scores(texts: DataFrame, encoder: SubwordEncoder, shape: ModelShape, rules: TrainingRules) -> DataFrame:
+def _model_scores(
+    texts: DataFrame, encoder: SubwordEncoder, shape: ModelShape, rules: TrainingRules, most_broadcast: int
+) -> DataFrame:
     spark = texts.sparkSession
     shared_encoder, id_type = share(spark, encoder), encoder.id_type
 
@@ -76,18 +82,29 @@ def _model_scores(texts: DataFrame, encoder: SubwordEncoder, shape: ModelShape,
             ids = binary_column(*shared_encoder.value.encode(batch["text"]))
             yield batch.drop_columns(["text"]).append_column("ids", ids)
 
+    def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return (_ids_of(batch, id_type) for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE))
+
     columns = "doc_id long, text_hash long, is_training boolean"
     subwords = materialize(texts.mapInArrow(tokenize, f"{columns}, ids binary"), "subwords")
-    model = share(spark, train_model(subwords.where("is_training"), encoder, shape, rules))
+    training = subwords.where("is_training")
+    trained = train_model(training, encoder, shape, rules)
+    counts = count_contexts(training.select("ids"), texts_of, trained.vocabulary)
+    model, frequent = share(spark, trained), share(spark, most_frequent(counts, trained.vocabulary, most_broadcast))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
+        for batch in sized_batches(batches, "ids", _SCORED_BYTES_AT_ONCE):
             ids, offsets = _ids_of(batch, id_type)
-            scores = pa.array(model.value.log_probabilities(ids, offsets) / math.log(10))
+            added, open_places = frequent.value.look_up(ids, offsets)
+            so_far = pa.array(model.value.log_probabilities(ids, offsets) + added)
             counted = batch.drop_columns(["ids"]).append_column("n_subwords", pa.array(np.diff(offsets)))
-            yield counted.append_column("score", scores)
+            yield counted.append_column("so_far", so_far).append_column("open_places", open_places)
 
-    return materialize(subwords.mapInArrow(score, f"{columns}, n_subwords long, score double"), "model-scores")
+    partly = subwords.mapInArrow(score, f"{columns}, n_subwords long, so_far double, open_places {OPEN_PLACES}")
+    partly = materialize(partly.withColumn("row_id", F.monotonically_increasing_id()), "frequent-context-scores")
+    total = ((F.col("so_far") + F.coalesce("log_shares", F.lit(0))) / math.log(10)).alias("score")
+    scored = partly.drop("open_places").join(joined_log_shares(partly, counts), "row_id", "left")
+    return materialize(scored.select(*_KEY, "is_training", "n_subwords", total), "model-scores")
 
 
 def train_model(
@@ -111,7 +128,6 @@ def train_model(
     counts = count_with(count_subwords, n_ids + 1)
     vocabulary = Vocabulary(encoder.spellings, counts, shape)
     vocabulary.learn_pairs(count_with(vocabulary.count_pairs, vocabulary.n_rows**2))
-    vocabulary.learn_triples(count_with(vocabulary.count_triples, vocabulary.n_triples))
     model = AttentionModel(shape, vocabulary, seed=rules.seed)
     n_shards = math.ceil(counts.sum() / rules.shard_tokens)
     draw = F.xxhash64(F.lit(rules.seed), *_KEY)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import offsets_of
 from farelane.llm.attention import AttentionModel, ModelShape, Vocabulary, Windows
+from farelane.llm.context_counts import OPEN_PLACES, count_contexts, joined_log_shares, most_frequent
 from farelane.llm.frames import whole_text
 from farelane.llm.lm_scoring import TrainingRules, score_documents
 from farelane.llm.queries import language_model_scores
@@ -26,10 +27,21 @@ def learnt_vocabulary(spellings: list[bytes], texts: list[list[int]], shape: Mod
     ids, offsets = np.concatenate(texts).astype(int), offsets_of([len(text) for text in texts])
     vocabulary = Vocabulary(spellings, np.append(np.bincount(ids, minlength=len(spellings)), len(texts)), shape)
     vocabulary.learn_pairs(vocabulary.count_pairs(ids, offsets))
-    vocabulary.learn_triples(vocabulary.count_triples(ids, offsets))
     return vocabulary
 
 
+def counted_log_shares(spark, vocabulary: Vocabulary, training: list, texts: list, most_broadcast: int) -> np.ndarray:
+    """For each text, the sum of the logarithms of the shares of its subwords and its end."""
+    learnt = np.concatenate(training).astype(int), offsets_of([len(text) for text in training])
+    counts = count_contexts(spark.range(1, numPartitions=1), lambda batches: (learnt for _ in batches), vocabulary)
+    ids, offsets = np.concatenate(texts).astype(int), offsets_of([len(text) for text in texts])
+    sums, open_places = most_frequent(counts, vocabulary, most_broadcast).look_up(ids, offsets)
+    left = spark.createDataFrame([*enumerate(open_places.to_pylist())], f"row_id long, open_places {OPEN_PLACES}")
+    for row_id, log_shares in joined_log_shares(left, counts).collect():
+        sums[row_id] += log_shares
+    return sums + [np.log(vocabulary.shares[[*text, vocabulary.end_id]]).sum() for text in texts]
+
+
 @pytest.fixture
 def model() -> AttentionModel:
     texts = [[3, 4, 5, 6], [], [3, 1, 4, 4, 0], [3, 4, 5, 6, 7, 8]] * 20
@@ -73,14 +85,43 @@ def test_the_probabilities_of_all_next_subwords_add_up_to_one(model):
     assert np.exp(model.log_probabilities_of_targets(inputs, targets)).reshape(10, 4).sum(axis=0) == pytest.approx(1)
 
 
-def test_a_frequent_pair_within_a_word_tells_how_the_word_goes_on():
+@pytest.mark.parametrize("most_broadcast", [0, 6, 1000])
+def test_a_frequent_pair_within_a_word_tells_how_the_word_goes_on(spark, most_broadcast):
     spellings = [b" c", b" b", b"a", b"t", b"d"]
     cat, bad, rare = [0, 2, 3], [1, 2, 4], [0, 4]
-    vocabulary = learnt_vocabulary(spellings, [cat + bad] * 200 + [rare], ModelShape(n_classes=1))
+    training, end = [cat + bad] * 200 + [rare], len(spellings)
+    vocabulary = learnt_vocabulary(spellings, training, ModelShape(n_classes=1))
     is_pair = vocabulary.contexts(np.array(cat + bad + rare)) >= vocabulary.n_rows
     assert is_pair.tolist() == [False, True, True, False, True, True, False, False]
-    contexts = vocabulary.contexts(np.array([cat[:2], bad[:2], [4, 2]]))[:, -1]
-    assert np.exp(vocabulary.log_shares(contexts, np.full(3, cat[2]))) == pytest.approx([1, 0, 0.5], abs=0.02)
+
+    def triples(text: list[int]) -> list[tuple]:
+        return list(zip([end, end, *text], [end, *text], [*text, end]))
+
+    def share(a: int, b: int, target: int) -> float:
+        found, seen = vocabulary.shares[target], [triple for text in training for triple in triples(text)]
+        after_one, after_two = Counter(t[2] for t in seen if t[1] == b), Counter(t[2] for t in seen if t[:2] == (a, b))
+        for after in [after_one, after_two] if b in (2, 3, 4) and after_two.total() >= 20 else [after_one]:
+            found = (2 * (len(after) + 1) * found + after[target]) / (after.total() + 2 * (len(after) + 1))
+        return found
+
+    assert [share(*pair, cat[2]) for pair in (cat[:2], bad[:2], [4, 2])] == pytest.approx([1, 0, 0.5], abs=0.02)
+    assert sum(share(*cat[:2], target) for target in range(end + 1)) == pytest.approx(1)
+    texts = [[], [2], *([a, b, c] for a in range(end) for b in range(end) for c in range(end))]
+    expected = [sum(math.log(share(*triple)) for triple in triples(text)) for text in texts]
+    assert counted_log_shares(spark, vocabulary, training, texts, most_broadcast) == pytest.approx(expected)
+
+
+def test_contexts_without_an_embedding_count_alike_by_broadcast_and_by_join(spark, byte_tokenizer):
+    # Made-up words, in which only the pair before the last letter tells that letter.
+    rows = [(-1, " a-x b-y"), (-2, " a-y b-x"), *enumerate([" a-x b-y"] * 100)]
+    docs, shape = documents(spark, rows), ModelShape(n_classes=1, n_embedded=1, n_pairs=1)
+    broadcast, joined = (
+        score_documents(docs, F.col("doc_id") >= 0, byte_tokenizer, shape, **options).collect()
+        for options in ({}, {"most_broadcast": 0})
+    )
+    scores = {row.doc_id: row.score for row in broadcast}
+    assert scores[-1] > -0.2 and scores[-2] < -3
+    assert_same_rows(joined, broadcast)
 
 
 def test_a_text_scores_alike_alone_and_in_a_batch(model):
