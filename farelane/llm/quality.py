@@ -1,9 +1,10 @@
 """A quality classifier by nearest-neighbour voting in a latent-semantic space.
 
-The space comes from all documents: one pass sums the products of their term weights, and the leading eigenvectors of
-that sum, weighted by inverse document frequency, are its axes. A bounded sample of labelled documents is placed in the
-space and broadcast. Every document is then compared with all of them exactly, a block at a time, and its nearest
-neighbours vote with their similarity. No text is shuffled.
+The space comes from all documents: its axes are the leading singular vectors of their sparse tf-idf matrix, found by
+a randomized SVD with a pass over the corpus for each product (Halko, Martinsson and Tropp, "Finding structure with
+randomness", 2011). A bounded sample of labelled documents is placed in the space and broadcast. Every document is then
+compared with all of them exactly, a block at a time, and its nearest neighbours vote with their similarity. No text is
+shuffled.
 """
 
 from collections.abc import Iterator
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import sized_batches
-from farelane.llm.frames import bounded_sample, share, spread, sum_over_tasks, whole_text
+from farelane.llm.arrays import binary_column, flat_bytes, group_pieces, sized_batches
+from farelane.llm.frames import bounded_sample, share, sorted_groups, spread, sum_over_tasks, whole_text
 from farelane.llm.text_terms import N_TERMS, term_weights
 from farelane.llm.vectors import as_matrix
 from farelane.sources.scratch import materialize, scratch_scope
@@ -23,6 +24,11 @@ from farelane.sources.scratch import materialize, scratch_scope
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _BLOCK_ROWS = 256
 _SAME_SIMILARITY = 1e-12
+_SPARE_AXES = 8
+_POWER_STEPS = 2
+_TERMS_IN_A_BLOCK = 64
+# Bases and coordinates are whole multiples of these, so that the order of a sum doesn't matter.
+_BASIS_UNIT, _COORDINATE_UNIT = 2.0**-18, 2.0**-4
 
 
 @dataclass(frozen=True)
@@ -99,26 +105,68 @@ class Voters:
 
 def latent_vectors(texts: pa.Array, axes: np.ndarray) -> np.ndarray:
     """Each text's unit vector in the space of the axes; zero for a text without words."""
-    vectors = term_weights(texts) @ axes
+    vectors = np.array([weights @ axes[terms] for terms, weights in term_weights(texts)]).reshape(-1, axes.shape[1])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
 def _latent_axes(docs: DataFrame, n_axes: int) -> np.ndarray:
     """The truncated singular vectors of the whole corpus's tf-idf matrix, with the idf folded in."""
-    upper = np.triu(np.ones((N_TERMS, N_TERMS), bool))
+    texts = spread(docs.select(whole_text()))
 
-    def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in sized_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-            weights = term_weights(batch["text"])
-            products = (weights.T @ weights)[upper].astype(np.int64)
-            yield np.concatenate([[len(batch)], np.count_nonzero(weights, axis=0), products])
-
-    sums = sum_over_tasks(spread(docs.select(whole_text())), figures, 1 + N_TERMS + int(upper.sum()))
-    n_docs, n_holding, products = np.split(sums, [1, 1 + N_TERMS])
-    idf = 1 + np.log((1 + n_docs) / (1 + n_holding))
-    gram = np.zeros((N_TERMS, N_TERMS))
-    gram[upper] = products
-    return idf[:, None] * np.linalg.eigh(gram * np.outer(idf, idf), UPLO="U").eigenvectors[:, -n_axes:]
+            held = np.concatenate([terms for terms, _ in term_weights(batch["text"])])
+            yield np.append(len(batch), np.bincount(held, minlength=N_TERMS))
+
+    n_docs, n_holding = np.split(sum_over_tasks(texts, count_holders, 1 + N_TERMS), [1])
+    idf = 1 + np.log((1 + n_docs) / (1 + n_holding))[:, None]
+    basis = np.random.default_rng(0).normal(0, N_TERMS**-0.5, (N_TERMS, n_axes + _SPARE_AXES))
+    for _ in range(_POWER_STEPS if n_holding.any() else 0):
+        basis = _singular_vectors(idf * _gram_product(texts, idf * basis))
+    return (idf * basis[:, :n_axes]).astype(np.float32)
+
+
+def _singular_vectors(tall: np.ndarray) -> np.ndarray:
+    """The left singular vectors, leading ones first, without those that are only rounding noise."""
+    squares, right = np.linalg.eigh(tall.T @ tall)
+    kept = np.flatnonzero(squares > 1e-14 * squares[-1])[::-1]
+    return tall @ (right[:, kept] / np.sqrt(squares[kept]))
+
+
+def _gram_product(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """``W.T @ W @ basis`` up to a factor, where W has the term weights of every text as a row."""
+    spark, width = texts.sparkSession, basis.shape[1]
+    shared = spark.sparkContext.broadcast(np.rint(basis / _BASIS_UNIT).astype(np.float32))
+
+    def as_row(first: int, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"first": [first], "sums": binary_column(sums.ravel(), np.array([0, sums.size]))})
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((N_TERMS, width), np.int64)
+        for batch in sized_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
+            for terms, weights in term_weights(batch["text"]):
+                coordinates = np.rint(weights @ shared.value[terms] * (_BASIS_UNIT / _COORDINATE_UNIT))
+                total[terms] += np.outer(weights.astype(np.int64), coordinates.astype(np.int64))
+        for first in range(0, N_TERMS, _TERMS_IN_A_BLOCK):
+            if (block := total[first : first + _TERMS_IN_A_BLOCK]).any():
+                yield as_row(first, block)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in group_pieces(batches, ["first"]):
+            total = 0
+            for piece in pieces:
+                total += flat_bytes(piece["sums"])[0].view(np.int64).reshape(len(piece), -1).sum(axis=0)
+            yield as_row(piece["first"][0].as_py(), total)
+
+    # A task's sums are as large as the basis however little it reads, so there is only one task for each core.
+    schema = "first long, sums binary"
+    of_tasks = texts.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(multiply, schema)
+    blocks = sorted_groups(of_tasks, ["first"]).mapInArrow(add_up, schema).toArrow()
+    shared.destroy()
+    product = np.zeros(basis.shape)
+    for first, sums in zip(blocks["first"].to_pylist(), blocks["sums"], strict=True):
+        product[first : first + _TERMS_IN_A_BLOCK] = np.frombuffer(sums.as_py(), np.int64).reshape(-1, width)
+    return product
 
 
 def _examples(

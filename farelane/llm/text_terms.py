@@ -1,5 +1,7 @@
 """The terms that latent-semantic analysis sees in a text: its words, how they are written, and how they repeat."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,14 +21,15 @@ _KIND_OF = np.array([max(kind * (byte in members) for kind, members in enumerate
 _SPACE = 1
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _PLACE_WEIGHTS = scramble(np.arange(1, 65, dtype=np.uint64))
-_N_SHAPES, _N_WORDS, _N_STEPS = len(_KINDS) ** 3, 224, 24
-N_TERMS = _N_SHAPES + _N_WORDS + 3 * _N_STEPS
+_N_SHAPES, _N_WORDS, _N_STEPS = len(_KINDS) ** 3, 1 << 16, 24
+_FIRST_WORD = _N_SHAPES + 3 * _N_STEPS
+N_TERMS = _FIRST_WORD + _N_WORDS
 # Weights are whole numbers up to this, so that sums over a corpus are exact.
 FULL_WEIGHT = 1000
 
 
-def term_weights(texts: pa.Array) -> np.ndarray:
-    """A row of ``N_TERMS`` weights for each text: in each family of terms, the square roots of the terms' shares.
+def term_weights(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct terms and their weights: in each family of terms, the square roots of the terms' shares.
 
     The families are the kinds of each three bytes in a row, the hashed words, the words' lengths, and how far back
     each word and each pair of words last occurred. A text without words has no weights.
@@ -47,7 +50,6 @@ def term_weights(texts: pa.Array) -> np.ndarray:
 
     families = (
         (text_of_byte[2:][is_inside], shapes[is_inside], _N_SHAPES),
-        (text, (words % _N_WORDS).astype(np.int64), _N_WORDS),
         (text, np.minimum(lengths, _N_STEPS) - 1, _N_STEPS),
         (text, _steps_back(text, words), _N_STEPS),
         (text, _steps_back(text, words + scramble(np.roll(words, 1)) * (np.diff(text, prepend=-1) == 0)), _N_STEPS),
@@ -56,8 +58,16 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     for owner, term, n_terms in families:
         counts = np.bincount(owner * n_terms + term, minlength=len(texts) * n_terms).reshape(-1, n_terms)
         weights.append(np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)))
-    has_words = np.bincount(text, minlength=len(texts)) > 0
-    return np.rint(np.hstack(weights) * FULL_WEIGHT) * has_words[:, None]
+    n_words = np.bincount(text, minlength=len(texts))
+    of_forms = np.hstack(weights) * (n_words > 0)[:, None]
+    owner, form = np.nonzero(of_forms)
+    word_cells, counts = np.unique(text * N_TERMS + (words % _N_WORDS).astype(np.int64), return_counts=True)
+    cells = np.concatenate([owner * N_TERMS + form, word_cells + _FIRST_WORD])
+    roots = np.concatenate([of_forms[owner, form], np.sqrt(counts / n_words[word_cells // N_TERMS])])
+    order = np.argsort(cells, kind="stable")
+    (owner, terms), whole = np.divmod(cells[order], N_TERMS), np.rint(roots[order] * FULL_WEIGHT)
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
+    return [(terms[first:last], whole[first:last]) for first, last in pairwise(bounds)]
 
 
 def _steps_back(text: np.ndarray, keys: np.ndarray) -> np.ndarray:

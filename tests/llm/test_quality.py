@@ -31,8 +31,18 @@ def classifier(spark) -> QualityClassifier:
 
 def test_a_text_has_the_same_terms_alone_and_in_a_batch():
     texts = [text or "" for text in ODD_TEXTS] * 2 + ["one two one two"]
-    alone = np.vstack([term_weights(pa.array([text])) for text in texts])
-    assert np.array_equal(term_weights(pa.array(texts)), alone)
+    alone = [np.array(term_weights(pa.array([text]))[0]).tolist() for text in texts]
+    assert [np.array(own).tolist() for own in term_weights(pa.array(texts))] == alone
+
+
+def test_marker_words_are_told_apart_in_a_large_vocabulary(spark):
+    # Made-up words of one length. Each label has 2,000 of its own, and nothing else tells the labels apart.
+    dice = random.Random(0)
+    words = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(4000)]
+    docs = documents(spark, [(doc_id, " ".join(dice.sample(words[doc_id % 2 :: 2], 40))) for doc_id in range(1200)])
+    learnt = QualityClassifier(docs, labels(spark, [(doc_id, doc_id % 2) for doc_id in range(600)]))
+    held_out = learnt.classify(docs).where("doc_id >= 600").collect()
+    assert np.mean([row.predicted == row.doc_id % 2 for row in held_out]) >= 0.95
 
 
 def test_votes_are_those_of_the_nearest_examples_weighted_by_cosine():
