@@ -1,15 +1,19 @@
 """The shortest permitted drive from every node to a highway.
 
-The edges are cut into blocks of neighbours. In each round, every block that has news of its nodes carries them
-backwards along all its edges at once, and Spark keeps the best route of each node. So the number of rounds is that of
-the borders that a route crosses, and not that of its edges.
+The edges are cut into blocks of neighbours, and stay where they are from then on. In each round, every block that has
+news of its nodes carries them backwards along all its edges at once, and Spark keeps the best route of each node on a
+border between blocks. So the number of rounds is that of the borders that a route crosses, and a round moves nothing
+but the borders' routes. Once these are settled, a last pass over the blocks gives those of all other nodes.
 """
 
 import heapq
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,36 +38,80 @@ def routes_to_highways(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     All four are null for a node that reaches no highway. Every turn is allowed.
     """
     edges = directed_edges(links, ["func_class"]).select(
-        edge_key().alias("edge"), "from_node", "to_node", "func_class", "length_ft", F.expr(f"{_COST} as cost"),
+        edge_key().alias("edge"), "from_node", "to_node", "func_class", "length_ft",
         grid_cell(F.col("end_lon"), F.col("end_lat")).alias("place"),
     )
     edges, seen = materialize_observing(edges, "edges")
-    in_blocks = edges.repartitionByRange(max(1, math.ceil(seen["n_rows"] / block_rows)), "place", "edge")
-    edges = materialize(in_blocks.withColumn("block", F.spark_partition_id()), "edge-blocks")
-    arrivals = materialize(edges.selectExpr("to_node as node", "block as listener").distinct(), "arrivals")
+    n_blocks = max(1, math.ceil(seen["n_rows"] / block_rows))
+    in_blocks = edges.drop("func_class").repartitionByRange(n_blocks, "place", "edge")
+    in_blocks = materialize(in_blocks.withColumn("block", F.spark_partition_id()).drop("place"), "edge-blocks")
+    ends = in_blocks.selectExpr("explode(array(from_node, to_node)) as node", "block").distinct()
+    nodes = materialize(ends.groupBy("node").agg(F.collect_list("block").alias("listeners")), "nodes")
 
     at_highway = "from_node as node", "0L cost", "0L n_edges", "from_node highway_node_id", "0D distance_ft"
     highways = edges.where(F.col("func_class") == HIGHWAY_CLASS).select("from_node").distinct()
-    routes = highways.selectExpr(*at_highway, "string(null) as next", "-1 as block", "true as is_new")
-    while True:
-        news = routes.where("is_new").join(arrivals, "node").where("listener != block")
-        news, seen = materialize_observing(news, "route-news")
-        if not seen["n_rows"]:
-            break
-        listening = edges.join(news.selectExpr("listener as block").distinct(), "block", "left_semi")
-        offers = listening.groupBy("block").cogroup(news.groupBy("listener")).applyInArrow(_extend_routes, _ROUTES)
-        rest = [name for name in offers.columns if name not in ("node", *_RANK)]
-        both = routes.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
-        best = both.groupBy("node").agg(F.min(F.struct(*_RANK, "is_new", *rest)).alias("best"))
-        routes = materialize(best.select("node", "best.*"), "routes")
-
-    nodes = edges.selectExpr("explode(array(from_node, to_node)) as node").distinct()
+    highways = highways.selectExpr(*at_highway, "string(null) as next", "-1 as block")
+    highways = materialize(_for_listeners(highways, nodes), "highways")
+    with _held_in_place(in_blocks, n_blocks) as blocks:
+        known = highways.unionByName(_border_routes(blocks, n_blocks, nodes, highways))
+        offers = _offers(blocks, n_blocks, known, only_listed=False)
+        routes = materialize(_best_routes(known.drop("listener"), offers).drop("cost", "n_edges"), "routes")
+
     found = nodes.join(routes, "node", "left").withColumnRenamed("node", "node_id")
     return found.select("node_id", "distance_ft", "highway_node_id", *edge_parts("next", "next_"))
 
 
-def _extend_routes(edges: pa.Table, news: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm, backwards from the nodes with news, over the edges of one block."""
+@contextmanager
+def _held_in_place(edges: DataFrame, n_blocks: int) -> Iterator[DataFrame]:
+    """Keep each block in a partition of its own, so that grouping by block needs no further shuffle or sort."""
+    blocks = edges.repartitionById(n_blocks, "block").sortWithinPartitions("block").withColumn("cost", F.expr(_COST))
+    try:
+        blocks.persist(StorageLevel.DISK_ONLY).count()
+        yield blocks
+    finally:
+        blocks.unpersist()
+
+
+def _border_routes(blocks: DataFrame, n_blocks: int, nodes: DataFrame, highways: DataFrame) -> DataFrame:
+    """The best route of each node that lies in several blocks, with each of these as its ``listener``."""
+    borders, seen = materialize_observing(nodes.where("size(listeners) > 1"), "borders")
+    if not seen["n_rows"]:
+        return highways.limit(0)
+    asked_for = borders.select("node", F.explode("listeners").alias("listener"))
+    routes, news = highways.drop("listener").join(borders, "node", "left_semi"), highways
+    while True:
+        news, seen = materialize_observing(news, "route-news", listeners=F.collect_set("listener"))
+        if not seen["n_rows"]:
+            return _for_listeners(routes, borders)
+        listed = news.unionByName(asked_for.where(F.col("listener").isin(seen["listeners"])), allowMissingColumns=True)
+        offers = _offers(blocks.where(F.col("block").isin(seen["listeners"])), n_blocks, listed, only_listed=True)
+        routes = materialize(_best_routes(routes, offers), "border-routes")
+        news = _for_listeners(routes.where("is_new"), borders).where("listener != block")
+
+
+def _for_listeners(routes: DataFrame, nodes: DataFrame) -> DataFrame:
+    return routes.join(nodes, "node").withColumn("listener", F.explode("listeners")).drop("listeners", "is_new")
+
+
+def _offers(blocks: DataFrame, n_blocks: int, news: DataFrame, only_listed: bool) -> DataFrame:
+    together = blocks.groupBy("block").cogroup(news.repartitionById(n_blocks, "listener").groupBy("listener"))
+    return together.applyInArrow(lambda edges, own_news: _extend_routes(edges, own_news, only_listed), _ROUTES)
+
+
+def _best_routes(routes: DataFrame, offers: DataFrame) -> DataFrame:
+    """The best route of each node. It ``is_new`` if it is an offer that beats the known one."""
+    rest = [name for name in offers.columns if name not in ("node", *_RANK)]
+    both = routes.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
+    return both.groupBy("node").agg(F.min(F.struct(*_RANK, "is_new", *rest)).alias("best")).select("node", "best.*")
+
+
+def _extend_routes(edges: pa.Table, news: pa.Table, only_listed: bool) -> pa.Table:
+    """Dijkstra's algorithm, backwards from the nodes with news, over the edges of one block.
+
+    A row of ``news`` without a cost merely lists its node. With ``only_listed``, no other node's route is returned.
+    """
+    if news["cost"].null_count == len(news):
+        return pa.table({})
     names = pa.chunked_array([*edges["to_node"].chunks, *edges["from_node"].chunks, *news["node"].chunks])
     nodes = names.combine_chunks().dictionary_encode()
     to_node, from_node, origins = np.split(nodes.indices.to_numpy(), [len(edges), 2 * len(edges)])
@@ -73,7 +121,7 @@ def _extend_routes(edges: pa.Table, news: pa.Table) -> pa.Table:
     arriving = list(zip(*(column[by_end].tolist() for column in columns), strict=True))
 
     known = (news[name].to_pylist() for name in (*_RANK, "distance_ft"))
-    queue = sorted((*route, -1) for route in zip(*known, origins.tolist(), strict=True))
+    queue = sorted((*route, -1) for route in zip(*known, origins.tolist(), strict=True) if route[0] is not None)
     settled = {}
     while queue:
         cost, n_edges, highway, distance, node, _ = route = heapq.heappop(queue)
@@ -84,6 +132,8 @@ def _extend_routes(edges: pa.Table, news: pa.Table) -> pa.Table:
 
     *figures, node, edge = map(pa.array, zip(*settled.values(), strict=True))
     is_found = edge.to_numpy() >= 0
+    if only_listed:
+        is_found &= np.isin(node.to_numpy(), origins)
     found = pa.table([nodes.dictionary.take(node), *figures], ["node", *_RANK, "distance_ft"]).filter(is_found)
     first_edges = edges.take(edge.filter(is_found))
     return found.append_column("next", first_edges["edge"]).append_column("block", first_edges["block"])

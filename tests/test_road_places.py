@@ -1,6 +1,7 @@
 """Routes, crossings, snapping and link history, each against a plain version."""
 
 import random
+import re
 import struct
 from fractions import Fraction
 from itertools import combinations, product
@@ -14,6 +15,7 @@ from farelane.roads.history import merge_into_history, start_history
 from farelane.roads.links import standard_links
 from farelane.roads.routes import routes_to_highways
 from farelane.roads.snapping import snap_to_roads
+from farelane.sources.scratch import materialize
 from farelane.sources.stored_table import StoredTable
 from farelane.sources.tables import SCHEMAS, read_table
 from tests import brute_force
@@ -78,6 +80,24 @@ def test_routes_cross_blocks_and_do_not_circle_on_links_of_no_length(spark, tmp_
     assert ("70", None, None, None, None) in routes
 
 
+def test_a_round_of_routing_neither_moves_the_edges_nor_rewrites_all_routes(spark, tmp_path, monkeypatch, capsys):
+    links = [link(n, n, n + 1, code="B", geometry_wkb=line_wkb([(n / 99, 0), ((n + 1) / 99, 0)])) for n in range(300)]
+    folder, written = write_tables(tmp_path, {"road_links": [{**links[0], "func_class": "1"}, *links[1:]]}), []
+
+    def watched(rows, label: str):
+        rows.explain()
+        stored, plan = materialize(rows, label), capsys.readouterr().out
+        if way_of_edges := re.search(r"FlatMapCoGroupsInArrow.*?Scan", plan, re.DOTALL):
+            assert "Exchange" not in way_of_edges[0]
+            written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("farelane.roads.routes.materialize", watched)
+    routes = routes_to_highways(links_in(spark, folder), block_rows=150).collect()
+    assert_shortest(routes, sql_rows("directed_edges", folder))
+    assert len(written) > 3 and sum(written) < 1.2 * len(routes)
+
+
 @pytest.mark.parametrize("segments_per_part", [5000, 20])
 def test_crossings_are_those_of_comparing_all_segments(spark, odd_dir, segments_per_part):
     links, expected = roads_with_edges(spark, odd_dir), []
