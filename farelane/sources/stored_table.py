@@ -29,6 +29,8 @@ MAX_PENDING_CHANGES = 16
 
 _VERSION_NAME = re.compile(r"\d{8}-((folded-)?(full|change)|append-\w+)")
 _WRITES_AT_ONCE = 4
+# Replaced keys are broadcast up to this size, counting for each key what it takes in a hash table beyond its text.
+_BROADCAST_BYTES, _BYTES_PER_KEY = 64 << 20, 64
 
 
 class StoredTable:
@@ -129,10 +131,18 @@ class StoredTable:
         return f"""
             WITH layers AS ({" UNION ALL ".join(layers)}),
             replaced AS (SELECT _replaces, min(_age) AS _age FROM layers WHERE _replaces IS NOT NULL GROUP BY _replaces)
-            SELECT {columns} FROM layers LEFT ANTI JOIN replaced
+            SELECT {self._join_hint(changes)} {columns} FROM layers LEFT ANTI JOIN replaced
                 ON {" AND ".join(same_key)} AND layers._age > replaced._age WHERE _age > 0 AND _is_marker IS NOT true
             UNION ALL SELECT {columns} FROM layers WHERE _age = 0 AND _is_marker IS NOT true"""
 
+    def _join_hint(self, changes: list[str]) -> str:
+        """Spark sizes the replaced keys by the changed rows, and so would shuffle the whole table at every read."""
+        if self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+            return ""
+        size = f"zeroifnull(sum(octet_length(string(_replaces)) + {_BYTES_PER_KEY}))"
+        n_bytes = self.spark.sql(f"SELECT {size} FROM {self._files(changes)}").first()[0]
+        return "/*+ BROADCAST(replaced) */" if n_bytes <= _BROADCAST_BYTES else ""
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         if self.name:
             check_replaceable(self.spark, self.name)

@@ -99,6 +99,21 @@ def test_a_hot_key_is_split_when_stored_changes_are_applied(spark, hot_rows, tmp
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_large_change_of_few_keys_is_applied_without_shuffling_the_table(
+    spark, hot_rows, tmp_path, plan_of, monkeypatch
+):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    table = StoredTable(spark, str(tmp_path), "changed_in_few_keys")
+    table.overwrite(hot_rows)
+    table.replace(spark.range(2).toDF("key"), hot_rows.where("key = 0").selectExpr("key", "'new' || text as text"))
+    for current in (table.read(), spark.table(table.name)):
+        assert count_operators(plan_of(lambda *_, rows=current: rows), "SortMergeJoin") == 0
+        assert current.selectExpr("count(*)", "count_if(text like 'new%')").first() == (29_999, 10_000)
+
+    monkeypatch.setattr("farelane.sources.stored_table._BROADCAST_BYTES", 100)
+    assert count_operators(plan_of(lambda *_: table.read()), "BroadcastExchange") == 0
+
+
 def test_the_data_check_needs_no_join(plan_of):
     assert "Join" not in plan_of(ridership.ridership_data_check)
 
