@@ -73,8 +73,16 @@ def _cut_between_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator
     for batch in filter(len, batches):
         last_group = batch[key].index(batch[key][-1]).as_py()
         if last_group and sum(map(len, held)) >= _ROWS_OF_SMALL_GROUPS:
-            yield pa.concat_batches([*held, batch.slice(0, last_group)])
-            batch, held = batch.slice(last_group), []
+            held.append(batch.slice(0, last_group))
+            yield _drained(held)
+            batch = batch.slice(last_group)
         held.append(batch)
     if held:
-        yield pa.concat_batches(held)
+        yield _drained(held)
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. They are let go of, so that the rows aren't held twice while they are worked on."""
+    block = pa.concat_batches(held)
+    held.clear()
+    return block

@@ -21,6 +21,9 @@ from farelane.functions.lines import orient
 from farelane.operators.block_paths import BlockPaths, Paths
 from farelane.operators.blocks import map_whole_groups
 
+# Turning a line takes many times its size, so the edges' own columns are fetched for only so many rows at a time.
+_ROWS_AT_ONCE = 10_000
+
 
 class Kind(IntEnum):
     """Where a walk starts. It runs until there is no successor, or it would repeat an edge."""
@@ -59,17 +62,14 @@ def walk_zones(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _walk_block(block: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
     # From here on an edge is its row number. A successor that isn't in the block counts as an inlet of another zone.
-    edges, nowhere = block.sort_by("edge"), len(block)
+    in_block, nowhere = pc.sort_indices(block["edge"]).to_numpy(), len(block)
+    edges = block.select(["edge", "next", "is_inlet", "name_norm", "from_node"]).take(in_block)
     is_inlet = np.append(edges["is_inlet"], True)
     successor = pc.index_in(edges["next"], value_set=edges["edge"]).fill_null(nowhere).to_numpy()
     exits = pc.if_else(is_inlet[successor], edges["next"], None)
     graph = BlockPaths(np.where(is_inlet[successor], nowhere, successor))
 
-    is_reverse = pc.ends_with(edges["edge"], "T")
-    reverses, carried = np.asarray(is_reverse), {name: edges[name] for name in columns}
-    if "geometry_wkb" in carried:
-        carried["geometry_wkb"] = orient(carried["geometry_wkb"], is_reverse)
-
+    reverses, carried = np.asarray(pc.ends_with(edges["edge"], "T")), block.select(columns)
     heads, kind_at = _heads(graph, edges["name_norm"], is_inlet[:-1])
     last_id = None
     for paths in graph.follow(heads):
@@ -82,14 +82,19 @@ def _walk_block(block: pa.RecordBatch, columns: list[str]) -> Iterator[pa.Record
 
         path = np.arange(len(ids)).repeat(np.diff(paths.bounds))
         is_mixed = np.logical_or.reduceat(reverses[paths.members] != reverses[paths.heads][path], paths.bounds[:-1])
-        walks = {
-            "chain_id": ids.take(path),
-            "seq": (paths.depth + 1).astype(np.int32),
-            "kind": kinds[path],
-            "exit": exits.take(paths.members),
-            "is_mixed": is_mixed[path],
-        }
-        yield pa.record_batch(walks | {name: values.take(paths.members) for name, values in carried.items()})
+        for first in range(0, len(path), _ROWS_AT_ONCE):
+            part = slice(first, first + _ROWS_AT_ONCE)
+            walks = {
+                "chain_id": ids.take(path[part]),
+                "seq": (paths.depth[part] + 1).astype(np.int32),
+                "kind": kinds[path[part]],
+                "exit": exits.take(paths.members[part]),
+                "is_mixed": is_mixed[path[part]],
+            }
+            own = dict(zip(columns, carried.take(in_block[paths.members[part]]).columns, strict=True))
+            if "geometry_wkb" in own:
+                own["geometry_wkb"] = orient(own["geometry_wkb"], pa.array(reverses[paths.members[part]]))
+            yield pa.record_batch(walks | own)
 
 
 def _heads(graph: BlockPaths, names: pa.Array, is_inlet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

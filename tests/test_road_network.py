@@ -1,14 +1,16 @@
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from farelane.plans import roads
-from farelane.roads import chain_reports, connectivity
+from farelane.roads import chain_reports, connectivity, walks
 from farelane.roads.dimension import refresh_dimension, release_of_table
 from farelane.roads.edges import edge_table
 from farelane.roads.links import standard_links
@@ -118,6 +120,25 @@ def test_both_ways_of_a_loop_stay_if_only_one_goes_on_in_another_zone(spark):
     assert set(chains) == {"1F 2F", "1T"}
 
 
+def test_walking_a_long_street_does_not_copy_all_its_lines_at_once():
+    n_edges, points = 150_000, [node_position(node) for node in range(12)]
+    keys = [f"{n}\0T" for n in range(n_edges)]
+    alike = {"is_inlet": False, "name_norm": "ELMST", "from_node": "0", "geometry_wkb": line_wkb(points)}
+    columns = {name: pa.repeat(value, n_edges) for name, value in alike.items()}
+    block = pa.record_batch(columns | {"edge": keys, "next": [*keys[1:], None]})
+    in_arrow, before, n_walked = 0, pa.total_allocated_bytes(), 0
+    tracemalloc.start()
+    try:
+        for rows in walks._walk_block(block, ["geometry_wkb"]):
+            assert rows["seq"][0].as_py() == n_walked + 1
+            assert rows["geometry_wkb"].unique().to_pylist() == [line_wkb(points[::-1])]
+            in_arrow, n_walked = max(in_arrow, pa.total_allocated_bytes() - before), n_walked + len(rows)
+        in_numpy = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_walked == n_edges and in_arrow + in_numpy < 2 * block.nbytes
+
+
 def test_hubs_choose_the_same_successors_as_pairing_would(spark):
     dice, links, centre = random.Random(3), [], (-74.0, 0.0)
     for link_id in range(900):
