@@ -42,18 +42,23 @@ def map_blocks(
     return rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).mapInArrow(settle_all, schema)
 
 
+def in_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each ``key`` together. Spark skips the shuffle and the sort if they are so already."""
+    return rows.repartition(key).sortWithinPartitions(key)
+
+
 def map_whole_groups(rows: DataFrame, key: str, settle: Settle, schema: StructType | str) -> DataFrame:
     """Pass blocks of whole groups through ``settle``: like ``applyInArrow``, but with many small groups to a call.
 
-    The ``key`` mustn't be null, and the caller answers for the size of a group. Spark skips the shuffle and the sort
-    if the rows are in that order already.
+    The rows of a group must follow each other, as `in_groups` leaves them. The ``key`` mustn't be null, and the caller
+    answers for the size of a group.
     """
 
     def settle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _cut_between_groups(batches, key):
             yield from settle(block)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(settle_all, schema)
+    return rows.mapInArrow(settle_all, schema)
 
 
 def _cut_by_size(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:

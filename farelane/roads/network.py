@@ -7,13 +7,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelane.roads.edges import both_ways, directed_edges, edge_parts
+from farelane.roads.edges import both_ways, directed_edges, edge_key, edge_parts, travellable_links
 from farelane.roads.links import with_geometry_problem, with_measures
 from farelane.roads.rules import DEFAULT_LENGTH_CRS, DEFAULT_RULES, DEFAULT_SIZES, ChainRules, WorkSizes
 from farelane.roads.stitching import STITCHING_COLUMNS, stitch
 from farelane.roads.successors import best_option, compare_rules, successor_candidates, with_options
-from farelane.roads.walks import Kind, is_of_kind, walk_zones
-from farelane.roads.zones import Crowding, find_crowding, zoned_by_junction, zoned_by_nodes, zoned_by_street
+from farelane.roads.walks import Kind, choose_and_walk, is_of_kind, walk_zones
+from farelane.roads.zones import (
+    Crowding,
+    find_crowding,
+    zoned_by_ends,
+    zoned_by_junction,
+    zoned_by_nodes,
+    zoned_by_street,
+)
 from farelane.sources.scratch import observed
 
 # The columns of a standard link on which the network depends.
@@ -130,14 +137,22 @@ class RoadNetwork:
         return small.union(crowded.select(*small.columns))
 
     def _walks_of_small_streets(self, links: DataFrame, columns: Sequence[str]) -> DataFrame:
-        zoned = zoned_by_street(self._measured(links))
-        return self._walk(both_ways(zoned, self._rules), columns, has_hubs=False)
+        return self._walk(zoned_by_street(self._measured(links)), columns)
 
     def _walks_of_crowded_streets(self, links: DataFrame, columns: Sequence[str]) -> DataFrame:
         hubs, columns = self._crowding.hubs, list(dict.fromkeys([*columns, *STITCHING_COLUMNS]))
-        zoned = zoned_by_nodes(self._ways(links), hubs, self._sizes.zone_digits)
-        return stitch(self._walk(zoned, columns, has_hubs=hubs is not None))
-
-    def _walk(self, ways: DataFrame, columns: Sequence[str], has_hubs: bool) -> DataFrame:
-        edges = with_options(ways, has_hubs, [self._rules.turn_limit], keep=["is_inlet", *columns])
-        return walk_zones(edges.withColumn("next", best_option(self._rules)), columns)
+        if hubs is None:
+            travellable = travellable_links(self._measured(links), self._rules)
+            return stitch(self._walk(zoned_by_ends(travellable, self._sizes.zone_digits), columns))
+        ways = zoned_by_nodes(self._ways(links), hubs, self._sizes.zone_digits)
+        edges = with_options(ways, True, [self._rules.turn_limit], keep=["is_inlet", *columns])
+        return stitch(walk_zones(edges.withColumn("next", best_option(self._rules)), columns))
+
+    def _walk(self, zoned_links: DataFrame, columns: Sequence[str]) -> DataFrame:
+        marks = {
+            "edge": edge_key(),
+            "is_inlet": F.expr("not if(dir_code = 'F', has_ref, has_nref)"),
+            "is_outlet": F.expr("not if(dir_code = 'F', has_nref, has_ref)"),
+        }
+        edges = both_ways(zoned_links, self._rules).where("is_allowed").withColumns(marks)
+        return choose_and_walk(edges, columns, self._rules)

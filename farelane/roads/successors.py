@@ -7,6 +7,9 @@ greatest length, then the smallest key.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +17,12 @@ from farelane.functions.compass import bearing, turn_angle
 from farelane.operators.keyed import in_parts
 from farelane.roads.edges import edge_key, edge_parts
 from farelane.roads.hubs import shortlist, turn_rank
-from farelane.roads.rules import LENGTH_DIGITS, ChainRules
+from farelane.roads.rules import LENGTH_DIGITS, TURN_DIGITS, ChainRules
 from farelane.sources.scratch import materialize
 
+# The columns of an edge that `best_rows` reads.
+CHOICE_COLUMNS = ("name_norm", "from_node", "to_node", "func_class", "bearing_deg", "length_ft")
+
 _HUB_LINKS_PER_PART = 128
 _NEEDED_FOR_CHOICE = ("zone", "edge", "name_norm", "from_node", "to_node", "func_class", "bearing_deg")
 
@@ -75,6 +81,38 @@ def best_option(rules: ChainRules) -> Column:
     return F.array_min(F.transform("options", rank))["edge"]
 
 
+def best_rows(edges: pa.RecordBatch, rules: ChainRules) -> pa.Array:
+    """`best_option` for code that holds whole junctions already: the row of each edge's best successor, or null.
+
+    The ``edges`` are distinct, and in the order of their keys.
+    """
+
+    def numbered(*names: str) -> np.ndarray:
+        numbers = pa.concat_arrays([edges[name] for name in names]).dictionary_encode().indices
+        return numbers.fill_null(-1).to_numpy().astype(np.int64).reshape(len(names), -1)
+
+    (start, end), (street,), (class_,) = numbered("from_node", "to_node"), numbered("name_norm"), numbered("func_class")
+    heading, is_named = edges["bearing_deg"].to_numpy(), np.asarray(pc.not_equal(edges["name_norm"], ""))
+    leaves, reaches = start * len(edges) + street, end * len(edges) + street
+    # A junction's options stand in the order that settles ties. Each pass tries the next one for every edge.
+    options = np.lexsort((-np.rint(edges["length_ft"].to_numpy() * 10**LENGTH_DIGITS), leaves))
+    at, beyond = (np.searchsorted(leaves[options], reaches, side) for side in ("left", "right"))
+    best, best_rank, rows = np.full(len(edges), -1), np.full(len(edges), np.inf), np.flatnonzero(at < beyond)
+    while rows.size:
+        option = options[at[rows]]
+        apart = np.abs(heading[rows] - heading[option])
+        turn = np.minimum(apart, 360 - apart)
+        rank = np.rint(turn * 10**TURN_DIGITS)
+        if rules.prefer_same_class:
+            rank += 360 * 10**TURN_DIGITS * ((class_[rows] != class_[option]) | (class_[rows] < 0))
+        continues = (end[option] != start[rows]) & (is_named[rows] | (turn <= rules.turn_limit))
+        wins = continues & (rank < best_rank[rows])
+        best[rows[wins]], best_rank[rows[wins]] = option[wins], rank[wins]
+        at[rows] += 1
+        rows = rows[at[rows] < beyond[rows]]
+    return pa.array(best, mask=best < 0)
+
+
 def compare_rules(edges: DataFrame, rules: ChainRules, alternatives: Sequence[ChainRules]) -> DataFrame:
     """For each alternative to ``rules``: the edges that have a successor, that none picks, and that pick another.
 

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from farelane.functions.lines import orient
 from farelane.operators.block_paths import BlockPaths, Paths
-from farelane.operators.blocks import map_whole_groups
+from farelane.operators.blocks import in_groups, map_whole_groups
+from farelane.roads.rules import ChainRules
+from farelane.roads.successors import CHOICE_COLUMNS, best_rows
 
 # Turning a line takes many times its size, so the edges' own columns are fetched for only so many rows at a time.
 _ROWS_AT_ONCE = 10_000
+_WALKING_COLUMNS = ("edge", "is_inlet", "name_norm", "from_node")
 
 
 class Kind(IntEnum):
@@ -54,19 +57,54 @@ def walk_zones(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
     of a chain id, a leg has the key of its first edge. ``exit`` is the successor of an edge that leaves the zone.
     A walk ``is_mixed`` if it holds both direction codes. ``geometry_wkb`` comes out turned the way of travel.
     """
+    needed = edges.select(*dict.fromkeys(["zone", "next", *_WALKING_COLUMNS, *columns]))
+    walk = partial(_walk_block, columns=list(columns))
+    return map_whole_groups(in_groups(needed, "zone"), "zone", walk, _schema(edges, columns))
+
+
+def choose_and_walk(edges: DataFrame, columns: Sequence[str], rules: ChainRules) -> DataFrame:
+    """`walk_zones` for zones without a hub, whose successors are chosen on the way.
+
+    ``edges`` come grouped by ``zone``, and may be repeated. One that crosses a border is also in the zone that it
+    leaves, where it ``is_outlet`` and serves as a candidate only.
+    """
+    needed = edges.select(*dict.fromkeys(["zone", "is_outlet", *_WALKING_COLUMNS, *CHOICE_COLUMNS, *columns]))
+    walk = partial(_choose_and_walk_block, columns=list(columns), rules=rules)
+    return map_whole_groups(needed, "zone", walk, _schema(edges, columns))
+
+
+def _schema(edges: DataFrame, columns: Sequence[str]) -> str:
     own_schema = edges.select(*columns).schema.toNullable().toDDL()
-    schema = f"chain_id string, seq int, kind int, exit string, is_mixed boolean, {own_schema}"
-    needed = edges.select(*dict.fromkeys(["zone", "edge", "next", "is_inlet", "name_norm", "from_node", *columns]))
-    return map_whole_groups(needed, "zone", partial(_walk_block, columns=list(columns)), schema)
+    return f"chain_id string, seq int, kind int, exit string, is_mixed boolean, {own_schema}"
 
 
 def _walk_block(block: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    in_block = pc.sort_indices(block["edge"]).to_numpy()
+    return _walk_rows(block, in_block, block["next"].take(in_block), columns)
+
+
+def _choose_and_walk_block(block: pa.RecordBatch, columns: list[str], rules: ChainRules) -> Iterator[pa.RecordBatch]:
+    identity = ["edge", "name_norm", "to_node"]
+    in_block = pc.sort_indices(block, [(name, "ascending") for name in (*identity, "is_outlet")]).to_numpy()
+    changes = [np.asarray(pc.not_equal(keys[1:], keys[:-1])) for keys in block.select(identity).take(in_block).columns]
+    in_block = in_block[np.append(True, np.any(changes, axis=0))]
+
+    edges = block.select(["edge", "is_outlet", *CHOICE_COLUMNS]).take(in_block)
+    ends_here = ~np.asarray(edges["is_outlet"])
+    if ends_here.any():
+        chosen = edges["edge"].take(best_rows(edges, rules).filter(ends_here))
+        yield from _walk_rows(block, in_block[ends_here], chosen, columns)
+
+
+def _walk_rows(
+    block: pa.RecordBatch, in_block: np.ndarray, chosen: pa.Array, columns: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Walk the rows ``in_block``, which are in the order of their edges, along their ``chosen`` successors."""
     # From here on an edge is its row number. A successor that isn't in the block counts as an inlet of another zone.
-    in_block, nowhere = pc.sort_indices(block["edge"]).to_numpy(), len(block)
-    edges = block.select(["edge", "next", "is_inlet", "name_norm", "from_node"]).take(in_block)
+    edges, nowhere = block.select(_WALKING_COLUMNS).take(in_block), len(in_block)
     is_inlet = np.append(edges["is_inlet"], True)
-    successor = pc.index_in(edges["next"], value_set=edges["edge"]).fill_null(nowhere).to_numpy()
-    exits = pc.if_else(is_inlet[successor], edges["next"], None)
+    successor = pc.index_in(chosen, value_set=edges["edge"]).fill_null(nowhere).to_numpy()
+    exits = pc.if_else(is_inlet[successor], chosen, None)
     graph = BlockPaths(np.where(is_inlet[successor], nowhere, successor))
 
     reverses, carried = np.asarray(pc.ends_with(edges["edge"], "T")), block.select(columns)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.blocks import in_groups
 from farelane.roads.rules import WorkSizes
 from farelane.sources.scratch import materialize, materialize_observing
 
@@ -50,12 +51,23 @@ def find_crowding(links: DataFrame, sizes: WorkSizes) -> Crowding:
 
 
 def zoned_by_street(links: DataFrame) -> DataFrame:
-    """Make each street a zone, adding the columns of `zoned_by_nodes`. None of the streets may be crowded.
+    """Make each street a zone, giving what `zoned_by_ends` gives. None of the streets may be crowded.
 
     Both ways of a link share their zone here, so the links are shuffled before they are doubled.
     """
-    zoned = links.withColumn("zone", F.xxhash64("name_norm")).repartition("zone")
-    return zoned.selectExpr("*", "false as is_inlet", "false as ends_at_hub")
+    zoned = in_groups(links.withColumn("zone", F.xxhash64("name_norm")), "zone")
+    return zoned.selectExpr("*", "true as has_ref", "true as has_nref")
+
+
+def zoned_by_ends(links: DataFrame, zone_digits: int) -> DataFrame:
+    """The links of streets without a hub, grouped by the ``zone`` of either end, as `zoned_by_nodes` draws them.
+
+    Only a link that crosses a border comes twice. ``has_ref`` and ``has_nref`` say which of its nodes the zone has.
+    """
+    ends = links.withColumns({f"{end}_zone": F.expr(_zone_of(f"{end}_in_id", zone_digits)) for end in ("ref", "nref")})
+    zoned = ends.withColumn("zone", F.explode(F.array_distinct(F.array("ref_zone", "nref_zone"))))
+    marked = zoned.selectExpr("*", "zone = ref_zone as has_ref", "zone = nref_zone as has_nref")
+    return in_groups(marked.drop("ref_zone", "nref_zone"), "zone")
 
 
 def zoned_by_nodes(ways: DataFrame, hubs: DataFrame | None, zone_digits: int) -> DataFrame:
@@ -64,16 +76,11 @@ def zoned_by_nodes(ways: DataFrame, hubs: DataFrame | None, zone_digits: int) ->
     A hub belongs to no zone: every link that ends there is a zone by itself. Zones are named by a hash, which is quick
     to sort. Two that share one just act as one zone.
     """
-
-    def zone_of(node: str) -> str:
-        # Only digits are taken off, so that a zone has a bounded number of nodes whatever else their ids consist of.
-        return rf"xxhash64(name_norm, regexp_replace({node}, r'[0-9]{{0,{zone_digits}}}\z', ''))"
-
     return (
         ways.transform(_with_hub_flag, hubs, "from_node", "starts_at_hub")
         .transform(_with_hub_flag, hubs, "to_node", "ends_at_hub")
-        .withColumn("zone", F.expr(f"if(ends_at_hub, xxhash64(link_id), {zone_of('to_node')})"))
-        .withColumn("is_inlet", F.expr(f"starts_at_hub or zone != {zone_of('from_node')}"))
+        .withColumn("zone", F.expr(f"if(ends_at_hub, xxhash64(link_id), {_zone_of('to_node', zone_digits)})"))
+        .withColumn("is_inlet", F.expr(f"starts_at_hub or zone != {_zone_of('from_node', zone_digits)}"))
     )
 
 
@@ -82,6 +89,11 @@ def zoned_by_junction(ways: DataFrame, hubs: DataFrame | None) -> DataFrame:
     return _with_hub_flag(ways, hubs, "to_node", "ends_at_hub").withColumn("zone", F.xxhash64("name_norm", "to_node"))
 
 
+def _zone_of(node: str, zone_digits: int) -> str:
+    # Only digits are taken off, so that a zone has a bounded number of nodes whatever else their ids consist of.
+    return rf"xxhash64(name_norm, regexp_replace({node}, r'[0-9]{{0,{zone_digits}}}\z', ''))"
+
+
 def _with_hub_flag(ways: DataFrame, hubs: DataFrame | None, node: str, flag: str) -> DataFrame:
     if hubs is None:
         return ways.withColumn(flag, F.lit(False))

@@ -69,6 +69,11 @@ def test_chains_decode_and_sort_once_and_read_only_their_columns(plan_of):
     assert columns_read(plan) == needed
 
 
+def test_chains_sort_links_before_doubling_them_and_list_no_options(plan_of):
+    steps = re.findall(r"^\(\d+\) (Sort|Generate|Window)\b", plan_of(roads.road_chains), re.MULTILINE)
+    assert steps[steps.index("Sort") :] == ["Sort", "Generate"]
+
+
 def test_repeated_links_are_dropped_without_sorting(plan_of):
     assert count_operators(plan_of(roads.edge_attributes), "Sort") == 0
 

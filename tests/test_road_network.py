@@ -108,6 +108,16 @@ def test_chains_stitched_from_small_zones(spark, request, source, sizes):
     assert_matches_sql(mileposts, "chain_mileposts", folder, slack=1e-6)
 
 
+@pytest.mark.parametrize("rules", [ChainRules(turn_limit=100), ChainRules(turn_limit=10, prefer_same_class=False)])
+def test_chains_follow_the_listed_successors_under_other_rules(spark, odd_dir, rules):
+    network = network_of(spark, odd_dir, rules=rules)
+    successor = {(row.link_id, row.dir_code): row[-2:] for row in network.successors().collect()}
+    for _, rows in groupby(sorted(network.chains("link_id", "dir_code").collect()), lambda row: row.chain_id):
+        chain = [row[2:] for row in rows]
+        assert [successor[edge] for edge in chain[:-1]] == chain[1:]
+        assert successor[chain[-1]] in [(None, None), *chain]
+
+
 def test_seeds_and_cycles_stitched_from_small_zones(spark, odd_dir):
     network = network_of(spark, odd_dir, sizes=WorkSizes(street_links=0, zone_digits=0))
     assert_matches_sql(network.seeds(), "chain_seeds", odd_dir)
