@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20, min
     copied = firsts.where("copies > 1").select(*_LINE_HASH, F.struct(*_PLACE).alias("first"))
     copies = lines.join(copied, list(_LINE_HASH)).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
     suspects = _with_lines(_sharing_a_segment(firsts), texts)
-    by_chars = _near_in_characters(suspects.where(F.length("line") >= min_chars), max_edits)
+    by_chars = _near_in_characters(_sharing_characters(suspects, of_chars), max_edits)
     by_words = _near_in_words(suspects.where(_n_words(_words("line")) >= min_words), max_edits)
     return materialize(copies.unionByName(by_chars).unionByName(by_words).distinct(), "repeated-lines")
 
@@ -193,7 +193,7 @@ def _n_words(words: Column) -> Column:
 def _slice_of_words(words: str, n_words: str, start: Column, length: Column) -> Column:
     head = F.call_function("substring_index", F.col(words), F.lit(" "), start - 1 + length)
     up_to_end = F.when(start + length > F.col(n_words), F.col(words)).otherwise(head)
-    return F.call_function("substring_index", up_to_end, F.lit(" "), -length)
+    return F.when(start == 1, up_to_end).otherwise(F.call_function("substring_index", up_to_end, F.lit(" "), -length))
 
 
 def _doc_key() -> Column:
@@ -228,6 +228,12 @@ def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
     return _sharing(keys, "segment").select(*_PLACE).distinct()
 
 
+def _sharing_characters(suspects: DataFrame, of_chars: Column) -> DataFrame:
+    """The lines that share a segment of characters. Most suspects share only words, and need no such variants."""
+    keys = suspects.withColumn("n_chars", F.length("line")).select("line_id", F.explode(of_chars).alias("segment"))
+    return materialize(suspects.join(_sharing(keys, "segment"), "line_id", "left_semi"), "character-suspects")
+
+
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
     shared = materialize(rows.groupBy(key).count().where("count > 1").select(key), f"shared-{key}s")
     return rows.join(shared, key, "left_semi")

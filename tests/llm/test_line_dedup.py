@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farelane.llm import line_dedup
 from farelane.llm.line_dedup import (
     deletion_variants,
     gapped_variants,
@@ -112,6 +113,20 @@ def test_a_character_that_splits_or_joins_words_is_one_edit_at_any_place(spark):
     assert_same_rows(repeated_lines(documents(spark, rows)).drop("text_hash"), [(doc_id, 1) for doc_id, _ in rows])
 
 
+def test_lines_that_share_only_words_get_no_variants_of_characters(spark, monkeypatch):
+    varied = {}
+
+    def variants(lines, variants_of, max_edits, real=line_dedup._variants):
+        varied[variants_of] = sorted(row.doc_id for row in lines.collect())
+        return real(lines, variants_of, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_variants", variants)
+    lines = [f"one two three four five six seven eight {'o' * length}" for length in (3, 6, 9, 12)]
+    docs = documents(spark, [*enumerate([*lines, lines[0].replace("seven eight", "seveneight")])])
+    assert sorted(row.doc_id for row in repeated_lines(docs).collect()) == [1, 2, 3, 4]
+    assert varied == {gapped_variants: [0, 1, 2, 3, 4], deletion_variants: [0, 4]}
+
+
 def test_only_the_earliest_line_of_a_template_stays(spark):
     rows = [(n or None, f"this page was last seen by {n}-{n}-{n} some days ago") for n in range(3000)]
     assert_same_rows(repeated_lines(documents(spark, rows)).drop("text_hash"), [(n, 0) for n in range(1, 3000)])
