@@ -9,15 +9,15 @@ times n, plus an id, is the *cell* of that subword after it; plus a class, it is
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import offsets_of
 from farelane.llm.attention import LEAST_PAIR_COUNT, Vocabulary
 from farelane.llm.frames import share
 from farelane.sources.scratch import materialize
@@ -26,37 +26,47 @@ from farelane.sources.scratch import materialize
 OPEN_PLACES = "array<struct<single: long, pair: long, id: int, share: double>>"
 # So many sightings' worth of the expected shares are mixed in for each distinct subword seen in a context.
 _DOUBT = 2
+_GROUPS = "group long, ids array<int>, counts array<long>, n_seen long, doubt int, sightings long"
+_CELLS_AT_ONCE = 1 << 20
+_SLOT_BITS = 21
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+# Some cells, and the count of each.
+_Tally = tuple[np.ndarray, np.ndarray]
 
 
 def count_contexts(subwords: DataFrame, texts_of: Callable, vocabulary: Vocabulary) -> DataFrame:
-    """A row for each ``group``, with its ``ids`` and their ``counts``. ``texts_of`` makes ids and offsets of batches."""
+    """A row for each ``group``, with its ``ids`` and their ``counts``. ``texts_of`` makes ids and offsets of batches.
+
+    Tasks add up a bounded number of cells at a time, and pass them on as a row for each context. These rows are
+    merged as they stream past in order, so no step holds a table of cells.
+    """
     shared, n = share(subwords.sparkSession, vocabulary), vocabulary.end_id + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[_Tally] = []
         for ids, offsets in texts_of(batches):
-            triples = _triples(ids, offsets, n)
-            for cells in (triples % n**2, triples[shared.value.continues_word[triples // n % n]]):
-                cells, counts = np.unique(cells, return_counts=True)
-                classes = shared.value.classes[cells % n].astype(np.int32)
-                yield pa.record_batch({"cell": cells, "class": classes, "count": counts})
-
-    counted = subwords.mapInArrow(count, "cell long, class int, count long")
-    groups = (
-        counted.groupBy("cell", "class")
-        .agg(F.sum("count").alias("count"))
-        .selectExpr(f"cell div {n} as context", "class", f"int(cell % {n}) as id", "count")
-        .groupBy("context", "class")
-        .agg(F.sum("count").alias("n_seen"), F.collect_list(F.struct("id", "count")).alias("cells"))
-        .selectExpr(
-            f"context * {n} + class as group",
-            "cells.id as ids",
-            "cells.count as counts",
-            "n_seen",
-            f"{_DOUBT} * (size(cells) + 1) as doubt",
-            "sum(n_seen) over (partition by context) as sightings",
-        )
-    )
-    return materialize(groups.where(f"group < {n**2} or sightings >= {LEAST_PAIR_COUNT}"), "context-counts")
+            held.append(np.unique(_cells(ids, offsets, shared.value), return_counts=True))
+            if sum(len(cells) for cells, _ in held) >= _CELLS_AT_ONCE:
+                yield _by_context(held, n)
+                held = []
+        if held:
+            yield _by_context(held, n)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_context = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in filter(len, batches):
+            contexts = batch["context"].to_numpy().repeat(batch["ids"].value_lengths().to_numpy())
+            ids, counts = (batch[name].flatten().to_numpy() for name in ("ids", "counts"))
+            cells, counts = _added_up([last_context, (contexts * n + ids, counts)])
+            cut = np.searchsorted(cells, contexts[-1] * n)
+            yield _by_group(cells[:cut], counts[:cut], shared.value)
+            last_context = cells[cut:], counts[cut:]
+        yield _by_group(*last_context, shared.value)
+
+    counted = subwords.mapInArrow(count, "context long, ids array<int>, counts array<long>")
+    in_order = counted.repartition("context").sortWithinPartitions("context")
+    return materialize(in_order.mapInArrow(merge, _GROUPS), "context-counts")
 
 
 @dataclass(frozen=True)
@@ -73,11 +83,29 @@ class FrequentContexts:
 
     def look_up(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """What the contexts add to each text's natural log-probability, but for the shares at its `OPEN_PLACES`."""
+        cells, (recent_cells, recent_logs) = _cells(ids, offsets, self.vocabulary), self._recent
+        slots = _slots(cells)
+        logs, missed = recent_logs.take(slots), np.flatnonzero(recent_cells.take(slots) != cells)
+        new_cells, cell_at = np.unique(cells[missed], return_inverse=True)
+        new_logs, is_open, places = self._search(new_cells)
+        logs[missed], slots = new_logs[cell_at], _slots(new_cells[~is_open])
+        recent_cells[slots], recent_logs[slots] = new_cells[~is_open], new_logs[~is_open]
+
+        bounds, left = offsets + np.arange(len(offsets)), np.flatnonzero(is_open[cell_at])
+        open_places = pa.ListArray.from_arrays(np.searchsorted(missed[left], bounds), places.take(cell_at[left]))
+        return np.add.reduceat(logs, bounds[:-1]), open_places
+
+    @cached_property
+    def _recent(self) -> tuple[np.ndarray, np.ndarray]:
+        """The last cell that fell into each slot, and what it adds. Most places repeat one, and so need no search."""
+        return np.full(1 << _SLOT_BITS, -1), np.zeros(1 << _SLOT_BITS)
+
+    def _search(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """What each cell adds to a log-probability, whether it stays open, and the cell as an open place."""
         n = self.vocabulary.end_id + 1
-        triples, triple_at = np.unique(_triples(ids, offsets, n), return_inverse=True)
-        pair, target = np.divmod(triples, n)
+        pair, target = np.divmod(cells, n)
         single, classes, expected = pair % n, self.vocabulary.classes[target], self.vocabulary.shares[target]
-        shares, is_open, places = expected.copy(), np.zeros(len(triples), bool), {}
+        shares, is_open, places = expected.copy(), np.zeros(len(cells), bool), {}
         for name, context, applies in (("single", single, True), ("pair", pair, self.vocabulary.continues_word[single])):
             if not self.are_all:
                 is_open |= applies & (_values_at(context, self.contexts, self.contexts, -1) < 0)
@@ -86,12 +114,7 @@ class FrequentContexts:
             shares[at] += _values_at(context[at] * n + target[at], self.cells, self.gains, 0)
             places[name] = pa.array(group, mask=~(applies & is_open))
         places = pa.record_batch(places | {"id": target.astype(np.int32), "share": shares}).to_struct_array()
-
-        text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets) + 1)
-        added = np.bincount(text, np.log(np.where(is_open, 1, shares) / expected)[triple_at])
-        left = np.flatnonzero(is_open[triple_at])
-        left_offsets = offsets_of(np.bincount(text[left], minlength=len(added)))
-        return added, pa.ListArray.from_arrays(left_offsets, places.take(triple_at[left]))
+        return np.log(np.where(is_open, 1, shares) / expected), is_open, places
 
 
 def most_frequent(counts: DataFrame, vocabulary: Vocabulary, most_cells: int) -> FrequentContexts:
@@ -128,13 +151,63 @@ def joined_log_shares(texts: DataFrame, counts: DataFrame) -> DataFrame:
     return places.groupBy("row_id").agg(F.sum(F.log("share")).alias("log_shares"))
 
 
-def _triples(ids: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
-    """The cell of every subword, and of every text's end, after the two before it. Two ends stand before a text."""
+def _cells(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The cell of every subword, and of every text's end, in its longest context. Two ends stand before a text."""
+    n = vocabulary.end_id + 1
     padded = np.insert(ids.astype(np.int64), offsets.repeat(2), n - 1)
-    cells = ((padded[:-2] + 1) * n + padded[1:-1]) * n + padded[2:]
+    cells = ((padded[:-2] + 1) * vocabulary.continues_word.take(padded[1:-1]) * n + padded[1:-1]) * n + padded[2:]
     return np.delete(cells, offsets[1:] + 2 * np.arange(len(offsets) - 1) + 1)
 
 
+def _slots(cells: np.ndarray) -> np.ndarray:
+    return (cells.view(np.uint64) * _GOLDEN_RATIO >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ordered, prepend=-1) != 0)
+
+
+def _added_up(tallies: Sequence[_Tally]) -> _Tally:
+    """One tally, with each cell once and in order."""
+    cells, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    starts = _run_starts(cells)
+    return cells[starts], np.add.reduceat(counts[order], starts)
+
+
+def _by_context(tallies: Sequence[_Tally], n: int) -> pa.RecordBatch:
+    """A row for each context. What follows a pair follows its second subword too."""
+    cells, counts = _added_up(tallies)
+    first_pair, after_one = np.searchsorted(cells, n**2), _added_up([(cells % n**2, counts)])
+    contexts, ids = np.divmod(np.append(after_one[0], cells[first_pair:]), n)
+    starts, counts = _run_starts(contexts), np.append(after_one[1], counts[first_pair:])
+    return pa.record_batch({"context": contexts[starts]} | _lists(starts, ids, counts))
+
+
+def _by_group(cells: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """The groups of a tally of whole contexts, without those of pairs that are seen too seldom."""
+    n = vocabulary.end_id + 1
+    contexts, ids = np.divmod(cells, n)
+    starts = _run_starts(contexts)
+    sightings = np.add.reduceat(counts, starts).repeat(np.diff(starts, append=len(cells)))
+    groups = contexts * n + vocabulary.classes[ids]
+    kept = np.flatnonzero((contexts < n) | (sightings >= LEAST_PAIR_COUNT))
+    kept = kept[np.argsort(groups[kept], kind="stable")]
+    starts = _run_starts(groups[kept])
+    figures = {
+        "n_seen": np.add.reduceat(counts[kept], starts),
+        "doubt": _DOUBT * (np.diff(starts, append=len(kept)).astype(np.int32) + 1),
+        "sightings": sightings[kept[starts]],
+    }
+    return pa.record_batch({"group": groups[kept[starts]]} | _lists(starts, ids[kept], counts[kept]) | figures)
+
+
+def _lists(starts: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+    bounds, columns = np.append(starts, len(ids)), {"ids": ids.astype(np.int32), "counts": counts}
+    return {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+
+
 def _values_at(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), missing)

@@ -83,7 +83,7 @@ def _model_scores(
             yield batch.drop_columns(["text"]).append_column("ids", ids)
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return (_ids_of(batch, id_type) for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE))
+        return (_ids_of(batch, id_type) for batch in sized_batches(batches, "ids", _SCORED_BYTES_AT_ONCE))
 
     columns = "doc_id long, text_hash long, is_training boolean"
     subwords = materialize(texts.mapInArrow(tokenize, f"{columns}, ids binary"), "subwords")

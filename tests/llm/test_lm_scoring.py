@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.llm import context_counts
 from farelane.llm.arrays import offsets_of
 from farelane.llm.attention import AttentionModel, ModelShape, Vocabulary, Windows
 from farelane.llm.context_counts import OPEN_PLACES, count_contexts, joined_log_shares, most_frequent
-from farelane.llm.frames import whole_text
+from farelane.llm.frames import batches_of, whole_text
 from farelane.llm.lm_scoring import TrainingRules, score_documents
 from farelane.llm.queries import language_model_scores
 from farelane.llm.word_counts import word_frequency_scores
@@ -124,6 +125,34 @@ def test_contexts_without_an_embedding_count_alike_by_broadcast_and_by_join(spar
     assert_same_rows(joined, broadcast)
 
 
+def test_contexts_are_added_up_piece_by_piece_without_a_table_of_cells(spark, monkeypatch, capsys):
+    texts, n = np.random.default_rng(6).integers(END, size=(12, 150)).tolist(), END + 1
+    vocabulary = learnt_vocabulary([b" ", *(bytes([65 + id_]) for id_ in range(1, END))], texts, SHAPE)
+    lots = [(np.array(text), offsets_of([len(text)])) for text in texts]
+    monkeypatch.setattr(context_counts, "materialize", lambda rows, _: rows)
+    monkeypatch.setattr(context_counts, "_CELLS_AT_ONCE", 300, raising=False)
+    with batches_of(spark, 500):
+        counts = count_contexts(spark.range(1, numPartitions=1), lambda batches: len([*batches]) * lots, vocabulary)
+        found = {(row.group // n, *cell) for row in counts.collect() for cell in zip(row.ids, row.counts)}
+
+    triples = [triple for text in texts for triple in zip([END, END, *text], [END, *text], [*text, END])]
+    pairs, expected = Counter(triple[:2] for triple in triples), Counter(triple[1:] for triple in triples)
+    expected.update(((a + 1) * n + b, c) for a, b, c in triples if 0 < b < END and pairs[a, b] >= 20)
+    assert found == {(*cell, count) for cell, count in expected.items()}
+    counts.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("most_broadcast", [150, 10_000])
+def test_texts_are_looked_up_alike_whatever_came_before(spark, model, monkeypatch, most_broadcast):
+    monkeypatch.setattr(context_counts, "_SLOT_BITS", 7)
+    texts = np.random.default_rng(7).integers(END, size=3000), np.array([0, 0, 1000, 3000])
+    counts = count_contexts(spark.range(1, numPartitions=1), lambda batches: (texts for _ in batches), model.vocabulary)
+    frequent = most_frequent(counts, model.vocabulary, most_broadcast)
+    first, second = frequent.look_up(*texts), frequent.look_up(*texts)
+    assert [part.tolist() for part in first] == [part.tolist() for part in second]
+
+
 def test_a_text_scores_alike_alone_and_in_a_batch(model):
     ids = np.random.default_rng(1).integers(END, size=50)
     alone = [model.log_probabilities(part, np.array([0, len(part)]))[0] for part in np.split(ids, [0, 13])]
