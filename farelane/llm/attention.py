@@ -10,8 +10,10 @@ A subword in the middle of a word says little by itself, and one head is too few
 frequent pairs within words are embedded as one (Roy and others, "N-Grammer", 2022), for the price of a lookup.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -22,6 +24,11 @@ from farelane.llm.arrays import offsets_of, unfold
 _LARGEST_SCORE = 30
 # A rarer pair has too few examples to be learnt from.
 LEAST_PAIR_COUNT = 20
+# About so many windows are worked on at a time, so that their intermediate values stay in the processor's cache.
+_BLOCK_WINDOWS = 128
+_BLOCKS_KEPT = 4
+_BATCHES_READ_AT_ONCE = 16
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -55,7 +62,7 @@ class Vocabulary:
     """
 
     def __init__(self, spellings: Sequence[bytes], counts: np.ndarray, shape: ModelShape):
-        self.end_id = len(spellings)
+        self.end_id, self.n_sightings = len(spellings), int(counts.sum())
         # As much is set aside for unseen subwords as there have been first sightings (Witten and Bell, 1991).
         smoothed = counts + max(np.count_nonzero(counts), 1) / len(counts)
         alphabetical = np.array([self.end_id, *sorted(range(len(spellings)), key=spellings.__getitem__)])
@@ -83,8 +90,14 @@ class Vocabulary:
 
     def count_pairs(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How often each row follows each other in some texts, for `learn_pairs`."""
-        rows = self.rows.take(np.insert(ids, offsets, self.end_id))
-        return np.bincount(rows[:-1] * self.n_rows + rows[1:], minlength=self.n_rows**2)
+        ids = np.insert(ids, offsets, self.end_id)
+        return self.add_up_pairs(ids[:-1], ids[1:], 1)
+
+    def add_up_pairs(self, firsts: np.ndarray, seconds: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+        """`count_pairs`, from how often some subwords follow others."""
+        pair_counts = np.zeros(self.n_rows**2, np.int64)
+        np.add.at(pair_counts, self.rows.take(firsts) * self.n_rows + self.rows.take(seconds), counts)
+        return pair_counts
 
     def learn_pairs(self, pair_counts: np.ndarray) -> None:
         """Choose the pairs that have an embedding of their own."""
@@ -121,6 +134,92 @@ class Windows:
         return spans[:, :-1], spans[:, -self._stride :].ravel(), is_real.ravel()
 
 
+class _Block:
+    """Both passes over so many windows, in arrays that are made once and filled again and again.
+
+    Each array is held in two views: as a stack with a matrix to a window, and as all their rows.
+    """
+
+    def __init__(self, n_windows: int, shape: ModelShape, n_classes: int, dtype: np.dtype):
+        window, stride, width = shape.window, shape.stride, shape.width
+
+        def stack_and_rows(n_rows: int, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+            stack = _aligned_zeros((n_windows, n_rows, n_columns), dtype)
+            return stack, stack.reshape(-1, n_columns)
+
+        self._embedded, self._keys = stack_and_rows(window, width)[0], stack_and_rows(width, window)[0]
+        self._asking, self._queries, self._mixed, self._state = (stack_and_rows(stride, width) for _ in range(4))
+        self._attention, self._scored = stack_and_rows(stride, window), self._embedded[:, -stride:]
+        # The slopes of the attention take the room of the odds, which are used up by then.
+        room = _aligned_zeros((max(n_classes, 2 * window), n_windows * stride), dtype)
+        self._odds, halves = room[:n_classes], room[: 2 * window].reshape(2, n_windows, stride, window)
+        self._d_affinity, self._weighted = (halves[0], halves[0].reshape(-1, window)), halves[1].reshape(-1, window)
+        self._causal = np.tri(stride, window, window - stride, dtype)
+        # A product with ones is several times as fast as a sum along the last axis.
+        self._ones_of_keys, self._ones_of_targets = np.ones(window, dtype), np.ones(n_windows * stride, dtype)
+        self._targets = np.arange(n_windows * stride)
+
+    def forward(self, part: dict[str, np.ndarray], contexts: np.ndarray) -> np.ndarray:
+        """The classes' unnormalized probabilities, a column to a target."""
+        (asking, asking_rows), (queries, query_rows), (mixed, mixed_rows) = self._asking, self._queries, self._mixed
+        (attention, attention_rows), (_, state_rows) = self._attention, self._state
+        # All contexts are in range. In its default mode, `take` would fill a buffer first.
+        embedded = part["embedding"].take(contexts, axis=0, out=self._embedded, mode="clip")
+        embedded += part["position"]
+        asking[:] = self._scored
+
+        np.matmul(asking_rows, part["query"], out=query_rows)
+        # Stacks of small matrices multiply three times as fast if the second factor isn't a transposed view.
+        self._keys[:] = embedded.mT
+        _exponentiate(np.matmul(queries, self._keys, out=attention))
+        attention *= self._causal
+        attention_rows *= np.reciprocal(attention_rows @ self._ones_of_keys)[:, None]
+        np.matmul(attention, embedded, out=mixed)
+
+        np.matmul(mixed_rows, part["value"], out=state_rows)
+        state_rows += asking_rows
+        scores = np.matmul(part["output_transposed"].T, state_rows.T, out=self._odds)
+        scores += part["output_bias"]
+        return _exponentiate(scores)
+
+    def backward(self, part: dict, classes: np.ndarray, share: np.ndarray, slope: dict) -> np.ndarray:
+        """After `forward`, add to the ``slope`` of all parts but the embedding, and return that of the inputs.
+
+        Slopes are written over the values that are no longer needed.
+        """
+        (_, asking_rows), (queries, _), (mixed, mixed_rows) = self._asking, self._queries, self._mixed
+        (attention, attention_rows), (state, state_rows) = self._attention, self._state
+        (d_affinity, d_affinity_rows), embedded = self._d_affinity, self._embedded
+
+        d_scores = self._odds
+        d_scores *= share / np.add.reduce(d_scores)
+        np.subtract.at(d_scores.ravel(), self.places_of(classes), share)
+        slope["output"] += d_scores @ state_rows
+        slope["output_bias"] += (d_scores @ self._ones_of_targets)[:, None]
+        d_state, d_state_rows = state, np.matmul(d_scores.T, part["output"], out=state_rows)
+        slope["value"] += mixed_rows.T @ d_state_rows
+        d_mixed = np.matmul(d_state_rows, part["value_transposed"], out=mixed_rows).reshape(mixed.shape)
+
+        np.matmul(d_mixed, self._keys, out=d_affinity)
+        d_values = np.matmul(attention.mT, d_mixed, out=self._keys.reshape(embedded.shape))
+        np.multiply(d_affinity_rows, attention_rows, out=self._weighted)
+        d_affinity_rows -= (self._weighted @ self._ones_of_keys)[:, None]
+        d_affinity_rows *= attention_rows
+        d_query_rows = np.matmul(d_affinity, embedded, out=d_mixed).reshape(mixed_rows.shape)
+        slope["query"] += asking_rows.T @ d_query_rows
+
+        d_state_rows += np.matmul(d_query_rows, part["query_transposed"], out=asking_rows)
+        d_embedded = np.matmul(d_affinity.mT, queries, out=embedded)
+        d_embedded += d_values
+        self._scored += d_state
+        slope["position"] += np.add.reduce(d_embedded)
+        return d_embedded
+
+    def places_of(self, classes: np.ndarray) -> np.ndarray:
+        """Where each target's class stands in the flattened odds."""
+        return classes * len(classes) + self._targets
+
+
 class AttentionModel:
     """All parameters lie in the one vector ``weights``, so that they can be stepped and averaged at once."""
 
@@ -140,8 +239,11 @@ class AttentionModel:
             random = np.random.default_rng(seed)
             drawn = [random.normal(0, spread, size).ravel() for size, spread in self._layout.values()]
             weights = np.concatenate(drawn).astype(np.float32)
-        self.weights = weights
+        self.weights = _aligned_zeros(weights.shape, weights.dtype)
+        self.weights[:] = weights
         self._causal = np.tri(shape.stride, shape.window, shape.window - shape.stride, weights.dtype)
+        self._cells = np.arange(vocabulary.n_contexts * width // 2).reshape(vocabulary.n_contexts, -1)
+        self._block_of_size: dict[int, _Block] = {}
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
         """The natural logarithm of each text's probability, its end included."""
@@ -154,85 +256,69 @@ class AttentionModel:
         return np.bincount(windows.text, of_window, len(offsets) - 1)
 
     def log_probabilities_of_targets(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        seen = self._forward(inputs)
-        of_class = seen["odds"].take(self._places_of_classes(targets)) / seen["odds"].sum(axis=0)
-        return np.log(of_class * self.vocabulary.shares[targets])
+        contexts, classes = self.vocabulary.contexts(inputs), self.vocabulary.classes.take(targets)
+        part, of_class = self._factors(), np.empty(len(targets), self.weights.dtype)
+        for block, windows, own in self._blocks(len(inputs)):
+            odds = block.forward(part, contexts[windows])
+            of_class[own] = odds.take(block.places_of(classes[own])) / np.add.reduce(odds)
+        return np.log(of_class * self.vocabulary.shares.take(targets))
 
     def train(self, windows: Windows, batches: Iterable[np.ndarray], rates: np.ndarray) -> None:
         """Take a step of Adam at each rate, on the windows with the numbers of the next batch."""
-        mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        for step, (rate, batch) in enumerate(zip(rates.tolist(), batches, strict=True), 1):
-            slope = self.gradient(*windows[batch])
-            # The small terms keep the moments of unused rows from decaying into denormal numbers, which are slow.
-            mean += 0.1 * (slope - mean) + 1e-20
-            square += 0.01 * (slope * slope - square) + 1e-20
-            self.weights -= rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
+        mean, square, slope, term = (_aligned_zeros(self.weights.shape, self.weights.dtype) for _ in range(4))
+        for step, (rate, batch) in enumerate(zip(rates.tolist(), self._read(windows, batches), strict=True), 1):
+            self._write_gradient(slope, *batch)
+            _move_average(mean, slope, 0.1, term)
+            _move_average(square, np.square(slope, out=slope), 0.01, term)
+            np.sqrt(square, out=term)
+            term += 1e-8
+            change = np.multiply(mean, rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step), out=slope)
+            change /= term
+            self.weights -= change
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, is_real: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability of the real targets."""
-        part, seen = self._parts(self.weights), self._forward(inputs)
-        gradient = np.zeros_like(self.weights)
-        slope = self._parts(gradient)
-        n_windows, width, stride = len(inputs), self.shape.width, self.shape.stride
-
-        share = (is_real / is_real.sum()).astype(self.weights.dtype)
-        d_scores = seen["odds"]
-        d_scores *= share / d_scores.sum(axis=0)
-        d_scores.ravel()[self._places_of_classes(targets)] -= share
-        slope["output"][:], slope["output_bias"][:] = d_scores @ seen["state"], _row_sums(d_scores)
-        d_state = d_scores.T @ part["output"]
-        slope["value"][:] = seen["mixed"].T @ d_state
-        d_mixed = (d_state @ part["value"].T).reshape(n_windows, stride, width)
-
-        attention, embedded = seen["attention"], seen["embedded"]
-        d_affinity = d_mixed @ seen["keys"]
-        d_affinity -= _row_sums(d_affinity * attention)
-        d_affinity *= attention
-        d_queries = (d_affinity @ embedded).reshape(-1, width)
-        slope["query"][:] = seen["asking"].T @ d_queries
-
-        d_state += d_queries @ part["query"].T
-        d_embedded = d_affinity.mT @ seen["queries"]
-        d_embedded += attention.mT @ d_mixed
-        d_embedded[:, -stride:] += d_state.reshape(d_mixed.shape)
-        slope["position"][:] = d_embedded.sum(axis=0)
-        _add_rows(slope["embedding"], seen["contexts"], d_embedded)
+        gradient = np.empty_like(self.weights)
+        self._write_gradient(gradient, self.vocabulary.contexts(inputs), self.vocabulary.classes.take(targets), is_real)
         return gradient
 
-    def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        """All intermediate values, up to ``odds``: the classes' unnormalized probabilities, a column to a target."""
-        part, width = self._parts(self.weights), self.shape.width
-        contexts = self.vocabulary.contexts(inputs)
-        embedded = part["embedding"].take(contexts, axis=0)
-        embedded += part["position"]
-        asking = embedded[:, -self.shape.stride :].reshape(-1, width)
-
-        queries = (asking @ part["query"]).reshape(len(inputs), -1, width)
-        # Stacks of small matrices multiply three times as fast if the second factor isn't a transposed view.
-        keys = np.ascontiguousarray(embedded.mT)
-        attention = _exponentiate(queries @ keys)
-        attention *= self._causal
-        attention *= 1 / _row_sums(attention)
-        mixed = (attention @ embedded).reshape(-1, width)
-
-        state = mixed @ part["value"]
-        state += asking
-        scores = part["output"] @ state.T
-        scores += part["output_bias"]
-        return {
-            "contexts": contexts,
-            "embedded": embedded,
-            "asking": asking,
-            "queries": queries,
-            "keys": keys,
-            "attention": attention,
-            "mixed": mixed,
-            "state": state,
-            "odds": _exponentiate(scores),
-        }
-
-    def _places_of_classes(self, targets: np.ndarray) -> np.ndarray:
-        return self.vocabulary.classes[targets] * len(targets) + np.arange(len(targets))
+    def _read(self, windows: Windows, batches: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each batch's contexts, its targets' classes, and which of those are real."""
+        for several in batched(batches, _BATCHES_READ_AT_ONCE):
+            inputs, targets, is_real = windows[np.concatenate(several)]
+            contexts, classes = self.vocabulary.contexts(inputs), self.vocabulary.classes.take(targets)
+            for first, last in pairwise(offsets_of([len(batch) for batch in several]).tolist()):
+                own = slice(first * self.shape.stride, last * self.shape.stride)
+                yield contexts[first:last], classes[own], is_real[own]
+
+    def _write_gradient(self, into: np.ndarray, contexts: np.ndarray, classes: np.ndarray, is_real: np.ndarray) -> None:
+        into.fill(0)
+        part, slope = self._factors(), self._parts(into)
+        share = is_real * into.dtype.type(1 / np.count_nonzero(is_real))
+        for block, windows, own in self._blocks(len(contexts)):
+            block.forward(part, contexts[windows])
+            d_embedded = block.backward(part, classes[own], share[own], slope)
+            _add_rows(slope["embedding"], self._cells.take(contexts[windows], axis=0), d_embedded)
+
+    def _blocks(self, n_windows: int) -> Iterator[tuple[_Block, slice, slice]]:
+        """Cut a batch evenly if it fills several blocks. Each piece comes as its block, its windows and its targets."""
+        n_blocks = round(n_windows / _BLOCK_WINDOWS) if n_windows >= 2 * _BLOCK_WINDOWS else 1
+        stride = self.shape.stride
+        for first, last in pairwise(n_windows * nth // n_blocks for nth in range(n_blocks + 1)):
+            yield self._block_for(last - first), slice(first, last), slice(first * stride, last * stride)
+
+    def _block_for(self, n_windows: int) -> _Block:
+        """Only the blocks of the sizes that were used last are kept."""
+        kept, n_classes = self._block_of_size, self.vocabulary.n_classes
+        kept[n_windows] = kept.pop(n_windows, None) or _Block(n_windows, self.shape, n_classes, self.weights.dtype)
+        if len(kept) > _BLOCKS_KEPT:
+            del kept[next(iter(kept))]
+        return kept[n_windows]
+
+    def _factors(self) -> dict[str, np.ndarray]:
+        """The parts of the weights, and copies in the layout in which they multiply fastest."""
+        part = self._parts(self.weights)
+        return part | {f"{name}_transposed": part[name].T.copy() for name in ("query", "value", "output")}
 
     def _parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         parts, start = {}, 0
@@ -248,14 +334,22 @@ def _exponentiate(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores, out=scores)
 
 
-def _row_sums(blocks: np.ndarray) -> np.ndarray:
-    """The sums along the last axis, as a column. A product with ones is several times as fast as ``sum``."""
-    n_columns = blocks.shape[-1]
-    return (blocks.reshape(-1, n_columns) @ np.ones(n_columns, blocks.dtype)).reshape(*blocks.shape[:-1], 1)
+def _aligned_zeros(size: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An array that starts at a cache line. Otherwise every wide load and store would touch two lines."""
+    n_bytes = math.prod(size) * dtype.itemsize
+    room = np.zeros(n_bytes + _CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE_BYTES :][:n_bytes].view(dtype).reshape(size)
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
-    """``table[rows] += amounts`` for rows that repeat. Seen as complex numbers, two columns are added at a time."""
+def _add_rows(table: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> None:
+    """Add to rows that may repeat. Seen as complex numbers, two columns are one of the ``cells``, and added at once."""
     pairs = table.view(np.result_type(table, np.complex64))
-    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
     np.add.at(pairs.ravel(), cells.ravel(), amounts.view(pairs.dtype).ravel())
+
+
+def _move_average(average: np.ndarray, towards: np.ndarray, pace: float, term: np.ndarray) -> None:
+    np.subtract(towards, average, out=term)
+    term *= pace
+    # This keeps the moments of unused rows from decaying into denormal numbers, which are slow.
+    term += 1e-20
+    average += term

@@ -1,11 +1,13 @@
 """A subword's share of its class, as counted after the subword before it and after the pair before it.
 
 Every subword is a context, and so is every pair within a word that is seen often enough. Their counts grow with the
-corpus, so they stay a table. Only those of the most frequent contexts are broadcast, and the rest is looked up by a
-join, with the same result.
+corpus, so they stay a table. Only those of the most frequent contexts are broadcast. The places in other contexts stay
+*open*, and are shuffled to their counts, with the same result. A larger corpus leaves a larger part of its places open,
+so they travel as arrays, and only once for both of their contexts.
 
 With n ids, a subword b is the context numbered b, and a pair (a, b) is that numbered (a + 1) n + b. A context's number
 times n, plus an id, is the *cell* of that subword after it; plus a class, it is the *group* of that class's cells.
+Divided by n², a group gives a + 1 as ``before``, or 0, and leaves the same class's group after b alone as ``single``.
 """
 
 import math
@@ -15,19 +17,31 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.llm.arrays import group_pieces, offsets_of, whole_groups
 from farelane.llm.attention import LEAST_PAIR_COUNT, Vocabulary
-from farelane.llm.frames import share
+from farelane.llm.frames import share, sum_over_tasks
 from farelane.sources.scratch import materialize
 
-# A place with the share found so far, and with the groups that are still to be looked up; null for those that aren't.
-OPEN_PLACES = "array<struct<single: long, pair: long, id: int, share: double>>"
+OPEN_PLACES = "array<struct<single: long, before: int, id: int>>"
 # So many sightings' worth of the expected shares are mixed in for each distinct subword seen in a context.
 _DOUBT = 2
-_GROUPS = "group long, ids array<int>, counts array<long>, n_seen long, doubt int, sightings long"
+_GROUPS = (
+    "single long, before int, ids array<int>, counts array<long>, expected array<double>, "
+    "n_seen long, doubt int, sightings long"
+)
+_ASKED = (
+    "bucket long, place_single array<long>, place_before array<int>, place_id array<int>, place_row_id array<long>, "
+    "lot long"
+)
 _CELLS_AT_ONCE = 1 << 20
+_LEAST_BUCKETS = 512
+_CELLS_IN_A_BUCKET = 1 << 19
+_PLACES_AT_ONCE = 1 << 18
+_ID_BITS = 31
+_PRIME = 1_000_003
 _SLOT_BITS = 21
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -38,35 +52,46 @@ _Tally = tuple[np.ndarray, np.ndarray]
 def count_contexts(subwords: DataFrame, texts_of: Callable, vocabulary: Vocabulary) -> DataFrame:
     """A row for each ``group``, with its ``ids`` and their ``counts``. ``texts_of`` makes ids and offsets of batches.
 
-    Tasks add up a bounded number of cells at a time, and pass them on as a row for each context. These rows are
-    merged as they stream past in order, so no step holds a table of cells.
+    Tasks add up a bounded number of cells at a time, and pass them on as a row for each bucket of contexts. These rows
+    are merged as they stream past in order, so no step holds a table of cells. A single subword's groups also hold the
+    ``expected`` shares of their ids.
     """
     shared, n = share(subwords.sparkSession, vocabulary), vocabulary.end_id + 1
+    n_buckets = max(math.ceil(vocabulary.n_sightings / _CELLS_AT_ONCE), _LEAST_BUCKETS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[_Tally] = []
         for ids, offsets in texts_of(batches):
             held.append(np.unique(_cells(ids, offsets, shared.value), return_counts=True))
             if sum(len(cells) for cells, _ in held) >= _CELLS_AT_ONCE:
-                yield _by_context(held, n)
+                yield _by_bucket(held, n, n_buckets)
                 held = []
         if held:
-            yield _by_context(held, n)
+            yield _by_bucket(held, n, n_buckets)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_context = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in filter(len, batches):
-            contexts = batch["context"].to_numpy().repeat(batch["ids"].value_lengths().to_numpy())
-            ids, counts = (batch[name].flatten().to_numpy() for name in ("ids", "counts"))
-            cells, counts = _added_up([last_context, (contexts * n + ids, counts)])
-            cut = np.searchsorted(cells, contexts[-1] * n)
-            yield _by_group(cells[:cut], counts[:cut], shared.value)
-            last_context = cells[cut:], counts[cut:]
-        yield _by_group(*last_context, shared.value)
+        for pieces in group_pieces(batches, ["bucket"]):
+            total = np.empty(0, np.int64), np.empty(0, np.int64)
+            for piece in pieces:
+                total = _added_up([total, tuple(piece[name].flatten().to_numpy() for name in ("cells", "counts"))])
+            yield _by_group(*total, shared.value)
 
-    counted = subwords.mapInArrow(count, "context long, ids array<int>, counts array<long>")
-    in_order = counted.repartition("context").sortWithinPartitions("context")
-    return materialize(in_order.mapInArrow(merge, _GROUPS), "context-counts")
+    counted = subwords.mapInArrow(count, "bucket long, cells array<long>, counts array<long>")
+    in_order = counted.repartition("bucket").sortWithinPartitions("bucket")
+    groups = materialize(in_order.mapInArrow(merge, _GROUPS), "context-counts")
+    return groups.withColumn("group", F.col("before").cast("long") * n**2 + F.col("single"))
+
+
+def pair_counts(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """What `Vocabulary.count_pairs` gives for all the counted texts, without another pass over them."""
+    shared, n = share(counts.sparkSession, vocabulary), vocabulary.end_id + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            firsts = batch["single"].take(batch["ids"].value_parent_indices()).to_numpy() // n
+            yield shared.value.add_up_pairs(firsts, *(batch[name].flatten().to_numpy() for name in ("ids", "counts")))
+
+    return sum_over_tasks(counts.where("before = 0").select("single", "ids", "counts"), add_up, vocabulary.n_rows**2)
 
 
 @dataclass(frozen=True)
@@ -82,39 +107,40 @@ class FrequentContexts:
     are_all: bool
 
     def look_up(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """What the contexts add to each text's natural log-probability, but for the shares at its `OPEN_PLACES`."""
-        cells, (recent_cells, recent_logs) = _cells(ids, offsets, self.vocabulary), self._recent
-        slots = _slots(cells)
-        logs, missed = recent_logs.take(slots), np.flatnonzero(recent_cells.take(slots) != cells)
+        """What the contexts add to each text's natural log-probability, but for those at its `OPEN_PLACES`."""
+        cells = _cells(ids, offsets, self.vocabulary)
+        recent = self._recent.take(_slots(cells))
+        logs, missed = recent["log"], np.flatnonzero(recent["cell"] != cells)
         new_cells, cell_at = np.unique(cells[missed], return_inverse=True)
         new_logs, is_open, places = self._search(new_cells)
         logs[missed], slots = new_logs[cell_at], _slots(new_cells[~is_open])
-        recent_cells[slots], recent_logs[slots] = new_cells[~is_open], new_logs[~is_open]
+        self._recent["cell"][slots], self._recent["log"][slots] = new_cells[~is_open], new_logs[~is_open]
 
         bounds, left = offsets + np.arange(len(offsets)), np.flatnonzero(is_open[cell_at])
         open_places = pa.ListArray.from_arrays(np.searchsorted(missed[left], bounds), places.take(cell_at[left]))
         return np.add.reduceat(logs, bounds[:-1]), open_places
 
     @cached_property
-    def _recent(self) -> tuple[np.ndarray, np.ndarray]:
+    def _recent(self) -> np.ndarray:
         """The last cell that fell into each slot, and what it adds. Most places repeat one, and so need no search."""
-        return np.full(1 << _SLOT_BITS, -1), np.zeros(1 << _SLOT_BITS)
+        return np.array((-1, 0), [("cell", np.int64), ("log", np.float64)]).repeat(1 << _SLOT_BITS)
 
     def _search(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """What each cell adds to a log-probability, whether it stays open, and the cell as an open place."""
         n = self.vocabulary.end_id + 1
-        pair, target = np.divmod(cells, n)
-        single, classes, expected = pair % n, self.vocabulary.classes[target], self.vocabulary.shares[target]
-        shares, is_open, places = expected.copy(), np.zeros(len(cells), bool), {}
-        for name, context, applies in (("single", single, True), ("pair", pair, self.vocabulary.continues_word[single])):
-            if not self.are_all:
-                is_open |= applies & (_values_at(context, self.contexts, self.contexts, -1) < 0)
-            at, group = np.flatnonzero(applies & ~is_open), context * n + classes
-            shares[at] *= _values_at(group[at], self.groups, self.keeps, 1)
+        longest, target = np.divmod(cells, n)
+        (before, last), classes = np.divmod(longest, n), self.vocabulary.classes[target]
+        # A subword is seen at least as often as any pair that it ends, so it is broadcast whenever such a pair is.
+        is_open = (_values_at(longest, self.contexts, self.contexts, -1) < 0) & (not self.are_all)
+        expected = self.vocabulary.shares[target]
+        shares, closed = expected.copy(), np.flatnonzero(~is_open)
+        # Both searches go through their cells in order, which is faster by more than the sorting costs.
+        by_last = closed[np.argsort(last[closed] * n + target[closed])]
+        for context, at in ((last, by_last), (longest, closed[before[closed] > 0])):
+            shares[at] *= _values_at(context[at] * n + classes[at], self.groups, self.keeps, 1)
             shares[at] += _values_at(context[at] * n + target[at], self.cells, self.gains, 0)
-            places[name] = pa.array(group, mask=~(applies & is_open))
-        places = pa.record_batch(places | {"id": target.astype(np.int32), "share": shares}).to_struct_array()
-        return np.log(np.where(is_open, 1, shares) / expected), is_open, places
+        places = {"single": last * n + classes, "before": before.astype(np.int32), "id": target.astype(np.int32)}
+        return np.log(shares / expected), is_open, pa.record_batch(places).to_struct_array()
 
 
 def most_frequent(counts: DataFrame, vocabulary: Vocabulary, most_cells: int) -> FrequentContexts:
@@ -124,7 +150,8 @@ def most_frequent(counts: DataFrame, vocabulary: Vocabulary, most_cells: int) ->
     for row in sorted(counts.groupBy(magnitude).agg(F.sum(F.size("ids")).alias("n_cells")).collect(), reverse=True):
         n_cells += row.n_cells
         least = row.magnitude if n_cells <= most_cells else least
-    chosen = counts.where(magnitude >= least).drop("sightings").toArrow().sort_by("group")
+    chosen = counts.where(magnitude >= least).select("group", "ids", "counts", "n_seen", "doubt").toArrow()
+    chosen = chosen.sort_by("group")
     groups, n_seen, doubt = (chosen[name].to_numpy() for name in ("group", "n_seen", "doubt"))
     ids, of_ids = (chosen[name].combine_chunks() for name in ("ids", "counts"))
     owner = ids.value_parent_indices().to_numpy()
@@ -135,26 +162,125 @@ def most_frequent(counts: DataFrame, vocabulary: Vocabulary, most_cells: int) ->
 
 
 def joined_log_shares(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each ``row_id`` that has ``open_places``, the sum of the natural logarithms of the shares there."""
-    at = F.array_position("ids", F.col("id")).cast("int")
-    count = F.coalesce(F.get("counts", at - 1), F.lit(0))
-    moved = F.coalesce((F.col("doubt") * F.col("share") + count) / (F.col("n_seen") + F.col("doubt")), "share")
+    """For each ``row_id`` that has ``open_places``, what the contexts there add to its natural log-probability.
 
-    def look_up(places: DataFrame, group: str) -> DataFrame:
-        found = places.join(counts, F.col(group) == F.col("group"), "left")
-        return found.withColumn("share", moved).select(places.columns)
-
-    places = texts.select("row_id", F.inline("open_places"))
-    after_rare = materialize(look_up(places.where("single is not null"), "single"), "rare-subword-shares")
-    places = places.where("single is null").unionByName(after_rare)
-    places = places.where("pair is null").unionByName(look_up(places.where("pair is not null"), "pair"))
-    return places.groupBy("row_id").agg(F.sum(F.log("share")).alias("log_shares"))
+    Counts and places meet in buckets of ``single``, whose number grows with the counts. A task holds one bucket's
+    counts while its places stream past. The places set out in lots of whole texts, and each lot adds up its answers.
+    """
+    n_cells = counts.agg(F.sum(F.size("ids"))).first()[0] or 0
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(math.ceil(n_cells / _CELLS_IN_A_BUCKET), n_partitions)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in _lots(batches):
+            places = {f"place_{name}": lot[name].to_numpy() for name in lot.column_names}
+            rows = _dealt(places["place_single"], n_buckets, **places)
+            yield rows.append_column("lot", pa.repeat(lot["row_id"][0], len(rows)))
+
+    asked = texts.select("row_id", "open_places").mapInArrow(deal, _ASKED)
+    known = counts.drop("group", "sightings").withColumn("bucket", _bucket(F.col("single"), n_buckets))
+    return (
+        known.withColumns(_empty_arrays(asked))
+        .unionByName(asked.withColumns(_empty_arrays(known)), allowMissingColumns=True)
+        .repartitionById(n_buckets, F.col("bucket").cast("int"))
+        .sortWithinPartitions(2 * F.col("bucket") + F.col("lot").isNotNull().cast("int"))
+        .mapInArrow(_answer, "lot long, row_ids array<long>, logs array<double>")
+        .repartition("lot")
+        .sortWithinPartitions("lot")
+        .mapInArrow(_add_answers, "row_id long, log_shares double")
+    )
+
+
+class _Bucket:
+    """Some ``single`` groups and those of all their pairs. Shares are taken as multiples of the expected ones."""
+
+    def __init__(self, groups: pa.RecordBatch):
+        single, before, n_seen, doubt = (groups[name].to_numpy() for name in ("single", "before", "n_seen", "doubt"))
+        ids, counts, expected = (groups[name].flatten().to_numpy() for name in ("ids", "counts", "expected"))
+        owner = groups["ids"].value_parent_indices().to_numpy()
+        self._singles = np.sort(single[before == 0])
+        keys = _key(np.searchsorted(self._singles, single), before)
+        self._groups, group_at = np.unique(keys, return_inverse=True)
+        self._cells, cell_at = np.unique(_key(group_at[owner], ids), return_inverse=True)
+
+        # One more entry at the end stands for whatever isn't found.
+        self._keeps, self._gains = np.ones(len(groups) + 1), np.zeros(len(ids) + 1)
+        self._keeps[group_at], self._gains[cell_at] = doubt / (n_seen + doubt), counts / (n_seen + doubt)[owner]
+        self._expected = np.ones(len(ids) + 1)
+        self._expected[cell_at[before[owner] == 0]] = expected
+
+    def log_shares(self, single: np.ndarray, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """An id that never followed the single subword gains nothing after the pair either, whatever is expected."""
+        number = _places_in(single, self._singles)
+        group = _places_in(_key(number, 0), self._groups)
+        cell = _places_in(_key(group, ids), self._cells)
+        expected, at = self._expected[cell], np.flatnonzero(before)
+        shares = self._keeps[group] + self._gains[cell] / expected
+        group = _places_in(_key(number[at], before[at]), self._groups)
+        cell = _places_in(_key(group, ids[at]), self._cells)
+        shares[at] = shares[at] * self._keeps[group] + self._gains[cell] / expected[at]
+        return np.log(shares)
+
+
+def _lots(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The open places of some whole texts at a time, each with its ``row_id``."""
+    held, n_held = [], 0
+    for batch in texts:
+        row_ids = batch["row_id"].take(batch["open_places"].value_parent_indices())
+        held.append(pa.RecordBatch.from_struct_array(batch["open_places"].flatten()).append_column("row_id", row_ids))
+        n_held += len(row_ids)
+        if n_held >= _PLACES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.concat_batches(held)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket's counts come before its places. A lot gets back a sum for each of its texts."""
+    for pieces in group_pieces(batches, ["bucket"]):
+        groups, bucket = [], None
+        for piece in pieces:
+            n_groups = piece["lot"].null_count
+            if bucket is None:
+                groups.append(piece.slice(0, n_groups))
+            if n_groups < len(piece):
+                groups, bucket = [], bucket or _Bucket(pa.concat_batches(groups))
+                yield _sums_by_text(piece.slice(n_groups), bucket)
+
+
+def _sums_by_text(asked: pa.RecordBatch, bucket: _Bucket) -> pa.RecordBatch:
+    *places, row_ids = (asked[f"place_{name}"].flatten().to_numpy() for name in ("single", "before", "id", "row_id"))
+    starts, lot_starts = _run_starts(row_ids), offsets_of(asked["place_id"].value_lengths().to_numpy())[:-1]
+    sums = {"row_ids": row_ids[starts], "logs": np.add.reduceat(bucket.log_shares(*places), starts)}
+    return pa.record_batch({"lot": asked["lot"]} | _lists(np.searchsorted(starts, lot_starts), **sums))
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lot in whole_groups(batches, ["lot"]):
+        texts = lot["row_ids"].flatten().dictionary_encode()
+        sums = np.bincount(texts.indices, lot["logs"].flatten())
+        yield pa.record_batch({"row_id": texts.dictionary, "log_shares": sums})
+
+
+def _empty_arrays(rows: DataFrame) -> dict[str, Column]:
+    """Stand-ins for the array columns. Handing a run of null arrays to Python takes far longer than empty ones."""
+    return {field.name: F.array().cast(field.dataType) for field in rows.schema if field.dataType.typeName() == "array"}
+
+
+def _bucket[Numbers: (Column, np.ndarray)](single: Numbers, n_buckets: int) -> Numbers:
+    """The prime keeps the buckets even where their number shares a factor with that of the ids."""
+    return single % _PRIME % n_buckets
+
+
+def _key(number: np.ndarray, ids: np.ndarray | int) -> np.ndarray:
+    return (number << _ID_BITS) + ids
 
 
 def _cells(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """The cell of every subword, and of every text's end, in its longest context. Two ends stand before a text."""
     n = vocabulary.end_id + 1
-    padded = np.insert(ids.astype(np.int64), offsets.repeat(2), n - 1)
+    padded = np.insert(ids, offsets.repeat(2), n - 1).astype(np.int64)
     cells = ((padded[:-2] + 1) * vocabulary.continues_word.take(padded[1:-1]) * n + padded[1:-1]) * n + padded[2:]
     return np.delete(cells, offsets[1:] + 2 * np.arange(len(offsets) - 1) + 1)
 
@@ -167,22 +293,30 @@ def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=-1) != 0)
 
 
-def _added_up(tallies: Sequence[_Tally]) -> _Tally:
-    """One tally, with each cell once and in order."""
+def _added_up(tallies: Sequence[_Tally], sort: str = "stable") -> _Tally:
+    """One tally, with each cell once and in order. The stable sort is the fastest for tallies that are in order."""
     cells, counts = map(np.concatenate, zip(*tallies, strict=True))
-    order = np.argsort(cells, kind="stable")
+    order = np.argsort(cells, kind=sort)
     cells = cells[order]
     starts = _run_starts(cells)
     return cells[starts], np.add.reduceat(counts[order], starts)
 
 
-def _by_context(tallies: Sequence[_Tally], n: int) -> pa.RecordBatch:
-    """A row for each context. What follows a pair follows its second subword too."""
+def _by_bucket(tallies: Sequence[_Tally], n: int, n_buckets: int) -> pa.RecordBatch:
+    """A row for each bucket of contexts. What follows a pair follows its second subword too."""
     cells, counts = _added_up(tallies)
-    first_pair, after_one = np.searchsorted(cells, n**2), _added_up([(cells % n**2, counts)])
-    contexts, ids = np.divmod(np.append(after_one[0], cells[first_pair:]), n)
-    starts, counts = _run_starts(contexts), np.append(after_one[1], counts[first_pair:])
-    return pa.record_batch({"context": contexts[starts]} | _lists(starts, ids, counts))
+    first_pair, after_one = np.searchsorted(cells, n**2), _added_up([(cells % n**2, counts)], "quicksort")
+    cells, counts = np.append(after_one[0], cells[first_pair:]), np.append(after_one[1], counts[first_pair:])
+    return _dealt(cells // n, n_buckets, cells=cells, counts=counts)
+
+
+def _dealt(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each ``bucket`` of keys, with an array of each column's values in their order."""
+    buckets = _bucket(keys, n_buckets)
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    starts = _run_starts(buckets.take(order))
+    arrays = _lists(starts, **{name: values.take(order) for name, values in columns.items()})
+    return pa.record_batch({"bucket": buckets[order[starts]]} | arrays)
 
 
 def _by_group(cells: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> pa.RecordBatch:
@@ -194,18 +328,32 @@ def _by_group(cells: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) ->
     groups = contexts * n + vocabulary.classes[ids]
     kept = np.flatnonzero((contexts < n) | (sightings >= LEAST_PAIR_COUNT))
     kept = kept[np.argsort(groups[kept], kind="stable")]
-    starts = _run_starts(groups[kept])
-    figures = {
-        "n_seen": np.add.reduceat(counts[kept], starts),
-        "doubt": _DOUBT * (np.diff(starts, append=len(kept)).astype(np.int32) + 1),
-        "sightings": sightings[kept[starts]],
-    }
-    return pa.record_batch({"group": groups[kept[starts]]} | _lists(starts, ids[kept], counts[kept]) | figures)
-
-
-def _lists(starts: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
-    bounds, columns = np.append(starts, len(ids)), {"ids": ids.astype(np.int32), "counts": counts}
-    return {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+    starts, ids, counts = _run_starts(groups[kept]), ids[kept].astype(np.int32), counts[kept]
+    (before, single), first_pair = np.divmod(groups[kept[starts]], n**2), np.searchsorted(contexts, n)
+    return pa.record_batch(
+        {
+            "single": single,
+            "before": before.astype(np.int32),
+            **_lists(starts, ids=ids, counts=counts),
+            **_lists(np.minimum(starts, first_pair), expected=vocabulary.shares[ids[:first_pair]]),
+            "n_seen": np.add.reduceat(counts, starts),
+            "doubt": _DOUBT * (np.diff(starts, append=len(kept)).astype(np.int32) + 1),
+            "sightings": sightings[kept[starts]],
+        }
+    )
+
+
+def _lists(starts: np.ndarray, **columns: np.ndarray | pa.Array) -> dict[str, pa.Array]:
+    return {name: pa.ListArray.from_arrays(np.append(starts, len(values)), values) for name, values in columns.items()}
+
+
+def _places_in(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each is among the sorted keys, or -1."""
+    order, places = np.argsort(wanted), np.full(len(wanted), -1)
+    if len(keys):
+        at = np.searchsorted(keys[:-1], wanted[order])
+        places[order] = np.where(keys[at] == wanted[order], at, -1)
+    return places
 
 
 def _values_at(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:

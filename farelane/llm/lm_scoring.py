@@ -7,7 +7,7 @@ later one sixteen times as many as all before it, so there are few rounds even f
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import binary_column, flat_bytes, sized_batches, whole_groups
 from farelane.llm.attention import AttentionModel, ModelShape, Vocabulary, Windows
-from farelane.llm.context_counts import OPEN_PLACES, count_contexts, joined_log_shares, most_frequent
+from farelane.llm.context_counts import OPEN_PLACES, count_contexts, joined_log_shares, most_frequent, pair_counts
 from farelane.llm.frames import batches_of, share, spread, sum_over_tasks, whole_text
 from farelane.llm.subwords import SubwordEncoder
 from farelane.llm.word_counts import word_frequency_scores
@@ -56,7 +56,7 @@ def score_documents(
 
     Each ``doc_id`` gets ``is_training``, ``n_subwords``, and ``score``: the model's log10 probability of its subwords
     and its end. Beside them stand the figures of `word_frequency_scores`. At most ``most_broadcast`` context counts
-    are broadcast and the others are joined, which changes no score.
+    are broadcast and the others are looked up after a shuffle, which changes no score.
 
     A null or empty text is the end alone, and long ones are scored whole, window by window. A null ``is_training``
     counts as false, and without training rows the untrained model scores. Every row gets a row; repeated rows each
@@ -88,9 +88,11 @@ def _model_scores(
     columns = "doc_id long, text_hash long, is_training boolean"
     subwords = materialize(texts.mapInArrow(tokenize, f"{columns}, ids binary"), "subwords")
     training = subwords.where("is_training")
-    trained = train_model(training, encoder, shape, rules)
-    counts = count_contexts(training.select("ids"), texts_of, trained.vocabulary)
-    model, frequent = share(spark, trained), share(spark, most_frequent(counts, trained.vocabulary, most_broadcast))
+    vocabulary = Vocabulary(encoder.spellings, _count_subwords(training, encoder), shape)
+    counts = count_contexts(training.select("ids"), texts_of, vocabulary)
+    vocabulary.learn_pairs(pair_counts(counts, vocabulary))
+    model = share(spark, train_model(training, id_type, vocabulary, shape, rules))
+    frequent = share(spark, most_frequent(counts, vocabulary, most_broadcast))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "ids", _SCORED_BYTES_AT_ONCE):
@@ -107,29 +109,23 @@ def _model_scores(
     return materialize(scored.select(*_KEY, "is_training", "n_subwords", total), "model-scores")
 
 
-def train_model(
-    subwords: DataFrame, encoder: SubwordEncoder, shape: ModelShape, rules: TrainingRules
-) -> AttentionModel:
-    """Train on the ``ids`` of all rows. The result doesn't depend on how they are partitioned."""
+def _count_subwords(subwords: DataFrame, encoder: SubwordEncoder) -> np.ndarray:
+    """How often each id occurs, and after them how many texts end."""
     id_type, n_ids = encoder.id_type, len(encoder.spellings)
 
-    def count_subwords(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(ids, minlength=n_ids), len(offsets) - 1)
-
-    def count_with(counter: Callable[[np.ndarray, np.ndarray], np.ndarray], length: int) -> np.ndarray:
-        shared_counter = share(subwords.sparkSession, counter)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
+            yield np.append(np.bincount(_ids_of(batch, id_type)[0], minlength=n_ids), len(batch))
 
-        def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for batch in sized_batches(batches, "ids", _ID_BYTES_AT_ONCE):
-                yield shared_counter.value(*_ids_of(batch, id_type))
+    return sum_over_tasks(subwords.select("ids"), count, n_ids + 1)
 
-        return sum_over_tasks(subwords.select("ids"), count_batches, length)
 
-    counts = count_with(count_subwords, n_ids + 1)
-    vocabulary = Vocabulary(encoder.spellings, counts, shape)
-    vocabulary.learn_pairs(count_with(vocabulary.count_pairs, vocabulary.n_rows**2))
+def train_model(
+    subwords: DataFrame, id_type: np.dtype, vocabulary: Vocabulary, shape: ModelShape, rules: TrainingRules
+) -> AttentionModel:
+    """Train on the ``ids`` of all rows, which the vocabulary has counted. Their partitioning changes no result."""
     model = AttentionModel(shape, vocabulary, seed=rules.seed)
-    n_shards = math.ceil(counts.sum() / rules.shard_tokens)
+    n_shards = math.ceil(vocabulary.n_sightings / rules.shard_tokens)
     draw = F.xxhash64(F.lit(rules.seed), *_KEY)
     dealt = subwords.select(F.pmod(draw, F.lit(max(n_shards, 1))).alias("shard"), draw.alias("draw"), "ids")
     done = 0

@@ -6,11 +6,12 @@ broadcast. They are most of any text and all of the hot keys, and the rest is lo
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -20,6 +21,7 @@ from farelane.sources.scratch import materialize, materialize_observing
 
 _SMOOTHING = 0.5
 _TEXT_BYTES_AT_ONCE = 8 << 20
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def word_frequency_scores(texts: DataFrame, key: Sequence[str], most_broadcast: int = 1 << 19) -> DataFrame:
@@ -67,7 +69,7 @@ def word_frequency_scores(texts: DataFrame, key: Sequence[str], most_broadcast:
     copies = F.count("n_tokens")
     n_tokens = F.call_function("div", F.sum("n_tokens"), copies)
     log_total = math.log10(n_training + _SMOOTHING * (seen["n_rows"] + 1))
-    return (
+    scores = (
         partly.drop("rare")
         .unionByName(of_rare, allowMissingColumns=True)
         .groupBy(*key)
@@ -78,6 +80,19 @@ def word_frequency_scores(texts: DataFrame, key: Sequence[str], most_broadcast:
             (F.sum("log_counts") / copies - n_tokens * log_total).alias("base_score"),
         )
     )
+    with _hash_joins_where_they_fit(texts.sparkSession):
+        return materialize(scores, "word-scores")
+
+
+@contextmanager
+def _hash_joins_where_they_fit(spark: SparkSession) -> Iterator[None]:
+    """Sorting is most of a join on words. Spark leaves it out if it finds all partitions of one side small enough."""
+    before = spark.conf.get(_HASH_JOIN_BYTES)
+    spark.conf.set(_HASH_JOIN_BYTES, "64m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_HASH_JOIN_BYTES, before)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.llm import context_counts
+from farelane.llm import attention, context_counts
 from farelane.llm.arrays import offsets_of
 from farelane.llm.attention import AttentionModel, ModelShape, Vocabulary, Windows
 from farelane.llm.context_counts import OPEN_PLACES, count_contexts, joined_log_shares, most_frequent
@@ -153,6 +154,45 @@ def test_texts_are_looked_up_alike_whatever_came_before(spark, model, monkeypatc
     assert [part.tolist() for part in first] == [part.tolist() for part in second]
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 150])
+def test_rare_contexts_are_looked_up_without_a_row_for_each_place(spark, monkeypatch, capsys, most_broadcast):
+    monkeypatch.setattr(context_counts, "_CELLS_IN_A_BUCKET", 30, raising=False)
+    monkeypatch.setattr(context_counts, "_PLACES_AT_ONCE", 100, raising=False)
+    dice = np.random.default_rng(8)
+    # The last subword is never learnt from, and some of the pairs are seen too seldom to count.
+    training, texts = dice.integers(END - 1, size=(9, 150)).tolist(), dice.integers(END, size=(80, 40)).tolist()
+    vocabulary = learnt_vocabulary([b" ", *(bytes([65 + id_]) for id_ in range(1, END))], training, SHAPE)
+    broadcast = counted_log_shares(spark, vocabulary, training, texts, 10_000)
+    with batches_of(spark, 1000):
+        assert counted_log_shares(spark, vocabulary, training, texts, most_broadcast) == pytest.approx(broadcast, 1e-12)
+
+    no_texts = spark.createDataFrame([], f"row_id long, open_places {OPEN_PLACES}")
+    joined_log_shares(no_texts, count_contexts(spark.range(1), lambda _: [], vocabulary)).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "Join" not in plan
+
+
+def test_the_context_counts_give_the_pair_counts_of_the_texts(spark, model):
+    texts, vocabulary = (np.random.default_rng(10).integers(END, size=300), np.array([0, 0, 1, 300])), model.vocabulary
+    counts = count_contexts(spark.range(1, numPartitions=1), lambda batches: (texts for _ in batches), vocabulary)
+    assert context_counts.pair_counts(counts, vocabulary).tolist() == vocabulary.count_pairs(*texts).tolist()
+
+
+def test_a_large_batch_has_the_same_gradient_in_little_memory(model, monkeypatch):
+    ids = np.random.default_rng(9).integers(END, size=40_001)
+    batch = Windows(ids, np.array([0, 7, 7, len(ids)]), SHAPE, END)[:]
+    tracemalloc.start()
+    try:
+        in_blocks, peak_bytes = model.gradient(*batch), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 100 * len(ids)
+    scores = model.log_probabilities_of_targets(*batch[:2])
+    monkeypatch.setattr(attention, "_BLOCK_WINDOWS", len(ids))
+    assert in_blocks == pytest.approx(model.gradient(*batch), abs=1e-12)
+    assert np.allclose(scores, model.log_probabilities_of_targets(*batch[:2]), rtol=1e-12, atol=0)
+
+
 def test_a_text_scores_alike_alone_and_in_a_batch(model):
     ids = np.random.default_rng(1).integers(END, size=50)
     alone = [model.log_probabilities(part, np.array([0, len(part)]))[0] for part in np.split(ids, [0, 13])]
