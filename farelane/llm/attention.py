@@ -12,6 +12,7 @@ frequent pairs within words are embedded as one (Roy and others, "N-Grammer", 20
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
@@ -29,6 +30,7 @@ _BLOCK_WINDOWS = 128
 _BLOCKS_KEPT = 4
 _BATCHES_READ_AT_ONCE = 16
 _CACHE_LINE_BYTES = 64
+_BUFFERED_VALUES = 1024
 
 
 @dataclass(frozen=True)
@@ -258,9 +260,10 @@ class AttentionModel:
     def log_probabilities_of_targets(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         contexts, classes = self.vocabulary.contexts(inputs), self.vocabulary.classes.take(targets)
         part, of_class = self._factors(), np.empty(len(targets), self.weights.dtype)
-        for block, windows, own in self._blocks(len(inputs)):
-            odds = block.forward(part, contexts[windows])
-            of_class[own] = odds.take(block.places_of(classes[own])) / np.add.reduce(odds)
+        with _short_buffers():
+            for block, windows, own in self._blocks(len(inputs)):
+                odds = block.forward(part, contexts[windows])
+                of_class[own] = odds.take(block.places_of(classes[own])) / np.add.reduce(odds)
         return np.log(of_class * self.vocabulary.shares.take(targets))
 
     def train(self, windows: Windows, batches: Iterable[np.ndarray], rates: np.ndarray) -> None:
@@ -295,10 +298,11 @@ class AttentionModel:
         into.fill(0)
         part, slope = self._factors(), self._parts(into)
         share = is_real * into.dtype.type(1 / np.count_nonzero(is_real))
-        for block, windows, own in self._blocks(len(contexts)):
-            block.forward(part, contexts[windows])
-            d_embedded = block.backward(part, classes[own], share[own], slope)
-            _add_rows(slope["embedding"], self._cells.take(contexts[windows], axis=0), d_embedded)
+        with _short_buffers():
+            for block, windows, own in self._blocks(len(contexts)):
+                block.forward(part, contexts[windows])
+                d_embedded = block.backward(part, classes[own], share[own], slope)
+                _add_rows(slope["embedding"], self._cells.take(contexts[windows], axis=0), d_embedded)
 
     def _blocks(self, n_windows: int) -> Iterator[tuple[_Block, slice, slice]]:
         """Cut a batch evenly if it fills several blocks. Each piece comes as its block, its windows and its targets."""
@@ -328,6 +332,16 @@ class AttentionModel:
         return parts
 
 
+@contextmanager
+def _short_buffers() -> Iterator[None]:
+    """To broadcast over rows that are shorter than its buffer, as those of a block's odds are, NumPy copies them."""
+    before = np.setbufsize(_BUFFERED_VALUES)
+    try:
+        yield
+    finally:
+        np.setbufsize(before)
+
+
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
     if max(scores.max(), -scores.min()) > _LARGEST_SCORE:
         scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)

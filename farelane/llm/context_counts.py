@@ -3,7 +3,8 @@
 Every subword is a context, and so is every pair within a word that is seen often enough. Their counts grow with the
 corpus, so they stay a table. Only those of the most frequent contexts are broadcast. The places in other contexts stay
 *open*, and are shuffled to their counts, with the same result. A larger corpus leaves a larger part of its places open,
-so they travel as arrays, and only once for both of their contexts.
+so they travel only once for both of their contexts. Numbers that Spark merely carries from task to task are packed as
+bytes, which it copies in one go, whereas it would convert an array element by element.
 
 With n ids, a subword b is the context numbered b, and a pair (a, b) is that numbered (a + 1) n + b. A context's number
 times n, plus an id, is the *cell* of that subword after it; plus a class, it is the *group* of that class's cells.
@@ -16,27 +17,28 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import group_pieces, offsets_of, whole_groups
+from farelane.llm.arrays import binary_column, flat_bytes, group_pieces, whole_groups
 from farelane.llm.attention import LEAST_PAIR_COUNT, Vocabulary
 from farelane.llm.frames import share, sum_over_tasks
 from farelane.sources.scratch import materialize
 
-OPEN_PLACES = "array<struct<single: long, before: int, id: int>>"
+OPEN_PLACES = "binary"
+_PLACE = np.dtype([("single", np.int64), ("before", np.int32), ("id", np.int32)])
 # So many sightings' worth of the expected shares are mixed in for each distinct subword seen in a context.
 _DOUBT = 2
 _GROUPS = (
     "single long, before int, ids array<int>, counts array<long>, expected array<double>, "
     "n_seen long, doubt int, sightings long"
 )
-_ASKED = (
-    "bucket long, place_single array<long>, place_before array<int>, place_id array<int>, place_row_id array<long>, "
-    "lot long"
-)
+_ASKED = "bucket long, places binary, row_ids binary, lot long"
 _CELLS_AT_ONCE = 1 << 20
+# So many uncounted sightings take about the room that adding up one counted cell does.
+_SIGHTINGS_TO_A_CELL = 3
 _LEAST_BUCKETS = 512
 _CELLS_IN_A_BUCKET = 1 << 19
 _PLACES_AT_ONCE = 1 << 18
@@ -60,23 +62,23 @@ def count_contexts(subwords: DataFrame, texts_of: Callable, vocabulary: Vocabula
     n_buckets = max(math.ceil(vocabulary.n_sightings / _CELLS_AT_ONCE), _LEAST_BUCKETS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[_Tally] = []
+        held: list[np.ndarray] = []
         for ids, offsets in texts_of(batches):
-            held.append(np.unique(_cells(ids, offsets, shared.value), return_counts=True))
-            if sum(len(cells) for cells, _ in held) >= _CELLS_AT_ONCE:
-                yield _by_bucket(held, n, n_buckets)
-                held = []
+            held.append(_cells(ids, offsets, shared.value))
+            if sum(map(len, held)) >= _SIGHTINGS_TO_A_CELL * _CELLS_AT_ONCE:
+                tally, held = _counted(held), []
+                yield _by_bucket(*tally, n, n_buckets)
         if held:
-            yield _by_bucket(held, n, n_buckets)
+            yield _by_bucket(*_counted(held), n, n_buckets)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in group_pieces(batches, ["bucket"]):
             total = np.empty(0, np.int64), np.empty(0, np.int64)
             for piece in pieces:
-                total = _added_up([total, tuple(piece[name].flatten().to_numpy() for name in ("cells", "counts"))])
+                total = _added_up([total, tuple(_unpacked(piece[name])[0] for name in ("cells", "counts"))])
             yield _by_group(*total, shared.value)
 
-    counted = subwords.mapInArrow(count, "bucket long, cells array<long>, counts array<long>")
+    counted = subwords.mapInArrow(count, "bucket long, cells binary, counts binary")
     in_order = counted.repartition("bucket").sortWithinPartitions("bucket")
     groups = materialize(in_order.mapInArrow(merge, _GROUPS), "context-counts")
     return groups.withColumn("group", F.col("before").cast("long") * n**2 + F.col("single"))
@@ -103,44 +105,61 @@ class FrequentContexts:
     groups: np.ndarray
     keeps: np.ndarray
     cells: np.ndarray
+    counts: np.ndarray
     gains: np.ndarray
     are_all: bool
 
     def look_up(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """What the contexts add to each text's natural log-probability, but for those at its `OPEN_PLACES`."""
         cells = _cells(ids, offsets, self.vocabulary)
-        recent = self._recent.take(_slots(cells))
-        logs, missed = recent["log"], np.flatnonzero(recent["cell"] != cells)
-        new_cells, cell_at = np.unique(cells[missed], return_inverse=True)
-        new_logs, is_open, places = self._search(new_cells)
-        logs[missed], slots = new_logs[cell_at], _slots(new_cells[~is_open])
-        self._recent["cell"][slots], self._recent["log"][slots] = new_cells[~is_open], new_logs[~is_open]
-
-        bounds, left = offsets + np.arange(len(offsets)), np.flatnonzero(is_open[cell_at])
-        open_places = pa.ListArray.from_arrays(np.searchsorted(missed[left], bounds), places.take(cell_at[left]))
+        ready = self._ready.take(_slots(cells))
+        logs, missed = ready["log"], np.flatnonzero(ready["cell"] != cells)
+        is_open = self._are_open(cells[missed])
+        left, missed = missed[is_open], missed[~is_open]
+        missed = missed[np.argsort(cells[missed])]
+        logs[left], logs[missed] = 0, self._search(cells[missed])
+
+        bounds = offsets + np.arange(len(offsets))
+        open_places = binary_column(self._places(cells[left]), np.searchsorted(left, bounds))
         return np.add.reduceat(logs, bounds[:-1]), open_places
 
     @cached_property
-    def _recent(self) -> np.ndarray:
-        """The last cell that fell into each slot, and what it adds. Most places repeat one, and so need no search."""
-        return np.array((-1, 0), [("cell", np.int64), ("log", np.float64)]).repeat(1 << _SLOT_BITS)
+    def _ready(self) -> np.ndarray:
+        """The most frequent cell that falls into each slot, and what it adds. Places that hold one need no search."""
+        slots, most = _slots(self.cells), np.zeros(1 << _SLOT_BITS, self.counts.dtype)
+        np.maximum.at(most, slots, self.counts)
+        winners = self.cells[self.counts == most.take(slots)]
+        ready = np.array((-1, 0), [("cell", np.int64), ("log", np.float64)]).repeat(1 << _SLOT_BITS)
+        for cells in np.array_split(winners, len(winners) // _PLACES_AT_ONCE + 1):
+            ready.put(_slots(cells), np.rec.fromarrays([cells, self._search(cells)], dtype=ready.dtype))
+        return ready
+
+    @cached_property
+    def _known_contexts(self) -> pd.Index:
+        return _index_of(self.contexts)
+
+    def _are_open(self, cells: np.ndarray) -> np.ndarray:
+        """A subword is seen at least as often as any pair that it ends, so it is broadcast whenever such a pair is."""
+        return (_places_in(cells // (self.vocabulary.end_id + 1), self._known_contexts) < 0) & (not self.are_all)
 
-    def _search(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """What each cell adds to a log-probability, whether it stays open, and the cell as an open place."""
+    def _places(self, cells: np.ndarray) -> np.ndarray:
+        n, places = self.vocabulary.end_id + 1, np.empty(len(cells), _PLACE)
+        before, last, target = _digits(cells, n)
+        places["single"], places["before"], places["id"] = last * n + self.vocabulary.classes[target], before, target
+        return places
+
+    def _search(self, cells: np.ndarray) -> np.ndarray:
+        """What each of some cells, which are in order and not open, adds to a log-probability."""
         n = self.vocabulary.end_id + 1
-        longest, target = np.divmod(cells, n)
-        (before, last), classes = np.divmod(longest, n), self.vocabulary.classes[target]
-        # A subword is seen at least as often as any pair that it ends, so it is broadcast whenever such a pair is.
-        is_open = (_values_at(longest, self.contexts, self.contexts, -1) < 0) & (not self.are_all)
-        expected = self.vocabulary.shares[target]
-        shares, closed = expected.copy(), np.flatnonzero(~is_open)
+        before, last, target = _digits(cells, n)
+        classes, expected = self.vocabulary.classes[target], self.vocabulary.shares[target]
         # Both searches go through their cells in order, which is faster by more than the sorting costs.
-        by_last = closed[np.argsort(last[closed] * n + target[closed])]
-        for context, at in ((last, by_last), (longest, closed[before[closed] > 0])):
-            shares[at] *= _values_at(context[at] * n + classes[at], self.groups, self.keeps, 1)
-            shares[at] += _values_at(context[at] * n + target[at], self.cells, self.gains, 0)
-        places = {"single": last * n + classes, "before": before.astype(np.int32), "id": target.astype(np.int32)}
-        return np.log(shares / expected), is_open, pa.record_batch(places).to_struct_array()
+        shares, by_last = expected.copy(), np.argsort(last * n + target)
+        for context, at in ((last, by_last), (before * n + last, np.flatnonzero(before))):
+            first = context[at] * n
+            kept = shares[at] * _values_at(first + classes[at], self.groups, self.keeps, 1)
+            shares[at] = kept + _values_at(first + target[at], self.cells, self.gains, 0)
+        return np.log(shares / expected)
 
 
 def most_frequent(counts: DataFrame, vocabulary: Vocabulary, most_cells: int) -> FrequentContexts:
@@ -156,9 +175,10 @@ def most_frequent(counts: DataFrame, vocabulary: Vocabulary, most_cells: int) ->
     ids, of_ids = (chosen[name].combine_chunks() for name in ("ids", "counts"))
     owner = ids.value_parent_indices().to_numpy()
     cells = (groups // n * n)[owner] + ids.flatten().to_numpy()
-    gains, order = of_ids.flatten().to_numpy() / (n_seen + doubt)[owner], np.argsort(cells)
+    of_cells, order = of_ids.flatten().to_numpy(), np.argsort(cells)
+    by_cell = cells[order], of_cells.astype(np.float32)[order], (of_cells / (n_seen + doubt)[owner])[order]
     contexts, keeps = np.unique(groups // n), doubt / (n_seen + doubt)
-    return FrequentContexts(vocabulary, contexts, groups, keeps, cells[order], gains[order], n_cells <= most_cells)
+    return FrequentContexts(vocabulary, contexts, groups, keeps, *by_cell, n_cells <= most_cells)
 
 
 def joined_log_shares(texts: DataFrame, counts: DataFrame) -> DataFrame:
@@ -172,10 +192,9 @@ def joined_log_shares(texts: DataFrame, counts: DataFrame) -> DataFrame:
     n_buckets = max(math.ceil(n_cells / _CELLS_IN_A_BUCKET), n_partitions)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in _lots(batches):
-            places = {f"place_{name}": lot[name].to_numpy() for name in lot.column_names}
-            rows = _dealt(places["place_single"], n_buckets, **places)
-            yield rows.append_column("lot", pa.repeat(lot["row_id"][0], len(rows)))
+        for places, row_ids in _lots(batches):
+            rows = _dealt(places["single"], n_buckets, places=places, row_ids=row_ids)
+            yield rows.append_column("lot", pa.repeat(row_ids[0], len(rows)))
 
     asked = texts.select("row_id", "open_places").mapInArrow(deal, _ASKED)
     known = counts.drop("group", "sightings").withColumn("bucket", _bucket(F.col("single"), n_buckets))
@@ -184,7 +203,7 @@ def joined_log_shares(texts: DataFrame, counts: DataFrame) -> DataFrame:
         .unionByName(asked.withColumns(_empty_arrays(known)), allowMissingColumns=True)
         .repartitionById(n_buckets, F.col("bucket").cast("int"))
         .sortWithinPartitions(2 * F.col("bucket") + F.col("lot").isNotNull().cast("int"))
-        .mapInArrow(_answer, "lot long, row_ids array<long>, logs array<double>")
+        .mapInArrow(_answer, "lot long, row_ids binary, logs binary")
         .repartition("lot")
         .sortWithinPartitions("lot")
         .mapInArrow(_add_answers, "row_id long, log_shares double")
@@ -198,21 +217,21 @@ class _Bucket:
         single, before, n_seen, doubt = (groups[name].to_numpy() for name in ("single", "before", "n_seen", "doubt"))
         ids, counts, expected = (groups[name].flatten().to_numpy() for name in ("ids", "counts", "expected"))
         owner = groups["ids"].value_parent_indices().to_numpy()
-        self._singles = np.sort(single[before == 0])
-        keys = _key(np.searchsorted(self._singles, single), before)
-        self._groups, group_at = np.unique(keys, return_inverse=True)
-        self._cells, cell_at = np.unique(_key(group_at[owner], ids), return_inverse=True)
+        self._singles = _index_of(single[before == 0])
+        self._groups = _index_of(_key(_places_in(single, self._singles), before))
+        self._cells = _index_of(_key(owner, ids))
 
         # One more entry at the end stands for whatever isn't found.
-        self._keeps, self._gains = np.ones(len(groups) + 1), np.zeros(len(ids) + 1)
-        self._keeps[group_at], self._gains[cell_at] = doubt / (n_seen + doubt), counts / (n_seen + doubt)[owner]
+        self._group_of_single = np.append(np.flatnonzero(before == 0), -1)
+        self._keeps = np.append(doubt / (n_seen + doubt), 1)
+        self._gains = np.append(counts / (n_seen + doubt)[owner], 0)
         self._expected = np.ones(len(ids) + 1)
-        self._expected[cell_at[before[owner] == 0]] = expected
+        self._expected[np.flatnonzero(before[owner] == 0)] = expected
 
     def log_shares(self, single: np.ndarray, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """An id that never followed the single subword gains nothing after the pair either, whatever is expected."""
         number = _places_in(single, self._singles)
-        group = _places_in(_key(number, 0), self._groups)
+        group = self._group_of_single[number]
         cell = _places_in(_key(group, ids), self._cells)
         expected, at = self._expected[cell], np.flatnonzero(before)
         shares = self._keeps[group] + self._gains[cell] / expected
@@ -222,18 +241,18 @@ class _Bucket:
         return np.log(shares)
 
 
-def _lots(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The open places of some whole texts at a time, each with its ``row_id``."""
+def _lots(texts: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The open places of some whole texts at a time, and the ``row_id`` of each."""
     held, n_held = [], 0
     for batch in texts:
-        row_ids = batch["row_id"].take(batch["open_places"].value_parent_indices())
-        held.append(pa.RecordBatch.from_struct_array(batch["open_places"].flatten()).append_column("row_id", row_ids))
-        n_held += len(row_ids)
+        places, offsets = _unpacked(batch["open_places"], _PLACE)
+        held.append((places, batch["row_id"].to_numpy().repeat(np.diff(offsets))))
+        n_held += len(places)
         if n_held >= _PLACES_AT_ONCE:
-            yield pa.concat_batches(held)
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
             held, n_held = [], 0
     if n_held:
-        yield pa.concat_batches(held)
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,17 +269,17 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sums_by_text(asked: pa.RecordBatch, bucket: _Bucket) -> pa.RecordBatch:
-    *places, row_ids = (asked[f"place_{name}"].flatten().to_numpy() for name in ("single", "before", "id", "row_id"))
-    starts, lot_starts = _run_starts(row_ids), offsets_of(asked["place_id"].value_lengths().to_numpy())[:-1]
-    sums = {"row_ids": row_ids[starts], "logs": np.add.reduceat(bucket.log_shares(*places), starts)}
-    return pa.record_batch({"lot": asked["lot"]} | _lists(np.searchsorted(starts, lot_starts), **sums))
+    (places, lot_offsets), row_ids = _unpacked(asked["places"], _PLACE), _unpacked(asked["row_ids"])[0]
+    starts, logs = _run_starts(row_ids), bucket.log_shares(*(places[name] for name in _PLACE.names))
+    sums = {"row_ids": row_ids[starts], "logs": np.add.reduceat(logs, starts)}
+    return pa.record_batch({"lot": asked["lot"]} | _packed(np.searchsorted(starts, lot_offsets[:-1]), **sums))
 
 
 def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lot in whole_groups(batches, ["lot"]):
-        texts = lot["row_ids"].flatten().dictionary_encode()
-        sums = np.bincount(texts.indices, lot["logs"].flatten())
-        yield pa.record_batch({"row_id": texts.dictionary, "log_shares": sums})
+        text, row_ids = pd.factorize(_unpacked(lot["row_ids"])[0])
+        sums = np.bincount(text, _unpacked(lot["logs"], np.float64)[0])
+        yield pa.record_batch({"row_id": row_ids, "log_shares": sums})
 
 
 def _empty_arrays(rows: DataFrame) -> dict[str, Column]:
@@ -278,11 +297,22 @@ def _key(number: np.ndarray, ids: np.ndarray | int) -> np.ndarray:
 
 
 def _cells(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """The cell of every subword, and of every text's end, in its longest context. Two ends stand before a text."""
+    """The cell of every subword, and of every text's end, in its longest context. No context reaches past an end."""
     n = vocabulary.end_id + 1
-    padded = np.insert(ids, offsets.repeat(2), n - 1).astype(np.int64)
-    cells = ((padded[:-2] + 1) * vocabulary.continues_word.take(padded[1:-1]) * n + padded[1:-1]) * n + padded[2:]
-    return np.delete(cells, offsets[1:] + 2 * np.arange(len(offsets) - 1) + 1)
+    padded = np.insert(ids, np.append(0, offsets), n - 1)
+    cells = np.add(padded[:-2], 1, dtype=np.int64)
+    cells *= vocabulary.continues_word.take(padded[1:-1])
+    for following in (padded[1:-1], padded[2:]):
+        cells *= n
+        cells += following
+    return cells
+
+
+def _digits(cells: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each cell's ``before``, its context's last subword and its own. NumPy divides faster than it takes remainders."""
+    contexts = cells // n
+    before = contexts // n
+    return before, contexts - before * n, cells - contexts * n
 
 
 def _slots(cells: np.ndarray) -> np.ndarray:
@@ -290,7 +320,16 @@ def _slots(cells: np.ndarray) -> np.ndarray:
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ordered, prepend=-1) != 0)
+    is_start = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_start[1:])
+    return np.flatnonzero(is_start)
+
+
+def _counted(sightings: Sequence[np.ndarray]) -> _Tally:
+    cells = np.concatenate(sightings)
+    cells.sort()
+    starts = _run_starts(cells)
+    return cells[starts], np.diff(starts, append=len(cells))
 
 
 def _added_up(tallies: Sequence[_Tally], sort: str = "stable") -> _Tally:
@@ -302,21 +341,20 @@ def _added_up(tallies: Sequence[_Tally], sort: str = "stable") -> _Tally:
     return cells[starts], np.add.reduceat(counts[order], starts)
 
 
-def _by_bucket(tallies: Sequence[_Tally], n: int, n_buckets: int) -> pa.RecordBatch:
+def _by_bucket(cells: np.ndarray, counts: np.ndarray, n: int, n_buckets: int) -> pa.RecordBatch:
     """A row for each bucket of contexts. What follows a pair follows its second subword too."""
-    cells, counts = _added_up(tallies)
     first_pair, after_one = np.searchsorted(cells, n**2), _added_up([(cells % n**2, counts)], "quicksort")
     cells, counts = np.append(after_one[0], cells[first_pair:]), np.append(after_one[1], counts[first_pair:])
     return _dealt(cells // n, n_buckets, cells=cells, counts=counts)
 
 
 def _dealt(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each ``bucket`` of keys, with an array of each column's values in their order."""
+    """A row for each ``bucket`` of keys, with each column's values packed in their order."""
     buckets = _bucket(keys, n_buckets)
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     starts = _run_starts(buckets.take(order))
-    arrays = _lists(starts, **{name: values.take(order) for name, values in columns.items()})
-    return pa.record_batch({"bucket": buckets[order[starts]]} | arrays)
+    packed = _packed(starts, **{name: values.take(order) for name, values in columns.items()})
+    return pa.record_batch({"bucket": buckets[order[starts]]} | packed)
 
 
 def _by_group(cells: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> pa.RecordBatch:
@@ -347,13 +385,24 @@ def _lists(starts: np.ndarray, **columns: np.ndarray | pa.Array) -> dict[str, pa
     return {name: pa.ListArray.from_arrays(np.append(starts, len(values)), values) for name, values in columns.items()}
 
 
-def _places_in(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each is among the sorted keys, or -1."""
-    order, places = np.argsort(wanted), np.full(len(wanted), -1)
-    if len(keys):
-        at = np.searchsorted(keys[:-1], wanted[order])
-        places[order] = np.where(keys[at] == wanted[order], at, -1)
-    return places
+def _packed(starts: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    return {name: binary_column(values, np.append(starts, len(values))) for name, values in columns.items()}
+
+
+def _unpacked(column: pa.Array, dtype: np.dtype | type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a packed column, and the offsets of each row's."""
+    data, offsets = flat_bytes(column)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def _index_of(keys: np.ndarray) -> pd.Index:
+    """A hash index of distinct keys. The odd factor spreads them over it, and keeps them distinct."""
+    return pd.Index(keys.view(np.uint64) * _GOLDEN_RATIO)
+
+
+def _places_in(wanted: np.ndarray, index: pd.Index) -> np.ndarray:
+    """Where each is among the keys of `_index_of`, or -1."""
+    return index.get_indexer(_index_of(wanted))
 
 
 def _values_at(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:

@@ -8,20 +8,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 
 from farelane.llm.arrays import binary_column, flat_bytes, offsets_of
+from farelane.llm.word_index import WordIndex
 
-# How the ByteLevel pre-tokenizer splits a text.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the ByteLevel pre-tokenizer splits a text. As a group, the choices that don't look ahead are matched in one go.
+_SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # The bytes that a byte-level vocabulary writes as themselves. The others are numbered on from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which no white space begins in UTF-8.
-_BEGINS_NO_SPACE = np.isin(np.arange(256), (*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)))
+_BEGINS_NO_SPACE = range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5)
 _LONG_WORD_BYTES = 4096
 _REMEMBERED_BYTES = 3 << 20
+_SCANNED_BYTES_AT_ONCE = 1 << 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,9 +33,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SubwordEncoder:
     """Gives the ids that the ``tokenizers`` library gives for a byte-level BPE file, several times as fast.
 
-    No subword reaches across the space before a word, so a batch's distinct words are merged only once, and the
-    frequent ones are remembered for later batches. Merging is left to ``tiktoken``, with the same vocabulary, except
-    for words so long that its pattern matcher might give up.
+    No subword reaches across the space before a word, or from a letter to a full stop or comma. So a batch's distinct
+    words are merged only once, and the frequent ones are remembered for later batches. Merging is left to ``tiktoken``,
+    with the same vocabulary, except for words so long that its pattern matcher might give up.
     """
 
     def __init__(self, path: str):
@@ -53,36 +54,37 @@ class SubwordEncoder:
         self.spellings: list[bytes] = [spelled[id_] for id_ in range(len(spelled))]
         self.id_type = np.dtype("<u2" if len(spelled) < 1 << 16 else "<u4")
         self._lengths = np.array([len(spelling) for spelling in self.spellings], np.int32)
-        self._known_words = self._known_ids = pa.array([], pa.binary())
+        self._marks = [ord(mark) for mark in ".," if not any(mark in text for text in self._special)]
+        self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which mustn't be null, and the offsets of each text's ids."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = _word_starts(data)
+        is_cut = _word_starts(data, self._marks)
         is_cut[text_offsets] = True
         word_offsets = np.flatnonzero(is_cut)
         first_words = np.searchsorted(word_offsets, text_offsets)
 
-        words = binary_column(data, word_offsets).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._ids_of_distinct(words).take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(binary_column(data, word_offsets)))
         return ids.view(self.id_type), id_offsets[first_words] // self.id_type.itemsize
 
-    def _ids_of_distinct(self, words: pa.DictionaryArray) -> pa.Array:
-        place = pc.index_in(words.dictionary, self._known_words)
-        is_new = place.is_null()
-        new_words = words.dictionary.filter(is_new)
-        new_ids = self._encode_words(new_words)
-        ids = pc.replace_with_mask(self._known_ids.take(place), is_new, new_ids)
-        if self._known_words.nbytes < _REMEMBERED_BYTES:
-            recurs = (np.bincount(words.indices) > 1)[np.asarray(is_new)]
-            self._known_words = pa.concat_arrays([self._known_words, new_words.filter(recurs)])
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        places = self._known.places_of(words)
+        missed = np.flatnonzero(places < 0)
+        new = words.take(missed).dictionary_encode()
+        places[missed] = len(self._known_ids) + new.indices.to_numpy()
+        new_ids = self._encode_words(new.dictionary)
+        ids = pa.concat_arrays([self._known_ids, new_ids]).take(places)
+        if self._known.words.nbytes < _REMEMBERED_BYTES:
+            recurs = np.bincount(new.indices) > 1
+            self._known.add(new.dictionary.filter(recurs))
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(recurs)])
         return ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are encoded in stretches. One that opens a text may lack the space that keeps it from the last."""
         data, offsets = flat_bytes(words)
-        openers = np.flatnonzero(~_word_starts(data)[offsets[:-1]] | (np.diff(offsets) == 1))
+        openers = np.flatnonzero(~_word_starts(data, self._marks)[offsets[:-1]] | (np.diff(offsets) == 1))
         long_words = np.flatnonzero(np.diff(offsets) > _LONG_WORD_BYTES)
         stretches = [np.empty(0, self.id_type)]
         for first, last in pairwise(np.unique(np.concatenate([[0, len(words)], openers, long_words, long_words + 1]))):
@@ -95,6 +97,10 @@ class SubwordEncoder:
         ids = np.concatenate(stretches)
         return binary_column(ids, np.searchsorted(offsets_of(self._lengths[ids]), offsets))
 
+    @cached_property
+    def _known(self) -> WordIndex:
+        return WordIndex(pa.array([], pa.binary()))
+
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
         ranks = {spelling: id_ for id_, spelling in enumerate(self.spellings) if id_ not in self._special.values()}
@@ -105,9 +111,15 @@ class SubwordEncoder:
         return tokenizers.Tokenizer.from_str(self._definition)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte, and for the end, whether it is a space with no further white space after it."""
+def _word_starts(data: np.ndarray, marks: list[int]) -> np.ndarray:
+    """For each byte, and for the end, whether it is a space with no white space after it, or a mark after A to Z."""
     is_start = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_start[spaces] = _BEGINS_NO_SPACE[data[spaces + 1]]
+    for first in range(0, len(data), _SCANNED_BYTES_AT_ONCE):
+        own = slice(first, first + _SCANNED_BYTES_AT_ONCE)
+        earlier, later = data[:-1][own], data[1:][own]
+        is_space, is_letter = earlier == ord(" "), (earlier | 0x20) - ord("a") < 26
+        for codes in _BEGINS_NO_SPACE:
+            is_start[:-2][own] |= is_space & (later - codes.start < len(codes))
+        for mark in marks:
+            is_start[1:-1][own] |= is_letter & (later == mark)
     return is_start

@@ -7,6 +7,7 @@ broadcast. They are most of any text and all of the hot keys, and the rest is lo
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from farelane.llm.arrays import lower_words, offsets_of, sized_batches
+from farelane.llm.arrays import binary_column, flat_bytes, sized_batches
 from farelane.llm.frames import share
+from farelane.llm.word_index import WordIndex
 from farelane.sources.scratch import materialize, materialize_observing
 
 _SMOOTHING = 0.5
 _TEXT_BYTES_AT_ONCE = 8 << 20
+_COUNTED_BYTES_AT_ONCE = 2 << 20
+_WORDS_HELD = 1 << 19
 _HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_LOWER_CASE_AND_SPACES = bytes(ord(" ") if bytes([byte]).isspace() else byte for byte in range(256)).lower()
+_END = b"\n "
 
 
 def word_frequency_scores(texts: DataFrame, key: Sequence[str], most_broadcast: int = 1 << 19) -> DataFrame:
@@ -32,25 +38,21 @@ def word_frequency_scores(texts: DataFrame, key: Sequence[str], most_broadcast:
     log10((count + 0.5) / (N + 0.5 (V + 1))), with V distinct training tokens. Equal keys must have equal texts.
     """
     counted = texts.where("is_training").select("text").mapInArrow(_count_tokens, "word string, count long")
-    counts, seen = materialize_observing(
-        counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts", n_tokens=F.sum("count")
-    )
+    # The tasks have added up their own words, so there is nothing to gain from doing that again before the shuffle.
+    added_up = counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
+    counts, seen = materialize_observing(added_up, "word-counts", n_tokens=F.sum("count"))
     n_training = seen["n_tokens"] or 0
     frequent = share(texts.sparkSession, _most_frequent(counts, most_broadcast))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, known_counts = frequent.value
-        log_counts = np.append(np.log10(known_counts + _SMOOTHING), 0)
         for batch in sized_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-            tokens, text = _tokens(batch["text"])
-            found = pc.index_in(tokens, known_words).fill_null(-1).to_numpy()
+            tokens, offsets = _tokens(batch["text"])
+            found = frequent.value.index.places_of(tokens)
             rare = np.flatnonzero(found < 0)
-            rare = rare[np.argsort(text[rare], kind="stable")]
-            rare_offsets = offsets_of(np.bincount(text[rare], minlength=len(batch)))
             figures = {
-                "n_tokens": np.bincount(text),
-                "log_counts": np.bincount(text, log_counts[found]),
-                "rare": pa.ListArray.from_arrays(rare_offsets, tokens.take(rare)),
+                "n_tokens": np.diff(offsets),
+                "log_counts": np.add.reduceat(frequent.value.log_counts.take(found), offsets[:-1]),
+                "rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets), tokens.take(rare)),
             }
             yield pa.record_batch({name: batch[name] for name in key} | figures)
 
@@ -84,6 +86,17 @@ def word_frequency_scores(texts: DataFrame, key: Sequence[str], most_broadcast:
         return materialize(scores, "word-scores")
 
 
+class _FrequentWords:
+    """Some tokens, the most frequent first, and their ``log_counts``, with a zero at the end for all others."""
+
+    def __init__(self, tokens: pa.Array, counts: np.ndarray):
+        self._tokens, self.log_counts = tokens, np.append(np.log10(counts + _SMOOTHING), 0)
+
+    @cached_property
+    def index(self) -> WordIndex:
+        return WordIndex(self._tokens)
+
+
 @contextmanager
 def _hash_joins_where_they_fit(spark: SparkSession) -> Iterator[None]:
     """Sorting is most of a join on words. Spark leaves it out if it finds all partitions of one side small enough."""
@@ -96,24 +109,46 @@ def _hash_joins_where_they_fit(spark: SparkSession) -> Iterator[None]:
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens and the text of each. The end is written as the empty word, which no text contains."""
-    words, text = lower_words(texts)
-    ends = pa.repeat(pa.scalar("", words.type), len(texts))
-    return pa.concat_arrays([words, ends]), np.concatenate([text, np.arange(len(texts))])
+    """All tokens, and the offsets of each text's. The end is written as a line feed, which no word contains.
 
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sized_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-        yield pa.record_batch(_tokens(batch["text"])[0].value_counts().flatten(), ["word", "count"])
+    Every token keeps one space after it, so that it needn't be copied out of its text.
+    """
+    data, offsets = flat_bytes(texts)
+    plain = binary_column(np.frombuffer(data.tobytes().translate(_LOWER_CASE_AND_SPACES), np.uint8), offsets)
+    data = flat_bytes(pc.binary_join_element_wise(plain, _END, b" "))[0]
+    is_kept = data != ord(" ")
+    is_kept[1:] = is_kept[1:] | is_kept[:-1]
+    data = data[is_kept]
+    bounds = np.flatnonzero(np.append(True, data == ord(" ")))
+    after_ends = np.searchsorted(bounds, np.flatnonzero(data == _END[0]), "right")
+    return binary_column(data, bounds).view(pa.string()), np.append(0, after_ends)
 
 
-def _most_frequent(counts: DataFrame, most_words: int) -> tuple[pa.Array, np.ndarray]:
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts are added up from batch to batch, and passed on whenever a bounded number of words is reached."""
+    seen = None
+    for batch in sized_batches(batches, "text", _COUNTED_BYTES_AT_ONCE):
+        tokens = _tokens(batch["text"])[0]
+        if seen is None:
+            seen, counts = WordIndex(pa.array([], tokens.type)), np.empty(0, np.int64)
+        places = seen.places_of(tokens)
+        new_words, new_counts = tokens.take(np.flatnonzero(places < 0)).value_counts().flatten()
+        counts = np.append(counts + np.bincount(places + 1, minlength=len(counts) + 1)[1:], new_counts)
+        seen.add(new_words)
+        if len(counts) >= _WORDS_HELD:
+            yield pa.record_batch({"word": seen.words, "count": counts})
+            seen = None
+    if seen is not None:
+        yield pa.record_batch({"word": seen.words, "count": counts})
+
+
+def _most_frequent(counts: DataFrame, most_words: int) -> _FrequentWords:
     """At most so many words of at most 64 bytes, with their counts. A histogram finds where to draw the line."""
-    short = counts.where("octet_length(word) <= 64")
+    short = counts.where("octet_length(word) - 1 <= 64")
     magnitude = F.floor(8 * F.log2("count")).alias("magnitude")
     least, n_words = math.inf, 0
     for row in sorted(short.groupBy(magnitude).agg(F.count("*").alias("n_words")).collect(), reverse=True):
         n_words += row.n_words
         least = row.magnitude if n_words <= most_words else least
-    words = short.where(magnitude >= least).toArrow()
-    return words["word"].combine_chunks(), words["count"].to_numpy()
+    words = short.where(magnitude >= least).toArrow().sort_by([("count", "descending")])
+    return _FrequentWords(words["word"].combine_chunks(), words["count"].to_numpy())

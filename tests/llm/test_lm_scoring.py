@@ -6,13 +6,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.llm import attention, context_counts
+from farelane.llm import attention, context_counts, word_counts
 from farelane.llm.arrays import offsets_of
 from farelane.llm.attention import AttentionModel, ModelShape, Vocabulary, Windows
-from farelane.llm.context_counts import OPEN_PLACES, count_contexts, joined_log_shares, most_frequent
+from farelane.llm.context_counts import OPEN_PLACES, FrequentContexts, count_contexts, joined_log_shares, most_frequent
 from farelane.llm.frames import batches_of, whole_text
 from farelane.llm.lm_scoring import TrainingRules, score_documents
 from farelane.llm.queries import language_model_scores
@@ -172,6 +173,16 @@ def test_rare_contexts_are_looked_up_without_a_row_for_each_place(spark, monkeyp
     assert "Generate" not in plan and "Join" not in plan
 
 
+def test_frequent_cells_need_no_search_in_any_batch(spark, model, monkeypatch):
+    texts = np.random.default_rng(11).integers(END, size=3000), np.array([0, 3000])
+    counts = count_contexts(spark.range(1, numPartitions=1), lambda batches: (texts for _ in batches), model.vocabulary)
+    frequent, search, searched = most_frequent(counts, model.vocabulary, 10_000), FrequentContexts._search, []
+    frequent.look_up(texts[0][:1], np.array([0, 1]))
+    monkeypatch.setattr(FrequentContexts, "_search", lambda self, cells: searched.extend(cells) or search(self, cells))
+    frequent.look_up(*texts)
+    assert len(frequent.cells) > 500 and not set(searched) & set(frequent.cells)
+
+
 def test_the_context_counts_give_the_pair_counts_of_the_texts(spark, model):
     texts, vocabulary = (np.random.default_rng(10).integers(END, size=300), np.array([0, 0, 1, 300])), model.vocabulary
     counts = count_contexts(spark.range(1, numPartitions=1), lambda batches: (texts for _ in batches), vocabulary)
@@ -231,6 +242,15 @@ def test_odd_rows_are_counted_alike_by_broadcast_and_by_join(spark):
     assert_same_rows(scores, set(counted_word_by_word(rows, lambda doc_id: doc_id % 5)))
 
 
+@pytest.mark.parametrize("words_held, n_lots", [(100, 1), (4, 3)])
+def test_a_task_adds_up_its_words_over_batches_in_bounded_lots(monkeypatch, words_held, n_lots):
+    monkeypatch.setattr(word_counts, "_WORDS_HELD", words_held, raising=False)
+    batches = [pa.record_batch({"text": texts}) for texts in [["a  b A", ""], ["\tc\na "]] * 3]
+    lots = list(word_counts._count_tokens(iter(batches)))
+    found = [sorted((row["word"].strip(), row["count"] * n_lots) for row in lot.to_pylist()) for lot in lots]
+    assert found == [[("", 9), ("a", 9), ("b", 3), ("c", 3)]] * n_lots
+
+
 def test_training_in_rounds_ignores_the_partitioning_and_the_held_out_texts(spark, byte_tokenizer):
     dice, rules = random.Random(5), TrainingRules(shard_tokens=1500, batch_windows=16, least_steps=200)
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), *((doc_id, prose(dice, 100)) for doc_id in range(10, 150))]

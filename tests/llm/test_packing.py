@@ -54,6 +54,23 @@ def test_very_long_words_and_gaps_are_encoded_too(encoder, ids_of):
     assert encoded(encoder, texts) == list(map(ids_of, texts))
 
 
+def test_a_known_word_is_not_merged_again_for_the_mark_after_it(byte_tokenizer, ids_of, monkeypatch):
+    encoder, merged = SubwordEncoder(byte_tokenizer), []
+    encoded(encoder, [" harbour harbour"])
+    merge = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: merged.extend(words.to_pylist()) or merge(words))
+    assert encoded(encoder, [" harbour, harbour."]) == [ids_of(" harbour, harbour.")]
+    assert merged == [b",", b"."]
+
+
+def test_marks_in_any_company_give_the_ids_of_the_tokenizer(encoder, ids_of):
+    # Made-up jumbles of whatever can stand beside a cut between words.
+    parts, dice = [*"aZs7é中.,.,!'@[`{  \n\0\xa0", "'s", "'ll", "<|endoftext|>"], random.Random(3)
+    for most_parts in (4, 30, 5000):
+        texts = ["".join(dice.choices(parts, k=dice.randint(0, most_parts))) for _ in range(100)]
+        assert encoded(encoder, texts) == [ids_of(text) for text in texts]
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         SubwordEncoder(tokenizer_file("word_bpe_49k.json"))
